@@ -9,8 +9,7 @@ from __future__ import annotations
 
 # Unicode white space, with the four ASCII separator characters.
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_BODY}"|[^",]*+)'
+_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 
 
 def first_line(content: str) -> str:
@@ -45,16 +44,17 @@ def is_blank(text: str) -> str:
 
 
 def is_well_quoted(line: str) -> str:
-    """Whether every double quote in ``line`` opens a field, closes one, or is doubled in one."""
+    """Whether each field of ``line`` that opens with a quote closes with one and doubles others."""
     return rf"""(NOT contains({line}, '"') OR {line} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z')"""
 
 
 def fields(line: str) -> str:
     """The values of a well-quoted ``line``, without their quotes and otherwise unchanged."""
-    # A line holds no line feed, so one can stand in for each comma that separates two fields.
-    field = rf',(?:"({_QUOTED_BODY})"|([^",]*+))'
-    separated = rf"substr(regexp_replace(',' || {line}, r'{field}', '\n$1$2'), 2)"
-    unquoted = rf"""split(replace({separated}, '""', '"'), '\n')"""
+    # A line holds no line feed, so one can mark the start of each piece: a field, or the rest of
+    # a quoted field from a doubled quote on. Only the latter start with a quote, and are rejoined.
+    piece = r',"([^"]*+)"|("[^"]*+)"|,([^,]*+)'
+    marked = rf"regexp_replace(',' || {line}, r'{piece}', '\n$1$2$3')"
+    unquoted = rf"""split(substr(replace({marked}, '\n"', '"'), 2), '\n')"""
     return f"""IF(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 

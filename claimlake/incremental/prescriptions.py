@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.parsing import money_total
-from claimlake.operators.dedup import narrow_to_batch
+from claimlake.operators.dedup import narrow_to_keys
 from claimlake.operators.reshape import stack
 from claimlake.plans.layers import PARTITIONS
 from claimlake.plans.silver import clean_prescriptions
@@ -30,7 +30,7 @@ def refresh_prescriptions(path: str, fills: DataFrame) -> DataFrame:
         stored = open_table(spark, path, missing.schema)
         recent = stored.where(F.col("bronze_load_date") >= first_load)
         if recent.count():
-            held = narrow_to_batch(recent, fills, ["bronze_load_timestamp", "bronze_source_file"])
+            held = narrow_to_keys(recent, fills, ["bronze_load_timestamp", "bronze_source_file"])
             missing = missing.exceptAll(held)
         save(missing, path, MONTH, mode="append")
     return open_table(spark, path, missing.schema)

@@ -1,62 +1,69 @@
 """Items that occur together. Both operators take rows of ``basket`` and ``item``, never null.
 
-Rare items are removed before a basket is gathered, so no basket outgrows the frequent items.
+Two things keep the work in check, and neither changes the result. Rare items are removed before
+a basket is gathered. And the widest baskets, such as those of catch-all ids, are never expanded:
+as long as they are fewer than a combination needs, it must also occur in another basket, so it
+is found there, and a bit mask per item tells how many of the wide baskets hold it too.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.operators.dedup import narrow_to_keys
+from claimlake.operators.reshape import stack
 from claimlake.operators.skew import lookup_join
-from claimlake.runtime import materialize, shuffle_partitions
+from claimlake.runtime import materialize
 
 _MASK_BITS = 63
 
 
+@dataclass(frozen=True)
+class _Baskets:
+    """The input, ready for counting.
+
+    Attributes:
+        total: the number of baskets.
+        needed: in how many of them a combination must be.
+        items: each frequent ``item``, its ``baskets``, and the ``mask`` of wide ones with it.
+        contents: per ordinary basket, the sorted ``rest`` of its frequent items and their masks.
+    """
+
+    total: int
+    needed: int
+    items: DataFrame
+    contents: DataFrame
+
+
 def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs of items that share at least ``min_baskets`` baskets, and their ``lift``.
 
     Returns ``item_a`` before ``item_b``, ``baskets`` with both, ``baskets_a`` and ``baskets_b``.
-
-    The widest ``min_baskets - 1`` baskets, such as those of catch-all ids, are never expanded to
-    pairs. A frequent pair must also occur in another basket, so it is found there, and a bit
-    mask per item then tells exactly how many of the wide baskets hold it too.
     """
-    members = materialize(members.select("basket", "item").distinct())
-    widths = members.groupBy("basket").count()
-    widest = widths.orderBy(F.desc("count")).take(min(min_baskets - 1, _MASK_BITS))
-    bit = F.lit(0)
-    for place, row in enumerate(widest):
-        bit = F.when(F.col("basket") == row.basket, 1 << place).otherwise(bit)
-    marked = members.withColumn("bit", bit)
-    items = (
-        marked.groupBy("item")
-        .agg(F.expr("count(*) AS baskets"), F.expr("bit_or(bit) AS mask"))
-        .where(f"baskets >= {min_baskets:d}")
-    )
+    baskets = _prepare(members, min_baskets, Fraction(0))
     pairs = (
-        _gather(lookup_join(marked.where("bit = 0"), items, ["item"], "left_semi"))
-        .selectExpr("items", "posexplode(items) AS (place, item_a)")
+        baskets.contents.selectExpr("rest.item AS items")
+        .selectExpr("items", "posexplode_outer(items) AS (place, item_a)")
         .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
         .groupBy("item_a", "item_b")
         .count()
     )
     for side in "ab":
-        described = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        described = baskets.items.toDF(*(f"{name}_{side}" for name in baskets.items.columns))
         pairs = pairs.join(described, f"item_{side}")
     together = "count + bit_count(mask_a & mask_b)"
-    return pairs.where(f"{together} >= {min_baskets:d}").selectExpr(
+    return pairs.where(f"{together} >= {baskets.needed}").selectExpr(
         "item_a",
         "item_b",
         f"{together} AS baskets",
         "baskets_a",
         "baskets_b",
-        f"({together}) * {widths.count()}D / (double(baskets_a) * baskets_b) AS lift",
+        f"({together}) * {baskets.total}D / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
@@ -64,24 +71,51 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_share: Fraction) ->
     """All sets of items, of any size, in at least ``min_baskets`` and ``min_share`` of baskets.
 
     Returns the sorted ``items``, the number of ``baskets`` that hold them, and their ``support``.
+
+    Sets grow by one item per pass, and only the frequent ones grow on. Spark's FP-growth is no
+    alternative here: one basket with thousands of items overflows the stack of its executor.
     """
-    members = materialize(members.select("basket", "item").distinct())
-    total = members.select("basket").distinct().count()
-    needed = max(min_baskets, math.ceil(min_share * total))
-    items = members.groupBy("item").count().where(f"count >= {needed}")
-    baskets = materialize(_gather(lookup_join(members, items, ["item"], "left_semi")))
-    found = baskets.selectExpr("items", "0L AS freq")
-    if remaining := baskets.count():
-        miner = FPGrowth(
-            minSupport=(needed - 0.5) / remaining,
-            numPartitions=shuffle_partitions(members.sparkSession),
-        )
-        found = miner.fit(baskets).freqItemsets
-    return found.selectExpr(
-        "sort_array(items) AS items", "freq AS baskets", f"freq / {total} AS support"
+    baskets = _prepare(members, min_baskets, min_share)
+    levels = [baskets.items.selectExpr("array(item) AS items", "baskets")]
+    growing = baskets.contents.selectExpr("rest", "posexplode(rest) AS (place, next)").selectExpr(
+        "array(next.item) AS items", "next.mask", "rest", "place"
     )
+    while not levels[-1].isEmpty():
+        grown = (
+            growing.selectExpr("items", "mask", "slice(rest, place + 2, size(rest)) AS rest")
+            .selectExpr("*", "posexplode(rest) AS (place, next)")
+            .withColumns(
+                {
+                    "items": F.expr("concat(items, array(next.item))"),
+                    "mask": F.expr("mask & next.mask"),
+                }
+            )
+        )
+        counts = grown.groupBy("items", "mask").agg(F.expr("count(*) + bit_count(mask) AS baskets"))
+        levels.append(materialize(counts.where(f"baskets >= {baskets.needed}").drop("mask")))
+        growing = narrow_to_keys(grown, levels[-1], ["items"])
+    return stack(levels).selectExpr("*", f"baskets / {baskets.total} AS support")
 
 
-def _gather(members: DataFrame) -> DataFrame:
-    gathered = members.groupBy("basket").agg(F.expr("sort_array(collect_list(item)) AS items"))
-    return gathered.select("items")
+def _prepare(members: DataFrame, min_baskets: int, min_share: Fraction) -> _Baskets:
+    members = materialize(members.select("basket", "item").distinct())
+    widths = members.groupBy("basket").count()
+    total = widths.count()
+    needed = max(min_baskets, math.ceil(min_share * total), 1)
+    widest = widths.orderBy(F.desc("count")).take(min(needed - 1, _MASK_BITS))
+    place = F.array_position(F.lit([row.basket for row in widest]), F.col("basket"))
+    marked = members.withColumn("place", place)
+    items = materialize(
+        marked.groupBy("item")
+        .agg(
+            F.expr("count(*) AS baskets"),
+            F.expr("bit_or(IF(place > 0, shiftleft(1L, int(place) - 1), 0L)) AS mask"),
+        )
+        .where(f"baskets >= {needed}")
+    )
+    contents = (
+        lookup_join(marked.where("place = 0"), items, ["item"])
+        .groupBy("basket")
+        .agg(F.expr("sort_array(collect_list(struct(item, mask))) AS rest"))
+    )
+    return _Baskets(total, needed, items, materialize(contents.select("rest")))

@@ -27,19 +27,19 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max)
 
 
-def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key hash occurs in the batch: all that share a key, rarely more.
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key hash occurs in ``wanted``: all that share a key with it, rarely more.
 
-    The hashes of a small batch are broadcast, so that the far larger stored table is scanned
-    but not shuffled. A large batch is joined with a shuffle.
+    The hashes of a small ``wanted`` table are broadcast, so that the far larger ``rows`` are
+    scanned but not shuffled. A large one is joined with a shuffle.
     """
-    limit = int(batch.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
-    wanted = batch.select(key_hash(keys).alias(_HASH))
-    hashed = stored.withColumn(_HASH, key_hash(keys))
-    if batch.count() <= limit:
-        matched = hashed.join(F.broadcast(wanted), _HASH, "left_semi")
+    limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+    hashes = wanted.select(key_hash(keys).alias(_HASH))
+    hashed = rows.withColumn(_HASH, key_hash(keys))
+    if wanted.count() <= limit:
+        matched = hashed.join(F.broadcast(hashes), _HASH, "left_semi")
     else:
-        matched = lookup_join(hashed, wanted.distinct(), [_HASH], "left_semi")
+        matched = lookup_join(hashed, hashes.distinct(), [_HASH], "left_semi")
     return matched.drop(_HASH)
 
 
@@ -48,7 +48,7 @@ def unseen_rows(batch: DataFrame, stored: DataFrame, columns: Sequence[str]) ->
 
     The batch should be free of copies, and materialized, since it is read more than once.
     """
-    candidates = narrow_to_batch(stored.select(*columns), batch, columns)
+    candidates = narrow_to_keys(stored.select(*columns), batch, columns)
     return null_safe_join(batch, candidates, columns, "left_anti")
 
 

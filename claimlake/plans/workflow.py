@@ -33,6 +33,14 @@ class WorkflowStopped(RuntimeError):
     """A stage found that the run must not go on."""
 
 
+def require_passed(feed_status: DataFrame) -> None:
+    """Stop unless every feed has passed validation."""
+    failed = feed_status.where("validation_status != 'PASSED'").collect()
+    if failed:
+        verdicts = ", ".join(sorted(f"{row.feed} {row.validation_status}" for row in failed))
+        raise WorkflowStopped(f"Not every feed passed validation: {verdicts}")
+
+
 class RunLog:
     """The outcome of each stage of one run, as one small JSON file per stage."""
 
@@ -145,10 +153,7 @@ class _Stages:
 
         copy_files(files_that_are("NOT valid"), f"{self.target}/quarantine", path_in_zone())
         if self.strict:
-            failed = outcome.feed_status.where("validation_status != 'PASSED'").collect()
-            if failed:
-                verdicts = ", ".join(sorted(f"{r.feed} {r.validation_status}" for r in failed))
-                raise WorkflowStopped(f"Not every feed passed validation: {verdicts}")
+            require_passed(outcome.feed_status)
         save(files_that_are("valid"), f"{self.target}/validation/valid_files")
 
     def load_bronze(self) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import lzma
 import struct
 import zipfile
@@ -41,6 +42,7 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_BZIP2_DAMAGE = "Invalid data stream"
 
 
 def extract_archives(spark: SparkSession, download_dir: str, extracted_dir: str) -> DataFrame:
@@ -62,14 +64,18 @@ def _extract(file: Record, extracted_dir: str) -> list[Record]:
     members: dict[str, Record] = {}
     try:
         with StagedFiles(extracted_dir) as staged, open_content(file) as content:
-            archive = zipfile.ZipFile(content)
+            # zipfile probes before the start of a tiny archive, which Arrow files do not allow.
+            is_small = content.size() <= CHUNK_BYTES
+            archive = zipfile.ZipFile(io.BytesIO(content.read()) if is_small else content)
             for entry in archive.infolist():
                 if entry.is_dir():
                     continue
                 path = f"{folder}/{safe_name(entry.filename)}"
                 with archive.open(entry) as source, staged.create(path) as target:
                     members[entry.filename] = {"extracted_path": path, **_unpack(source, target)}
-    except _DAMAGE as error:
+    except (*_DAMAGE, OSError) as error:
+        if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
+            raise
         return [{**about, "status": "bad", "error": f"{type(error).__name__}: {error}"}]
     extracted = [
         {**about, "status": "extracted", "member": name, **facts} for name, facts in members.items()

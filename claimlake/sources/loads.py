@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimlake.operators.dedup import narrow_to_batch
+from claimlake.operators.dedup import narrow_to_keys
 from claimlake.operators.reshape import stack
 from claimlake.sources.tables import empty_table, save
 
@@ -127,7 +127,7 @@ class KeyedTable:
     def read_for(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that share ``keys``, a part of the table's key, with the batch; rarely more."""
         snapshots, changes = self._parts(None)
-        candidates = narrow_to_batch(self._candidates(snapshots, changes), batch, keys)
+        candidates = narrow_to_keys(self._candidates(snapshots, changes), batch, keys)
         return self._newest(candidates, len(snapshots + changes))
 
     def _parts(self, as_of: int | None) -> tuple[list[int], list[int]]:

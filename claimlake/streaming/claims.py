@@ -13,7 +13,7 @@ from claimlake.plans.silver import unify_claims
 from claimlake.plans.views import patient_states, with_patient_state
 from claimlake.runtime import materialize
 from claimlake.sources.loads import LOAD_ID, KeyedTable, LoadLog
-from claimlake.streaming.runner import run_streams
+from claimlake.streaming.runner import append_to, run_streams, update
 
 
 def maintain_claims_report(feeds: Tables, target: str, every: str | None = None) -> DataFrame:
@@ -32,10 +32,7 @@ def maintain_claims_report(feeds: Tables, target: str, every: str | None = None)
         F.sum(money("payment_amount")).cast("double").alias("total_payment"),
         F.expr("max(bronze_load_timestamp) AS last_loaded"),
     )
-    writers = {
-        "claims_unified": claims.writeStream.foreachBatch(lambda rows, n: unified.add(n, rows)),
-        "report": totals.writeStream.outputMode("update").foreachBatch(report.upsert),
-    }
+    writers = {"claims_unified": append_to(unified, claims), "report": update(report, totals)}
     run_streams(writers, target, every)
     return report.read()
 

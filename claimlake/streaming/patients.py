@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.feeds import HIGH_COST, PAID_FEEDS, PATIENT, Tables
 from claimlake.incremental.history import PatientHistory
-from claimlake.operators.dedup import narrow_to_batch
+from claimlake.operators.dedup import narrow_to_keys
 from claimlake.plans.views import services
 from claimlake.sources.loads import KeyedTable, LoadLog
 from claimlake.streaming.runner import run_streams
@@ -46,7 +46,7 @@ def track_spend_threshold(
         entries = ledger.read([batch_id])
         earlier = [load for load in ledger.loads() if load != batch_id]
         if earlier:
-            entries = entries.unionByName(narrow_to_batch(ledger.read(earlier), entries, _ACCOUNT))
+            entries = entries.unionByName(narrow_to_keys(ledger.read(earlier), entries, _ACCOUNT))
         accounts.upsert(_crossings(entries, threshold), batch_id)
 
     run_streams({"crossings": spending.writeStream.foreachBatch(update)}, target, every)

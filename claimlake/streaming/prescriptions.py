@@ -11,7 +11,7 @@ from claimlake.plans.audit import LATE_AFTER_DAYS
 from claimlake.plans.views import feed_services
 from claimlake.runtime import materialize
 from claimlake.sources.loads import LOAD_ID, KeyedTable, LoadLog
-from claimlake.streaming.runner import run_streams
+from claimlake.streaming.runner import append_to, run_streams, update
 
 
 def pass_on_once(prescription: DataFrame, target: str, every: str | None = None) -> DataFrame:
@@ -61,9 +61,6 @@ def monitor_drug_spend(prescription: DataFrame, target: str, every: str | None =
             F.expr("double(coalesce(sum(amount), 0)) AS total_cost"),
         )
     )
-    writers = {
-        "windows": totals.writeStream.outputMode("update").foreachBatch(windows.upsert),
-        "set_aside": unusable.writeStream.foreachBatch(lambda rows, n: set_aside.add(n, rows)),
-    }
+    writers = {"windows": update(windows, totals), "set_aside": append_to(set_aside, unusable)}
     run_streams(writers, target, every)
     return windows.read()

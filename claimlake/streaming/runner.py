@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimlake.sources.loads import KeyedTable, LoadLog
 from claimlake.sources.tables import read_tables
 
 # A backlog is worked off in batches of about this size.
@@ -32,6 +33,24 @@ def stream_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> d
     }
 
 
+def append_to(table: LoadLog, rows: DataFrame) -> DataStreamWriter:
+    """A writer that stores each batch of ``rows`` as one load."""
+    return rows.writeStream.foreachBatch(lambda batch, batch_id: table.add(batch_id, batch))
+
+
+def update(table: KeyedTable, totals: DataFrame) -> DataStreamWriter:
+    """A writer that stores the groups of a streaming aggregation that each batch has changed."""
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if batch_id in table.loads():
+            # The replayed batch is stored already, but the stream's state moves only if it runs.
+            changed.write.save(format="noop", mode="overwrite")
+        else:
+            table.upsert(changed, batch_id)
+
+    return totals.writeStream.outputMode("update").foreachBatch(store)
+
+
 def run_streams(writers: Mapping[str, DataStreamWriter], target: str, every: str | None) -> None:
     """Run the named streams side by side until all are done. If one fails, all are stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
