@@ -11,6 +11,7 @@ from claimlake.analytics.diagnoses import PRINCIPAL_DIAGNOSIS
 from claimlake.feeds import CLAIM_FEEDS, FACILITY_FEEDS, PATIENT, SERVICE_FEEDS, Tables
 from claimlake.functions.parsing import money
 from claimlake.operators.asof import aggregate_as_of
+from claimlake.operators.dedup import group_by_hash
 from claimlake.operators.ordered import number_rows
 from claimlake.operators.ranking import order_statistics
 from claimlake.operators.skew import find_hot_keys, lookup_join, null_safe_join
@@ -59,14 +60,16 @@ def duplicate_billing(bronze: Tables) -> DataFrame:
         .where("clm_from_dt IS NOT NULL AND clm_thru_dt IS NOT NULL AND payment_amount > 0")
         .distinct()
     )
+    service = billed.drop("clm_id").columns
     return (
-        billed.groupBy(*billed.drop("clm_id").columns)
+        group_by_hash(billed, service)
         .agg(
             F.expr("count(*) AS claim_ids"),
             F.expr("min(clm_id) AS first_clm_id"),
             F.expr("max(clm_id) AS last_clm_id"),
         )
         .where("claim_ids > 1")
+        .select(*service, "claim_ids", "first_clm_id", "last_clm_id")
         .selectExpr("*", "payment_amount * (claim_ids - 1) AS excess_payment")
     )
 

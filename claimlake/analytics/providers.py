@@ -134,8 +134,9 @@ def physician_flow(carrier: DataFrame) -> DataFrame:
     )
     flows = materialize(steps.groupBy("source", "target").agg(F.expr("count(*) AS weight")))
     moved = "IF(source != target, weight, 0)"
+    ends = f"stack(2, target, {moved}, 0L, source, 0L, {moved}) AS (node, came, went)"
     physicians = (
-        flows.selectExpr(f"stack(2, target, {moved}, 0L, source, 0L, {moved}) AS (node, came, went)")
+        flows.selectExpr(ends)
         .dropna(subset="node")
         .groupBy("node")
         .agg(F.expr("sum(came) AS flow_in"), F.expr("sum(went) AS flow_out"))

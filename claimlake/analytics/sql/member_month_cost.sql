@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT unnest(range(DATE '2008-01-01', DATE '2011-01-01', INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT unnest(range(DATE '2008-01-01', DATE '2011-01-01', INTERVAL 1 MONTH))::DATE
+        AS month_start
 ), known AS (
     SELECT desynpuf_id, month_start, sp_state_code, died
     FROM versions JOIN months ON bronze_load_date <= last_day(month_start)

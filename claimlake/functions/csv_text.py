@@ -7,6 +7,8 @@ files, drops empty lines and silently repairs bad bytes.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 # Unicode white space, with the four ASCII separator characters.
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
@@ -67,4 +69,10 @@ def normalized_names(header: str) -> str:
     """A header's names in lower case, without quotes, outer white space or a byte-order mark."""
     text = rf"regexp_replace({header}, r'^\x{{FEFF}}', '')"
     names = f"IF({is_well_quoted(text)}, {fields(text)}, split({text}, ','))"
-    return f"transform({names}, name -> lower({stripped('name')}))"
+    return f"transform({names}, name -> {stripped(_lowered('name'))})"
+
+
+def _lowered(text: str) -> str:
+    # The first call of lower() costs each executor seconds to load Unicode tables.
+    from_ascii = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"IF(length({text}) = octet_length({text}), {from_ascii}, lower({text}))"

@@ -10,7 +10,6 @@ from claimlake.functions.quoting import identifier
 # Money is summed in this type, so that totals are exact and independent of partitioning.
 MONEY = "DECIMAL(26, 8)"
 
-_DATE = r"^(?!0000)[0-9]{8}\z"
 _NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _INTEGER = r"^ *+[+-]?+[0-9]{1,18}+ *+\z"
 
@@ -19,7 +18,11 @@ def strict_date(name: str) -> Column:
     """The day named by exactly eight digits, ``yyyyMMdd``."""
     text = identifier(name)
     dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_DATE}' THEN try_cast({dashed} AS DATE) END")
+    # The cast checks all digits and the calendar, but would forgive a first or last character
+    # that is no digit, and the year 0. Ruling those out costs half as much as a pattern.
+    ends_in_digit = f"substr({text}, 8) BETWEEN '0' AND '9'"
+    plausible = f"octet_length({text}) = 8 AND {text} >= '0001' AND {ends_in_digit}"
+    return F.expr(f"CASE WHEN {plausible} THEN try_cast({dashed} AS DATE) END")
 
 
 def number(name: str) -> Column:

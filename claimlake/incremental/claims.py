@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.feeds import CLAIM_FEEDS, PATIENT, Tables, business_columns
 from claimlake.functions.quoting import identifiers
+from claimlake.operators.dedup import group_by_hash
 from claimlake.operators.reshape import stack
 from claimlake.plans.views import feed_services
 from claimlake.runtime import in_parallel
@@ -48,7 +49,7 @@ class CurrentClaims:
     def _upsert(self, sent: DataFrame) -> None:
         if self._table.loads():
             sent = sent.unionByName(self._table.read_for(sent, KEY))
-        merged = sent.groupBy(*KEY).agg(
+        merged = group_by_hash(sent, KEY).agg(
             F.expr("min(first_loaded) AS first_loaded"),
             F.expr(f"max(struct({identifiers(_PRECEDENCE + _CONTENT)})) AS winner"),
         )

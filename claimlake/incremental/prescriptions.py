@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from claimlake.functions.parsing import money_total
 from claimlake.operators.dedup import narrow_to_keys
 from claimlake.operators.reshape import stack
-from claimlake.plans.layers import PARTITIONS
+from claimlake.plans.layers import LAYOUTS
 from claimlake.plans.silver import clean_prescriptions
 from claimlake.sources.tables import open_table, save
 
-MONTH = PARTITIONS["prescriptions_clean"]
+LAYOUT = LAYOUTS["prescriptions_clean"]
+MONTH = LAYOUT.partition_by
 
 
 def refresh_prescriptions(path: str, fills: DataFrame) -> DataFrame:
@@ -23,17 +24,17 @@ def refresh_prescriptions(path: str, fills: DataFrame) -> DataFrame:
     can be repeated, or finished after a stop, and the table always ends up equal to a rebuild.
     """
     spark = fills.sparkSession
-    missing = clean_prescriptions(fills)
-    first_load = fills.agg(F.min("bronze_load_date")).first()[0]
-    if first_load is not None:
-        # Parquet statistics rule out all files of earlier loads without reading their rows.
-        stored = open_table(spark, path, missing.schema)
-        recent = stored.where(F.col("bronze_load_date") >= first_load)
-        if recent.count():
-            held = narrow_to_keys(recent, fills, ["bronze_load_timestamp", "bronze_source_file"])
-            missing = missing.exceptAll(held)
-        save(missing, path, MONTH, mode="append")
-    return open_table(spark, path, missing.schema)
+    cleaned = clean_prescriptions(fills)
+    rows, first_load = fills.selectExpr("count(*)", "min(bronze_load_date)").first()
+    # Parquet statistics rule out the files of earlier loads without reading their rows.
+    stored = open_table(spark, path, cleaned.schema)
+    recent = stored.where(F.col("bronze_load_date") >= F.lit(first_load))
+    source = ["bronze_load_timestamp", "bronze_source_file"]
+    held = narrow_to_keys(recent, fills.select(*source).distinct(), source)
+    held_rows = held.count()
+    if held_rows < rows:
+        save(cleaned.exceptAll(held) if held_rows else cleaned, path, LAYOUT, mode="append")
+    return open_table(spark, path, cleaned.schema)
 
 
 def growth_by_month(before: DataFrame, after: DataFrame) -> DataFrame:

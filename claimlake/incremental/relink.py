@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.feeds import PATIENT
 from claimlake.plans.gold import link_patient_version
-from claimlake.plans.layers import PARTITIONS
+from claimlake.plans.layers import LAYOUTS
 from claimlake.sources.tables import save, write_table
 
 
@@ -37,7 +37,7 @@ def relink_claims(
         .drop("patient_version")
     )
     relinked = write_table(link_patient_version(exposed, snapshots), staging_path)
-    years = PARTITIONS["fact_claims"]
+    years = LAYOUTS["fact_claims"]
     save(relinked.select(*fact.columns), fact_path, years, only_written_partitions=True)
     return relinked.where("NOT old_version_start <=> version_start_date").selectExpr(
         "claim_type",

@@ -99,7 +99,7 @@ def predict_next_year_cost(bronze: Tables, target: str, year: int = PREDICTED_YE
 
 
 def prediction_quality(scored: DataFrame) -> DataFrame:
-    """The root mean squared log error of the model, of last year's cost and of the best constant."""
+    """The root mean squared log error of the model, last year's cost and the best constant."""
     actual = _log_cost("actual_cost")
     return scored.selectExpr(
         "count(*) AS held_out_rows",

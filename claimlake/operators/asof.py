@@ -7,11 +7,27 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.functions.quoting import identifier
 from claimlake.operators.skew import HotKeys, find_hot_keys
 
 _IS_ROW = "_is_row"
 
 
+def join_valid_on(
+    rows: DataFrame, versions: DataFrame, key: str, day: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add to each row the columns of its key's version that is valid on its ``day``, or nulls.
+
+    A version is valid from ``valid_from`` up to but not including ``valid_until``, which is null
+    for the last. This is the quickest lookup while a key has few versions, such as one per load
+    day; where it may have many events, use ``aggregate_as_of``.
+    """
+    hot = find_hot_keys(rows, [key]) if hot is None else hot
+    value = identifier(day)
+    is_valid = f"valid_from <= {value} AND (valid_until IS NULL OR {value} < valid_until)"
+    return hot.join(rows, versions, "left", "=", is_valid).drop("valid_from", "valid_until")
+
+
 def aggregate_as_of(
     rows: DataFrame,
     events: DataFrame,

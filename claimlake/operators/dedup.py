@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimlake.functions.quoting import identifiers
@@ -17,6 +17,15 @@ DEFAULT_BROADCAST_KEYS = 2_000_000
 _HASH = "_key_hash"
 
 
+def group_by_hash(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by ``keys``, for an aggregate over texts or structs; select the wanted columns after.
+
+    Spark sorts for such an aggregate, and sorts quickly only while the first eight bytes of the
+    first key differ. Several keys are therefore led by their hash.
+    """
+    return rows.groupBy(*([key_hash(keys).alias(_HASH)] if len(keys) > 1 else []), *keys)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row by the ``order`` columns, nulls first. Other columns are dropped."""
     return _one_per_key(rows, keys, order, F.min)
@@ -57,4 +66,4 @@ def _one_per_key(
 ) -> DataFrame:
     # An aggregate, unlike a window, shrinks a hot key to one row per task before the shuffle.
     candidate = F.expr(f"struct({identifiers(name for name in order if name not in keys)})")
-    return rows.groupBy(*keys).agg(pick(candidate).alias("_row")).select(*keys, "_row.*")
+    return group_by_hash(rows, keys).agg(pick(candidate).alias("_row")).select(*keys, "_row.*")

@@ -70,6 +70,13 @@ class HotKeys:
         last_salt = F.when(self.is_hot, self.salts - 1).otherwise(0)
         return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str, equals: str, condition: str = "true"
+    ) -> DataFrame:
+        """Join spread ``rows`` to the replicated ``lookup``, by keys and a further condition."""
+        left, right = self.spread(rows), self.replicate(lookup)
+        return _join(left, right, self.salted_keys, how, equals, condition).drop(_SALT)
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a thin probe which keys hold more than half of an average task's rows.
@@ -90,9 +97,7 @@ def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left-sided equi-join in which null keys match each other."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = " AND ".join(f"{identifier(a)} <=> {identifier(b)}" for a, b in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
+    return _join(left, right, keys, how, "<=>", "true")
 
 
 def lookup_join(
@@ -107,4 +112,13 @@ def lookup_join(
     Pass ``hot`` to reuse the hot keys found for an earlier step.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    return null_safe_join(hot.spread(rows), hot.replicate(lookup), hot.salted_keys, how).drop(_SALT)
+    return hot.join(rows, lookup, how, "<=>")
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, equals: str, condition: str
+) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    same = " AND ".join(f"{identifier(a)} {equals} {identifier(b)}" for a, b in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(f"{same} AND ({condition})"), how)
+    return joined.drop(*renamed.values())

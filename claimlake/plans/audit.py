@@ -1,4 +1,4 @@
-"""Audits of the bronze tables: what typing loses, which claims are unusable, what each load held."""
+"""Audits of the bronze tables: what typing loses, which claims are unusable, what loads held."""
 
 from __future__ import annotations
 
@@ -12,13 +12,15 @@ from claimlake.operators.reshape import stack
 from claimlake.operators.skew import lookup_join
 from claimlake.plans.silver import claim_payment
 from claimlake.plans.views import services
-from claimlake.sources.tables import open_table
+from claimlake.sources.tables import Layout, write_table
 
 # A row that is loaded more than this many days after its service is late.
 LATE_AFTER_DAYS = 90
 
 _COUNT_COLUMNS = ("qty_dspnsd_num", "days_suply_num")
 _PARSERS = {"date": strict_date, "double": number, "int": whole_number}
+# A text that every target type accepts. It can therefore stand for all values that are not lost.
+_ANY_TYPED = "20000101"
 
 
 def target_type(column: str) -> str | None:
@@ -35,21 +37,19 @@ def cast_losses(bronze: Tables) -> DataFrame:
 
     A lost value is text that becomes null when it is read. The smallest is shown as an example.
     """
-    fates = stack(_value_fates(table, name) for name, table in bronze.items())
-    group = ["table_name", "column_name", "load_year", "target_type"]
-    # Counting by the lost text first keeps the pass over all values in a hash aggregate.
-    tallies = fates.groupBy(*group, "is_typed", "untyped").count()
+    tallies = stack(_value_tallies(table, name) for name, table in bronze.items())
+    is_lost = f"text NOT IN ('', '{_ANY_TYPED}')"
 
     def values_where(condition: str) -> str:
         return f"sum(IF({condition}, count, 0))"
 
-    return tallies.groupBy(*group).agg(
+    return tallies.groupBy("table_name", "column_name", "load_year", "target_type").agg(
         F.expr("sum(count) AS row_count"),
-        F.expr(values_where("NOT is_typed AND untyped IS NULL")).alias("null_count"),
-        F.expr(values_where("untyped = ''")).alias("empty_count"),
-        F.expr(values_where("untyped != ''")).alias("lost_count"),
-        F.expr(values_where("is_typed")).alias("typed_count"),
-        F.expr("min(nullif(untyped, '')) AS smallest_lost_value"),
+        F.expr(values_where("text IS NULL")).alias("null_count"),
+        F.expr(values_where("text = ''")).alias("empty_count"),
+        F.expr(values_where(is_lost)).alias("lost_count"),
+        F.expr(values_where(f"text = '{_ANY_TYPED}'")).alias("typed_count"),
+        F.expr(f"min(IF({is_lost}, text, NULL)) AS smallest_lost_value"),
     )
 
 
@@ -87,9 +87,7 @@ def quarantine_claims(bronze: Tables, path: str) -> DataFrame:
     Both sides come from one write, so no claim is in both or in neither. Returns them as stored.
     """
     outcome = "IF(reasons = '', 'accepted', 'quarantined') AS outcome"
-    screened = screen_claims(bronze).selectExpr("*", outcome)
-    screened.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "outcome")
-    return open_table(screened.sparkSession, path, screened.schema)
+    return write_table(screen_claims(bronze).selectExpr("*", outcome), path, Layout(("outcome",)))
 
 
 def load_lineage(bronze: Tables) -> DataFrame:
@@ -131,19 +129,21 @@ def load_lineage(bronze: Tables) -> DataFrame:
     )
 
 
-def _value_fates(table: DataFrame, name: str) -> DataFrame:
-    """One row per value of a typed column, keeping the text only of those that do not parse."""
-    cells = [
-        F.struct(
-            F.expr(f"{literal(column)} AS column_name"),
-            F.expr(f"'{kind}' AS target_type"),
-            F.expr(f"{identifier(column)} AS text"),
-            F.isnotnull(_PARSERS[kind](column)).alias("is_typed"),
-        )
-        for column in table.columns
-        if (kind := target_type(column))
-    ]
-    values = table.select(F.expr("year(bronze_load_date) AS load_year"), F.inline(F.array(*cells)))
-    return values.selectExpr(
-        "*", f"{literal(name)} AS table_name", "IF(is_typed, NULL, text) AS untyped"
+def _value_tallies(table: DataFrame, name: str) -> DataFrame:
+    """How often each ``text`` occurs in each typed column, with all typed values made one.
+
+    Nearly all rows then look alike, so they are counted first and taken apart afterwards.
+    """
+    kinds = {column: kind for column in table.columns if (kind := target_type(column))}
+    texts = (
+        F.nvl2(_PARSERS[kind](column), F.lit(_ANY_TYPED), column).alias(column)
+        for column, kind in kinds.items()
+    )
+    patterns = table.groupBy(F.expr("year(bronze_load_date) AS load_year"), *texts).count()
+    cells = ", ".join(f"{literal(c)}, '{kind}', {identifier(c)}" for c, kind in kinds.items())
+    return patterns.selectExpr(
+        f"{literal(name)} AS table_name",
+        "load_year",
+        "count",
+        f"stack({len(kinds)}, {cells}) AS (column_name, target_type, text)",
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 
 from claimlake.feeds import AUDIT_COLUMNS, DEFAULT_RULES, FeedRule, Rules, Tables, business_columns
 from claimlake.functions.parsing import utc_day
-from claimlake.functions.quoting import identifiers, literal
+from claimlake.functions.quoting import identifier, literal
 from claimlake.operators.dedup import first_per_key, unseen_rows
 from claimlake.operators.reshape import stack
 from claimlake.runtime import in_parallel, materialize
@@ -71,7 +71,7 @@ class BronzeTable:
 
     def append(self, load_id: int, files: DataFrame, keep_copies: bool = False) -> None:
         """Store the records and rejects of ``files`` as one load, unless that load is stored."""
-        lines = parse_lines(self._own(files), self.rule.columns)
+        lines = parse_lines(self._own(files), [self.rule])
         records = accepted_records(lines, self.rule)
         if not keep_copies:
             records = drop_copies(records, self.rule.feed)
@@ -117,7 +117,7 @@ def load_feed(
 def accepted_records(lines: DataFrame, rule: FeedRule) -> DataFrame:
     """The sound records among parsed lines, with the audit columns of their file."""
     return lines.where(f"status = '{ACCEPTED}'").select(
-        *rule.columns,
+        *(F.expr(f"record[{i}] AS {identifier(name)}") for i, name in enumerate(rule.columns)),
         F.expr("landed_at AS bronze_load_timestamp"),
         utc_day("landed_at").alias("bronze_load_date"),
         F.expr("file_path AS bronze_source_file"),
@@ -162,41 +162,19 @@ def deduplicate_tables(bronze: Tables, target: str) -> DataFrame:
 
 def load_reconciliation(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per CSV file of a known feed, how many data lines are empty, rejected, copies or loaded."""
-    columns = list(dict.fromkeys(name for rule in rules.values() for name in rule.columns))
-    lines = parse_lines(files.where(F.col("feed").isin(list(rules))), columns)
-    records = " ".join(
-        f"WHEN feed = {literal(feed)} THEN array({identifiers(rule.columns)})"
-        for feed, rule in rules.items()
+    lines = parse_lines(files.where(F.col("feed").isin(list(rules))), rules.values())
+    seen = lines.groupBy("file_path", "feed").agg(
+        F.expr("count(line) AS data_lines"),
+        F.expr(f"count_if(status = '{EMPTY}') AS empty_lines"),
+        F.expr(f"count_if(status = '{ACCEPTED}') AS accepted_lines"),
     )
-    snapshots = ", ".join(map(literal, SNAPSHOT_FEEDS))
-    # Each line counts for its own file. Each record also claims "loaded" for its earliest file.
-    claims = lines.selectExpr(
-        "feed",
-        "struct(landed_at, file_path) AS origin",
-        f"""inline(array(
-            (file_path AS scope, IF(line IS NULL, NULL, status) AS fate, NULL AS record),
-            (IF(feed IN ({snapshots}), file_path, NULL) AS scope, 'loaded' AS fate,
-             CASE WHEN status != '{ACCEPTED}' THEN NULL {records} END AS record)))""",
-    ).where("fate IS DISTINCT FROM 'loaded' OR record IS NOT NULL")
-    settled = claims.groupBy("feed", "scope", "fate", "record").agg(
-        F.expr("min(origin).file_path AS file_path"), F.expr("count(*) AS lines")
+    records = lines.where(f"status = '{ACCEPTED}'").withColumn(
+        "snapshot", F.when(F.col("feed").isin(*SNAPSHOT_FEEDS), F.col("file_path"))
     )
-
-    def lines_where(condition: str) -> str:
-        return f"sum(IF({condition}, lines, 0))"
-
-    counted = settled.groupBy("file_path", "feed").agg(
-        F.expr(lines_where("fate != 'loaded'")).alias("data_lines"),
-        F.expr(lines_where(f"fate = '{EMPTY}'")).alias("empty_lines"),
-        F.expr(lines_where(f"fate = '{ACCEPTED}'")).alias("accepted_lines"),
-        F.expr("count_if(fate = 'loaded') AS loaded_lines"),
-    )
-    return counted.selectExpr(
-        "file_path",
-        "feed",
-        "data_lines",
-        "empty_lines",
+    kept = first_per_key(records, ["feed", "snapshot", "record"], ["landed_at", "file_path"])
+    return seen.join(kept.groupBy("file_path").count(), "file_path", "left").selectExpr(
+        "* EXCEPT (accepted_lines, count)",
         "data_lines - empty_lines - accepted_lines AS rejected_lines",
-        "accepted_lines - loaded_lines AS duplicate_lines",
-        "loaded_lines",
+        "accepted_lines - coalesce(count, 0) AS duplicate_lines",
+        "coalesce(count, 0) AS loaded_lines",
     )

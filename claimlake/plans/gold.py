@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimlake.feeds import DEFAULT_RULES, PATIENT, Tables
 from claimlake.functions import keys
 from claimlake.functions.parsing import money_total
-from claimlake.operators.asof import aggregate_as_of
+from claimlake.operators.asof import join_valid_on
 from claimlake.operators.history import VALIDITY_COLUMNS
 from claimlake.operators.reshape import stack
 from claimlake.plans import silver as silver_layer
@@ -77,7 +77,8 @@ def dim_diagnosis(diagnosis_normalized: DataFrame) -> DataFrame:
 def dim_date(claims_unified: DataFrame, prescriptions_clean: DataFrame) -> DataFrame:
     """Every day from the earliest to the latest date on any claim or fill."""
     claim_spans = claims_unified.selectExpr(
-        "least(clm_from_dt, clm_thru_dt) AS first_day", "greatest(clm_from_dt, clm_thru_dt) AS last_day"
+        "least(clm_from_dt, clm_thru_dt) AS first_day",
+        "greatest(clm_from_dt, clm_thru_dt) AS last_day",
     )
     spans = claim_spans.union(prescriptions_clean.select("srvc_dt", "srvc_dt"))
     days = spans.selectExpr("explode(sequence(min(first_day), max(last_day))) AS calendar_date")
@@ -98,16 +99,20 @@ def link_patient_version(services: DataFrame, snapshots: DataFrame) -> DataFrame
     Every snapshot is a version, so the number is that of the snapshots loaded by then. Both
     columns are null before a patient's first snapshot.
     """
-    loaded = snapshots.groupBy(PATIENT, F.expr("bronze_load_date AS service_date")).agg(
-        F.expr("count(*) AS new_versions"), F.expr("max(bronze_load_date) AS loaded_on")
+    by_day = f"OVER (PARTITION BY {PATIENT} ORDER BY bronze_load_date)"
+    loads = snapshots.groupBy(PATIENT, "bronze_load_date").count()
+    versions = loads.selectExpr(
+        PATIENT,
+        "bronze_load_date AS valid_from",
+        f"lead(bronze_load_date) {by_day} AS valid_until",
+        f"int(sum(count) {by_day}) AS patient_version",
+        "bronze_load_date AS version_start_date",
     )
-    so_far = {"patient_version": F.sum("new_versions"), "version_start_date": F.max("loaded_on")}
-    linked = aggregate_as_of(services, loaded, PATIENT, "service_date", so_far=so_far)
-    return linked.withColumn("patient_version", F.expr("int(patient_version)"))
+    return join_valid_on(services, versions, PATIENT, "service_date")
 
 
 def fact_claims(claims_unified: DataFrame, beneficiary_clean: DataFrame) -> DataFrame:
-    """Every claim row, keyed to its patient, the version valid at service time, provider and day."""
+    """Every claim row, keyed to its provider, its day, its patient and the version valid then."""
     services = claims_unified.withColumnRenamed("clm_from_dt", "service_date")
     return link_patient_version(services, beneficiary_clean).select(
         "claim_type",
@@ -200,7 +205,8 @@ def patient_summary(
     beneficiary_clean: DataFrame, claims_unified: DataFrame, prescriptions_clean: DataFrame
 ) -> DataFrame:
     """Each known patient's claims, fills and their cost; all 0 for a patient without activity."""
-    return summarize_activity(patient_activity(beneficiary_clean, claims_unified, prescriptions_clean))
+    activity = patient_activity(beneficiary_clean, claims_unified, prescriptions_clean)
+    return summarize_activity(activity)
 
 
 # Each table's builder and the silver tables that it takes.

@@ -19,7 +19,9 @@ def compact_history(beneficiary: DataFrame) -> DataFrame:
         version="patient_version",
         tracked=tracked,
     )
-    return versions.select(PATIENT, "patient_version", *tracked, "snapshot_count", *VALIDITY_COLUMNS)
+    return versions.select(
+        PATIENT, "patient_version", *tracked, "snapshot_count", *VALIDITY_COLUMNS
+    )
 
 
 def change_log(beneficiary: DataFrame) -> DataFrame:

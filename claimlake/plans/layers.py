@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.runtime import in_parallel
 from claimlake.sources import catalog
-from claimlake.sources.tables import write_table
-
-# The partition columns of each table that has any.
-PARTITIONS = {
-    "beneficiary_clean": ("is_current",),
-    "claims_unified": ("claim_year", "claim_type"),
-    "prescriptions_clean": ("prescription_year", "prescription_month"),
-    "diagnosis_normalized": ("diagnosis_sequence",),
-    "procedure_normalized": ("procedure_sequence",),
-    "dim_patient": ("is_current",),
-    "fact_claims": ("claim_year",),
-    "fact_prescriptions": ("prescription_year",),
+from claimlake.sources.tables import UNPARTITIONED, Layout, write_table
+
+# The layout of each table that is partitioned.
+LAYOUTS = {
+    "beneficiary_clean": Layout(("is_current",)),
+    "claims_unified": Layout(("claim_year", "claim_type")),
+    "prescriptions_clean": Layout(("prescription_year", "prescription_month"), regroup=True),
+    "diagnosis_normalized": Layout(("diagnosis_sequence",)),
+    "procedure_normalized": Layout(("procedure_sequence",)),
+    "dim_patient": Layout(("is_current",)),
+    "fact_claims": Layout(("claim_year",)),
+    "fact_prescriptions": Layout(("prescription_year",)),
 }
 
 
@@ -42,10 +42,10 @@ def publish(
         rows = build(name)
         if rows is None:
             return None
-        path, partition_by = f"{target}/{name}", PARTITIONS.get(name, ())
-        stored = write_table(rows, path, partition_by)
+        path, layout = f"{target}/{name}", LAYOUTS.get(name, UNPARTITIONED)
+        stored = write_table(rows, path, layout)
         if database:
-            catalog.register_table(spark, database, name, path, rows.schema, partition_by)
+            catalog.register_table(spark, database, name, path, rows.schema, layout.partition_by)
         return stored
 
     stored = in_parallel(spark, store, names)

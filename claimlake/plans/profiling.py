@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.feeds import DEFAULT_RULES, FEEDS, Rules
 from claimlake.functions.parsing import is_integer, number, strict_date
-from claimlake.functions.quoting import literal, literal_array
 from claimlake.sources.landing import list_landing
-from claimlake.sources.records import ACCEPTED, HEADER, parse_lines, read_headers
+from claimlake.sources.records import ACCEPTED, HEADER, names_by_feed, parse_lines, read_headers
 from claimlake.sources.tables import save, write_table
 
 # Columns with one of these in their name hold ids or codes, whose leading zeros must survive.
@@ -46,7 +45,7 @@ def column_profile(files: DataFrame) -> DataFrame:
             F.count("value").alias("value_count"),
             F.count(strict_date("value")).alias("date_count"),
             F.count_if(is_integer("value")).alias("integer_count"),
-            F.count(number("value")).alias("number_count"),
+            F.count_if(is_integer("value") | F.isnotnull(number("value"))).alias("number_count"),
         )
     )
     return counted.selectExpr(
@@ -73,25 +72,18 @@ def schema_drift(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ``drift`` is ``missing_required``, ``missing_optional``, ``extra`` or ``repeated``, or just
     ``unreadable`` for a file without a UTF-8 header. Order and case of names are no drift.
     """
-    required = _names_by_feed({feed: rule.required_columns for feed, rule in rules.items()})
-    optional = _names_by_feed({feed: rule.optional_columns for feed, rule in rules.items()})
+    required = names_by_feed({feed: rule.required_columns for feed, rule in rules.items()})
+    optional = names_by_feed({feed: rule.optional_columns for feed, rule in rules.items()})
     headers = read_headers(files.where(F.col("feed").isin(list(rules))))
-    drifts = headers.selectExpr("*", f"{required} AS required", f"{optional} AS optional").selectExpr(
+    expected = headers.selectExpr("*", f"{required} AS required", f"{optional} AS optional")
+    drifts = expected.selectExpr(
         "file_path",
         "feed",
         """explode(map(
             'missing_required', array_except(required, names),
             'missing_optional', array_except(optional, names),
             'extra', array_except(names, concat(required, optional)),
-            'repeated', array_distinct(filter(names, (name, i) -> array_position(names, name) <= i)),
+            'repeated', array_distinct(filter(names, (n, i) -> array_position(names, n) <= i)),
             'unreadable', IF(names IS NULL, array(string(NULL)), NULL))) AS (drift, drifted)""",
     )
     return drifts.selectExpr("file_path", "explode(drifted) AS column_name", "drift", "feed")
-
-
-def _names_by_feed(names: Mapping[str, Iterable[str]]) -> str:
-    cases = (
-        f"WHEN feed = {literal(feed)} THEN {literal_array(map(str.lower, columns))}"
-        for feed, columns in names.items()
-    )
-    return f"CASE {' '.join(cases)} END" if names else literal_array([])

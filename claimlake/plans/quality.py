@@ -56,7 +56,7 @@ def orphans(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 
 def gold_checks(silver: Tables, gold: Tables) -> DataFrame:
-    """Per ``check_name``, the units ``checked``, their ``violations``, and whether it ``passed``."""
+    """Per ``check_name``, the units ``checked``, the ``violations``, and if it ``passed``."""
     claims = _occurrences(gold["fact_claims"], ["clm_id", "claim_type", "segment"])
     fills = _occurrences(gold["fact_prescriptions"], ["pde_id"])
     version_keys = _occurrences(gold["dim_patient"], ["patient_version_key"])
@@ -116,7 +116,7 @@ def _differences(silver: Tables, gold: Tables) -> DataFrame:
         table.select(
             F.lit(fact).alias("fact_table"),
             F.expr(f"{sign} * count(*) AS extra_rows"),
-            (F.round(money_total(amount), 2) * sign).alias("extra_amount"),
+            (F.bround(money_total(amount), 2) * sign).alias("extra_amount"),
         )
         for fact, origin, amount in FACT_ORIGINS
         for sign, table in ((1, gold[fact]), (-1, silver[origin]))

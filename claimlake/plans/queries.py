@@ -18,8 +18,8 @@ from claimlake.operators.history import VALIDITY_COLUMNS
 from claimlake.operators.reshape import stack
 from claimlake.plans import audit, bronze, gold, history, profiling, quality, reports, silver
 from claimlake.plans import validation
-from claimlake.plans.layers import PARTITIONS, publish
-from claimlake.runtime import materialize, scratch_folder, unique_name
+from claimlake.plans.layers import LAYOUTS, publish
+from claimlake.runtime import in_parallel, materialize, scratch_folder, unique_name
 from claimlake.sources import catalog
 from claimlake.sources.landing import numbered_lines, packed_landing
 from claimlake.sources.tables import (
@@ -161,7 +161,10 @@ def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = silver.run_silver(
         spark, bronze_database, f"{lake}/silver", database=unique_name("silver"), as_of=STUDY_END
     )
-    return stack(partition_counts(t, name, PARTITIONS[name]) for name, t in run.tables.items())
+    return stack(
+        partition_counts(table, name, LAYOUTS[name].partition_by)
+        for name, table in run.tables.items()
+    )
 
 
 def gold_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,5 +274,12 @@ def _stored_gold(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> T
     """Store some gold tables, computing the silver that they need on the way."""
     inputs = gold.silver_inputs(tables)
     feeds = _feeds_for(spark, data_dir, inputs)
-    cleaned = {name: silver.silver_table(name, feeds, STUDY_END) for name in inputs}
+
+    def clean(name: str) -> DataFrame:
+        if name == "beneficiary_clean" and "dim_patient" not in tables:
+            # The facts need only the snapshots' ids and load dates, which cleaning leaves alone.
+            return feeds["beneficiary"]
+        return silver.silver_table(name, feeds, STUDY_END)
+
+    cleaned = in_parallel(spark, clean, inputs)
     return gold.store_gold(spark, cleaned, scratch_folder(spark, "gold"), tables=tables)

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,8 @@ def store_silver(
     absent = tuple(feed for feed in needed if feed not in bronze)
     for feed in absent:
         log.warning("Bronze table %s is absent; building silver without it", feed)
-    stored = publish(spark, lambda name: silver_table(name, bronze, as_of), tables, target, database)
+    build = partial(silver_table, bronze=bronze, as_of=as_of)
+    stored = publish(spark, build, tables, target, database)
     counted = {**{feed: bronze[feed] for feed in needed if feed in bronze}, **stored}
     counts = dict(row_counts(counted).collect()) if counted else {}
     for name, rows in counts.items():

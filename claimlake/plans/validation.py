@@ -1,7 +1,7 @@
 """Checking landing files before anything is loaded.
 
 Validation is deliberately literal: lines are split at every comma, and header names must match
-the rules exactly. It judges the delivery, whereas the bronze load salvages what it can.
+the rules exactly. It holds the sender to account, whereas the bronze load salvages what it can.
 
 Each block of a file is reduced to one small row where it is read. Only those rows are shuffled.
 """
@@ -133,7 +133,7 @@ def file_reports(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                 FILTER (WHERE names IS NOT NULL AND size(malformed) > 0 AND {room} > 0)))"""
         ).alias("malformed_lines"),
     )
-    return _judge(totals, rules)
+    return _as_reports(totals, rules)
 
 
 def feed_status(files: DataFrame, reports: DataFrame, expected_feeds: Collection[str]) -> DataFrame:
@@ -175,7 +175,7 @@ def failure_digest(reports: DataFrame) -> DataFrame:
 
 
 def digest_messages(digest: DataFrame) -> DataFrame:
-    """One alert per failed feed, with ``subject`` and ``message``. Sending it is up to the caller."""
+    """One alert per failed feed, with ``subject`` and ``message``. Nothing is sent."""
     entries = digest.groupBy("feed", "failed_files", "more_files").agg(
         F.expr("sort_array(collect_list(struct(position, file_path, first_errors))) AS entries")
     )
@@ -227,8 +227,8 @@ def head_sample_reports(
 
     ``warning`` is set for each file that was only sampled.
     """
-    blank_ids = f"""size(filter(zip_with(names, split(line, ','),
-        (name, field) -> name = '{PATIENT_HEADER}' AND {csv_text.is_blank("field")}), hit -> hit))"""
+    is_blank_id = f"(name, field) -> name = '{PATIENT_HEADER}' AND {csv_text.is_blank('field')}"
+    blank_ids = f"size(filter(zip_with(names, split(line, ','), {is_blank_id}), hit -> hit))"
     # Each finding is noted as the number of decodable lines that come before it in its block.
     blocks = (
         _named_blocks(files)
@@ -286,7 +286,8 @@ def _named_blocks(files: DataFrame) -> DataFrame:
 def _blanks_by_position(then: str = "counts") -> str:
     """SQL for the ``counts`` of a block's blank fields per header position, passed to ``then``."""
     line_fields = "slice(split(line, ','), 1, size(counts))"
-    add = f"zip_with(counts, {line_fields}, (n, field) -> IF({csv_text.is_blank('field')}, n + 1, n))"
+    count_blank = f"(n, field) -> IF({csv_text.is_blank('field')}, n + 1, n)"
+    add = f"zip_with(counts, {line_fields}, {count_blank})"
     return f"""aggregate(lines, array_repeat(0, array_size(names)),
         (counts, line) -> IF(is_utf8 OR is_valid_utf8(line), {add}, counts), counts -> {then})"""
 
@@ -297,7 +298,7 @@ def _in_earlier_blocks(value: str) -> Column:
     return F.zeroifnull(total)
 
 
-def _judge(totals: DataFrame, rules: Rules) -> DataFrame:
+def _as_reports(totals: DataFrame, rules: Rules) -> DataFrame:
     """Turn each file's counts into its report."""
     by_feed = literal(json.dumps({feed: asdict(rule) for feed, rule in rules.items()}))
     rule_type = "MAP<STRING, STRUCT<min_rows: INT, required_columns: ARRAY<STRING>>>"
@@ -331,12 +332,13 @@ def _judge(totals: DataFrame, rules: Rules) -> DataFrame:
     faults = ", ".join(f"IF({found}, '{fault}', NULL)" for fault, (found, _) in checks.items())
     errors = ", ".join(f"IF({found}, {messages}, array())" for found, messages in checks.values())
     is_small = f"size_bytes < {SMALL_FILE_BYTES}"
+    warning = "'The file has only ' || size_bytes || ' bytes'"
     return measured.selectExpr(
         *FILE_COLUMNS,
         f"coalesce({faults}) IS NULL AS valid",
         f"array_compact(array({faults})) AS faults",
         f"concat({errors}) AS errors",
-        f"IF({is_small}, array('The file has only ' || size_bytes || ' bytes'), array()) AS warnings",
+        f"IF({is_small}, array({warning}), array()) AS warnings",
         "row_count",
         "array_size(names) AS column_count",
         f"slice(names, 1, {REPORTED_COLUMNS}) AS header_names",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimlake.feeds import PAID_FEEDS, PATIENT, Tables, arrival_order
 from claimlake.functions.parsing import MONEY, exact_number, number, strict_date
-from claimlake.operators.asof import aggregate_as_of
+from claimlake.operators.asof import join_valid_on
 from claimlake.operators.dedup import last_per_key
 from claimlake.operators.reshape import stack
 from claimlake.operators.skew import HotKeys
@@ -69,19 +69,19 @@ def with_patient_cost(patients: DataFrame, bronze: Tables) -> DataFrame:
     return patients.join(costs, PATIENT, "left").withColumn("cost", F.expr("coalesce(cost, 0)"))
 
 
-def daily_snapshots(beneficiary: DataFrame) -> DataFrame:
-    """Each identified patient's last snapshot of every load day: the versions ever in force."""
-    snapshots = beneficiary.dropna(subset=PATIENT)
-    return last_per_key(snapshots, [PATIENT, "bronze_load_date"], arrival_order(snapshots))
-
-
 def patient_states(beneficiary: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
-    """How some attributes of each patient stood from each load day on, for ``with_patient_state``."""
-    return daily_snapshots(beneficiary).select(
+    """Some attributes of each patient over time, with ``valid_from`` and ``valid_until``.
+
+    Only the last snapshot of a load day is ever in force, so a patient has at most one state per
+    load day, however many snapshots they have.
+    """
+    snapshots = beneficiary.dropna(subset=PATIENT)
+    by_day = f"OVER (PARTITION BY {PATIENT} ORDER BY bronze_load_date)"
+    return last_per_key(snapshots, [PATIENT, "bronze_load_date"], arrival_order(snapshots)).select(
         PATIENT,
-        F.expr("bronze_load_date AS state_since"),
-        F.expr("bronze_load_timestamp AS state_loaded_at"),
-        F.struct(*(value.alias(name) for name, value in attributes.items())).alias("state"),
+        F.expr("bronze_load_date AS valid_from"),
+        F.expr(f"lead(bronze_load_date) {by_day} AS valid_until"),
+        *(value.alias(name) for name, value in attributes.items()),
     )
 
 
@@ -89,7 +89,4 @@ def with_patient_state(
     rows: DataFrame, states: DataFrame, day: str = "service_date", hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the attributes that each row's patient had on ``day``; null if nothing was known yet."""
-    newest = {"_state": F.max_by("state", "state_loaded_at")}
-    events = states.withColumnRenamed("state_since", day)
-    found = aggregate_as_of(rows, events, PATIENT, day, so_far=newest, hot=hot)
-    return found.selectExpr("* EXCEPT (_state)", "_state.*")
+    return join_valid_on(rows, states, PATIENT, day, hot)

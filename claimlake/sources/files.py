@@ -70,9 +70,9 @@ def content_column(files: DataFrame) -> str:
     return "file_content" if "file_content" in files.columns else "location"
 
 
-def path_in_zone() -> Column:
-    """``file_path`` without its first segment, that is ``FEED/NAME``."""
-    return F.expr("substr(file_path, instr(file_path, '/') + 1)")
+def path_in_zone(path: str = "file_path") -> Column:
+    """A path column without its first segment, that is ``FEED/NAME``."""
+    return F.expr(f"substr({path}, instr({path}, '/') + 1)")
 
 
 def task_count(files: DataFrame) -> int:
@@ -82,7 +82,7 @@ def task_count(files: DataFrame) -> int:
     """
     weight = files.selectExpr(f"sum(size_bytes + {_OPEN_COST_BYTES})").first()[0] or 1
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(weight / _TASK_BYTES), min(cores, math.ceil(weight / _SMALLEST_TASK_BYTES)))
+    return math.ceil(max(weight / _TASK_BYTES, min(cores, weight / _SMALLEST_TASK_BYTES)))
 
 
 def spread_files(files: DataFrame) -> DataFrame:

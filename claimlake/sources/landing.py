@@ -17,6 +17,7 @@ from claimlake.sources.files import (
     content_column,
     copy_files,
     list_feed_folders,
+    path_in_zone,
     task_count,
 )
 from claimlake.sources.storage import Record, absolute, for_each_file, open_content, ship_with_tasks
@@ -184,7 +185,7 @@ def deliver_files(
 ) -> DataFrame:
     """Copy the CSV files below ``source/FEED/`` to the landing folder and return their routes."""
     routes = materialize(route_files(list_landing(spark, source, feeds), feeds))
-    copy_files(routes.where("is_csv"), landing_dir, F.expr("substring_index(delivery_path, '/', -2)"))
+    copy_files(routes.where("is_csv"), landing_dir, path_in_zone("delivery_path"))
     return routes
 
 

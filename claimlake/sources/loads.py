@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from claimlake.operators.dedup import narrow_to_keys
 from claimlake.operators.reshape import stack
-from claimlake.sources.tables import empty_table, save
+from claimlake.sources.tables import UNPARTITIONED, Layout, empty_table, save
 
 LOAD_ID = "load_id"
 
@@ -26,7 +26,7 @@ class LoadLog:
         spark: the session to read with.
         path: the table's folder.
         column: the name under which a row's load id is stored and read.
-        partition_by: columns that partition the rows within each load.
+        layout: how the rows are partitioned within each load.
         schema: the rows' schema. It saves a look at the files, and lets an empty table be read.
     """
 
@@ -36,20 +36,20 @@ class LoadLog:
         path: str,
         *,
         column: str = LOAD_ID,
-        partition_by: Sequence[str] = (),
+        layout: Layout = UNPARTITIONED,
         schema: StructType | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.column = column
-        self.partition_by = tuple(partition_by)
+        self.layout = layout
         self.schema = schema
 
     def loads(self) -> list[int]:
         """The ids of the finished loads, ascending."""
         markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder('*')}/_SUCCESS")
         filesystem = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        folders = (found.getPath().getParent().getName() for found in filesystem.globStatus(markers))
+        folders = (file.getPath().getParent().getName() for file in filesystem.globStatus(markers))
         return sorted(int(folder.partition("=")[2]) for folder in folders)
 
     def next_id(self) -> int:
@@ -64,7 +64,7 @@ class LoadLog:
         self.schema = self.schema or rows.schema
         if load_id in self.loads():
             return False
-        save(rows, self._folder(load_id), self.partition_by)
+        save(rows, self._folder(load_id), self.layout)
         return True
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:

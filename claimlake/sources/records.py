@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from claimlake.feeds import PATIENT
+from claimlake.feeds import PATIENT, FeedRule
 from claimlake.functions import csv_text
-from claimlake.functions.quoting import identifier, literal
+from claimlake.functions.quoting import literal, literal_array
 from claimlake.sources.landing import read_blocks
 
 # What can become of a line. Every status after the first three is a reason for rejection.
@@ -25,7 +25,7 @@ def read_headers(files: DataFrame) -> DataFrame:
     return heads.selectExpr("file_path", "feed", f"{csv_text.normalized_names('header')} AS names")
 
 
-def parse_lines(files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def parse_lines(files: DataFrame, rules: Iterable[FeedRule] = ()) -> DataFrame:
     """One row for each CSV file's header and one for each of its other lines.
 
     Fields are separated by commas and may be double-quoted; a record never spans lines. A row
@@ -34,15 +34,15 @@ def parse_lines(files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     * ``line``: the bytes as sent, null on the header's row.
     * ``status``: what became of it. A rejected file passes its reason to all non-empty lines.
     * ``names`` and ``fields``: the header's names, null where repeated, and the line's values.
-    * each of ``columns``: its untrimmed text, null if empty or absent from the file.
+    * ``record``: the values of the columns in its feed's rule, untrimmed, null if empty or absent.
     """
     named = read_blocks(files).selectExpr("*", f"{csv_text.normalized_names('header')} AS names")
-    places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in columns)
+    columns = names_by_feed({rule.feed: rule.columns for rule in rules})
     about = ("file_path", "feed", "landed_at")
     blocks = named.selectExpr(
         *about,
         "transform(names, (name, i) -> IF(array_position(names, name) > i, name, NULL)) AS names",
-        f"array({places}) AS places",
+        f"transform({columns}, name -> int(array_position(names, name)) - 1) AS places",
         f"""CASE WHEN names IS NULL THEN 'unreadable_header'
             WHEN NOT array_contains(names, '{PATIENT}') THEN 'no_patient_id_column' END AS fault""",
         "IF(block = 0, concat(array(string(NULL)), lines), lines) AS lines",
@@ -50,7 +50,9 @@ def parse_lines(files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     lines = blocks.selectExpr(
         *about, "names", "places", "fault", "posexplode_outer(lines) AS (position, line)"
     ).where("position IS NOT NULL")
-    return lines.selectExpr("*", f"{csv_text.fields('line')} AS fields").selectExpr(
+    # As the output of a generator, the fields are split off once instead of wherever they are used.
+    split = lines.selectExpr("*", f"explode_outer(array({csv_text.fields('line')})) AS fields")
+    return split.selectExpr(
         *about,
         "line",
         f"""CASE WHEN line IS NULL THEN coalesce(fault, '{HEADER}')
@@ -62,8 +64,14 @@ def parse_lines(files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
             ELSE '{ACCEPTED}' END AS status""",
         "names",
         "fields",
-        *(
-            f"nullif(get(fields, places[{index}]), '') AS {identifier(name)}"
-            for index, name in enumerate(columns)
-        ),
+        "transform(places, place -> nullif(get(fields, place), '')) AS record",
     )
+
+
+def names_by_feed(names: Mapping[str, Iterable[str]]) -> str:
+    """SQL for the lower-case names that are given for a row's ``feed``; none for other feeds."""
+    cases = (
+        f"WHEN feed = {literal(feed)} THEN {literal_array(map(str.lower, columns))}"
+        for feed, columns in names.items()
+    )
+    return f"CASE {' '.join(cases)} WHEN true THEN {literal_array([])} END"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,23 @@ from claimlake.operators.reshape import stack
 from claimlake.runtime import in_parallel
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are divided among folders.
+
+    Attributes:
+        partition_by: the partition columns.
+        regroup: shuffle rows by partition first, splitting large partitions. This pays where
+            every task would otherwise write a small file into each of many partitions.
+    """
+
+    partition_by: tuple[str, ...] = ()
+    regroup: bool = False
+
+
+UNPARTITIONED = Layout()
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
     return f"{data_dir}/{name}.parquet"
@@ -43,35 +61,32 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def save(
     rows: DataFrame,
     path: str,
-    partition_by: Sequence[str] = (),
+    layout: Layout = UNPARTITIONED,
     *,
     mode: str = "overwrite",
     only_written_partitions: bool = False,
 ) -> None:
-    """Write Snappy Parquet.
-
-    Rows are regrouped by partition first, with large partitions split, so that files come out
-    evenly sized instead of one small file per task and partition. An overwrite replaces the
-    whole table unless ``only_written_partitions`` is set.
-    """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+    """Write Snappy Parquet. An overwrite replaces the whole table, or the partitions written."""
+    if layout.regroup:
+        rows = rows.hint("rebalance", *layout.partition_by)
     scope = "dynamic" if only_written_partitions else "static"
     rows.write.option("partitionOverwriteMode", scope).parquet(
-        path, mode=mode, partitionBy=list(partition_by) or None, compression="snappy"
+        path, mode=mode, partitionBy=list(layout.partition_by) or None, compression="snappy"
     )
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str, layout: Layout = UNPARTITIONED) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
-    save(rows, path, partition_by)
+    save(rows, path, layout)
     return open_table(rows.sparkSession, path, rows.schema)
 
 
 def open_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table of known schema, which keeps the types and places of partition columns."""
     stored = spark.read.schema(schema).parquet(path)
-    return stored if stored.columns == schema.names else stored.select(*schema.names)
+    if stored.columns == schema.names:
+        return stored
+    return stored.selectExpr(*map(identifier, schema.names))
 
 
 def row_counts(tables: Tables) -> DataFrame:

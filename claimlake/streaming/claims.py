@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimlake.feeds import PATIENT, Tables
 from claimlake.functions.demographics import chronic_condition_count
 from claimlake.functions.parsing import money
-from claimlake.plans.layers import PARTITIONS
+from claimlake.plans.layers import LAYOUTS
 from claimlake.plans.silver import unify_claims
 from claimlake.plans.views import patient_states, with_patient_state
 from claimlake.runtime import materialize
@@ -23,9 +23,9 @@ def maintain_claims_report(feeds: Tables, target: str, every: str | None = None)
     year and claim type.
     """
     claims = unify_claims(feeds)
-    group = PARTITIONS["claims_unified"]
-    unified = LoadLog(claims.sparkSession, f"{target}/claims_unified", partition_by=group)
-    report = KeyedTable(claims.sparkSession, f"{target}/report", group)
+    spark, group = claims.sparkSession, ["claim_year", "claim_type"]
+    unified = LoadLog(spark, f"{target}/claims_unified", layout=LAYOUTS["claims_unified"])
+    report = KeyedTable(spark, f"{target}/report", group)
     totals = claims.groupBy(*group).agg(
         F.expr("count(*) AS claim_count"),
         F.expr("count_if(is_high_cost) AS high_cost_count"),
@@ -33,7 +33,7 @@ def maintain_claims_report(feeds: Tables, target: str, every: str | None = None)
         F.expr("max(bronze_load_timestamp) AS last_loaded"),
     )
     writers = {"claims_unified": append_to(unified, claims), "report": update(report, totals)}
-    run_streams(writers, target, every)
+    run_streams(spark, writers, target, every)
     return report.read()
 
 
@@ -50,7 +50,8 @@ def raise_high_cost_alerts(
         "chronic_condition_count": chronic_condition_count(beneficiary.columns),
     }
     states = materialize(patient_states(beneficiary, situation))
-    alerts = LoadLog(beneficiary.sparkSession, f"{target}/alerts")
+    spark = beneficiary.sparkSession
+    alerts = LoadLog(spark, f"{target}/alerts")
     costly = (
         unify_claims(feeds)
         .where("is_high_cost")
@@ -60,5 +61,5 @@ def raise_high_cost_alerts(
     def alert(claims: DataFrame, batch_id: int) -> None:
         alerts.add(batch_id, with_patient_state(claims, states, "clm_from_dt"))
 
-    run_streams({"alerts": costly.writeStream.foreachBatch(alert)}, target, every)
+    run_streams(spark, {"alerts": costly.writeStream.foreachBatch(alert)}, target, every)
     return alerts.read().drop(LOAD_ID)

@@ -12,6 +12,7 @@ from claimlake.plans.validation import file_reports
 from claimlake.runtime import in_parallel, materialize
 from claimlake.sources.landing import packed_landing, watch_landing, with_arrivals
 from claimlake.sources.loads import LOAD_ID, LoadLog
+from claimlake.sources.tables import Layout
 from claimlake.streaming.runner import run_streams
 
 
@@ -37,7 +38,7 @@ def ingest_landing(
         )
 
     writer = watch_landing(spark, landing_dir).writeStream.foreachBatch(ingest)
-    run_streams({"ingest": writer}, target, every)
+    run_streams(spark, {"ingest": writer}, target, every)
     return {feed: table.read() for feed, table in tables.items()}
 
 
@@ -61,7 +62,7 @@ def validate_arrivals(
     arriving = packed_landing(packed_files)
     entry = arriving.selectExpr("file_path", "feed", "'' AS outcome").schema
     log = LoadLog(spark, f"{target}/log", schema=entry)
-    stored = LoadLog(spark, f"{target}/files", partition_by=["outcome"])
+    stored = LoadLog(spark, f"{target}/files", layout=Layout(("outcome",)))
 
     def validate(files: DataFrame, batch_id: int) -> None:
         verdicts = materialize(
@@ -73,5 +74,5 @@ def validate_arrivals(
         outcomes = files.select("file_path", "feed").join(verdicts, "file_path", "left")
         log.add(batch_id, outcomes.fillna("ignored", "outcome"))
 
-    run_streams({"validate": arriving.writeStream.foreachBatch(validate)}, target, every)
+    run_streams(spark, {"validate": arriving.writeStream.foreachBatch(validate)}, target, every)
     return log.read().drop(LOAD_ID)

@@ -18,8 +18,10 @@ _LOADED_AT = "bronze_load_timestamp"
 
 def maintain_history(beneficiary: DataFrame, target: str, every: str | None = None) -> DataFrame:
     """Merge a stream of snapshots, in any order, into the type 2 history, and return it."""
-    history = PatientHistory(beneficiary.sparkSession, f"{target}/history")
-    run_streams({"history": beneficiary.writeStream.foreachBatch(history.merge)}, target, every)
+    spark = beneficiary.sparkSession
+    history = PatientHistory(spark, f"{target}/history")
+    writer = beneficiary.writeStream.foreachBatch(history.merge)
+    run_streams(spark, {"history": writer}, target, every)
     return history.read()
 
 
@@ -37,8 +39,9 @@ def track_spend_threshold(
         .selectExpr(PATIENT, "year(service_date) AS service_year", _LOADED_AT, "amount")
         .dropna()
     )
-    ledger = LoadLog(spending.sparkSession, f"{target}/ledger")
-    accounts = KeyedTable(spending.sparkSession, f"{target}/crossings", _ACCOUNT)
+    spark = spending.sparkSession
+    ledger = LoadLog(spark, f"{target}/ledger")
+    accounts = KeyedTable(spark, f"{target}/crossings", _ACCOUNT)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy(*_ACCOUNT, _LOADED_AT).agg(F.expr("sum(amount) AS amount"))
@@ -49,7 +52,7 @@ def track_spend_threshold(
             entries = entries.unionByName(narrow_to_keys(ledger.read(earlier), entries, _ACCOUNT))
         accounts.upsert(_crossings(entries, threshold), batch_id)
 
-    run_streams({"crossings": spending.writeStream.foreachBatch(update)}, target, every)
+    run_streams(spark, {"crossings": spending.writeStream.foreachBatch(update)}, target, every)
     return accounts.read().where("crossed_at IS NOT NULL")
 
 

@@ -20,8 +20,9 @@ def pass_on_once(prescription: DataFrame, target: str, every: str | None = None)
     With no limit on lateness, stream state would have to hold every fill forever. The stored
     table already does, so each batch is checked against it instead.
     """
+    spark = prescription.sparkSession
     fills = prescription.select(*business_columns(prescription))
-    stored = LoadLog(fills.sparkSession, f"{target}/fills", schema=fills.schema)
+    stored = LoadLog(spark, f"{target}/fills", schema=fills.schema)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         new = batch.distinct()
@@ -29,7 +30,7 @@ def pass_on_once(prescription: DataFrame, target: str, every: str | None = None)
             new = unseen_rows(materialize(new), stored.read(), new.columns)
         stored.add(batch_id, new)
 
-    run_streams({"fills": fills.writeStream.foreachBatch(append_new)}, target, every)
+    run_streams(spark, {"fills": fills.writeStream.foreachBatch(append_new)}, target, every)
     return stored.read().drop(LOAD_ID)
 
 
@@ -62,5 +63,5 @@ def monitor_drug_spend(prescription: DataFrame, target: str, every: str | None =
         )
     )
     writers = {"windows": update(windows, totals), "set_aside": append_to(set_aside, unusable)}
-    run_streams(writers, target, every)
+    run_streams(spark, writers, target, every)
     return windows.read()

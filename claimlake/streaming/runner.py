@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimlake.runtime import session_setting
 from claimlake.sources.loads import KeyedTable, LoadLog
 from claimlake.sources.tables import read_tables
 
@@ -20,6 +21,7 @@ from claimlake.sources.tables import read_tables
 MAX_BATCH_BYTES = 64 << 30
 
 _POLL_SECONDS = 1
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def stream_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -51,16 +53,20 @@ def update(table: KeyedTable, totals: DataFrame) -> DataStreamWriter:
     return totals.writeStream.outputMode("update").foreachBatch(store)
 
 
-def run_streams(writers: Mapping[str, DataStreamWriter], target: str, every: str | None) -> None:
+def run_streams(
+    spark: SparkSession, writers: Mapping[str, DataStreamWriter], target: str, every: str | None
+) -> None:
     """Run the named streams side by side until all are done. If one fails, all are stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running: list[StreamingQuery] = []
-    try:
-        for name, writer in writers.items():
-            progress = f"{target}/progress/{name}"
-            running.append(writer.trigger(**trigger).start(checkpointLocation=progress))
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-    finally:
-        for query in running:
-            query.stop()
+    # Left alone, Spark would run one task for each file of a batch just to look up its size.
+    with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        try:
+            for name, writer in writers.items():
+                progress = f"{target}/progress/{name}"
+                running.append(writer.trigger(**trigger).start(checkpointLocation=progress))
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        finally:
+            for query in running:
+                query.stop()

@@ -52,7 +52,7 @@ class File:
         return Counter(name for row in cells for name, cell in row if not cell.strip())
 
     def columns(self) -> list[str]:
-        header = (self.header or "").removeprefix("﻿")
+        header = (self.header or "").removeprefix("\ufeff")
         return [name.strip().lower() for name in _fields(header) or header.split(",")]
 
     def records(self) -> Iterator[Row]:

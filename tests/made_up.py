@@ -25,7 +25,7 @@ HOT_PATIENT = "HOT"
 
 ODD_DATES = (None, "", "20090230", "2009-06-17", "2009011", " 20100412", "00000101", "19991231")
 ODD_NUMBERS = (None, "", " ", "N/A", "$40", "1,250.00", "NaN", "1e999", "1d", " -12.5 ", "0", "1e2")
-ODD_CODES = (None, "", " ", "a10", "é𝔘𝔫x", "￮", "A10 ", "it's", "x" * 300)
+ODD_CODES = (None, "", " ", "a10", "é𝔘𝔫x", "\uffee", "A10 ", "it's", "x" * 300)
 
 _SIZES = {"beneficiary": 150, "inpatient": 240, "outpatient": 240, "carrier": 200}
 _LOADS = [
@@ -115,12 +115,12 @@ def landing_files() -> list[Row]:
         "header only.csv": header,
         "bom.csv": b"\xef\xbb\xbf" + joined(header, record(b""), *lines),
         "lower.csv": joined(header.lower(), *lines),
-        "padded.csv": joined(header.replace(b",", "  ,\t".encode()), *lines),
+        "padded.csv": joined(header.replace(b",", " \u00a0,\t".encode()), *lines),
         "quoted.csv": joined(b'"' + header.replace(b",", b'","') + b'"', record(b'""'), *lines),
         "lacking.csv": csv_file("outpatient", 50, columns=[first, *others[2:-1]]),
         "extra.csv": joined(header + b",\xc3\x89XTRA,N,", *(line + b",x, 7 ," for line in lines)),
         "repeated.csv": joined(header + b",DESYNPUF_ID", record(b"", b","), record(b"P1", b",P2")),
-        "blank ids.csv": joined(header, *map(record, (b"", b"\t", "　".encode())), b"", *lines),
+        "blank ids.csv": joined(header, *map(record, (b"", b"\t", "\u3000".encode())), b"", *lines),
         "ragged.csv": joined(header, b"P1,C1", record(b"P2", b",,more"), *lines),
         "quotes.csv": joined(
             header,
@@ -202,7 +202,8 @@ def _value(rng: random.Random, column: str, day: date) -> str | None:
         return mostly(rng.choice(usual), ODD_NUMBERS)
     if column.startswith("icd9"):
         codes = ["A10", "A10", "A101", "B20", "0389", "C3"]
-        return mostly(rng.choice(codes if column.endswith("_1") else codes + [None] * 12), ODD_CODES)
+        gaps = [] if column.endswith("_1") else [None] * 12
+        return mostly(rng.choice(codes + gaps), ODD_CODES)
     kinds = {"clm_id": 200, "pde_id": 350, "prvdr_num": 14, "prf_physn_npi": 9, "prod_srvc_id": 14}
     count = kinds.get(column, 5 if column in ("bene_race_cd", "sp_state_code") else 2)
     return mostly(str(rng.randint(1, count)), (None, "", " 1"))

@@ -68,8 +68,8 @@ def test_frequent_keys(spark, data_dir):
 
 
 def test_the_audit_sample_has_exact_sizes_and_only_real_rows(spark, data_dir):
-    claims = ask(data_dir, "SELECT claim_type, claim_year, desynpuf_id, clm_id, payment FROM claims")
-    population = Counter(tuple(row.values()) for row in claims)
+    claims = "SELECT claim_type, claim_year, desynpuf_id, clm_id, payment FROM claims"
+    population = Counter(tuple(row.values()) for row in ask(data_dir, claims))
     strata = Counter(row[:2] for row in population.elements())
     sample = queries.claims_audit_sample(spark, data_dir).collect()
 

@@ -89,7 +89,7 @@ def test_very_long_quoted_lines_are_read_whole(spark):
 
 def test_white_space_is_all_of_unicode(spark):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-    texts = ["", '""', "​", "﻿", "\0", *spaces, *(f"{s}a{s}b{s}{s}" for s in spaces)]
+    texts = ["", '""', "\u200b", "\ufeff", "\0", *spaces, *(f"{s}a{s}b{s}{s}" for s in spaces)]
     blank = evaluate(spark, texts, F.expr(csv_text.is_blank("text")))
     assert blank == [not text.strip() for text in texts]
     assert evaluate(spark, texts, F.expr(csv_text.stripped("text"))) == [t.strip() for t in texts]

@@ -8,11 +8,11 @@ import pytest
 from claimlake.feeds import CLAIM_FEEDS, DEFAULT_RULES, FEEDS, PATIENT
 from claimlake.incremental.claims import CurrentClaims
 from claimlake.incremental.history import PatientHistory
-from claimlake.incremental.prescriptions import MONTH, growth_by_month, refresh_prescriptions
+from claimlake.incremental.prescriptions import LAYOUT, growth_by_month, refresh_prescriptions
 from claimlake.incremental.relink import relink_claims
 from claimlake.incremental.summary import PatientSummary
 from claimlake.plans import gold, silver
-from claimlake.plans.layers import PARTITIONS
+from claimlake.plans.layers import LAYOUTS
 from claimlake.sources.tables import write_table
 from tests.brute_force import as_date, as_number
 from tests.comparing import assert_same_rows, files_in, rows_of
@@ -83,7 +83,7 @@ def test_the_last_row_of_a_claim_wins_in_any_order_of_batches(spark, tmp_path, o
 def test_a_refresh_only_adds_files_and_heals_a_partial_attempt(spark, dirty, tmp_path):
     fills, path = dirty["prescription"], str(tmp_path)
     early, later = (fills.where(f"year(bronze_load_date) {sign} 2010") for sign in ("!=", "="))
-    before = write_table(silver.clean_prescriptions(early), path, MONTH)
+    before = write_table(silver.clean_prescriptions(early), path, LAYOUT)
     original = files_in(path)
 
     refresh_prescriptions(path, later)
@@ -115,7 +115,7 @@ def test_a_relinked_fact_equals_a_rebuild(spark, dirty, tmp_path):
     claims, snapshots = silver.unify_claims(dirty), dirty["beneficiary"]
     late, known = (snapshots.where(f"year(bronze_load_date) {sign} 2009") for sign in ("=", "!="))
     path = str(tmp_path / "fact")
-    stale = write_table(gold.fact_claims(claims, known), path, PARTITIONS["fact_claims"])
+    stale = write_table(gold.fact_claims(claims, known), path, LAYOUTS["fact_claims"])
     earlier_years = files_in(f"{path}/claim_year=2008")
 
     assert not relink_claims(stale, path, snapshots, late, str(tmp_path / "first")).isEmpty()

@@ -79,7 +79,7 @@ def test_every_line_is_listed_as_readable_text(spark, dirty_dir):
         for file in brute_force.csv_files(FILES, readable=True)
         for number, line in enumerate(file.lines, 1)
     }
-    assert {at: None if "�" in line else line for at, line in lines.items()} == expected
+    assert {at: None if "\ufffd" in line else line for at, line in lines.items()} == expected
 
 
 def test_a_listing_keeps_hidden_names_and_skips_loose_files(spark, tmp_path):
@@ -138,7 +138,8 @@ def test_a_missing_landing_folder_is_an_error_for_every_feed(spark, tmp_path):
 def test_only_sampled_files_get_a_warning(spark, dirty_dir):
     files = landing.packed_landing(read_table(spark, dirty_dir, "landing_files"))
     sampled = validation.head_sample_reports(files).collect()
-    assert {(row.is_large_file, bool(row.warning)) for row in sampled} == {(False,) * 2, (True,) * 2}
+    assert any(row.warning for row in sampled)
+    assert all(row.is_large_file == bool(row.warning) for row in sampled)
 
 
 def test_one_usable_schema_is_stored_per_feed(spark, tmp_path):

@@ -114,8 +114,8 @@ def test_predicted_cost_beats_both_baselines_without_seeing_the_year(spark, bron
 
     past = {feed: before_2010(feed, table) for feed, table in bronze.items()}
     blind = next_year_cost.predict_next_year_cost(past, str(tmp_path / "blind"))
-    predictions = [dict(rows.select(PATIENT, "predicted_cost").collect()) for rows in (blind, scored)]
-    assert predictions[0] == pytest.approx(predictions[1], rel=1e-6)
+    then, now = (dict(run.select(PATIENT, "predicted_cost").collect()) for run in (blind, scored))
+    assert then == pytest.approx(now, rel=1e-6)
 
 
 def test_segments_are_tight_and_stored(spark, bronze, tmp_path):

@@ -112,7 +112,8 @@ def test_aggregates_as_of_a_day_equal_filtering_all_events(spark, either_plan):
     events = [{"key": r["key"], "day": r["day"], "size": r["id"]} for r in skewed_rows(900)[600:]]
 
     def sizes(row, later):
-        own = [e for e in events if e["key"] == row["key"] and None not in (*e.values(), row["day"])]
+        usable = (event for event in events if None not in (*event.values(), row["day"]))
+        own = (event for event in usable if event["key"] == row["key"])
         return [event["size"] for event in own if (event["day"] > row["day"]) == later]
 
     found = aggregate_as_of(
@@ -124,7 +125,7 @@ def test_aggregates_as_of_a_day_equal_filtering_all_events(spark, either_plan):
         later={"coming": F.min("size")},
     )
     expected = [
-        {**row, "past": sum(sizes(row, False)) or None, "coming": min(sizes(row, True), default=None)}
+        dict(row, past=sum(sizes(row, False)) or None, coming=min(sizes(row, True), default=None))
         for row in rows
     ]
     assert_same_rows(found, expected)
@@ -156,7 +157,7 @@ def test_order_statistics_are_exact(spark, either_plan):
     rows, expected = skewed_rows(), []
     for key, group in by_key(rows).items():
         days = sorted(row["day"] for row in group if row["day"] is not None)
-        expected.append({"key": key, "n": len(days), "middle": days[len(days) // 2], "top": days[-1]})
+        expected.append(dict(key=key, n=len(days), middle=days[len(days) // 2], top=days[-1]))
     places = {"middle": "n DIV 2 + 1", "top": "n"}
     assert_same_rows(ranking.order_statistics(frame(spark, rows), ["key"], "day", places), expected)
 

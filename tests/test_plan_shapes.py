@@ -49,7 +49,6 @@ def test_the_patient_summary_takes_one_shuffle(dirty, plan):
 @pytest.mark.parametrize(
     "job",
     [
-        lambda bronze: gold.fact_claims(silver.unify_claims(bronze), bronze["beneficiary"]),
         lambda bronze: stays.readmission_rates(bronze["inpatient"]),
         stays.discharge_follow_up,
         billing.visits_during_stays,
@@ -59,12 +58,19 @@ def test_lookups_in_time_never_pair_rows(dirty, plan, job):
     assert not [step for step in steps(plan(job(dirty))) if "Join" in step or "Cartesian" in step]
 
 
+def test_facts_meet_their_versions_in_one_equi_join(dirty, plan):
+    found = steps(plan(gold.fact_claims(silver.unify_claims(dirty), dirty["beneficiary"])))
+    (join,) = [step for step in found if "Join" in step or "Cartesian" in step]
+    assert join in ("BroadcastHashJoin", "SortMergeJoin")
+
+
 def test_leaders_are_picked_before_the_shuffle(dirty, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(medication.top_drugs_by_state(dirty)))
 
 
 def test_validation_shuffles_no_lines_and_runs_no_python(spark, dirty_dir, plan):
-    text = plan(validation.file_reports(packed_landing(read_table(spark, dirty_dir, "landing_files"))))
+    files = packed_landing(read_table(spark, dirty_dir, "landing_files"))
+    text = plan(validation.file_reports(files))
     (shuffled,) = re.findall(r"\) Exchange\nInput .*", text)
     assert not re.search(r"\b(lines|file_content)#", shuffled)
     assert not [step for step in steps(text) if "Python" in step or "Arrow" in step]

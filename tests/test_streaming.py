@@ -109,7 +109,8 @@ def test_spending_thresholds(check_in_waves):
 def test_an_earlier_refund_that_comes_late_undoes_a_crossing(arrive, tmp_path):
     def crossings_after(loaded, amount):
         claim = dict(desynpuf_id="P1", clm_from_dt="20090101", clm_pmt_amt=amount)
-        table = made_up.bronze_table("inpatient", [made_up.bronze_row("inpatient", loaded, **claim)])
+        row = made_up.bronze_row("inpatient", loaded, **claim)
+        table = made_up.bronze_table("inpatient", [row])
         return patients.track_spend_threshold(arrive({"inpatient": table}), str(tmp_path / "out"))
 
     assert crossings_after("2009-03-05", "10000.01").count() == 1

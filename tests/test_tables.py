@@ -5,9 +5,11 @@ import pytest
 from claimlake import runtime
 from claimlake.sources import catalog
 from claimlake.sources.loads import KeyedTable, LoadLog
-from claimlake.sources.tables import save, write_table
+from claimlake.sources.tables import Layout, save, write_table
 from tests.comparing import assert_same_rows, files_in
 
+BY_KEY = Layout(("key",), regroup=True)
+
 
 def pairs(spark, *rows):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t(key, value)")
@@ -15,7 +17,7 @@ def pairs(spark, *rows):
 
 def test_partition_columns_keep_their_type_and_place(spark, tmp_path):
     rows = pairs(spark, "(true, 1)", "(false, 2)", "(NULL, 3)")
-    stored = write_table(rows, str(tmp_path), ["key"])
+    stored = write_table(rows, str(tmp_path), BY_KEY)
     assert stored.dtypes == rows.dtypes
     assert_same_rows(stored, rows)
     assert all(name.endswith(".snappy.parquet") for name in files_in(tmp_path))
@@ -23,22 +25,23 @@ def test_partition_columns_keep_their_type_and_place(spark, tmp_path):
 
 def test_an_overwrite_leaves_no_stale_partition(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    save(pairs(spark, "(1, 'old')"), str(tmp_path), ["key"])
-    assert write_table(pairs(spark, "(2, 'new')"), str(tmp_path), ["key"]).collect() == [(2, "new")]
+    save(pairs(spark, "(1, 'old')"), str(tmp_path), BY_KEY)
+    assert write_table(pairs(spark, "(2, 'new')"), str(tmp_path), BY_KEY).collect() == [(2, "new")]
 
 
 def test_a_repair_registers_new_folders_without_touching_files(spark, tmp_path):
     database, path = runtime.unique_name("test"), str(tmp_path / "with space")
     first = pairs(spark, "(1, 'a')")
-    save(first, path, ["key"])
+    save(first, path, BY_KEY)
     catalog.create_database(spark, database)
     catalog.register_table(spark, database, "things", path, first.schema, ["key"])
-    save(pairs(spark, "(1, 'b')", "(2, 'c')", "(NULL, 'd')"), path, ["key"], mode="append")
+    save(pairs(spark, "(1, 'b')", "(2, 'c')", "(NULL, 'd')"), path, BY_KEY, mode="append")
     assert spark.table(f"{database}.things").where("key = 2").isEmpty()
 
     before = files_in(path)
     repaired = catalog.repair_tables(spark, database, ["things"]).drop("table_name")
-    assert set(repaired.collect()) == {("key=1", 2, False), ("key=2", 1, True), ("key=null", 1, True)}
+    expected = {("key=1", 2, False), ("key=2", 1, True), ("key=null", 1, True)}
+    assert set(repaired.collect()) == expected
     assert catalog.repair_tables(spark, database, ["things"]).where("newly_registered").isEmpty()
     assert files_in(path) == before
     with pytest.raises(ValueError, match="absent"):
