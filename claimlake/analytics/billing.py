@@ -162,9 +162,11 @@ def audit_sample(bronze: Tables, seed: int = 0, percent: int = 1, at_least: int
         F.expr("count(*) AS stratum_rows"),
         F.expr(f"least(count(*), greatest({share}, {at_least:d})) AS quota"),
     )
-    ticket = f"xxhash64({seed:d}L, to_json(struct({', '.join(claims.columns)})), copy)"
-    ticketed = number_rows(claims, claims.columns, stratum, "copy").selectExpr(
-        "*", f"{ticket} / pow(2, 64) + 0.5 AS ticket"
+    # The hash passes over nulls, so it is also told where they are.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in claims.columns)
+    hashed = claims.selectExpr(f"xxhash64({seed:d}L, {values}) AS fingerprint", "*")
+    ticketed = number_rows(hashed, ["fingerprint"], claims.columns, "copy").selectExpr(
+        "*", "xxhash64(fingerprint, copy) / pow(2, 64) + 0.5 AS ticket"
     )
     margin = f"{_SHORTFALL_EXPONENT} * (1 + sqrt(1 + 2 * quota / {_SHORTFALL_EXPONENT}))"
     # There is at most one stratum per claim type and calendar year.

@@ -94,7 +94,8 @@ def _bronze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stream the records of arriving landing files into bronze tables."""
-    return row_counts(ingest_landing(spark, args.landing, args.target, every=args.every))
+    options = {"database": args.database, "every": args.every}
+    return row_counts(ingest_landing(spark, args.landing, args.target, **options))
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -151,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     load = add(_bronze, "landing", "target")
     load.add_argument("--feed", required=True, choices=FEEDS)
     load.add_argument("--database", default=bronze.DATABASE)
-    add(_ingest, "landing", "target").add_argument("--every", help="keep running: '1 minute'")
+    stream = add(_ingest, "landing", "target")
+    stream.add_argument("--database", default=bronze.DATABASE)
+    stream.add_argument("--every", help="keep running, and look this often, such as '1 minute'")
     clean = add(_silver, "bronze_database", "target")
     clean.add_argument("--database", default=silver.DATABASE)
     clean.add_argument("--as-of", **as_of)

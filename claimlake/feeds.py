@@ -16,6 +16,8 @@ FEEDS = ("beneficiary", *SERVICE_FEEDS)
 
 PATIENT = "desynpuf_id"
 AUDIT_COLUMNS = ("bronze_load_timestamp", "bronze_load_date", "bronze_source_file")
+# The partition column of every table that grows load by load.
+LOAD_ID = "load_id"
 
 # Name prefixes of the numbered columns that hold a claim's codes and line payments.
 DIAGNOSIS_SLOTS = "icd9_dgns_cd_"
@@ -123,7 +125,7 @@ def rules_from_table(table: DataFrame) -> Rules:
 
 def business_columns(table: DataFrame) -> list[str]:
     """The columns of a bronze table that came from the feed, in table order."""
-    return [name for name in table.columns if name not in AUDIT_COLUMNS]
+    return [name for name in table.columns if name not in (*AUDIT_COLUMNS, LOAD_ID)]
 
 
 def arrival_order(table: DataFrame) -> list[str]:
@@ -132,5 +134,5 @@ def arrival_order(table: DataFrame) -> list[str]:
     Rows of one load and file are ordered by their values, so the order never depends on how
     the table happens to be stored.
     """
-    first = ["bronze_load_timestamp", "bronze_source_file"]
-    return [*first, *(name for name in table.columns if name not in first)]
+    values = business_columns(table)
+    return ["bronze_load_timestamp", "bronze_source_file", *values, "bronze_load_date"]

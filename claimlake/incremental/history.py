@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.feeds import PATIENT
+from claimlake.feeds import LOAD_ID, PATIENT
 from claimlake.operators.history import VALIDITY_COLUMNS
 from claimlake.plans.silver import patient_versions
 from claimlake.runtime import materialize
@@ -24,12 +24,13 @@ class PatientHistory:
         """Renumber the versions of the batch's patients, and write only theirs.
 
         Versions are never lost, so each stored version number of such a patient is replaced.
-        A ``batch_id`` lets the replay of a merged batch be skipped instead of worked through.
+        Give a ``batch_id`` with every batch, or with none: it lets a replay be skipped instead of
+        worked through.
         """
         loads = self._table.loads()
         if batch_id in loads:
             return
-        snapshots = snapshots.dropna(subset=PATIENT)
+        snapshots = snapshots.dropna(subset=PATIENT).drop(LOAD_ID)
         if loads:
             known = self._table.read_for(snapshots, [PATIENT])
             snapshots = known.drop("patient_version", *VALIDITY_COLUMNS).unionByName(snapshots)

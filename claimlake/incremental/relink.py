@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from claimlake.feeds import PATIENT
 from claimlake.plans.gold import link_patient_version
 from claimlake.plans.layers import LAYOUTS
-from claimlake.sources.tables import save, write_table
+from claimlake.sources.loads import LoadLog
+from claimlake.sources.tables import save
 
 
 def relink_claims(
@@ -21,7 +22,7 @@ def relink_claims(
     """Make ``fact_claims`` equal to a rebuild, and list the claims whose version start changed.
 
     Only the years from the earliest late snapshot on are rewritten. They are first written in
-    full to ``staging_path``, so the fact's rows are never only in flight.
+    full to ``staging_path``, from where a repair that was stopped is finished by running it again.
 
     Args:
         fact: the stored claims fact.
@@ -30,13 +31,16 @@ def relink_claims(
         late_snapshots: those that the stored fact did not know.
         staging_path: a folder for this repair alone.
     """
-    first_year = late_snapshots.selectExpr("year(min(bronze_load_date))").first()[0]
-    exposed = (
-        fact.where(F.col("claim_year") >= F.lit(first_year))
-        .withColumnRenamed("version_start_date", "old_version_start")
-        .drop("patient_version")
-    )
-    relinked = write_table(link_patient_version(exposed, snapshots), staging_path)
+    staged = LoadLog(fact.sparkSession, staging_path)
+    if not staged.loads():
+        first_year = late_snapshots.selectExpr("year(min(bronze_load_date))").first()[0]
+        exposed = (
+            fact.where(F.col("claim_year") >= F.lit(first_year))
+            .withColumnRenamed("version_start_date", "old_version_start")
+            .drop("patient_version")
+        )
+        staged.add(0, link_patient_version(exposed, snapshots))
+    relinked = staged.read()
     years = LAYOUTS["fact_claims"]
     save(relinked.select(*fact.columns), fact_path, years, only_written_partitions=True)
     return relinked.where("NOT old_version_start <=> version_start_date").selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -53,19 +54,27 @@ def pagerank(
     placed.cache()
     try:
         scores = placed.where("is_anchor").selectExpr("source", "1D AS score")
-        jump = 1 - damping
-        while True:
+        count = scores.count()
+        # Scores are kept at a scale where each node's jump is 1 - damping. If no score then moves
+        # by more than e * (jump + score / depth), each is within 2e of a common multiple of its
+        # limit, and within 4e once normalized. The depth bounds the mean length of the walks that
+        # end at any one node.
+        depth = math.log(count + 1) / -math.log(damping) + 2 / (1 - damping)
+        movement = f"max(abs(score - before) / ({1 - damping!r}D + score / {depth!r}D))"
+        while count:
             for _ in range(_STEPS_PER_CHECKPOINT):
-                scores = _step(placed, scores, hubs, damping, jump)
+                scores = _step(placed, scores, hubs, damping)
             scores = materialize(scores)
-            count, total, stranded, change = scores.selectExpr(
-                "count(*)", "sum(score)", "sum(IF(is_sink, score, 0))", "max(abs(score - before))"
+            total, stranded, moved = scores.selectExpr(
+                "sum(score)", "sum(IF(is_sink, score, 0))", movement
             ).first()
-            # If no score moves by more than a fraction of the jump, then each is within that
-            # fraction of a common multiple of its limit. Normalizing at most doubles the error.
-            if not count or change <= jump * tolerance / 3:
-                return scores.select("source", F.col("score") / total).toDF("node", "score")
-            jump = ((1 - damping) * total + damping * stranded) / count
+            if moved <= tolerance / 5:
+                scores = scores.withColumn("score", F.col("score") / total)
+                break
+            # Rescaling makes up at once for what sinks swallow, which steps alone do only slowly.
+            scale = (1 - damping) * count / ((1 - damping) * total + damping * stranded)
+            scores = scores.withColumn("score", F.col("score") * scale)
+        return scores.selectExpr("source AS node", "score")
     finally:
         placed.unpersist()
 
@@ -101,15 +110,13 @@ def _transitions(nodes: DataFrame, edges: DataFrame, hubs: HotKeys) -> DataFrame
     return shares.union(anchors.selectExpr("source", "source", "0D", "true", "outflow IS NULL"))
 
 
-def _step(
-    transitions: DataFrame, scores: DataFrame, hubs: HotKeys, damping: float, jump: float
-) -> DataFrame:
+def _step(transitions: DataFrame, scores: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
     senders = hubs.replicate(scores.select("source", "score")).hint("shuffle_hash")
     return (
         transitions.join(senders, hubs.salted_keys)
         .groupBy(F.expr("target AS source"))
         .agg(
-            F.expr(f"{jump!r}D + {damping!r}D * sum(score * share) AS score"),
+            F.expr(f"{1 - damping!r}D + {damping!r}D * sum(score * share) AS score"),
             F.expr("max(IF(is_anchor, score, NULL)) AS before"),
             F.expr("any(is_sink) AS is_sink"),
         )

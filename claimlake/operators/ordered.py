@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.operators.skew import HotKeys, find_hot_keys, null_safe_join
-from claimlake.runtime import materialize
+from claimlake.runtime import materialize, shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -83,11 +83,14 @@ def _scan_groups(
 def _scan_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], scan: Scan
 ) -> DataFrame:
-    # The input partition breaks ties, so that a mass of equal rows is cut up as well.
+    # The input partition breaks ties, so that a mass of equal rows is cut up as well. Such rows
+    # compress to almost nothing, so the number of tasks is fixed instead of left to their size.
+    tasks = shuffle_partitions(rows.sparkSession)
     sliced = (
         rows.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(*keys, *order, _SLICE)
+        .repartitionByRange(tasks, *keys, *order, _SLICE)
         .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionById(tasks, _SLICE)
     )
     with_edges = Scan(
         sums=scan.sums,

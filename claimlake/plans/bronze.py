@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
-from claimlake.feeds import AUDIT_COLUMNS, DEFAULT_RULES, FeedRule, Rules, Tables, business_columns
+from claimlake.feeds import (
+    AUDIT_COLUMNS,
+    DEFAULT_RULES,
+    LOAD_ID,
+    FeedRule,
+    Rules,
+    Tables,
+    business_columns,
+)
 from claimlake.functions.parsing import utc_day
 from claimlake.functions.quoting import identifier, literal
 from claimlake.operators.dedup import first_per_key, unseen_rows
@@ -16,7 +24,7 @@ from claimlake.operators.reshape import stack
 from claimlake.runtime import in_parallel, materialize
 from claimlake.sources import catalog
 from claimlake.sources.landing import IS_CSV, list_landing
-from claimlake.sources.loads import LOAD_ID, LoadLog
+from claimlake.sources.loads import LoadLog
 from claimlake.sources.records import ACCEPTED, EMPTY, REJECTED_FILE, REJECTED_LINE, parse_lines
 from claimlake.sources.tables import write_table
 
@@ -54,8 +62,10 @@ class BronzeTable:
 
     def load(self, files: DataFrame) -> None:
         """Add the feed's CSV files that no earlier load has taken, without any copies."""
-        noted = self.ledger.loads()
-        finished = set(self.records.loads()) & set(self.quarantine.loads())
+        noted, stored = self.ledger.loads(), set(self.records.loads())
+        if stored - set(noted):
+            raise ValueError(f"{self.records.path} is fed by a stream, which keeps its own ledger")
+        finished = stored & set(self.quarantine.loads())
         for load_id in noted:
             if load_id not in finished:
                 self.append(load_id, self.ledger.read([load_id]))
@@ -135,10 +145,9 @@ def rejects(lines: DataFrame) -> DataFrame:
 
 def drop_copies(table: DataFrame, feed: str) -> DataFrame:
     """Of rows that are equal in all business columns, keep the one that was loaded first."""
-    same = business_columns(table)
-    if feed in SNAPSHOT_FEEDS:
-        same.append("bronze_source_file")
-    return first_per_key(table, same, _EARLIEST_FIRST).select(*table.columns)
+    values = business_columns(table)
+    same = [*values, "bronze_source_file"] if feed in SNAPSHOT_FEEDS else values
+    return first_per_key(table, same, _EARLIEST_FIRST).select(*values, *AUDIT_COLUMNS)
 
 
 def deduplicate_tables(bronze: Tables, target: str) -> DataFrame:

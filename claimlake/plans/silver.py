@@ -16,6 +16,7 @@ from claimlake.feeds import (
     DIAGNOSIS_SLOTS,
     FEEDS,
     HIGH_COST,
+    LOAD_ID,
     PATIENT,
     PROCEDURE_SLOTS,
     Tables,
@@ -72,7 +73,8 @@ def run_silver(
     as_of: date | None = None,
 ) -> SilverRun:
     """Rebuild the silver tables in ``target`` from a bronze database, and register them."""
-    bronze = catalog.open_tables(spark, bronze_database, FEEDS)
+    found = catalog.open_tables(spark, bronze_database, FEEDS)
+    bronze = {feed: table.drop(LOAD_ID) for feed, table in found.items()}
     return store_silver(spark, bronze, target, database=database, tables=tables, as_of=as_of)
 
 

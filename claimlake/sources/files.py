@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import shutil
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +40,8 @@ def list_feed_folders(
     """Every file below ``folder/FEED/``, for all feeds or the given ones.
 
     Unlike Spark's file sources, this keeps empty files and names that start with a dot or an
-    underscore, and the listing stays in tasks. ``landed_at`` is the time of last change.
+    underscore. Tasks do the listing, first one per feed and then all of them over its subfolders.
+    ``landed_at`` is the time of last change.
     """
     folder = absolute(folder)
     filesystem, root = resolve(folder)
@@ -48,21 +49,29 @@ def list_feed_folders(
     found = sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
     wanted = [feed for feed in found if feeds is None or feed in feeds]
 
-    def list_feed(task: Record) -> Iterator[Record]:
-        feed = wanted[task["id"]]
-        store, top = resolve(f"{folder}/{feed}")
-        for entry in store.get_file_info(fs.FileSelector(top, recursive=True)):
-            if entry.is_file:
-                relative = feed + entry.path[len(top) :]
+    def entries_in(relative: str, recursive: bool) -> Iterator[Record]:
+        """The files in a folder and, unless it is searched to the bottom, its sizeless folders."""
+        store, top = resolve(f"{folder}/{relative}")
+        for entry in store.get_file_info(fs.FileSelector(top, recursive=recursive)):
+            if entry.is_file or (entry.type == fs.FileType.Directory and not recursive):
+                path = relative + entry.path[len(top) :]
                 yield {
-                    "file_path": f"{zone}/{relative}",
-                    "feed": feed,
-                    "landed_at": entry.mtime_ns // 1000,
-                    "size_bytes": entry.size,
-                    "location": f"{folder}/{relative}",
+                    "file_path": f"{zone}/{path}",
+                    "feed": path.partition("/")[0],
+                    "landed_at": entry.mtime_ns // 1000 if entry.is_file else None,
+                    "size_bytes": entry.size if entry.is_file else None,
+                    "location": f"{folder}/{path}",
                 }
 
-    return for_each_file(spark.range(0, len(wanted), 1, len(wanted) or 1), list_feed, _LISTING)
+    def descend(entry: Record) -> Iterable[Record]:
+        if entry["size_bytes"] is not None:
+            return [entry]
+        return entries_in(entry["file_path"].partition("/")[2], recursive=True)
+
+    per_feed = spark.range(0, len(wanted), 1, len(wanted) or 1)
+    top = for_each_file(per_feed, lambda task: entries_in(wanted[task["id"]], False), _LISTING)
+    shared_out = top.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return for_each_file(shared_out, descend, _LISTING)
 
 
 def content_column(files: DataFrame) -> str:

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimlake.feeds import LOAD_ID
 from claimlake.operators.dedup import narrow_to_keys
 from claimlake.operators.reshape import stack
 from claimlake.sources.tables import UNPARTITIONED, Layout, empty_table, save
 
-LOAD_ID = "load_id"
-
 
 class LoadLog:
     """An append-only table in which adding the same load again changes nothing.
@@ -61,6 +60,7 @@ class LoadLog:
 
         Whatever an interrupted attempt at the same load left behind is replaced.
         """
+        rows = rows.drop(self.column)
         self.schema = self.schema or rows.schema
         if load_id in self.loads():
             return False

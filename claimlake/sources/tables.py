@@ -69,8 +69,11 @@ def save(
     """Write Snappy Parquet. An overwrite replaces the whole table, or the partitions written."""
     if layout.regroup:
         rows = rows.hint("rebalance", *layout.partition_by)
-    scope = "dynamic" if only_written_partitions else "static"
-    rows.write.option("partitionOverwriteMode", scope).parquet(
+    options = {
+        "partitionOverwriteMode": "dynamic" if only_written_partitions else "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+    rows.write.options(**options).parquet(
         path, mode=mode, partitionBy=list(layout.partition_by) or None, compression="snappy"
     )
 

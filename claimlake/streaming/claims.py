@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.feeds import PATIENT, Tables
+from claimlake.feeds import LOAD_ID, PATIENT, Tables
 from claimlake.functions.demographics import chronic_condition_count
 from claimlake.functions.parsing import money
 from claimlake.plans.layers import LAYOUTS
 from claimlake.plans.silver import unify_claims
 from claimlake.plans.views import patient_states, with_patient_state
 from claimlake.runtime import materialize
-from claimlake.sources.loads import LOAD_ID, KeyedTable, LoadLog
+from claimlake.sources.loads import KeyedTable, LoadLog
 from claimlake.streaming.runner import append_to, run_streams, update
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.feeds import DEFAULT_RULES, PATIENT, Rules, Tables
+from claimlake.feeds import DEFAULT_RULES, LOAD_ID, PATIENT, Rules, Tables
 from claimlake.operators.reshape import stack
 from claimlake.plans.bronze import BronzeTable
 from claimlake.plans.validation import file_reports
 from claimlake.runtime import in_parallel, materialize
 from claimlake.sources.landing import packed_landing, watch_landing, with_arrivals
-from claimlake.sources.loads import LOAD_ID, LoadLog
+from claimlake.sources.loads import LoadLog
 from claimlake.sources.tables import Layout
 from claimlake.streaming.runner import run_streams
 
@@ -21,21 +21,29 @@ def ingest_landing(
     landing_dir: str,
     target: str,
     *,
+    database: str | None = None,
     rules: Rules = DEFAULT_RULES,
     arrivals: DataFrame | None = None,
     every: str | None = None,
 ) -> Tables:
     """Append the records of each new landing file to its feed's bronze table, copies included.
 
-    Rejected lines and files go to the feed's quarantine. Returns the bronze tables.
+    Rejected lines and files go to the feed's quarantine. With ``database``, the tables are
+    registered there after each batch. Returns the bronze tables.
     """
     tables = {feed: BronzeTable(spark, target, rule) for feed, rule in rules.items()}
+    if any(table.ledger.loads() for table in tables.values()):
+        raise ValueError(f"{target} is fed by batch loads, whose files this stream would not know")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         files = materialize(with_arrivals(batch, arrivals))
-        in_parallel(
-            spark, lambda table: table.append(batch_id, files, keep_copies=True), tables.values()
-        )
+
+        def append(table: BronzeTable) -> None:
+            table.append(batch_id, files, keep_copies=True)
+            if database:
+                table.register(database)
+
+        in_parallel(spark, append, tables.values())
 
     writer = watch_landing(spark, landing_dir).writeStream.foreachBatch(ingest)
     run_streams(spark, {"ingest": writer}, target, every)

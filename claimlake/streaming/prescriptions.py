@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.feeds import business_columns
+from claimlake.feeds import LOAD_ID, business_columns
 from claimlake.operators.dedup import unseen_rows
 from claimlake.plans.audit import LATE_AFTER_DAYS
 from claimlake.plans.views import feed_services
 from claimlake.runtime import materialize
-from claimlake.sources.loads import LOAD_ID, KeyedTable, LoadLog
+from claimlake.sources.loads import KeyedTable, LoadLog
 from claimlake.streaming.runner import append_to, run_streams, update
 
 

@@ -123,3 +123,9 @@ def test_a_relinked_fact_equals_a_rebuild(spark, dirty, tmp_path):
     assert_same_rows(repaired, gold.fact_claims(claims, snapshots))
     assert files_in(f"{path}/claim_year=2008") == earlier_years
     assert relink_claims(repaired, path, snapshots, late, str(tmp_path / "second")).isEmpty()
+
+    # A stop while a year is being replaced can leave that year without its files.
+    for lost in files_in(f"{path}/claim_year=2010"):
+        Path(lost).unlink()
+    relink_claims(spark.read.parquet(path), path, snapshots, late, str(tmp_path / "second"))
+    assert_same_rows(spark.read.parquet(path), gold.fact_claims(claims, snapshots))

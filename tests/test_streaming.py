@@ -6,7 +6,9 @@ import pytest
 
 from claimlake.duckdb_sql import statements_beside
 from claimlake.feeds import CLAIM_FEEDS, FACILITY_FEEDS, FEEDS, PAID_FEEDS
+from claimlake.plans.bronze import drop_copies, load_feed
 from claimlake.plans.silver import describe_patients
+from claimlake.runtime import unique_name
 from claimlake.sources.loads import LoadLog
 from claimlake.streaming import claims, files, patients, prescriptions, queries
 from claimlake.streaming.runner import stream_tables
@@ -134,12 +136,26 @@ def test_arriving_files_are_logged_once_and_stored_unchanged(spark, arrive, tmp_
 
 
 def test_each_landing_file_is_ingested_once(spark, arrivals, tmp_path):
-    target = tmp_path / "bronze"
+    target, database = tmp_path / "bronze", unique_name("bronze")
     for wave in (FILES[::2], FILES[1::2], []):
         folder = made_up.write_landing(tmp_path, wave)
-        bronze = files.ingest_landing(spark, folder, str(target), arrivals=arrivals)
+        bronze = files.ingest_landing(
+            spark, folder, str(target), database=database, arrivals=arrivals
+        )
         forget_last_commits(target)
     for feed in FEEDS:
         assert_same_rows(bronze[feed], brute_force.bronze_rows(FILES, feed, keep_copies=True))
     counts = files.ingested_files(bronze).where("endswith(bronze_source_file, '/2008.csv')")
     assert counts.select("row_count", "patient_count").collect() == [(121, 70)]
+
+    registered = spark.table(f"{database}.outpatient")
+    once = brute_force.bronze_rows(FILES, "outpatient")
+    assert_same_rows(drop_copies(registered, "outpatient"), once)
+    with pytest.raises(ValueError, match="fed by a stream"):
+        load_feed(spark, "outpatient", folder, str(target))
+
+
+def test_a_stream_does_not_take_over_tables_that_batch_loads_feed(spark, landing_dir, tmp_path):
+    load_feed(spark, "inpatient", landing_dir, str(tmp_path), database=unique_name("bronze"))
+    with pytest.raises(ValueError, match="fed by batch loads"):
+        files.ingest_landing(spark, landing_dir, str(tmp_path))
