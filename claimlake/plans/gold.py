@@ -12,17 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.feeds import DEFAULT_RULES, PATIENT, Tables
+from claimlake.feeds import PATIENT, Tables
 from claimlake.functions import keys
 from claimlake.functions.parsing import money_total
 from claimlake.operators.asof import join_valid_on
 from claimlake.operators.history import VALIDITY_COLUMNS
 from claimlake.operators.reshape import stack
-from claimlake.plans import silver as silver_layer
-from claimlake.plans.bronze import bronze_schema
 from claimlake.plans.layers import publish
+from claimlake.plans.silver import empty_silver_table
 from claimlake.sources import catalog
-from claimlake.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -249,20 +247,14 @@ def store_gold(
     tables: Sequence[str] = TABLES,
 ) -> Tables:
     """Write gold ``tables`` and return them as stored. An absent silver table counts as empty."""
-    inputs = {
-        name: silver[name] if name in silver else _empty_silver(spark, name)
-        for name in silver_inputs(tables)
-    }
+    inputs = dict(silver)
+    for name in silver_inputs(tables):
+        if name not in inputs:
+            log.warning("Silver table %s is absent; building gold without it", name)
+            inputs[name] = empty_silver_table(spark, name)
 
     def build(name: str) -> DataFrame:
         builder, sources = RECIPES[name]
         return builder(*(inputs[source] for source in sources))
 
     return publish(spark, build, tables, target, database)
-
-
-def _empty_silver(spark: SparkSession, name: str) -> DataFrame:
-    log.warning("Silver table %s is absent; building gold without it", name)
-    feeds = silver_layer.SOURCES[name]
-    bronze = {feed: empty_table(spark, bronze_schema(DEFAULT_RULES[feed])) for feed in feeds}
-    return silver_layer.silver_table(name, bronze)

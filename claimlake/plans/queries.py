@@ -16,14 +16,24 @@ from claimlake.feeds import CLAIM_FEEDS, FEEDS, SERVICE_FEEDS, STUDY_END, Tables
 from claimlake.functions.parsing import money_total
 from claimlake.operators.history import VALIDITY_COLUMNS
 from claimlake.operators.reshape import stack
-from claimlake.plans import audit, bronze, gold, history, profiling, quality, reports, silver
-from claimlake.plans import validation
+from claimlake.plans import (
+    audit,
+    bronze,
+    gold,
+    history,
+    profiling,
+    quality,
+    reports,
+    silver,
+    validation,
+)
 from claimlake.plans.layers import LAYOUTS, publish
 from claimlake.runtime import in_parallel, materialize, scratch_folder, unique_name
 from claimlake.sources import catalog
 from claimlake.sources.landing import numbered_lines, packed_landing
 from claimlake.sources.tables import (
     partition_counts,
+    read_present_tables,
     read_rules,
     read_table,
     read_tables,
@@ -125,32 +135,31 @@ def silver_beneficiary_clean(
     spark: SparkSession, data_dir: str, as_of: date = STUDY_END
 ) -> DataFrame:
     """Store and return the described type 2 history of patients, with ages on ``as_of``."""
-    stored = _stored_silver(spark, data_dir, ["beneficiary_clean"], as_of)["beneficiary_clean"]
+    stored = _silver_table(spark, data_dir, "beneficiary_clean", as_of)
     validity = ", ".join(VALIDITY_COLUMNS)
     return stored.selectExpr(f"* EXCEPT (patient_version, {validity})", *VALIDITY_COLUMNS)
 
 
 def silver_claims_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the claims of all three feeds in one shape, logging each feed's rows."""
-    feeds = read_tables(spark, data_dir, CLAIM_FEEDS)
-    target = scratch_folder(spark, "silver")
-    run = silver.store_silver(spark, feeds, target, tables=["claims_unified"])
-    return run.tables["claims_unified"].drop("segment", "prvdr_num")
+    name, feeds = "claims_unified", read_present_tables(spark, data_dir, CLAIM_FEEDS)
+    run = silver.store_silver(spark, feeds, scratch_folder(spark, "silver"), tables=[name])
+    return _or_empty(spark, run.tables, name).drop("segment", "prvdr_num")
 
 
 def silver_prescriptions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the typed drug fills."""
-    return _stored_silver(spark, data_dir, ["prescriptions_clean"])["prescriptions_clean"]
+    return _silver_table(spark, data_dir, "prescriptions_clean")
 
 
 def silver_diagnosis_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one row per diagnosis on a hospital claim."""
-    return _stored_silver(spark, data_dir, ["diagnosis_normalized"])["diagnosis_normalized"]
+    return _silver_table(spark, data_dir, "diagnosis_normalized")
 
 
 def silver_procedure_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one row per procedure on a hospital claim."""
-    return _stored_silver(spark, data_dir, ["procedure_normalized"])["procedure_normalized"]
+    return _silver_table(spark, data_dir, "procedure_normalized")
 
 
 def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,38 +178,37 @@ def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the type 2 patient dimension."""
-    return _stored_gold(spark, data_dir, ["dim_patient"])["dim_patient"]
+    return _gold_table(spark, data_dir, "dim_patient")
 
 
 def gold_dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the provider dimension."""
-    return _stored_gold(spark, data_dir, ["dim_provider"])["dim_provider"]
+    return _gold_table(spark, data_dir, "dim_provider")
 
 
 def gold_dim_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the diagnosis dimension."""
-    return _stored_gold(spark, data_dir, ["dim_diagnosis"])["dim_diagnosis"]
+    return _gold_table(spark, data_dir, "dim_diagnosis")
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the calendar dimension."""
-    return _stored_gold(spark, data_dir, ["dim_date"])["dim_date"]
+    return _gold_table(spark, data_dir, "dim_date")
 
 
 def gold_fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the claims fact."""
-    return _stored_gold(spark, data_dir, ["fact_claims"])["fact_claims"].drop(*gold.LINK_COLUMNS)
+    return _gold_table(spark, data_dir, "fact_claims").drop(*gold.LINK_COLUMNS)
 
 
 def gold_fact_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the prescription fact."""
-    stored = _stored_gold(spark, data_dir, ["fact_prescriptions"])
-    return stored["fact_prescriptions"].drop(*gold.LINK_COLUMNS)
+    return _gold_table(spark, data_dir, "fact_prescriptions").drop(*gold.LINK_COLUMNS)
 
 
 def gold_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each patient's totals."""
-    return _stored_gold(spark, data_dir, ["patient_summary"])["patient_summary"]
+    return _gold_table(spark, data_dir, "patient_summary")
 
 
 def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +237,7 @@ def report_cost_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_claims_by_year_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims and payments by year and claim type, from the claims fact."""
-    stored = _stored_gold(spark, data_dir, ["fact_claims"])
-    return reports.claims_by_year_type(stored["fact_claims"])
+    return reports.claims_by_year_type(_gold_table(spark, data_dir, "fact_claims"))
 
 
 def quality_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +260,7 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feeds_for(spark: SparkSession, data_dir: str, silver_tables: Sequence[str]) -> Tables:
     feeds = dict.fromkeys(feed for name in silver_tables for feed in silver.SOURCES[name])
-    return read_tables(spark, data_dir, feeds)
+    return read_present_tables(spark, data_dir, feeds)
 
 
 def _stored_silver(
@@ -270,16 +277,32 @@ def _stored_silver(
     )
 
 
+def _silver_table(
+    spark: SparkSession, data_dir: str, name: str, as_of: date = STUDY_END
+) -> DataFrame:
+    return _or_empty(spark, _stored_silver(spark, data_dir, [name], as_of), name)
+
+
+def _or_empty(spark: SparkSession, stored: Tables, name: str) -> DataFrame:
+    """A stored silver table, or no rows if there was nothing to build it from."""
+    return stored[name] if name in stored else silver.empty_silver_table(spark, name)
+
+
 def _stored_gold(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Tables:
     """Store some gold tables, computing the silver that they need on the way."""
     inputs = gold.silver_inputs(tables)
     feeds = _feeds_for(spark, data_dir, inputs)
 
-    def clean(name: str) -> DataFrame:
+    def clean(name: str) -> DataFrame | None:
         if name == "beneficiary_clean" and "dim_patient" not in tables:
             # The facts need only the snapshots' ids and load dates, which cleaning leaves alone.
-            return feeds["beneficiary"]
+            return feeds.get("beneficiary")
         return silver.silver_table(name, feeds, STUDY_END)
 
-    cleaned = in_parallel(spark, clean, inputs)
+    built = in_parallel(spark, clean, inputs)
+    cleaned = {name: table for name, table in built.items() if table is not None}
     return gold.store_gold(spark, cleaned, scratch_folder(spark, "gold"), tables=tables)
+
+
+def _gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _stored_gold(spark, data_dir, [name])[name]

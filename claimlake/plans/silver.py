@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimlake.feeds import (
     CLAIM_FEEDS,
+    DEFAULT_RULES,
     DIAGNOSIS_SLOTS,
     FEEDS,
     HIGH_COST,
@@ -26,6 +27,7 @@ from claimlake.functions import demographics
 from claimlake.functions.parsing import money_total, number, strict_date, whole_number
 from claimlake.operators.history import every_version
 from claimlake.operators.reshape import slot_columns, stack, unpivot_slots
+from claimlake.plans.bronze import bronze_schema
 from claimlake.plans.layers import publish
 from claimlake.sources import catalog
 from claimlake.sources.tables import empty_table, row_counts
@@ -134,6 +136,12 @@ def silver_table(name: str, bronze: Tables, as_of: date | None = None) -> DataFr
     return builders[name]()
 
 
+def empty_silver_table(spark: SparkSession, name: str) -> DataFrame:
+    """The named silver table without any rows."""
+    schemas = {feed: bronze_schema(DEFAULT_RULES[feed]) for feed in SOURCES[name]}
+    return silver_table(name, {feed: empty_table(spark, schemas[feed]) for feed in schemas})
+
+
 def patient_versions(snapshots: DataFrame) -> DataFrame:
     """Raw patient snapshots as a type 2 history, dated by load. Null ids form one history."""
     order = arrival_order(snapshots)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from claimlake.functions.quoting import identifier, identifiers, literal, literal_array
 from claimlake.operators.reshape import stack
 from claimlake.sources.storage import absolute
-from claimlake.sources.tables import partition_counts, read_tables, table_path
+from claimlake.sources.tables import partition_counts, read_present_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +73,8 @@ def register_table(
 def register_data_folder(
     spark: SparkSession, database: str, data_dir: str, names: Iterable[str]
 ) -> None:
-    """Register ``NAME.parquet`` tables of a data folder where they lie, without copying them."""
-    for name, table in read_tables(spark, data_dir, names).items():
+    """Register those of the named tables that a data folder has, where they lie."""
+    for name, table in read_present_tables(spark, data_dir, names).items():
         register_table(spark, database, name, table_path(data_dir, name), table.schema)
 
 

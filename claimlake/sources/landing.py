@@ -20,6 +20,7 @@ from claimlake.sources.files import (
     path_in_zone,
     task_count,
 )
+from claimlake.sources.paths import qualified_path
 from claimlake.sources.storage import Record, absolute, for_each_file, open_content, ship_with_tasks
 
 ZONE = "landing"
@@ -60,8 +61,7 @@ def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
     Files must appear whole, as by a rename. Spark's file source passes over empty files and
     names that start with a dot or an underscore, which marks them as still being written.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(absolute(folder))
-    prefix = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    prefix = qualified_path(spark, absolute(folder))
     found = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -148,6 +148,7 @@ def numbered_lines(files: DataFrame, keep: str = "true") -> DataFrame:
         offsets = blocks.selectExpr("file_path", "block", "size(lines) AS size").select(
             "file_path", "block", (F.sum("size").over(earlier) - F.col("size")).alias("before")
         )
+        # Spark cannot tell how many blocks there are, and must not guess that they are few.
         lines = lines.join(offsets.hint("shuffle_hash"), ["file_path", "block"], "left")
         lines_before = "coalesce(before, 0)"
     number = f"bigint({lines_before}) + position + 1 AS line_number"
@@ -171,6 +172,7 @@ def route_files(files: DataFrame, known_feeds: Collection[str]) -> DataFrame:
         }
     )
     sharing = routed.where("is_csv").groupBy("target_path").agg(F.expr("count(*) - 1 AS others"))
+    # Spark cannot tell how long a listing is, and must not guess that it is short.
     clashes = sharing.where("others > 0").hint("shuffle_hash")
     prefix = "IF(others IS NULL, '', md5(file_path) || '-')"
     return lookup_join(routed, clashes, ["target_path"], "left").selectExpr(

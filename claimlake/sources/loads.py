@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from claimlake.feeds import LOAD_ID
 from claimlake.operators.dedup import narrow_to_keys
 from claimlake.operators.reshape import stack
+from claimlake.sources.paths import find_paths
 from claimlake.sources.tables import UNPARTITIONED, Layout, empty_table, save
 
 
@@ -46,10 +47,8 @@ class LoadLog:
 
     def loads(self) -> list[int]:
         """The ids of the finished loads, ascending."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder('*')}/_SUCCESS")
-        filesystem = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        folders = (file.getPath().getParent().getName() for file in filesystem.globStatus(markers))
-        return sorted(int(folder.partition("=")[2]) for folder in folders)
+        markers = find_paths(self.spark, f"{self._folder('*')}/_SUCCESS")
+        return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
 
     def next_id(self) -> int:
         """The id after that of the newest finished load."""

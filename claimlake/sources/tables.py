@@ -13,6 +13,7 @@ from claimlake.feeds import Rules, Tables, rules_from_table
 from claimlake.functions.quoting import identifier, literal
 from claimlake.operators.reshape import stack
 from claimlake.runtime import in_parallel
+from claimlake.sources.paths import find_paths
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,14 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return in_parallel(spark, lambda name: read_table(spark, data_dir, name), names)
 
 
+def read_present_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Tables:
+    """Those of the named tables that a data folder has. The folder itself must exist."""
+    if not find_paths(spark, data_dir):
+        raise FileNotFoundError(f"There is no data folder {data_dir}")
+    present = [name for name in names if find_paths(spark, table_path(data_dir, name))]
+    return read_tables(spark, data_dir, present)
+
+
 def read_rules(spark: SparkSession, data_dir: str) -> Rules:
     """The feed rules kept in a data folder's ``feed_rules`` table."""
     return rules_from_table(read_table(spark, data_dir, "feed_rules"))

@@ -17,6 +17,9 @@ from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# These make a few rows behave like many: keys turn hot early, and tasks are not merged.
+SPLIT_HOT_KEYS = {HOT_KEY_ROWS_SETTING: 5, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -49,9 +52,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def split_hot_keys(configure: Callable[[str, object], None]) -> None:
-    """Make a few rows behave like many: keys turn hot early, and tasks are not merged."""
-    configure(HOT_KEY_ROWS_SETTING, 5)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    """Take every hot-key path in one test."""
+    for setting, value in SPLIT_HOT_KEYS.items():
+        configure(setting, value)
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.feeds import CHRONIC_FLAGS, DIAGNOSIS_SLOTS, STUDY_END
 from claimlake.operators.reshape import slot_columns
-from claimlake.plans import gold, quality, silver
+from claimlake.plans import gold, quality, queries, silver
 from claimlake.runtime import unique_name
 from claimlake.sources import catalog
 from tests.comparing import assert_same_rows
@@ -90,6 +90,15 @@ def test_nothing_is_written_without_feeds_or_slots(spark, dirty, tmp_path):
     assert written.select("table_name", "row_count").collect() == [("claims_unified", 345)]
 
 
+def test_queries_make_do_with_the_feeds_that_a_folder_has(spark, dirty, tmp_path):
+    dirty["carrier"].write.parquet(str(tmp_path / "carrier.parquet"))
+    report = queries.report_claims_by_year_type(spark, str(tmp_path)).collect()
+    assert sum(row.claim_count for row in report) == dirty["carrier"].count()
+    assert queries.silver_diagnosis_normalized(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        queries.silver_claims_unified(spark, str(tmp_path / "mistyped"))
+
+
 def test_both_layers_build_from_a_partial_database_and_rerun_alike(spark, dirty_dir, tmp_path):
     bronze_db, silver_db, gold_db = (unique_name(layer) for layer in ("bronze", "silver", "gold"))
     catalog.create_database(spark, bronze_db)
