@@ -24,12 +24,12 @@ def drug_coverage(prescription: DataFrame) -> DataFrame:
 
     A fill covers its days of supply from the day it was filled; early refills are not shifted.
     """
+    last_day = f"IF(supply BETWEEN 1 AND {MAX_SUPPLY_DAYS}, service_date + supply - 1, NULL)"
     spans = (
         feed_services(prescription, "prescription")
+        .where(f"{PATIENT} IS NOT NULL AND prod_srvc_id != ''")
         .withColumn("supply", whole_number("days_suply_num"))
-        .where(f"{PATIENT} IS NOT NULL AND prod_srvc_id != '' AND service_date IS NOT NULL")
-        .where(f"supply BETWEEN 1 AND {MAX_SUPPLY_DAYS}")
-        .selectExpr("*", "service_date AS first_day", "service_date + supply - 1 AS last_day")
+        .selectExpr("*", "service_date AS first_day", f"{last_day} AS last_day")
     )
     return sweep_spans(spans, [PATIENT, "prod_srvc_id"])
 

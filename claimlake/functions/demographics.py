@@ -34,7 +34,7 @@ def race() -> Column:
     return decode("bene_race_cd", RACES)
 
 
-def age(birth: Column, as_of: date | None = None) -> Column:
+def age(birth: str, as_of: date | None = None) -> Column:
     """Whole years of mean length from ``birth`` to ``as_of`` (today by default), dead or alive."""
     day = F.current_date() if as_of is None else F.lit(as_of)
     return F.floor(F.datediff(day, birth) / DAYS_PER_YEAR)

@@ -11,6 +11,8 @@ from claimlake.functions.quoting import identifier
 MONEY = "DECIMAL(26, 8)"
 
 _NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Nearly all numbers look like this. They are finite for sure, and need not be read twice.
+_PLAIN_NUMBER = r"^[0-9]{1,18}+(?:\.[0-9]*+)?+\z"
 _INTEGER = r"^ *+[+-]?+[0-9]{1,18}+ *+\z"
 
 
@@ -30,7 +32,8 @@ def number(name: str) -> Column:
     text = identifier(name)
     value = f"try_cast({text} AS DOUBLE)"
     return F.expr(
-        f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"
+        f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {value}
+            WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"""
     )
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 def sweep_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Walk each key's spans, given as ``first_day`` through ``last_day``, in order of their start.
 
-    Returns one row per key and ``first_day``, with the furthest ``last_day`` and:
+    Spans without a last day are left out. Returns one row per key and ``first_day``, with the
+    furthest ``last_day`` and:
 
     * ``gap_days``: the uncovered days just before it; null for the key's first span.
     * ``new_from``: its first day that no earlier span covers; after ``last_day`` if there is none.
@@ -23,7 +24,8 @@ def sweep_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     longest = spans.groupBy(*keys, "first_day").agg(F.expr("max(last_day) AS last_day"))
     earlier = Window.partitionBy(*keys).orderBy("first_day")
     reach = F.max("last_day").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return longest.withColumn("_reach", reach).selectExpr(
+    swept = longest.dropna(subset="last_day").withColumn("_reach", reach)
+    return swept.selectExpr(
         "* EXCEPT (_reach)",
         "IF(first_day <= _reach, 0, datediff(first_day, _reach) - 1) AS gap_days",
         "greatest(first_day, _reach + 1) AS new_from",

@@ -150,13 +150,11 @@ def patient_versions(snapshots: DataFrame) -> DataFrame:
 
 def describe_patients(snapshots: DataFrame, as_of: date | None = None) -> DataFrame:
     """Parse birth and death, and add age on ``as_of``, labels and the chronic condition count."""
-    birth, death = strict_date("bene_birth_dt"), strict_date("bene_death_dt")
-    return snapshots.withColumns(
+    dates = {name: strict_date(name) for name in ("bene_birth_dt", "bene_death_dt")}
+    return snapshots.withColumns(dates).withColumns(
         {
-            "bene_birth_dt": birth,
-            "bene_death_dt": death,
-            "age": demographics.age(birth, as_of),
-            "is_deceased": F.isnotnull(death),
+            "age": demographics.age("bene_birth_dt", as_of),
+            "is_deceased": F.isnotnull("bene_death_dt"),
             "gender": demographics.gender(),
             "race": demographics.race(),
             "chronic_condition_count": demographics.chronic_condition_count(snapshots.columns),
@@ -205,12 +203,10 @@ def clean_prescriptions(prescription: DataFrame) -> DataFrame:
     patient_pay = F.lit(0.0)
     if "ptnt_pay_amt" in prescription.columns:
         patient_pay = F.nvl2("ptnt_pay_amt", number("ptnt_pay_amt"), patient_pay)
-    day = strict_date("srvc_dt")
-    typed = prescription.withColumns(
+    typed = prescription.withColumn("srvc_dt", strict_date("srvc_dt")).withColumns(
         {
-            "srvc_dt": day,
-            "prescription_year": F.year(day),
-            "prescription_month": F.month(day),
+            "prescription_year": F.year("srvc_dt"),
+            "prescription_month": F.month("srvc_dt"),
             "qty_dispensed": whole_number("qty_dspnsd_num"),
             "days_supply": whole_number("days_suply_num"),
             "total_cost": number("tot_rx_cst_amt"),

@@ -38,6 +38,7 @@ def test_a_date_is_exactly_eight_digits_that_name_a_day(spark, configure, ansi):
 def test_a_number_is_finite_decimal_text(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
     texts = [*all_texts("1-.e ", 4), *ODD_NUMBERS, "+1E+2", "1\n", "\t1", "0x1p3", "inf", "1f", "٣"]
+    texts += ["9" * 400, "0" * 400 + "1"]
     expected = [as_number(text) for text in texts]
     assert evaluate(spark, texts, parsing.number("text")) == expected
     exact = evaluate(spark, texts, parsing.exact_number("text"))
