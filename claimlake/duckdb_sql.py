@@ -1,8 +1,9 @@
 """What the queries return, stated as plain SQL for DuckDB.
 
-A query's statement lies in the ``sql`` folder beside its module, under the query's name. The
-statements say what is right in the simplest way, with no regard for scale, and the tests hold the
-Spark jobs to them. Each may use the typed views below, besides the bronze tables.
+A query's statement lies in the ``sql`` folder beside its module, under the query's name. Where
+a result is an estimate, other statements give the facts that it must keep to. All say what is right
+in the simplest way, with no regard for scale, and the tests hold the Spark jobs to them. Each may
+use the typed views below, besides the bronze tables.
 """
 
 from __future__ import annotations
@@ -95,12 +96,10 @@ WITH claims AS (
 )"""
 
 
-def with_typed_views(statement: str) -> str:
-    """``statement`` as a query that needs nothing but the bronze tables."""
-    return f"{TYPED_VIEWS}\nSELECT * FROM (\n{statement}\n)"
-
-
-def statements_beside(module: ModuleType) -> dict[str, str]:
-    """The complete statements for the queries of a module, by query name."""
-    files = sorted(Path(module.__file__).with_name("sql").glob("*.sql"))
-    return {file.stem: with_typed_views(file.read_text(encoding="utf-8")) for file in files}
+def statements_beside(module: ModuleType, subfolder: str = "") -> dict[str, str]:
+    """The statements in the ``sql`` folder beside a module, by name, each with the typed views."""
+    files = sorted((Path(module.__file__).with_name("sql") / subfolder).glob("*.sql"))
+    return {
+        file.stem: f"{TYPED_VIEWS}\nSELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+        for file in files
+    }

@@ -25,9 +25,18 @@ PROCEDURE_SLOTS = "icd9_prcdr_cd_"
 LINE_PAYMENT_SLOTS = "line_nch_pmt_amt_"
 
 # The eleven chronic-condition flags of a patient snapshot; '1' means the patient has it.
-CHRONIC_FLAGS = tuple(
-    "sp_alzhdmta sp_chf sp_chrnkidn sp_cncr sp_copd sp_depressn sp_diabetes sp_ischmcht "
-    "sp_osteoprs sp_ra_oa sp_strketia".split()
+CHRONIC_FLAGS = (
+    "sp_alzhdmta",
+    "sp_chf",
+    "sp_chrnkidn",
+    "sp_cncr",
+    "sp_copd",
+    "sp_depressn",
+    "sp_diabetes",
+    "sp_ischmcht",
+    "sp_osteoprs",
+    "sp_ra_oa",
+    "sp_strketia",
 )
 
 # A payment strictly above this many dollars is high-cost.
@@ -60,53 +69,83 @@ Rules = Mapping[str, FeedRule]
 Tables = Mapping[str, DataFrame]
 
 
-def _rule(feed: str, min_rows: int, required: str, *optional: str) -> FeedRule:
-    return FeedRule(feed, min_rows, tuple(required.split()), tuple(map(str.upper, optional)))
+def _slots(prefix: str, first: int, last: int) -> tuple[str, ...]:
+    return tuple(f"{prefix.upper()}{number}" for number in range(first, last + 1))
 
 
-def _slots(prefix: str, count: int) -> list[str]:
-    return [f"{prefix}{number}" for number in range(1, count + 1)]
-
-
-# Per feed: the fewest data lines in a file, the required header names, then the optional ones.
+# Per feed: the fewest data lines in a file, the required header names, and the optional ones.
 DEFAULT_RULES: Rules = {
-    rule.feed: rule
-    for rule in (
-        _rule(
-            "beneficiary",
-            100,
-            "DESYNPUF_ID BENE_BIRTH_DT BENE_DEATH_DT BENE_SEX_IDENT_CD BENE_RACE_CD "
-            "BENE_ESRD_IND SP_STATE_CODE BENE_COUNTY_CD",
-            *CHRONIC_FLAGS,
+    "beneficiary": FeedRule(
+        feed="beneficiary",
+        min_rows=100,
+        required_columns=(
+            "DESYNPUF_ID",
+            "BENE_BIRTH_DT",
+            "BENE_DEATH_DT",
+            "BENE_SEX_IDENT_CD",
+            "BENE_RACE_CD",
+            "BENE_ESRD_IND",
+            "SP_STATE_CODE",
+            "BENE_COUNTY_CD",
         ),
-        _rule(
-            "inpatient",
-            50,
-            "DESYNPUF_ID CLM_ID SEGMENT CLM_FROM_DT CLM_THRU_DT PRVDR_NUM CLM_PMT_AMT "
+        optional_columns=tuple(flag.upper() for flag in CHRONIC_FLAGS),
+    ),
+    "inpatient": FeedRule(
+        feed="inpatient",
+        min_rows=50,
+        required_columns=(
+            "DESYNPUF_ID",
+            "CLM_ID",
+            "SEGMENT",
+            "CLM_FROM_DT",
+            "CLM_THRU_DT",
+            "PRVDR_NUM",
+            "CLM_PMT_AMT",
             "NCH_PRMRY_PYR_CLM_PD_AMT",
-            *_slots(DIAGNOSIS_SLOTS, 10),
-            *_slots(PROCEDURE_SLOTS, 6),
         ),
-        _rule(
-            "outpatient",
-            50,
-            "DESYNPUF_ID CLM_ID SEGMENT CLM_FROM_DT CLM_THRU_DT PRVDR_NUM CLM_PMT_AMT",
-            *_slots(DIAGNOSIS_SLOTS, 3),
+        optional_columns=_slots(DIAGNOSIS_SLOTS, 1, 10) + _slots(PROCEDURE_SLOTS, 1, 6),
+    ),
+    "outpatient": FeedRule(
+        feed="outpatient",
+        min_rows=50,
+        required_columns=(
+            "DESYNPUF_ID",
+            "CLM_ID",
+            "SEGMENT",
+            "CLM_FROM_DT",
+            "CLM_THRU_DT",
+            "PRVDR_NUM",
+            "CLM_PMT_AMT",
         ),
-        _rule(
-            "carrier",
-            100,
-            "DESYNPUF_ID CLM_ID CLM_FROM_DT CLM_THRU_DT ICD9_DGNS_CD_1 PRF_PHYSN_NPI",
-            *_slots(DIAGNOSIS_SLOTS, 4)[1:],
-            *_slots(LINE_PAYMENT_SLOTS, 3),
+        optional_columns=_slots(DIAGNOSIS_SLOTS, 1, 3),
+    ),
+    "carrier": FeedRule(
+        feed="carrier",
+        min_rows=100,
+        required_columns=(
+            "DESYNPUF_ID",
+            "CLM_ID",
+            "CLM_FROM_DT",
+            "CLM_THRU_DT",
+            "ICD9_DGNS_CD_1",
+            "PRF_PHYSN_NPI",
         ),
-        _rule(
-            "prescription",
-            50,
-            "DESYNPUF_ID PDE_ID SRVC_DT PROD_SRVC_ID QTY_DSPNSD_NUM DAYS_SUPLY_NUM TOT_RX_CST_AMT",
-            "PTNT_PAY_AMT",
+        optional_columns=_slots(DIAGNOSIS_SLOTS, 2, 4) + _slots(LINE_PAYMENT_SLOTS, 1, 3),
+    ),
+    "prescription": FeedRule(
+        feed="prescription",
+        min_rows=50,
+        required_columns=(
+            "DESYNPUF_ID",
+            "PDE_ID",
+            "SRVC_DT",
+            "PROD_SRVC_ID",
+            "QTY_DSPNSD_NUM",
+            "DAYS_SUPLY_NUM",
+            "TOT_RX_CST_AMT",
         ),
-    )
+        optional_columns=("PTNT_PAY_AMT",),
+    ),
 }
 
 

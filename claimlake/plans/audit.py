@@ -81,13 +81,14 @@ def screen_claims(bronze: Tables) -> DataFrame:
     )
 
 
-def quarantine_claims(bronze: Tables, path: str) -> DataFrame:
-    """Write each claim to either ``outcome=accepted`` or ``outcome=quarantined`` under ``path``.
+def quarantine_claims(bronze: Tables, target: str) -> DataFrame:
+    """Write the claims to ``target/screened_claims``, by ``outcome``: accepted or quarantined.
 
     Both sides come from one write, so no claim is in both or in neither. Returns them as stored.
     """
     outcome = "IF(reasons = '', 'accepted', 'quarantined') AS outcome"
-    return write_table(screen_claims(bronze).selectExpr("*", outcome), path, Layout(("outcome",)))
+    screened = screen_claims(bronze).selectExpr("*", outcome)
+    return write_table(screened, f"{target}/screened_claims", Layout(("outcome",)))
 
 
 def load_lineage(bronze: Tables) -> DataFrame:

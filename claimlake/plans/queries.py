@@ -110,7 +110,7 @@ def quality_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_claim_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound and unusable claims apart, and list the unusable ones with their reasons."""
     feeds = read_tables(spark, data_dir, ("beneficiary", *CLAIM_FEEDS))
-    screened = audit.quarantine_claims(feeds, scratch_folder(spark, "screened_claims"))
+    screened = audit.quarantine_claims(feeds, scratch_folder(spark, "quarantine"))
     return screened.where("outcome = 'quarantined'").select(
         "claim_type", "desynpuf_id", "clm_id", "bronze_source_file", "reasons"
     )

@@ -160,7 +160,8 @@ def route_files(files: DataFrame, known_feeds: Collection[str]) -> DataFrame:
 
     Adds ``known_feed``, ``is_csv``, the ``target_path`` by base name, and ``name_clashes``, the
     number of other files that want the same path. ``delivery_path`` is the target made unique:
-    files that clash get a prefix drawn from their full path, so that none overwrites another.
+    a file from a subfolder gets a prefix drawn from its full path, so that it overwrites no other,
+    whether in this delivery or in a later one.
     """
     folder = f"'{ZONE}/' || feed || '/'"
     base_name = "substring_index(file_path, '/', -1)"
@@ -174,7 +175,7 @@ def route_files(files: DataFrame, known_feeds: Collection[str]) -> DataFrame:
     sharing = routed.where("is_csv").groupBy("target_path").agg(F.expr("count(*) - 1 AS others"))
     # Spark cannot tell how long a listing is, and must not guess that it is short.
     clashes = sharing.where("others > 0").hint("shuffle_hash")
-    prefix = "IF(others IS NULL, '', md5(file_path) || '-')"
+    prefix = "IF(file_path = target_path, '', md5(file_path) || '-')"
     return lookup_join(routed, clashes, ["target_path"], "left").selectExpr(
         "* EXCEPT (others)",
         "IF(is_csv, coalesce(others, 0), NULL) AS name_clashes",

@@ -73,14 +73,14 @@ def validate_arrivals(
     stored = LoadLog(spark, f"{target}/files", layout=Layout(("outcome",)))
 
     def validate(files: DataFrame, batch_id: int) -> None:
-        verdicts = materialize(
-            file_reports(files, rules).selectExpr(
-                "file_path", "IF(valid, 'accepted', 'quarantined') AS outcome"
-            )
+        verdicts = file_reports(files, rules).selectExpr(
+            "file_path", "IF(valid, 'accepted', 'quarantined') AS outcome"
         )
-        stored.add(batch_id, files.join(verdicts, "file_path"))
         outcomes = files.select("file_path", "feed").join(verdicts, "file_path", "left")
         log.add(batch_id, outcomes.fillna("ignored", "outcome"))
+        # Spark knows the size of the stored log, so it need not shuffle the files' bytes to it.
+        kept = log.read([batch_id]).where("outcome != 'ignored'").select("file_path", "outcome")
+        stored.add(batch_id, files.join(kept, "file_path"))
 
     run_streams(spark, {"validate": arriving.writeStream.foreachBatch(validate)}, target, every)
     return log.read().drop(LOAD_ID)

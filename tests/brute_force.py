@@ -1,4 +1,4 @@
-"""The file jobs restated line by line in plain Python, to compare the Spark jobs with."""
+"""What SQL cannot state, restated in plain Python to compare the Spark jobs with."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from collections.abc import Iterator
 from datetime import date
 from typing import Any
 
+import numpy as np
+
 from claimlake.feeds import DEFAULT_RULES, FeedRule
 
 Row = dict[str, Any]
@@ -34,6 +36,15 @@ def as_number(text: str | None) -> float | None:
         return None
 
 
+def exact_pagerank(nodes, weights):
+    """Solve for the scores directly, given the weight of each (source, target)."""
+    flow = np.array([[weights.get((a, b), 0.0) for b in nodes] for a in nodes])
+    flow[flow.sum(axis=1) == 0] = 1
+    walk = flow / flow.sum(axis=1, keepdims=True)
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk.T, np.ones(len(nodes)))
+    return dict(zip(nodes, scores / scores.sum()))
+
+
 class File:
     """One landing file, decoded as far as it can be."""
 

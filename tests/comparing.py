@@ -10,8 +10,6 @@ from typing import Any
 import duckdb
 from pyspark.sql import DataFrame
 
-from claimlake.duckdb_sql import with_typed_views
-
 Rows = list[dict[str, Any]]
 
 
@@ -29,11 +27,6 @@ def run_sql(data_dir: str, statement: str) -> Rows:
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
-def ask(data_dir: str, statement: str) -> Rows:
-    """The rows of a statement that may use the typed views."""
-    return run_sql(data_dir, with_typed_views(statement))
-
-
 def assert_same_rows(
     actual: DataFrame | Rows, expected: DataFrame | Iterable[Mapping[str, Any]]
 ) -> None:

@@ -5,7 +5,10 @@ They are far dirtier than real feeds, and a third of each table belongs to one p
 
 from __future__ import annotations
 
+import io
 import random
+import warnings
+import zipfile
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -150,6 +153,15 @@ def landing_files() -> list[Row]:
     ]
 
 
+def zipped(*members: tuple[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
+    """A ZIP archive of the named contents. Names may repeat."""
+    buffer = io.BytesIO()
+    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w", method) as archive:
+        for name, content in members:
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
 def write_files(folder: Path, contents: Mapping[str, bytes]) -> str:
     """Write files at paths below ``folder``, and return the folder."""
     for path, content in contents.items():

@@ -1,22 +1,12 @@
 """Unpacking ZIP archives. All archives, the damaged and hostile ones too, are made up here."""
 
 import hashlib
-import io
-import warnings
 import zipfile
 
 from claimlake.sources.archives import extract_archives
 from claimlake.sources.storage import CHUNK_BYTES
 from tests.comparing import assert_same_rows
-from tests.made_up import write_files
-
-
-def zipped(*members, method=zipfile.ZIP_DEFLATED):
-    buffer = io.BytesIO()
-    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w", method) as archive:
-        for name, content in members:
-            archive.writestr(name, content)
-    return buffer.getvalue()
+from tests.made_up import write_files, zipped
 
 
 def contents_of(folder):

@@ -8,10 +8,13 @@ from pathlib import Path
 import pytest
 
 from claimlake.analytics import billing, queries
-from claimlake.analytics.sketches import KEY_COLUMNS, PERCENTILES
-from tests.comparing import ask, assert_same_rows, rows_of
+from claimlake.analytics.sketches import PERCENTILES
+from claimlake.duckdb_sql import statements_beside
+from tests.brute_force import exact_pagerank
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import bronze_frame
-from tests.test_operators import exact_pagerank
+
+EXACT = statements_beside(queries, "exact")
 
 
 @pytest.fixture(params=["realistic", "dirty"])
@@ -20,27 +23,17 @@ def data_dir(request, sample_dir, dirty_dir):
 
 
 def test_distinct_patients(spark, data_dir):
-    exact = ask(
-        data_dir,
-        """SELECT scope AS feed, period, count(*) AS n, count(DISTINCT desynpuf_id) AS patients
-        FROM services, unnest([feed, 'all']) scopes(scope),
-            unnest([strftime(service_date, '%Y-%m'), year(service_date)::TEXT, 'all']) p(period)
-        WHERE desynpuf_id IS NOT NULL AND service_date IS NOT NULL GROUP BY ALL""",
-    )
+    exact = run_sql(data_dir, EXACT["distinct_patients"])
     found = {row[:2]: row for row in queries.approx_distinct_patients(spark, data_dir).collect()}
     assert len(found) == len(exact)
     for row in exact:
         estimate = found[row["feed"], row["period"]]
-        assert estimate.row_count == row["n"]
+        assert estimate.row_count == row["row_count"]
         assert estimate.approx_patients == pytest.approx(row["patients"], rel=0.05)
 
 
 def test_cost_quantiles(spark, data_dir):
-    groups = ask(
-        data_dir,
-        """SELECT feed, year(service_date) AS year, list(payment ORDER BY payment) AS amounts
-        FROM services WHERE feed <> 'carrier' AND payment IS NOT NULL GROUP BY feed, year""",
-    )
+    groups = run_sql(data_dir, EXACT["sorted_amounts"])
     found = {row[:3]: row for row in queries.approx_cost_quantiles(spark, data_dir).collect()}
     assert len(found) == len(groups) * len(PERCENTILES)
     for feed, year, amounts in (group.values() for group in groups):
@@ -55,21 +48,20 @@ def test_cost_quantiles(spark, data_dir):
 
 
 def test_frequent_keys(spark, data_dir):
-    found = queries.approx_frequent_keys(spark, data_dir).collect()
-    for table, column in ((t, c) for t, columns in KEY_COLUMNS.items() for c in columns):
-        rows = ask(data_dir, f"SELECT {column} AS key FROM {table} WHERE key IS NOT NULL")
-        exact, total = Counter(row["key"] for row in rows), len(rows)
-        reported = {row.key_value: row for row in found if row[:2] == (table, column)}
-        assert {key for key in exact if exact[key] >= 0.01 * total} <= reported.keys()
-        for key, row in reported.items():
-            assert exact[key] >= 0.008 * total
-            assert row.approx_count == pytest.approx(exact[key], abs=0.002 * total)
+    found = {row[:3]: row for row in queries.approx_frequent_keys(spark, data_dir).collect()}
+    for *key, occurrences, total in map(dict.values, run_sql(data_dir, EXACT["key_counts"])):
+        if row := found.pop(tuple(key), None):
+            assert occurrences >= 0.008 * total
+            assert row.approx_count == pytest.approx(occurrences, abs=0.002 * total)
             assert row.value_count == total
+        else:
+            assert occurrences < 0.01 * total
+    assert not found
 
 
 def test_the_audit_sample_has_exact_sizes_and_only_real_rows(spark, data_dir):
-    claims = "SELECT claim_type, claim_year, desynpuf_id, clm_id, payment FROM claims"
-    population = Counter(tuple(row.values()) for row in ask(data_dir, claims))
+    claims = run_sql(data_dir, EXACT["audit_population"])
+    population = Counter(tuple(claim.values()) for claim in claims)
     strata = Counter(row[:2] for row in population.elements())
     sample = queries.claims_audit_sample(spark, data_dir).collect()
 
@@ -94,14 +86,9 @@ def test_each_copy_of_a_claim_has_its_own_chance_of_being_audited(spark):
 
 
 def test_physician_flow(spark, data_dir):
-    steps = ask(
-        data_dir,
-        """SELECT lag(npi) OVER (PARTITION BY desynpuf_id ORDER BY service_date, npi) AS a, npi AS b
-        FROM (SELECT DISTINCT desynpuf_id, service_date, prf_physn_npi AS npi FROM claims)
-        WHERE desynpuf_id IS NOT NULL AND service_date IS NOT NULL AND npi <> ''""",
-    )
-    moves = [(step["a"], step["b"]) for step in steps if step["a"] not in (None, step["b"])]
-    scores = exact_pagerank(sorted({step["b"] for step in steps}), Counter(moves))
+    steps = [tuple(step.values()) for step in run_sql(data_dir, EXACT["physician_steps"])]
+    moves = [(source, target) for source, target in steps if source not in (None, target)]
+    scores = exact_pagerank(sorted({target for _, target in steps}), Counter(moves))
     left, came = (Counter(ends) for ends in zip(*moves))
 
     found = queries.physician_flow_rank(spark, data_dir).collect()

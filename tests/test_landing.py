@@ -92,9 +92,9 @@ def test_a_listing_keeps_hidden_names_and_skips_loose_files(spark, tmp_path):
 
 
 def test_delivery_loses_no_file_when_base_names_clash(spark, tmp_path):
-    contents = {"carrier/a/x.csv": b"1", "carrier/b/x.csv": b"2", "carrier/c/y.csv": b""}
-    source = made_up.write_files(tmp_path / "source", {**contents, "carrier/z.txt": b"3"})
-    for _ in range(2):
+    first = {"carrier/a/x.csv": b"1", "carrier/y.csv": b"", "carrier/z.txt": b"3"}
+    for added in (first, {"carrier/b/x.csv": b"2"}):
+        source = made_up.write_files(tmp_path / "source", added)
         landing.deliver_files(spark, source, str(tmp_path / "landing"), FEEDS)
     delivered = {f.name: f.read_bytes() for f in (tmp_path / "landing").rglob("*") if f.is_file()}
     assert sorted(delivered.values()) == [b"", b"1", b"2"]

@@ -6,41 +6,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from claimlake.duckdb_sql import statements_beside
 from claimlake.feeds import FEEDS, PATIENT
 from claimlake.learning import anomalies, high_cost, models, next_year_cost, queries, readmission
 from claimlake.learning.segments import COUNTS, segment_patients
 from claimlake.sources.tables import read_tables
-from tests.comparing import ask, assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 
-# For each query, the columns that are facts and not estimates.
+# For each query, the statement that gives those of its columns that are not estimates.
 FACTS = {
-    queries.learn_high_cost_claim: """
-        SELECT desynpuf_id, clm_id, service_date AS clm_from_dt, payment > 10000 AS is_high_cost
-        FROM claims WHERE feed = 'inpatient' AND claim_year >= 2010""",
-    queries.learn_readmission_risk: """
-        WITH stays AS (
-            SELECT DISTINCT desynpuf_id, service_date AS admission_date, end_date AS discharge_date
-            FROM claims
-            WHERE feed = 'inpatient' AND desynpuf_id IS NOT NULL AND service_date <= end_date)
-        SELECT *, EXISTS (
-            SELECT 1 FROM stays later WHERE later.desynpuf_id = s.desynpuf_id
-                AND later.admission_date - s.discharge_date BETWEEN 1 AND 30) AS readmitted
-        FROM stays s WHERE year(discharge_date) >= 2010""",
-    queries.learn_next_year_cost: """
-        SELECT desynpuf_id,
-            coalesce(sum(amount) FILTER (year(service_date) = 2009), 0)::DOUBLE AS prior_cost,
-            coalesce(sum(amount) FILTER (year(service_date) = 2010), 0)::DOUBLE AS actual_cost
-        FROM patients LEFT JOIN services USING (desynpuf_id) GROUP BY desynpuf_id""",
-    queries.learn_patient_segments: """
-        SELECT desynpuf_id, chronic_condition_count,
-            count(*) FILTER (feed = 'inpatient') AS inpatient_count,
-            count(*) FILTER (feed = 'outpatient') AS outpatient_count,
-            count(*) FILTER (feed = 'carrier') AS carrier_count,
-            count(*) FILTER (feed = 'prescription') AS prescription_count
-        FROM patients LEFT JOIN services USING (desynpuf_id) GROUP BY ALL""",
-    queries.learn_provider_anomalies: """
-        SELECT prvdr_num, claim_type, count(*) AS claim_count
-        FROM claims WHERE prvdr_num <> '' GROUP BY ALL""",
+    queries.learn_high_cost_claim: "scored_claims",
+    queries.learn_readmission_risk: "scored_stays",
+    queries.learn_next_year_cost: "yearly_costs",
+    queries.learn_patient_segments: "patient_counts",
+    queries.learn_provider_anomalies: "facility_volumes",
 }
 
 
@@ -65,7 +44,8 @@ def check_classifier(scored, label, score, least_auc, reported):
 
 @pytest.mark.parametrize("query", FACTS)
 def test_every_dirty_row_gets_a_finite_estimate(spark, dirty_dir, query):
-    result, expected = query(spark, dirty_dir), ask(dirty_dir, FACTS[query])
+    result = query(spark, dirty_dir)
+    expected = run_sql(dirty_dir, statements_beside(queries)[FACTS[query]])
     assert_same_rows(result.select(*expected[0]), expected)
     estimates = result.drop(*expected[0], "top_signal").toPandas().to_numpy(float)
     assert np.isfinite(estimates).all()

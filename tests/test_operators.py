@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from claimlake.operators import baskets, dedup, graph, ranking
 from claimlake.operators.asof import aggregate_as_of
 from claimlake.operators.ordered import Scan, number_rows, scan_in_order
 from claimlake.operators.skew import find_hot_keys, lookup_join
+from tests.brute_force import exact_pagerank
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -179,15 +179,6 @@ def test_components_follow_long_paths_and_hubs(spark, either_plan):
     assert_same_rows(found, [{"node": n, "component": c} for n, c in expected.items()])
 
 
-def exact_pagerank(nodes, weights):
-    """Solve for the scores directly, given the weight of each (source, target)."""
-    flow = np.array([[weights.get((a, b), 0.0) for b in nodes] for a in nodes])
-    flow[flow.sum(axis=1) == 0] = 1
-    walk = flow / flow.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk.T, np.ones(len(nodes)))
-    return dict(zip(nodes, scores / scores.sum()))
-
-
 def test_pagerank_converges_with_hubs_sinks_and_a_closed_loop(spark, split_hot_keys):
     weights = {(0, leaf): leaf for leaf in range(1, 20)} | {(leaf, 0): 1 for leaf in range(1, 15)}
     weights |= {(3, 20): 1, (20, 21): 5, (21, 20): 2}

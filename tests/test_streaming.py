@@ -13,7 +13,7 @@ from claimlake.sources.loads import LoadLog
 from claimlake.streaming import claims, files, patients, prescriptions, queries
 from claimlake.streaming.runner import stream_tables
 from tests import brute_force, made_up
-from tests.comparing import ask, assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, run_sql
 
 FILES = made_up.landing_files()
 
@@ -88,10 +88,9 @@ def test_drug_windows_and_the_fills_set_aside(spark, dirty_dir, check_in_waves):
         ["prescription"],
         lambda feeds, target: prescriptions.monitor_drug_spend(feeds["prescription"], target),
     )
-    unusable = """SELECT pde_id, if(service_date IS NULL, 'undated', 'late') AS reason FROM fills
-        WHERE service_date IS NULL OR bronze_load_date - service_date > 90"""
+    unusable = statements_beside(queries, "side_tables")["fills_set_aside"]
     set_aside = LoadLog(spark, str(target / "set_aside")).read()
-    assert_same_rows(set_aside.select("pde_id", "reason"), ask(dirty_dir, unusable))
+    assert_same_rows(set_aside.select("pde_id", "reason"), run_sql(dirty_dir, unusable))
 
 
 def test_the_patient_history_has_one_current_version_after_every_batch(check_in_waves):

@@ -11,7 +11,6 @@ from claimlake.plans.workflow import REPORTS, RunLog, WorkflowStopped, run_workf
 from claimlake.runtime import unique_name
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, files_in, run_sql
-from tests.test_archives import zipped
 
 FILES = made_up.landing_files()
 VALID = {
@@ -74,7 +73,9 @@ def test_strict_mode_stops_before_bronze(spark, landing_dir, tmp_path):
 
 
 def test_the_command_line_goes_from_archives_to_sql(spark, tmp_path, capsys):
-    archives = {f"{feed}/all.zip": zipped(("a.csv", made_up.csv_file(feed))) for feed in FEEDS}
+    archives = {
+        f"{feed}/all.zip": made_up.zipped(("a.csv", made_up.csv_file(feed))) for feed in FEEDS
+    }
     downloads = made_up.write_files(tmp_path / "downloads", archives)
     extracted, landing, lake = (str(tmp_path / name) for name in ("extracted", "landing", "lake"))
     name = unique_name("claims")
