@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.feeds import LOAD_ID, PATIENT
 from claimlake.operators.history import VALIDITY_COLUMNS
+from claimlake.operators.skew import find_hot_keys
 from claimlake.plans.silver import patient_versions
 from claimlake.runtime import materialize
 from claimlake.sources.loads import KeyedTable
@@ -34,7 +35,14 @@ class PatientHistory:
         if loads:
             known = self._table.read_for(snapshots, [PATIENT])
             snapshots = known.drop("patient_version", *VALIDITY_COLUMNS).unionByName(snapshots)
-        self._table.upsert(patient_versions(materialize(snapshots.distinct())), batch_id)
+        hot = find_hot_keys(snapshots, [PATIENT])
+        # Hot patients are set apart by reading the rows again. Without any, one shuffle by
+        # patient serves both for dropping copies and for numbering.
+        if hot:
+            distinct = materialize(snapshots.distinct())
+        else:
+            distinct = snapshots.repartition(PATIENT).distinct()
+        self._table.upsert(patient_versions(distinct, hot), batch_id)
 
     def read(self) -> DataFrame:
         """Every version, with its raw columns, ``patient_version`` and validity."""

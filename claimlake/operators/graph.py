@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators.skew import HotKeys, find_hot_keys, lookup_join
-from claimlake.runtime import materialize, shuffle_partitions
+from claimlake.runtime import materialize, materialize_as_table, shuffle_partitions
 
 _STEPS_PER_CHECKPOINT = 5
+_EDGES_PER_TASK = 2_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if unsettled.where("moves").isEmpty():
             break
         hubs = find_hot_keys(ends, ["node"])
-        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
+        edges = materialize_as_table(_small_star(_large_star(edges, hubs), hubs))
     centres = edges.select("low").distinct().select("low", "low")
     return edges.union(centres).toDF("node", "component")
 
@@ -48,35 +49,16 @@ def pagerank(
         tolerance: the greatest relative error of any single score.
     """
     hubs = find_hot_keys(edges, ["source"])
-    transitions = hubs.spread(materialize(_transitions(nodes, edges, hubs)))
-    # Laid out once by source, the edges stay in place and only scores move at each step.
-    placed = transitions.repartition(shuffle_partitions(nodes.sparkSession), *hubs.salted_keys)
-    placed.cache()
+    transitions = materialize(hubs.spread(_transitions(nodes, edges, hubs)))
+    tasks = shuffle_partitions(nodes.sparkSession)
+    if hubs or transitions.count() >= tasks * _EDGES_PER_TASK:
+        # Laid out once by source, the edges stay in place and only scores move at each step. A
+        # small graph is better off with the few tasks that Spark picks for it.
+        transitions = transitions.repartition(tasks, *hubs.salted_keys).cache()
     try:
-        scores = placed.where("is_anchor").selectExpr("source", "1D AS score")
-        count = scores.count()
-        # Scores are kept at a scale where each node's jump is 1 - damping. If no score then moves
-        # by more than e * (jump + score / depth), each is within 2e of a common multiple of its
-        # limit, and within 4e once normalized. The depth bounds the mean length of the walks that
-        # end at any one node.
-        depth = math.log(count + 1) / -math.log(damping) + 2 / (1 - damping)
-        movement = f"max(abs(score - before) / ({1 - damping!r}D + score / {depth!r}D))"
-        while count:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                scores = _step(placed, scores, hubs, damping)
-            scores = materialize(scores)
-            total, stranded, moved = scores.selectExpr(
-                "sum(score)", "sum(IF(is_sink, score, 0))", movement
-            ).first()
-            if moved <= tolerance / 5:
-                scores = scores.withColumn("score", F.col("score") / total)
-                break
-            # Rescaling makes up at once for what sinks swallow, which steps alone do only slowly.
-            scale = (1 - damping) * count / ((1 - damping) * total + damping * stranded)
-            scores = scores.withColumn("score", F.col("score") * scale)
-        return scores.selectExpr("source AS node", "score")
+        return _converge(transitions, hubs, damping, tolerance)
     finally:
-        placed.unpersist()
+        transitions.unpersist()
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -110,6 +92,31 @@ def _transitions(nodes: DataFrame, edges: DataFrame, hubs: HotKeys) -> DataFrame
     return shares.union(anchors.selectExpr("source", "source", "0D", "true", "outflow IS NULL"))
 
 
+def _converge(transitions: DataFrame, hubs: HotKeys, damping: float, tolerance: float) -> DataFrame:
+    scores = transitions.where("is_anchor").selectExpr("source", "1D AS score")
+    count = scores.count()
+    # Scores are kept at a scale where each node's jump is 1 - damping. If no score then moves
+    # by more than e * (jump + score / depth), each is within 2e of a common multiple of its
+    # limit, and within 4e once normalized. The depth bounds the mean length of the walks that
+    # end at any one node.
+    depth = math.log(count + 1) / -math.log(damping) + 2 / (1 - damping)
+    movement = f"max(abs(score - before) / ({1 - damping!r}D + score / {depth!r}D))"
+    while count:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            scores = _step(transitions, scores, hubs, damping)
+        scores = materialize(scores)
+        total, stranded, moved = scores.selectExpr(
+            "sum(score)", "sum(IF(is_sink, score, 0))", movement
+        ).first()
+        if moved <= tolerance / 5:
+            scores = scores.withColumn("score", F.col("score") / total)
+            break
+        # Rescaling makes up at once for what sinks swallow, which steps alone do only slowly.
+        scale = (1 - damping) * count / ((1 - damping) * total + damping * stranded)
+        scores = scores.withColumn("score", F.col("score") * scale)
+    return scores.selectExpr("source AS node", "score")
+
+
 def _step(transitions: DataFrame, scores: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
     senders = hubs.replicate(scores.select("source", "score")).hint("shuffle_hash")
     return (

@@ -27,6 +27,7 @@ from claimlake.functions import demographics
 from claimlake.functions.parsing import money_total, number, strict_date, whole_number
 from claimlake.operators.history import every_version
 from claimlake.operators.reshape import slot_columns, stack, unpivot_slots
+from claimlake.operators.skew import HotKeys
 from claimlake.plans.bronze import bronze_schema
 from claimlake.plans.layers import publish
 from claimlake.sources import catalog
@@ -142,10 +143,10 @@ def empty_silver_table(spark: SparkSession, name: str) -> DataFrame:
     return silver_table(name, {feed: empty_table(spark, schemas[feed]) for feed in schemas})
 
 
-def patient_versions(snapshots: DataFrame) -> DataFrame:
+def patient_versions(snapshots: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Raw patient snapshots as a type 2 history, dated by load. Null ids form one history."""
     order = arrival_order(snapshots)
-    return every_version(snapshots, PATIENT, order, "bronze_load_date", "patient_version")
+    return every_version(snapshots, PATIENT, order, "bronze_load_date", "patient_version", hot)
 
 
 def describe_patients(snapshots: DataFrame, as_of: date | None = None) -> DataFrame:

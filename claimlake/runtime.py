@@ -81,6 +81,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that Spark knows the true size of the result.
+
+    A checkpoint inherits the estimate of its plan. In a loop of self-joins that number is squared
+    again and again, until merely computing it takes longer than the job.
+    """
+    folder = scratch_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

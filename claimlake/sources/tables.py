@@ -15,6 +15,8 @@ from claimlake.operators.reshape import stack
 from claimlake.runtime import in_parallel
 from claimlake.sources.paths import find_paths
 
+_WRITE_LANES = 4
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -77,7 +79,10 @@ def save(
 ) -> None:
     """Write Snappy Parquet. An overwrite replaces the whole table, or the partitions written."""
     if layout.regroup:
-        rows = rows.hint("rebalance", *layout.partition_by)
+        # Spark splits large partitions by their compressed size, which a mass of copies hardly
+        # adds to. Sending each partition through a few lanes evens out that case too.
+        laned = rows.withColumn("_lane", F.spark_partition_id() % _WRITE_LANES)
+        rows = laned.hint("rebalance", *layout.partition_by, "_lane").drop("_lane")
     options = {
         "partitionOverwriteMode": "dynamic" if only_written_partitions else "static",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",

@@ -153,6 +153,22 @@ def landing_files() -> list[Row]:
     ]
 
 
+def noise_files(count: int) -> list[Row]:
+    """Landing files of deliberately corrupted text: random separators, quotes and broken bytes."""
+    rng = random.Random(count)
+    pieces = [b",", b",", b"\n", b"\n", b"\r", b"\r\n", b'"', b'""', b" ", b"\t", b"a", b"1", b"\0"]
+    pieces += [b"\xc3\xa9", b"\xc2\x85", b"\xef\xbb\xbf", b"\xc3", b"\xf0\x9f", b"DESYNPUF_ID"]
+    headers = [b"", b"DESYNPUF_ID", b"DESYNPUF_ID,CLM_ID\n", b'clm_id,"desynpuf_id"\r']
+    return [
+        {
+            "file_path": f"landing/carrier/{number}.csv",
+            "landed_at": rng.choice(_LOADS),
+            "file_content": rng.choice(headers) + b"".join(rng.choices(pieces, k=number % 60)),
+        }
+        for number in range(count)
+    ]
+
+
 def zipped(*members: tuple[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A ZIP archive of the named contents. Names may repeat."""
     buffer = io.BytesIO()

@@ -1,5 +1,6 @@
 """Listing, routing, validating and profiling landing files, packed or in folders."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -39,6 +40,14 @@ def test_file_jobs_agree_with_reading_line_by_line(files, job):
     assert_same_rows(JOBS[job](files).select(*expected[0]), expected)
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_file_jobs_agree_on_random_bytes(spark, job):
+    noise = made_up.noise_files(1500)
+    expected = list(getattr(brute_force, job)(noise))
+    packed = landing.packed_landing(spark.createDataFrame(pa.Table.from_pylist(noise)))
+    assert_same_rows(JOBS[job](packed.repartition(2)).select(*expected[0]), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "restated"),
     [

@@ -179,6 +179,11 @@ def test_components_follow_long_paths_and_hubs(spark, either_plan):
     assert_same_rows(found, [{"node": n, "component": c} for n, c in expected.items()])
 
 
+def test_components_need_only_logarithmically_many_passes(spark):
+    found = graph.connected_components(spark.range(10_000).selectExpr("id", "id + 1"))
+    assert found.groupBy("component").count().collect() == [(0, 10_001)]
+
+
 def test_pagerank_converges_with_hubs_sinks_and_a_closed_loop(spark, split_hot_keys):
     weights = {(0, leaf): leaf for leaf in range(1, 20)} | {(leaf, 0): 1 for leaf in range(1, 15)}
     weights |= {(3, 20): 1, (20, 21): 5, (21, 20): 2}
