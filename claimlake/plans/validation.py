@@ -39,6 +39,10 @@ REPORTED_LINE_ERRORS = 10
 DIGEST_FILES = 5
 DIGEST_ERRORS = 3
 
+# Where in its block each undecodable line is, from 0. Most blocks have none, and are not searched.
+_MALFORMED_POSITIONS = """IF(is_utf8, array(),
+    array_compact(transform(lines, (line, position) -> IF(is_valid_utf8(line), NULL, position))))"""
+
 
 @dataclass(frozen=True)
 class HeadSample:
@@ -102,38 +106,7 @@ def file_reports(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     empty file, or one with an undecodable header, is only ``unreadable`` and has null counts.
     ``errors`` and ``warnings`` say the same in words.
     """
-    names = "array_distinct(names)"
-    watched = f"array_append(slice({names}, 1, {REPORTED_COLUMNS}), '{PATIENT_HEADER}')"
-    same_name = "zip_with(names, counts, (own, n) -> IF(own = name, n, 0))"
-    by_name = f"transform({watched}, name -> aggregate({same_name}, 0, (a, b) -> a + b))"
-    blocks = _named_blocks(files).selectExpr(
-        *FILE_COLUMNS,
-        "names",
-        "block",
-        "size(lines) AS line_count",
-        f"{_MALFORMED_POSITIONS} AS malformed",
-        f"{_blanks_by_position(then=by_name)} AS blanks",
-    )
-    placed = blocks.withColumns(
-        {
-            "lines_before": _in_earlier_blocks("line_count"),
-            "malformed_before": _in_earlier_blocks("size(malformed)"),
-        }
-    )
-    room = f"int(greatest({REPORTED_LINE_ERRORS} - malformed_before, 0))"
-    listed = f"transform(slice(malformed, 1, {room}), position -> lines_before + position + 1)"
-    blank_sums = ", ".join(f"sum(get(blanks, {index}))" for index in range(REPORTED_COLUMNS))
-    totals = placed.groupBy(*FILE_COLUMNS, "names").agg(
-        F.expr("sum(IF(names IS NULL, NULL, line_count)) AS row_count"),
-        F.expr("sum(IF(names IS NULL, NULL, size(malformed))) AS malformed_rows"),
-        F.expr("sum(element_at(blanks, -1)) AS blank_ids"),
-        F.expr(f"array({blank_sums}) AS blanks"),
-        F.expr(
-            f"""sort_array(flatten(collect_list({listed})
-                FILTER (WHERE names IS NOT NULL AND size(malformed) > 0 AND {room} > 0)))"""
-        ).alias("malformed_lines"),
-    )
-    return _as_reports(totals, rules)
+    return _as_reports(_total_per_file(_summarize_blocks(files)), rules)
 
 
 def feed_status(files: DataFrame, reports: DataFrame, expected_feeds: Collection[str]) -> DataFrame:
@@ -275,10 +248,6 @@ def head_sample_reports(
     )
 
 
-_MALFORMED_POSITIONS = """IF(is_utf8, array(),
-    array_compact(transform(lines, (line, position) -> IF(is_valid_utf8(line), NULL, position))))"""
-
-
 def _named_blocks(files: DataFrame) -> DataFrame:
     return read_blocks(files).selectExpr("*", f"{csv_text.literal_names('header')} AS names")
 
@@ -298,6 +267,49 @@ def _in_earlier_blocks(value: str) -> Column:
     return F.zeroifnull(total)
 
 
+def _summarize_blocks(files: DataFrame) -> DataFrame:
+    """Per block: its ``line_count``, the positions of its ``malformed`` lines, and its ``blanks``.
+
+    ``blanks`` has one count for each reported header name and, last, one for the patient id.
+    Repeated names share a count.
+    """
+    names = "array_distinct(names)"
+    watched = f"array_append(slice({names}, 1, {REPORTED_COLUMNS}), '{PATIENT_HEADER}')"
+    same_name = "zip_with(names, counts, (own, n) -> IF(own = name, n, 0))"
+    by_name = f"transform({watched}, name -> aggregate({same_name}, 0, (a, b) -> a + b))"
+    return _named_blocks(files).selectExpr(
+        *FILE_COLUMNS,
+        "names",
+        "block",
+        "size(lines) AS line_count",
+        f"{_MALFORMED_POSITIONS} AS malformed",
+        f"{_blanks_by_position(then=by_name)} AS blanks",
+    )
+
+
+def _total_per_file(blocks: DataFrame) -> DataFrame:
+    """Add up each file's blocks, and number as many ``malformed_lines`` as a report lists."""
+    placed = blocks.withColumns(
+        {
+            "lines_before": _in_earlier_blocks("line_count"),
+            "malformed_before": _in_earlier_blocks("size(malformed)"),
+        }
+    )
+    room = f"int(greatest({REPORTED_LINE_ERRORS} - malformed_before, 0))"
+    listed = f"transform(slice(malformed, 1, {room}), position -> lines_before + position + 1)"
+    blank_sums = ", ".join(f"sum(get(blanks, {index}))" for index in range(REPORTED_COLUMNS))
+    return placed.groupBy(*FILE_COLUMNS, "names").agg(
+        F.expr("sum(IF(names IS NULL, NULL, line_count)) AS row_count"),
+        F.expr("sum(IF(names IS NULL, NULL, size(malformed))) AS malformed_rows"),
+        F.expr("sum(element_at(blanks, -1)) AS blank_ids"),
+        F.expr(f"array({blank_sums}) AS blanks"),
+        F.expr(
+            f"""sort_array(flatten(collect_list({listed})
+                FILTER (WHERE names IS NOT NULL AND size(malformed) > 0 AND {room} > 0)))"""
+        ).alias("malformed_lines"),
+    )
+
+
 def _as_reports(totals: DataFrame, rules: Rules) -> DataFrame:
     """Turn each file's counts into its report."""
     by_feed = literal(json.dumps({feed: asdict(rule) for feed, rule in rules.items()}))

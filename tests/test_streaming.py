@@ -1,5 +1,8 @@
 """Streams give the same result across batches in any order, restarts and replays."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -34,7 +37,8 @@ def arrive(spark, tmp_path):
         for name, table in tables.items():
             folder = tmp_path / "source" / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
+            pq.write_table(table, folder / "_arriving")
+            (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
         return stream_tables(spark, str(tmp_path / "source"), tables)
 
     return add
@@ -118,6 +122,31 @@ def test_an_earlier_refund_that_comes_late_undoes_a_crossing(arrive, tmp_path):
     assert crossings_after("2009-02-05", "-0.01").count() == 0
 
 
+def test_a_job_that_keeps_running_takes_rows_as_they_come(spark, arrive, tmp_path):
+    def fill(pde_id):
+        row = made_up.bronze_row("prescription", pde_id=pde_id)
+        return {"prescription": made_up.bronze_table("prescription", [row])}
+
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not (target / "progress" / "fills" / "commits" / str(batch_id)).exists():
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    target = tmp_path / "target"
+    with ThreadPoolExecutor(1) as pool:
+        stream = arrive(fill("1"))["prescription"]
+        job = pool.submit(prescriptions.pass_on_once, stream, str(target), every="1 second")
+        try:
+            wait_for_batch(0)
+            arrive(fill("2"))
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(row.pde_id for row in job.result().collect()) == ["1", "2"]
+
+
 def test_arriving_files_are_logged_once_and_stored_unchanged(spark, arrive, tmp_path):
     target = tmp_path / "target"
     for wave in range(2):

@@ -91,6 +91,21 @@ def test_the_command_line_goes_from_archives_to_sql(spark, tmp_path, capsys):
     assert patients.first()[0] == 70
 
 
+def test_each_stage_is_a_command_of_its_own(spark, landing_dir, tmp_path, capsys):
+    bronze, silver, star = (unique_name(layer) for layer in ("bronze", "silver", "gold"))
+    commands = [
+        ["schemas", landing_dir, f"{tmp_path}/raw"],
+        ["bronze", landing_dir, f"{tmp_path}/bronze", "--feed", "inpatient", "--database", bronze],
+        ["silver", bronze, f"{tmp_path}/silver", "--database", silver, "--as-of", "2011-01-01"],
+        ["gold", silver, f"{tmp_path}/gold", "--database", star],
+        ["repair", star, "fact_claims", "dim_date"],
+        ["ingest", landing_dir, f"{tmp_path}/streamed", "--database", unique_name("streamed")],
+    ]
+    assert [cli.main(command) for command in commands] == [0] * len(commands)
+    assert "`clm_pmt_amt` string" in capsys.readouterr().out
+    assert spark.table(f"{star}.fact_claims").count() == 120
+
+
 def test_failed_validation_is_the_exit_status(spark, landing_dir, tmp_path):
     assert cli.main(["validate", landing_dir, str(tmp_path), "--feed", "inpatient"]) == 0
     assert cli.main(["validate", landing_dir, str(tmp_path), "--feed", "outpatient"]) == 1
