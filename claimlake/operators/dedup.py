@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.quoting import identifiers
@@ -36,16 +36,25 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most keys that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if it is within the limit."""
+    return F.broadcast(keys) if keys.count() <= broadcast_limit(keys.sparkSession) else keys
+
+
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key hash occurs in ``wanted``: all that share a key with it, rarely more.
 
     The hashes of a small ``wanted`` table are broadcast, so that the far larger ``rows`` are
     scanned but not shuffled. A large one is joined with a shuffle.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
     hashes = wanted.select(key_hash(keys).alias(_HASH))
     hashed = rows.withColumn(_HASH, key_hash(keys))
-    if wanted.count() <= limit:
+    if wanted.count() <= broadcast_limit(rows.sparkSession):
         matched = hashed.join(F.broadcast(hashes), _HASH, "left_semi")
     else:
         matched = lookup_join(hashed, hashes.distinct(), [_HASH], "left_semi")

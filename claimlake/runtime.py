@@ -86,6 +86,9 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits the estimate of its plan. In a loop of self-joins that number is squared
     again and again, until merely computing it takes longer than the job.
+
+    Store an aggregate this way before joining skewed rows to it: adaptive execution splits a hot
+    key only in a join whose sides both come straight from a shuffle.
     """
     folder = scratch_folder(rows.sparkSession, "intermediate")
     rows.write.parquet(folder)

@@ -106,6 +106,19 @@ def open_content(file: Record) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
+def in_batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Records as Arrow batches that are bounded in rows and in the bytes of binary values."""
+    pending, pending_bytes = [], 0
+    for record in records:
+        pending.append(record)
+        pending_bytes += sum(len(value) for value in record.values() if isinstance(value, bytes))
+        if len(pending) >= _BATCH_ROWS or pending_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(pending, schema)
+            pending, pending_bytes = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
+
 def for_each_file(
     files: DataFrame, handle: Callable[[Record], Iterable[Record]], schema: StructType | str
 ) -> DataFrame:
@@ -117,15 +130,8 @@ def for_each_file(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, pending_bytes = [], 0
-        for record in (r for batch in batches for file in batch.to_pylist() for r in handle(file)):
-            pending.append(record)
-            pending_bytes += sum(len(v) for v in record.values() if isinstance(v, bytes))
-            if len(pending) >= _BATCH_ROWS or pending_bytes >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                pending, pending_bytes = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+        listed = (file for batch in batches for file in batch.to_pylist())
+        return in_batches((record for file in listed for record in handle(file)), arrow_schema)
 
     return files.mapInArrow(run, struct)
 
