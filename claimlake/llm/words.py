@@ -1,0 +1,56 @@
+"""Turning many texts into numbers, with Python looking at each distinct word only once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from claimlake.llm.arrays import byte_view, cut_bytes
+
+_REMEMBERED_BYTES = 48 << 20
+_BYTES_PER_ENTRY = 130
+_SPACE, _NEWLINE, _DELETE = 0x20, 0x0A, 0x7F
+
+
+class WordEncoder(dict[bytes, bytes]):
+    """Applies ``encode`` to whole texts word by word, and remembers the results for frequent words.
+
+    Texts are cut only before white space that follows a visible character, or before a space that
+    leads one. ``encode`` must give the same numbers for the parts as for the whole.
+    """
+
+    def __init__(self, encode: Callable[[str], Sequence[int]], dtype: np.dtype | type) -> None:
+        super().__init__()
+        self._encode, self._dtype, self._bytes = encode, np.dtype(dtype), 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        if self._bytes > _REMEMBERED_BYTES:
+            self.clear()
+            self._bytes = 0
+        numbers = self[word] = np.array(self._encode(word.decode()), self._dtype).tobytes()
+        self._bytes += _BYTES_PER_ENTRY + len(word) + len(numbers)
+        return numbers
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all texts end to end, and the offset of each text and of their end."""
+        data, text_offsets = byte_view(texts)
+        cuts = _word_cuts(data, text_offsets)
+        words = cut_bytes(data, cuts).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
+        numbers, word_offsets = byte_view(encoded.take(words.indices))
+        offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // self._dtype.itemsize
+        return numbers.view(self._dtype), offsets
+
+
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[text_offsets] = True
+    visible = (data > _SPACE) & (data < _DELETE)
+    space = data == _SPACE
+    leads_word = space[:-1] & visible[1:] & ~cuts[1:-1]
+    cuts[1:-1] |= visible[:-1] & (space[1:] | (data[1:] == _NEWLINE))
+    cuts[:-2] |= leads_word
+    return np.flatnonzero(cuts)
