@@ -67,7 +67,8 @@ def drop_boilerplate(
     split = wrapped.join(lists, "host_hash", "left").withColumn("lines", _lines("page.text"))
     here = F.array_intersect(F.transform("lines", _line_hash), F.coalesce("unwanted", F.array()))
     kept = F.filter("lines", lambda line: ~F.array_contains("here", _line_hash(line)))
-    cleaned = split.withColumn("here", here).withColumn("kept", kept)
+    # As the output of a generator, the page's own list is made once instead of once per line.
+    cleaned = split.withColumn("here", F.explode(F.array(here))).withColumn("kept", kept)
     results = {
         "text": F.array_join("kept", "\n"),
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
