@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlake.analytics.diagnoses import PRINCIPAL_DIAGNOSIS
 from claimlake.feeds import CLAIM_FEEDS, FACILITY_FEEDS, PATIENT, SERVICE_FEEDS, Tables
-from claimlake.functions.parsing import money
+from claimlake.functions import money
 from claimlake.operators.asof import aggregate_as_of
 from claimlake.operators.dedup import group_by_hash
 from claimlake.operators.ordered import number_rows
@@ -133,12 +133,12 @@ def payment_outliers(bronze: Tables, min_peers: int = 10, spreads: int = 3) -> D
     quartiles = order_statistics(claims, peers, "payment_amount", places, hot)
     compared = lookup_join(claims, quartiles.where(f"n >= {min_peers:d}"), peers, hot=hot)
 
-    def beyond_fence(read: Callable[[str], Column]) -> Column:
+    def beyond_fence(read: Callable[[str], str]) -> Column:
         upper, lower = read("upper_quartile"), read("lower_quartile")
-        return read("payment_amount") > upper + (upper - lower) * spreads
+        return F.expr(f"{read('payment_amount')} > {upper} + ({upper} - {lower}) * {spreads}")
 
-    # In decimal a payment exactly on the fence cannot slip over it. Doubles decide the rest.
-    is_outlier = F.coalesce(beyond_fence(money), beyond_fence(F.col))
+    # In whole units a payment exactly on the fence cannot slip over it. Doubles decide the rest.
+    is_outlier = F.coalesce(beyond_fence(money.units), beyond_fence(str))
     return compared.where(is_outlier).withColumnRenamed("n", "peer_count")
 
 

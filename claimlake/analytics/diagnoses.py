@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.feeds import CLAIM_FEEDS, DIAGNOSIS_SLOTS, FACILITY_FEEDS, PATIENT, Tables
+from claimlake.functions import money
 from claimlake.functions.keys import diagnosis_category
 from claimlake.operators.baskets import frequent_pairs, frequent_sets
 from claimlake.operators.ranking import top_per_group
 from claimlake.operators.reshape import distinct_codes
-from claimlake.plans.views import services
+from claimlake.plans.views import TOTAL_PAID, services
 from claimlake.runtime import materialize
 
 PRINCIPAL_DIAGNOSIS = f"{DIAGNOSIS_SLOTS}1"
@@ -41,10 +42,10 @@ def top_categories(bronze: Tables, count: int = 10) -> DataFrame:
         .agg(
             F.expr("count(*) AS claim_count"),
             F.expr(f"count(DISTINCT {PATIENT}) AS patient_count"),
-            F.expr("coalesce(sum(amount), 0) AS amount"),
+            F.expr(f"{TOTAL_PAID} AS amount"),
         )
     )
-    totals = categories.groupBy(*setting).agg(F.expr("sum(amount) AS all_categories"))
+    totals = categories.groupBy(*setting).agg(F.expr(money.total("amount")).alias("all_paid"))
     leaders = top_per_group(categories, setting, [F.desc("amount"), "category"], count)
     return leaders.join(totals, setting).selectExpr(
         *setting,
@@ -52,8 +53,8 @@ def top_categories(bronze: Tables, count: int = 10) -> DataFrame:
         "category",
         "claim_count",
         "patient_count",
-        "double(amount) AS total_payment",
-        "try_divide(double(amount), double(all_categories)) AS payment_share",
+        "amount AS total_payment",
+        "try_divide(amount, all_paid) AS payment_share",
     )
 
 

@@ -10,7 +10,7 @@ from claimlake.functions.parsing import whole_number
 from claimlake.operators.intervals import sweep_spans
 from claimlake.operators.ranking import top_per_group
 from claimlake.operators.skew import find_hot_keys
-from claimlake.plans.views import feed_services, patient_states, with_patient_state
+from claimlake.plans.views import TOTAL_PAID, feed_services, patient_states, with_patient_state
 
 # The longest plausible supply in days, the percentage of covered days that counts as adherent,
 # and the number of drugs held at once that counts as polypharmacy.
@@ -82,7 +82,7 @@ def top_drugs_by_state(bronze: Tables, count: int = 10) -> DataFrame:
     fills = (
         feed_services(bronze["prescription"], "prescription")
         .where("service_date IS NOT NULL AND prod_srvc_id != ''")
-        .select(PATIENT, "service_date", "prod_srvc_id", "amount")
+        .select(PATIENT, "service_date", "prod_srvc_id", "payment_amount")
     )
     homes = patient_states(bronze["beneficiary"], {"sp_state_code": F.col("sp_state_code")})
     drugs = (
@@ -91,7 +91,7 @@ def top_drugs_by_state(bronze: Tables, count: int = 10) -> DataFrame:
         .agg(
             F.expr("count(*) AS fill_count"),
             F.expr(f"count(DISTINCT {PATIENT}) AS patient_count"),
-            F.expr("coalesce(sum(amount), 0) AS amount"),
+            F.expr(f"{TOTAL_PAID} AS amount"),
         )
     )
     place = ["sp_state_code", "prescription_year"]
@@ -101,5 +101,5 @@ def top_drugs_by_state(bronze: Tables, count: int = 10) -> DataFrame:
         "prod_srvc_id",
         "fill_count",
         "patient_count",
-        "double(amount) AS total_cost",
+        "amount AS total_cost",
     )

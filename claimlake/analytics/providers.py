@@ -10,7 +10,7 @@ from claimlake.operators.graph import connected_components, pagerank
 from claimlake.operators.ordered import Scan, scan_in_order
 from claimlake.operators.ranking import order_statistics, rank_descending
 from claimlake.operators.skew import find_hot_keys, lookup_join, null_safe_join
-from claimlake.plans.views import feed_services, services
+from claimlake.plans.views import TOTAL_PAID, feed_services, services
 from claimlake.runtime import materialize
 
 # Two hospitals are linked once this many different patients have transferred between them.
@@ -33,7 +33,7 @@ def scorecard(bronze: Tables) -> DataFrame:
     totals = claims.groupBy(*card).agg(
         F.expr("count(*) AS claim_count"),
         F.expr(f"count(DISTINCT {PATIENT}) AS patient_count"),
-        F.expr("coalesce(sum(amount), 0) AS amount"),
+        F.expr(f"{TOTAL_PAID} AS amount"),
         F.expr("avg(IF(days >= 1, days, NULL)) AS avg_duration_days"),
         F.expr(f"count_if(payment_amount > {HIGH_COST}) AS high_cost_count"),
     )
@@ -44,7 +44,7 @@ def scorecard(bronze: Tables) -> DataFrame:
         *card,
         "claim_count",
         "patient_count",
-        "double(amount) AS total_payment",
+        "amount AS total_payment",
         "lower_middle / 2 + upper_middle / 2 AS median_payment",
         "avg_duration_days",
         "high_cost_count / claim_count AS high_cost_share",

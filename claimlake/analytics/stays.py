@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.feeds import PATIENT, SERVICE_FEEDS, STUDY_END, Tables
+from claimlake.functions import money
 from claimlake.functions.demographics import age_band
 from claimlake.operators.asof import aggregate_as_of
 from claimlake.operators.intervals import merge_spans
 from claimlake.operators.reshape import stack
 from claimlake.operators.skew import HotKeys, find_hot_keys
-from claimlake.plans.views import current_patients, feed_services, hospital_claims, services
+from claimlake.plans.views import (
+    TOTAL_PAID,
+    current_patients,
+    feed_services,
+    hospital_claims,
+    services,
+)
 
 # Days after a discharge within which a new stay, a first visit and further cost are counted.
 READMISSION_DAYS = 30
@@ -29,7 +36,7 @@ def episodes(inpatient: DataFrame) -> DataFrame:
         .agg(
             F.expr("max(end_date) AS last_day"),
             F.expr("count(*) AS claims"),
-            F.expr("sum(amount) AS amount"),
+            F.expr(f"{TOTAL_PAID} AS amount"),
         )
     )
     return (
@@ -40,7 +47,7 @@ def episodes(inpatient: DataFrame) -> DataFrame:
             F.expr("datediff(max(last_day), run_start) + 1 AS episode_days"),
             F.expr("sum(claims) AS claim_count"),
             F.expr("count(DISTINCT nullif(prvdr_num, '')) AS provider_count"),
-            F.expr("double(coalesce(sum(amount), 0)) AS total_payment"),
+            F.expr(money.total("amount")).alias("total_payment"),
         )
     )
 
@@ -77,16 +84,15 @@ def discharge_follow_up(bronze: Tables) -> DataFrame:
     discharges = feed_services(bronze["inpatient"], "inpatient").selectExpr(
         PATIENT, "end_date AS service_date"
     )
-    care = services(bronze, SERVICE_FEEDS).select(PATIENT, "service_date", "feed", "amount")
     days = (
-        stack([care, discharges])
+        stack([services(bronze, SERVICE_FEEDS), discharges])
         .groupBy(PATIENT, "service_date")
         .agg(
             F.expr("any(feed IS NULL) AS has_discharge"),
             F.expr("any(feed IN ('outpatient', 'carrier')) AS has_visit"),
             F.expr("any(feed = 'prescription') AS has_fill"),
             F.expr("count(feed) AS services"),
-            F.expr("sum(amount) AS amount"),
+            F.expr(f"{TOTAL_PAID} AS amount"),
         )
         .dropna(subset=[PATIENT, "service_date"])
         .selectExpr("*", "unix_date(service_date) AS day")
@@ -100,7 +106,7 @@ def discharge_follow_up(bronze: Tables) -> DataFrame:
         f"min(IF(has_visit, service_date, NULL)) OVER ({ever_after}) AS next_visit_date",
         f"min(IF(has_fill, service_date, NULL)) OVER ({ever_after}) AS next_fill_date",
         f"sum(services) OVER ({soon_after}) AS later_services",
-        f"sum(amount) OVER ({soon_after}) AS later_amount",
+        f"{money.total_or_zero('amount', soon_after)} AS later_amount",
     )
     is_prompt = f"datediff(next_visit_date, service_date) <= {PROMPT_VISIT_DAYS}"
     return followed.where("has_discharge").selectExpr(
@@ -110,7 +116,7 @@ def discharge_follow_up(bronze: Tables) -> DataFrame:
         "next_fill_date",
         f"coalesce({is_prompt}, false) AS seen_within_{PROMPT_VISIT_DAYS}_days",
         f"coalesce(later_services, 0) AS services_{FOLLOW_UP_DAYS}_days",
-        f"double(coalesce(later_amount, 0)) AS cost_{FOLLOW_UP_DAYS}_days",
+        f"later_amount AS cost_{FOLLOW_UP_DAYS}_days",
     )
 
 

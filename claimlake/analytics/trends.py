@@ -14,24 +14,23 @@ from claimlake.feeds import (
     STUDY_YEARS,
     Tables,
 )
-from claimlake.functions.parsing import exact_number
-from claimlake.functions.quoting import identifier, identifiers, literal_array
+from claimlake.functions import money
+from claimlake.functions.parsing import number
+from claimlake.functions.quoting import identifier, literal_array
 from claimlake.operators.reshape import slot_columns, stack
-from claimlake.plans.views import feed_services, services
+from claimlake.plans.views import TOTAL_PAID, feed_services, services
 
 
 def price_from_lines(claims: DataFrame) -> DataFrame:
-    """Set ``amount`` to the sum of a claim's service lines, null if none of them is priced.
+    """Set ``payment_amount`` to the sum of a claim's service lines, null if none is priced.
 
     A feed without line payments keeps its amounts.
     """
     lines = slot_columns(claims, LINE_PAYMENT_SLOTS)
     if not lines:
         return claims
-    total = " + ".join(f"coalesce({identifier(line)}, 0)" for line in lines)
-    return claims.withColumns({line: exact_number(line) for line in lines}).withColumn(
-        "amount", F.expr(f"IF(coalesce({identifiers(lines)}) IS NULL, NULL, {total})")
-    )
+    priced = claims.withColumns({line: number(line) for line in lines})
+    return priced.withColumn("payment_amount", F.expr(money.added(*map(identifier, lines))))
 
 
 def quarterly_payments(bronze: Tables) -> DataFrame:
@@ -44,9 +43,9 @@ def quarterly_payments(bronze: Tables) -> DataFrame:
         F.expr("quarter(service_date) AS claim_quarter"),
     ).agg(
         F.expr("count(*) AS claim_count"),
-        F.expr("count_if(amount IS NULL) AS unpriced_count"),
-        F.expr(f"count_if(amount > {HIGH_COST}) AS high_cost_count"),
-        F.expr("double(sum(amount)) AS total_payment"),
+        F.expr("count_if(payment_amount IS NULL) AS unpriced_count"),
+        F.expr(f"count_if(payment_amount > {HIGH_COST}) AS high_cost_count"),
+        F.expr(money.total("payment_amount")).alias("total_payment"),
     )
 
 
@@ -60,7 +59,7 @@ def monthly_spend(bronze: Tables, years: range = STUDY_YEARS) -> DataFrame:
         .agg(
             F.expr("count(*) AS services"),
             F.expr(f"count(DISTINCT {PATIENT}) AS patients"),
-            F.expr("sum(amount) AS amount"),
+            F.expr(f"{TOTAL_PAID} AS amount"),
         )
     )
     each_feed = active.sparkSession.sql(f"SELECT explode({literal_array(feeds)}) AS feed")
@@ -72,9 +71,9 @@ def monthly_spend(bronze: Tables, years: range = STUDY_YEARS) -> DataFrame:
         "month_start",
         "coalesce(services, 0) AS service_count",
         "coalesce(patients, 0) AS patient_count",
-        f"double({spend}) AS spend",
-        f"double(sum({spend}) OVER ({by_month} ROWS 11 PRECEDING)) AS spend_12_months",
-        f"try_divide(double({spend}), double(lag(amount, 12) OVER ({by_month}))) AS year_on_year",
+        f"{spend} AS spend",
+        f"{money.total(spend, f'{by_month} ROWS 11 PRECEDING')} AS spend_12_months",
+        f"try_divide({spend}, lag(amount, 12) OVER ({by_month})) AS year_on_year",
     )
 
 
@@ -85,16 +84,16 @@ def lag_triangle(bronze: Tables) -> DataFrame:
         services(bronze, CLAIM_FEEDS)
         .selectExpr("*", "feed AS claim_type", "trunc(service_date, 'MM') AS service_month")
         .groupBy("claim_type", "service_month", F.expr(lag))
-        .agg(F.expr("count(*) AS claim_count"), F.expr("coalesce(sum(amount), 0) AS amount"))
+        .agg(F.expr("count(*) AS claim_count"), F.expr(f"{TOTAL_PAID} AS amount"))
         .dropna(subset="service_month")
     )
     month = "PARTITION BY claim_type, service_month"
     claims_so_far = f"sum(claim_count) OVER ({month} ORDER BY lag_months)"
     return cells.selectExpr(
         "* EXCEPT (amount)",
-        "double(amount) AS payment",
+        "amount AS payment",
         f"{claims_so_far} AS cumulative_count",
-        f"double(sum(amount) OVER ({month} ORDER BY lag_months)) AS cumulative_payment",
+        f"{money.total('amount', f'{month} ORDER BY lag_months')} AS cumulative_payment",
         f"{claims_so_far} / sum(claim_count) OVER ({month}) AS completion",
     )
 
@@ -104,7 +103,7 @@ def patient_timeline(bronze: Tables) -> DataFrame:
     days = (
         services(bronze, SERVICE_FEEDS)
         .groupBy(PATIENT, "service_date")
-        .agg(F.expr("count(*) AS service_count"), F.expr("coalesce(sum(amount), 0) AS amount"))
+        .agg(F.expr("count(*) AS service_count"), F.expr(f"{TOTAL_PAID} AS amount"))
         .dropna(subset=[PATIENT, "service_date"])
         .selectExpr("*", "unix_date(service_date) AS day")
     )
@@ -112,8 +111,8 @@ def patient_timeline(bronze: Tables) -> DataFrame:
     by_day = f"PARTITION BY {PATIENT} ORDER BY day"
     return days.selectExpr(
         "* EXCEPT (amount, day)",
-        "double(amount) AS day_cost",
-        f"double(sum(amount) OVER ({by_day})) AS running_cost",
-        f"double(sum(amount) OVER ({by_day} RANGE 364 PRECEDING)) AS cost_365_days",
+        "amount AS day_cost",
+        f"{money.total('amount', by_day)} AS running_cost",
+        f"{money.total('amount', f'{by_day} RANGE 364 PRECEDING')} AS cost_365_days",
         f"day - lag(day) OVER ({by_day}) AS days_since_previous",
     )

@@ -26,7 +26,7 @@ def _number(text: str, kind: str = "DOUBLE") -> str:
 
 
 def _exact(text: str) -> str:
-    return _number(text, "DECIMAL(26, 8)")
+    return _number(text, "DECIMAL(38, 8)")
 
 
 def _typed(feed: str, record_id: str, start: str, end: str, cost: str) -> str:

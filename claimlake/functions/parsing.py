@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.quoting import identifier
 
-# Money is summed in this type, so that totals are exact and independent of partitioning.
-MONEY = "DECIMAL(26, 8)"
-
 _NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 # Nearly all numbers look like this. They are finite for sure, and need not be read twice.
 _PLAIN_NUMBER = r"^[0-9]{1,18}+(?:\.[0-9]*+)?+\z"
@@ -37,12 +34,6 @@ def number(name: str) -> Column:
     )
 
 
-def exact_number(name: str) -> Column:
-    """Decimal text as an exact amount."""
-    text = identifier(name)
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS {MONEY}) END")
-
-
 def whole_number(name: str) -> Column:
     """Decimal text cut toward zero, null beyond 32 bits."""
     return number(name).try_cast("int")
@@ -53,16 +44,6 @@ def is_integer(name: str) -> Column:
     return F.expr(f"{identifier(name)} RLIKE r'{_INTEGER}'")
 
 
-def money(name: str) -> Column:
-    """A numeric column as an exact amount."""
-    return F.expr(f"try_cast({identifier(name)} AS {MONEY})")
-
-
-def money_total(name: str) -> Column:
-    """The exact sum of a numeric column's amounts, 0 without any."""
-    return F.expr(f"coalesce(sum(try_cast({identifier(name)} AS {MONEY})), 0)")
-
-
 def utc_day(name: str) -> Column:
     """The day of a timestamp in UTC, whatever the session's time zone."""
     micros = f"unix_micros({identifier(name)})"

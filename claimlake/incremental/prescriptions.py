@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.parsing import money_total
+from claimlake.functions import money
 from claimlake.operators.dedup import narrow_to_keys
 from claimlake.operators.reshape import stack
 from claimlake.plans.layers import LAYOUTS
@@ -43,7 +43,7 @@ def growth_by_month(before: DataFrame, after: DataFrame) -> DataFrame:
     counted = states.groupBy(*MONTH).agg(
         F.expr("count_if(after IS NULL) AS rows_before"),
         F.expr("count(after) AS rows_after"),
-        money_total("total_cost").cast("double").alias("total_cost"),
+        F.expr(money.total_or_zero("total_cost")).alias("total_cost"),
     )
     return counted.selectExpr(
         *MONTH,

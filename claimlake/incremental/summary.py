@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimlake.feeds import PATIENT, Tables
-from claimlake.plans.gold import patient_activity, summarize_activity
+from claimlake.plans.gold import combine_activity, patient_activity, summarize_activity
 from claimlake.plans.silver import clean_prescriptions, unify_claims
 from claimlake.runtime import materialize
 from claimlake.sources.loads import KeyedTable
@@ -31,12 +30,7 @@ class PatientSummary:
         )
         if loads:
             activity = materialize(activity)
-            totals = (
-                F.sum(total.name).cast(total.dataType).alias(total.name)
-                for total in activity.drop(PATIENT, "enrolled").schema
-            )
-            both = activity.unionByName(self._table.read_for(activity, [PATIENT]))
-            activity = both.groupBy(PATIENT).agg(F.expr("any(enrolled) AS enrolled"), *totals)
+            activity = combine_activity(self._table.read_for(activity, [PATIENT]), activity)
         self._table.upsert(activity, batch_id)
 
     def read(self, as_of: int | None = None) -> DataFrame:

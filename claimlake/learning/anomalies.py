@@ -15,7 +15,7 @@ from claimlake.functions.keys import diagnosis_category
 from claimlake.operators.ranking import rank_descending
 from claimlake.operators.reshape import distinct_codes
 from claimlake.operators.skew import lookup_join
-from claimlake.plans.views import services
+from claimlake.plans.views import TOTAL_PAID, services
 from claimlake.runtime import materialize
 
 # Each signal, and the least spread assumed among peers, so that noise is no anomaly where
@@ -56,7 +56,7 @@ def facility_signals(bronze: Tables) -> DataFrame:
     volumes = claims.groupBy(*_FACILITY).agg(
         F.expr("count(*) AS claim_count"),
         F.expr(f"count(DISTINCT {PATIENT}) AS patient_count"),
-        F.expr("double(coalesce(sum(amount), 0)) AS total_payment"),
+        F.expr(f"{TOTAL_PAID} AS total_payment"),
     )
     ordinary = _ORDINARY_CLAIMS
     return volumes.join(_against_categories(claims), list(_FACILITY)).selectExpr(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.feeds import PATIENT, SERVICE_FEEDS, Tables
+from claimlake.functions import money
 from claimlake.learning import models
 from claimlake.operators.reshape import stack
 from claimlake.plans.views import current_patients, services
@@ -43,7 +44,7 @@ def yearly_use(bronze: Tables) -> DataFrame:
         services(bronze, SERVICE_FEEDS)
         .groupBy(PATIENT, F.expr("year(service_date) AS year"))
         .agg(
-            F.expr("double(sum(amount)) AS cost"),
+            F.expr(money.total("payment_amount")).alias("cost"),
             *(F.expr(f"count_if(feed = '{feed}') AS {feed}") for feed in SERVICE_FEEDS),
             F.expr("count_if(feed = 'prescription' AND month(service_date) > 9) AS recent_fills"),
         )

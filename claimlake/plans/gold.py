@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.feeds import PATIENT, Tables
-from claimlake.functions import keys
-from claimlake.functions.parsing import money_total
+from claimlake.functions import keys, money
 from claimlake.operators.asof import join_valid_on
 from claimlake.operators.history import VALIDITY_COLUMNS
 from claimlake.operators.reshape import stack
@@ -178,9 +177,24 @@ def patient_activity(
         .agg(
             F.expr("count(is_snapshot) > 0 AS enrolled"),
             F.expr("count(is_claim) AS claim_count"),
-            money_total("payment_amount").alias("claim_cost"),
+            F.expr(money.total_or_zero("payment_amount")).alias("claim_cost"),
             F.expr("count(is_fill) AS prescription_count"),
-            money_total("total_cost").alias("prescription_cost"),
+            F.expr(money.total_or_zero("total_cost")).alias("prescription_cost"),
+        )
+    )
+
+
+def combine_activity(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The ``patient_activity`` of two sets of rows together, from that of each."""
+    return (
+        earlier.unionByName(later)
+        .groupBy(PATIENT)
+        .agg(
+            F.expr("any(enrolled) AS enrolled"),
+            F.expr("sum(claim_count) AS claim_count"),
+            F.expr(money.total("claim_cost")).alias("claim_cost"),
+            F.expr("sum(prescription_count) AS prescription_count"),
+            F.expr(money.total("prescription_cost")).alias("prescription_cost"),
         )
     )
 
@@ -192,10 +206,10 @@ def summarize_activity(activity: DataFrame) -> DataFrame:
         PATIENT,
         "patient_key",
         "claim_count",
-        "double(claim_cost) AS claim_cost",
+        "claim_cost",
         "prescription_count",
-        "double(prescription_cost) AS prescription_cost",
-        "double(claim_cost + prescription_cost) AS total_healthcare_cost",
+        "prescription_cost",
+        f"{money.added('claim_cost', 'prescription_cost')} AS total_healthcare_cost",
     )
 
 
@@ -222,6 +236,30 @@ RECIPES = {
 }
 TABLES = tuple(RECIPES)
 
+# The column of each fact table that holds its money.
+AMOUNTS = {
+    "fact_claims": "payment_amount",
+    "fact_prescriptions": "total_cost",
+    "patient_summary": "total_healthcare_cost",
+}
+
+
+def table_totals(tables: Tables) -> DataFrame:
+    """Each table's ``row_count``, and a gold table's ``total_amount`` and ``version_sum``."""
+
+    def totals(name: str, table: DataFrame) -> DataFrame:
+        amount = money.total_or_zero(AMOUNTS[name]) if name in AMOUNTS else "double(NULL)"
+        is_versioned = name in TABLES and "patient_version" in table.columns
+        versions = "coalesce(sum(patient_version), 0)" if is_versioned else "bigint(NULL)"
+        return table.selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            f"{amount} AS total_amount",
+            f"{versions} AS version_sum",
+        )
+
+    return stack(totals(name, table) for name, table in tables.items())
+
 
 def silver_inputs(tables: Sequence[str]) -> list[str]:
     """The silver tables that the given gold tables are built from."""

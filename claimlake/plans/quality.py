@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.feeds import PATIENT, Tables
-from claimlake.functions.parsing import money_total
+from claimlake.functions import money
 from claimlake.operators.reshape import stack
 
 # Each link of the star schema: fact table, dimension table and the key between them.
@@ -116,7 +116,7 @@ def _differences(silver: Tables, gold: Tables) -> DataFrame:
         table.select(
             F.lit(fact).alias("fact_table"),
             F.expr(f"{sign} * count(*) AS extra_rows"),
-            (F.bround(money_total(amount), 2) * sign).alias("extra_amount"),
+            (F.bround(F.expr(money.total_or_zero(amount)), 2) * sign).alias("extra_amount"),
         )
         for fact, origin, amount in FACT_ORIGINS
         for sign, table in ((1, gold[fact]), (-1, silver[origin]))

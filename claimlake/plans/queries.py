@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.feeds import CLAIM_FEEDS, FEEDS, SERVICE_FEEDS, STUDY_END, Tables
-from claimlake.functions.parsing import money_total
 from claimlake.operators.history import VALIDITY_COLUMNS
 from claimlake.operators.reshape import stack
 from claimlake.plans import (
@@ -42,12 +41,6 @@ from claimlake.sources.tables import (
     write_table,
 )
 
-_GOLD_AMOUNTS = {
-    "fact_claims": "payment_amount",
-    "fact_prescriptions": "total_cost",
-    "patient_summary": "total_healthcare_cost",
-}
-
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the landing files by number, with undecodable bytes replaced."""
@@ -217,16 +210,7 @@ def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     _stored_silver(spark, data_dir, silver.STANDARD_TABLES, database=silver_database)
     target = scratch_folder(spark, "gold")
     stored = gold.run_gold(spark, silver_database, target, database=unique_name("gold"))
-
-    def summary(name: str) -> DataFrame:
-        total = money_total(_GOLD_AMOUNTS[name]) if name in _GOLD_AMOUNTS else F.lit(None)
-        return stored[name].select(
-            F.lit(name).alias("table_name"),
-            F.expr("count(*) AS row_count"),
-            total.cast("double").alias("total_amount"),
-        )
-
-    return stack(map(summary, stored))
+    return gold.table_totals(stored).drop("version_sum")
 
 
 def report_cost_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:

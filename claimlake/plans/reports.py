@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.parsing import money
+from claimlake.functions import money
 
 
 def cost_by_gender(dim_patient: DataFrame, patient_summary: DataFrame) -> DataFrame:
     """The number of patients and their mean total cost, by the gender of their current version."""
     patients = dim_patient.where("is_current").join(patient_summary, "patient_key")
-    total_cost = F.sum(money("total_healthcare_cost")).cast("double")
+    total_cost = F.expr(money.total("total_healthcare_cost"))
     return patients.groupBy("gender").agg(
         F.expr("count(*) AS patient_count"), (total_cost / F.count("*")).alias("avg_cost")
     )
@@ -24,7 +24,7 @@ def claims_by_year_type(fact_claims: DataFrame) -> DataFrame:
     """
     totals = fact_claims.groupBy("claim_year", "claim_type").agg(
         F.expr("count(*) AS claim_count"),
-        F.sum(money("payment_amount")).cast("double").alias("total_payment"),
+        F.expr(money.total("payment_amount")).alias("total_payment"),
     )
     # There is one row per calendar year and claim type, few enough to number in one task.
     position = "row_number() OVER (ORDER BY claim_year NULLS LAST, claim_type) AS position"

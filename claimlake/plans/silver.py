@@ -23,8 +23,8 @@ from claimlake.feeds import (
     Tables,
     arrival_order,
 )
-from claimlake.functions import demographics
-from claimlake.functions.parsing import money_total, number, strict_date, whole_number
+from claimlake.functions import demographics, money
+from claimlake.functions.parsing import number, strict_date, whole_number
 from claimlake.operators.history import every_version
 from claimlake.operators.reshape import slot_columns, stack, unpivot_slots
 from claimlake.operators.skew import HotKeys
@@ -116,7 +116,7 @@ def control_totals(
             F.expr(f"'{name}' AS table_name"),
             F.expr(f"{name in stored} AS written"),
             F.expr("count(*) AS row_count"),
-            money_total(measure).cast("double").alias("control_total"),
+            F.expr(money.total_or_zero(measure)).alias("control_total"),
         )
 
     return stack(map(totals, tables))

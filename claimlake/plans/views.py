@@ -13,13 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.feeds import PAID_FEEDS, PATIENT, Tables, arrival_order
-from claimlake.functions.parsing import MONEY, exact_number, number, strict_date
+from claimlake.functions import money
+from claimlake.functions.parsing import number, strict_date
 from claimlake.operators.asof import join_valid_on
 from claimlake.operators.dedup import last_per_key
 from claimlake.operators.reshape import stack
 from claimlake.operators.skew import HotKeys
 from claimlake.plans.silver import describe_patients
 
+# What a group of services costs; 0 if none of them is priced.
+TOTAL_PAID = money.total_or_zero("payment_amount")
+
 # The columns that hold a record's id, its first and last day, and its cost.
 _CLAIM_COLUMNS = ("clm_id", "clm_from_dt", "clm_thru_dt", "clm_pmt_amt")
 _FILL_COLUMNS = ("pde_id", "srvc_dt", "srvc_dt", "tot_rx_cst_amt")
@@ -28,9 +32,8 @@ _FILL_COLUMNS = ("pde_id", "srvc_dt", "srvc_dt", "tot_rx_cst_amt")
 def feed_services(table: DataFrame, feed: str) -> DataFrame:
     """The rows of a claim or prescription feed, with columns that mean the same in all of them.
 
-    Adds ``feed``, ``record_id``, ``service_date``, ``end_date``, the cost as the double
-    ``payment_amount``, and the same as the exact decimal ``amount``, for sums. The cost is null
-    if unreadable, and 0 in a feed without a cost column.
+    Adds ``feed``, ``record_id``, ``service_date``, ``end_date`` and the cost ``payment_amount``,
+    which is null if unreadable, and 0 in a feed without a cost column.
     """
     record_id, start, end, cost = _FILL_COLUMNS if feed == "prescription" else _CLAIM_COLUMNS
     is_priced = cost in table.columns
@@ -41,7 +44,6 @@ def feed_services(table: DataFrame, feed: str) -> DataFrame:
             "service_date": strict_date(start),
             "end_date": strict_date(end),
             "payment_amount": number(cost) if is_priced else F.lit(0.0),
-            "amount": exact_number(cost) if is_priced else F.expr(f"CAST(0 AS {MONEY})"),
         }
     )
 
@@ -65,7 +67,7 @@ def current_patients(beneficiary: DataFrame, as_of: date | None = None) -> DataF
 
 def with_patient_cost(patients: DataFrame, bronze: Tables) -> DataFrame:
     """Add to one row per patient the exact ``cost`` of all their claims and fills, or 0."""
-    costs = services(bronze, PAID_FEEDS).groupBy(PATIENT).agg(F.expr("sum(amount) AS cost"))
+    costs = services(bronze, PAID_FEEDS).groupBy(PATIENT).agg(F.expr(f"{TOTAL_PAID} AS cost"))
     return patients.join(costs, PATIENT, "left").withColumn("cost", F.expr("coalesce(cost, 0)"))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.feeds import LOAD_ID, PATIENT, Tables
+from claimlake.functions import money
 from claimlake.functions.demographics import chronic_condition_count
-from claimlake.functions.parsing import money
 from claimlake.plans.layers import LAYOUTS
 from claimlake.plans.silver import unify_claims
 from claimlake.plans.views import patient_states, with_patient_state
@@ -29,7 +29,7 @@ def maintain_claims_report(feeds: Tables, target: str, every: str | None = None)
     totals = claims.groupBy(*group).agg(
         F.expr("count(*) AS claim_count"),
         F.expr("count_if(is_high_cost) AS high_cost_count"),
-        F.sum(money("payment_amount")).cast("double").alias("total_payment"),
+        F.expr(money.total("payment_amount")).alias("total_payment"),
         F.expr("max(bronze_load_timestamp) AS last_loaded"),
     )
     writers = {"claims_unified": append_to(unified, claims), "report": update(report, totals)}

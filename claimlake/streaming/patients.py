@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.feeds import HIGH_COST, PAID_FEEDS, PATIENT, Tables
+from claimlake.functions import money
 from claimlake.incremental.history import PatientHistory
 from claimlake.operators.dedup import narrow_to_keys
-from claimlake.plans.views import services
+from claimlake.plans.views import TOTAL_PAID, services
 from claimlake.sources.loads import KeyedTable, LoadLog
 from claimlake.streaming.runner import run_streams
 
@@ -36,7 +37,7 @@ def track_spend_threshold(
     """
     spending = (
         services(feeds, PAID_FEEDS)
-        .selectExpr(PATIENT, "year(service_date) AS service_year", _LOADED_AT, "amount")
+        .selectExpr(PATIENT, "year(service_date) AS service_year", _LOADED_AT, "payment_amount")
         .dropna()
     )
     spark = spending.sparkSession
@@ -44,7 +45,7 @@ def track_spend_threshold(
     accounts = KeyedTable(spark, f"{target}/crossings", _ACCOUNT)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*_ACCOUNT, _LOADED_AT).agg(F.expr("sum(amount) AS amount"))
+        sums = batch.groupBy(*_ACCOUNT, _LOADED_AT).agg(F.expr(f"{TOTAL_PAID} AS amount"))
         ledger.add(batch_id, sums)
         entries = ledger.read([batch_id])
         earlier = [load for load in ledger.loads() if load != batch_id]
@@ -60,10 +61,10 @@ def _crossings(entries: DataFrame, threshold: float) -> DataFrame:
     """Each account's first total above the threshold, null if there is none, and its last."""
     # An account has one entry per load run and batch. The frame takes in all entries of a run.
     by_load = f"PARTITION BY {', '.join(_ACCOUNT)} ORDER BY {_LOADED_AT}"
-    running = entries.selectExpr("*", f"sum(amount) OVER ({by_load}) AS total")
-    above_at = f"IF(total > {threshold!r}BD, {_LOADED_AT}, NULL)"
+    running = entries.selectExpr("*", f"{money.total('amount', by_load)} AS total")
+    above_at = f"IF(total > {threshold!r}D, {_LOADED_AT}, NULL)"
     return running.groupBy(*_ACCOUNT).agg(
         F.expr(f"min({above_at}) AS crossed_at"),
-        F.expr(f"double(min_by(total, {above_at})) AS total_at_crossing"),
-        F.expr("double(sum(amount)) AS final_total"),
+        F.expr(f"min_by(total, {above_at}) AS total_at_crossing"),
+        F.expr(money.total("amount")).alias("final_total"),
     )

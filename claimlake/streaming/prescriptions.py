@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimlake.feeds import LOAD_ID, business_columns
 from claimlake.operators.dedup import unseen_rows
 from claimlake.plans.audit import LATE_AFTER_DAYS
-from claimlake.plans.views import feed_services
+from claimlake.plans.views import TOTAL_PAID, feed_services
 from claimlake.runtime import materialize
 from claimlake.sources.loads import KeyedTable, LoadLog
 from claimlake.streaming.runner import append_to, run_streams, update
@@ -55,11 +55,11 @@ def monitor_drug_spend(prescription: DataFrame, target: str, every: str | None =
     window = F.window(F.expr("CAST(service_date AS TIMESTAMP_NTZ)"), "28 days", "7 days", "4 days")
     totals = (
         fills.where("reason IS NULL")
-        .select(window, "prod_srvc_id", "amount")
+        .select(window, "prod_srvc_id", "payment_amount")
         .groupBy(F.expr("date(window.start) AS window_start"), "prod_srvc_id")
         .agg(
             F.expr("count(*) AS fill_count"),
-            F.expr("double(coalesce(sum(amount), 0)) AS total_cost"),
+            F.expr(f"{TOTAL_PAID} AS total_cost"),
         )
     )
     writers = {"windows": update(windows, totals), "set_aside": append_to(set_aside, unusable)}

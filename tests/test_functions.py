@@ -38,11 +38,9 @@ def test_a_date_is_exactly_eight_digits_that_name_a_day(spark, configure, ansi):
 def test_a_number_is_finite_decimal_text(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
     texts = [*all_texts("1-.e ", 4), *ODD_NUMBERS, "+1E+2", "1\n", "\t1", "0x1p3", "inf", "1f", "٣"]
-    texts += ["9" * 400, "0" * 400 + "1"]
+    texts += ["9" * 400, "0" * 400 + "1", "1e-999999999", "2e18"]
     expected = [as_number(text) for text in texts]
     assert evaluate(spark, texts, parsing.number("text")) == expected
-    exact = evaluate(spark, texts, parsing.exact_number("text"))
-    assert [None if value is None else float(value) for value in exact] == expected
 
 
 def test_a_whole_number_is_cut_toward_zero_and_fits_32_bits(spark):
@@ -59,10 +57,6 @@ def test_a_whole_number_is_cut_toward_zero_and_fits_32_bits(spark):
     assert evaluate(spark, list(cases), parsing.whole_number("text")) == list(cases.values())
 
 
-def test_money_sums_exactly(spark):
-    assert evaluate(spark, [0.1] * 10 + [None], parsing.money_total("text")) == [1]
-
-
 def test_the_utc_day_ignores_the_session_time_zone(spark, configure):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
     moments = [datetime(2009, 1, 5, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, tzinfo=UTC)]

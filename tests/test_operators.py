@@ -150,7 +150,8 @@ def test_tied_rows_share_their_rank(spark, either_plan):
         for group in by_key(rows).values()
         for row in group
     ]
-    assert_same_rows(ranking.rank_descending(frame(spark, rows), ["key"], "value"), expected)
+    ranked = ranking.rank_descending(frame(spark, rows), ["key"], "value", {"sum": F.col("value")})
+    assert_same_rows(ranked, expected)
 
 
 def test_order_statistics_are_exact(spark, either_plan):
