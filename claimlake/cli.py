@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.analytics import queries as analytics_queries
-from claimlake.feeds import FEEDS
+from claimlake.feeds import DEFAULT_RULES, Rules, rules_from_table
 from claimlake.learning import queries as learning_queries
-from claimlake.plans import bronze, gold, profiling, silver, validation, workflow
+from claimlake.plans import bronze, evolution, gold, profiling, silver, validation, workflow
 from claimlake.plans import queries as batch_queries
 from claimlake.runtime import build_session
 from claimlake.sources import archives, catalog, landing
@@ -27,6 +27,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _SHOWN_ROWS = 50
+_RULES_SCHEMA = (
+    "feed string, min_rows int, required_columns array<string>, optional_columns array<string>"
+)
+_JSON_OPTIONS = {"multiLine": True, "mode": "FAILFAST"}
 
 
 def named_queries() -> dict[str, Query]:
@@ -57,6 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate a landing folder, build bronze, silver and gold, check them and report."""
     options = {name: getattr(args, name) for name in ("name", "strict", "as_of", "run_id")}
+    options["rules"] = _rules(spark, args)
     for report in workflow.run_workflow(spark, args.landing, args.target, **options).values():
         _show(report)
 
@@ -70,31 +75,47 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy each feed's CSV files from a source folder to the landing folder."""
-    routes = landing.deliver_files(spark, args.source, args.landing, FEEDS)
+    routes = landing.deliver_files(spark, args.source, args.landing, _rules(spark, args))
     return routes.where("is_csv").groupBy("feed").count()
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the files of a landing folder, and store reports, verdicts and digests."""
-    outcome = validation.validate_landing(spark, args.landing, args.target, feed=args.feed)
+    sample = validation.STANDARD_SAMPLE if args.head_sample else None
+    outcome = validation.validate_landing(
+        spark, args.landing, args.target, feed=args.feed, rules=_rules(spark, args), sample=sample
+    )
     _show(outcome.feed_status)
     workflow.require_passed(outcome.feed_status)
 
 
 def _schemas(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Infer and store the schema of each feed in a landing folder."""
-    return profiling.feed_schemas(profiling.infer_schemas(spark, args.landing, args.target))
+    profile = profiling.infer_schemas(spark, args.landing, args.target, _rules(spark, args))
+    return profiling.feed_schemas(profile)
 
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load one feed's new landing files into its bronze table."""
-    table = bronze.load_feed(spark, args.feed, args.landing, args.target, database=args.database)
+    rules = _rules(spark, args)
+    if args.feed not in rules:
+        raise SystemExit(f"There are no rules for the feed {args.feed}")
+    table = bronze.load_feed(
+        spark, args.feed, args.landing, args.target, database=args.database, rules=rules
+    )
     return row_counts({args.feed: table})
 
 
+def _evolve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load all feeds with every column that their files have, and show those without a rule."""
+    rules = _rules(spark, args)
+    report = evolution.load_evolving_feeds(spark, args.landing, args.target, rules, name=args.name)
+    return report.where("NOT in_rules")
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stream the records of arriving landing files into bronze tables."""
-    options = {"database": args.database, "every": args.every}
+    options = {"database": args.database, "every": args.every, "rules": _rules(spark, args)}
     return row_counts(ingest_landing(spark, args.landing, args.target, **options))
 
 
@@ -123,6 +144,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return result.write.parquet(args.output) if args.output else result
 
 
+def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
+    if args.rules is None:
+        return DEFAULT_RULES
+    kind = "json" if args.rules.endswith(".json") else "parquet"
+    return rules_from_table(spark.read.load(args.rules, kind, _RULES_SCHEMA, **_JSON_OPTIONS))
+
+
 def _show(result: DataFrame) -> None:
     result.show(_SHOWN_ROWS, truncate=False)
 
@@ -137,21 +165,29 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         for name in positionals:
             sub.add_argument(name)
+        if "landing" in positionals:
+            sub.add_argument("--rules", help=f"a .json list or Parquet table of: {_RULES_SCHEMA}")
         return sub
 
     as_of = {"type": date.fromisoformat, "help": "the day on which age is measured; default today"}
+    name = {"default": "claims", "help": "the start of the database names"}
     run = add(_run, "landing", "target")
-    run.add_argument("--name", default="claims", help="the start of the three database names")
+    run.add_argument("--name", **name)
     run.add_argument("--strict", action="store_true", help="stop unless every feed is valid")
     run.add_argument("--as-of", **as_of)
     run.add_argument("--run-id", help="resume this run, skipping the stages that it finished")
     add(_extract, "downloads", "target")
     add(_deliver, "source", "landing")
-    add(_validate, "landing", "target").add_argument("--feed", help="check only this feed")
+    check = add(_validate, "landing", "target")
+    check.add_argument("--feed", help="check only this feed")
+    check.add_argument(
+        "--head-sample", action="store_true", help="check only 10,000 rows of files above 50 MiB"
+    )
     add(_schemas, "landing", "target")
     load = add(_bronze, "landing", "target")
-    load.add_argument("--feed", required=True, choices=FEEDS)
+    load.add_argument("--feed", required=True)
     load.add_argument("--database", default=bronze.DATABASE)
+    add(_evolve, "landing", "target").add_argument("--name", **name)
     stream = add(_ingest, "landing", "target")
     stream.add_argument("--database", default=bronze.DATABASE)
     stream.add_argument("--every", help="keep running, and look this often, such as '1 minute'")

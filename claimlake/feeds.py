@@ -156,7 +156,7 @@ def rules_from_table(table: DataFrame) -> Rules:
         raise ValueError(f"A rules table may describe at most {_MAX_FEEDS} feeds")
     return {
         row.feed: FeedRule(
-            row.feed, row.min_rows, tuple(row.required_columns), tuple(row.optional_columns)
+            row.feed, row.min_rows, tuple(row.required_columns), tuple(row.optional_columns or ())
         )
         for row in rows
     }

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import logging
+import re
+from dataclasses import replace
+from operator import call
+from string import digits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +16,30 @@ from claimlake.feeds import (
     AUDIT_COLUMNS,
     DEFAULT_RULES,
     LOAD_ID,
+    PATIENT,
     FeedRule,
     Rules,
     Tables,
     business_columns,
 )
 from claimlake.functions.parsing import utc_day
-from claimlake.functions.quoting import identifier, literal
+from claimlake.functions.quoting import identifiers, literal, literal_array
 from claimlake.operators.dedup import first_per_key, unseen_rows
-from claimlake.operators.reshape import stack
-from claimlake.runtime import in_parallel, materialize
+from claimlake.operators.reshape import slot_columns, stack
+from claimlake.operators.skew import null_safe_join
+from claimlake.runtime import in_parallel, materialize, materialize_as_table
 from claimlake.sources import catalog
 from claimlake.sources.landing import IS_CSV, list_landing
 from claimlake.sources.loads import LoadLog
-from claimlake.sources.records import ACCEPTED, EMPTY, REJECTED_FILE, REJECTED_LINE, parse_lines
+from claimlake.sources.records import (
+    ACCEPTED,
+    EMPTY,
+    HEADER,
+    REJECTED_FILE,
+    REJECTED_LINE,
+    parse_lines,
+    read_headers,
+)
 from claimlake.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -35,76 +49,177 @@ DATABASE = "claims_bronze"
 # Feeds that restate every patient in each file. Equal rows in two files are then no copies.
 SNAPSHOT_FEEDS = ("beneficiary",)
 
+# A widening load stops, instead of dropping any, at more unlisted columns than this.
+MAX_FURTHER_COLUMNS = 5_000
+
+_DELIVERY = ("file_path", "size_bytes", "landed_at")
+_OUR_COLUMN = re.compile(f"(sent_)*({'|'.join((*AUDIT_COLUMNS, LOAD_ID))})")
+_COLUMN_LOG = StructType(
+    [
+        StructField("column_name", StringType()),
+        StructField("landed_at", TimestampType()),
+        StructField("file_path", StringType()),
+    ]
+)
 _EARLIEST_FIRST = ("bronze_load_timestamp", "bronze_source_file", "bronze_load_date")
 
 
 def bronze_schema(rule: FeedRule) -> StructType:
     """The feed's business columns as text, then the audit columns."""
     audit = zip(AUDIT_COLUMNS, (TimestampType(), DateType(), StringType()), strict=True)
-    business = ((name, StringType()) for name in rule.columns)
+    business = ((stored_name(name), StringType()) for name in rule.columns)
     return StructType([StructField(name, kind) for name, kind in (*business, *audit)])
 
 
+def stored_name(column: str) -> str:
+    """A sender's column name, with ``sent_`` before it if it could clash with one of our own."""
+    return f"sent_{column}" if _OUR_COLUMN.fullmatch(column) else column
+
+
 class BronzeTable:
     """One feed's table in the bronze folder ``target``, with its quarantine and its file ledger.
 
     A load first notes its files in the ledger and only then reads them. An interrupted load is
-    finished from that note by the next one, so every file is taken exactly once.
+    finished from that note by the next one, so every file is taken exactly once. A file that
+    comes again with another size or time is taken again, and adds only what is new in it.
+
+    The table has the columns of its rule, and others are discarded with a warning. With
+    ``widen``, it also keeps every other column of any accepted file. Earlier loads are not
+    rewritten for that: they read as null in the new columns.
     """
 
-    def __init__(self, spark: SparkSession, target: str, rule: FeedRule) -> None:
-        self.spark = spark
-        self.target = target
-        self.rule = rule
-        self.records = LoadLog(spark, f"{target}/{rule.feed}", schema=bronze_schema(rule))
+    def __init__(
+        self, spark: SparkSession, target: str, rule: FeedRule, widen: bool = False
+    ) -> None:
+        self.spark, self.target, self.rule, self.widen = spark, target, rule, widen
         self.quarantine = LoadLog(spark, f"{target}/{rule.feed}_quarantine")
         self.ledger = LoadLog(spark, f"{target}/{rule.feed}_files")
+        self._columns = LoadLog(spark, f"{target}/{rule.feed}_columns", schema=_COLUMN_LOG)
 
-    def load(self, files: DataFrame) -> None:
-        """Add the feed's CSV files that no earlier load has taken, without any copies."""
-        noted, stored = self.ledger.loads(), set(self.records.loads())
-        if stored - set(noted):
-            raise ValueError(f"{self.records.path} is fed by a stream, which keeps its own ledger")
-        finished = stored & set(self.quarantine.loads())
+    def load(self, files: DataFrame, keep_copies: bool = False) -> None:
+        """Add the feed's CSV files that no earlier load has taken, by default without copies."""
+        noted = self.ledger.loads()
+        finished = set(self._records(self.rule).loads()) & set(self.quarantine.loads())
         for load_id in noted:
             if load_id not in finished:
-                self.append(load_id, self.ledger.read([load_id]))
-        new = self._own(files)
+                self._store(load_id, keep_copies)
+        new = files.where(f"feed = {literal(self.rule.feed)} AND {IS_CSV}")
         if noted:
-            new = new.join(self.ledger.read().select("file_path"), "file_path", "left_anti")
+            new = null_safe_join(new, self.ledger.read().select(*_DELIVERY), _DELIVERY, "left_anti")
             if new.isEmpty():
                 log.info("No new files for %s", self.rule.feed)
                 return
         load_id = self.ledger.next_id()
         self.ledger.add(load_id, new)
-        self.append(load_id, self.ledger.read([load_id]))
-
-    def append(self, load_id: int, files: DataFrame, keep_copies: bool = False) -> None:
-        """Store the records and rejects of ``files`` as one load, unless that load is stored."""
-        lines = parse_lines(self._own(files), [self.rule])
-        records = accepted_records(lines, self.rule)
-        if not keep_copies:
-            records = drop_copies(records, self.rule.feed)
-            if self.rule.feed not in SNAPSHOT_FEEDS and self.records.loads():
-                records = unseen_rows(materialize(records), self.records.read(), self.rule.columns)
-        outputs = {self.records: records, self.quarantine: rejects(lines)}
-        in_parallel(self.spark, lambda table: table.add(load_id, outputs[table]), outputs)
-        log.info("Stored load %d of %s", load_id, self.rule.feed)
+        self._store(load_id, keep_copies)
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
-        return self.records.read().drop(LOAD_ID)
+        return self._records(self._widened_rule()).read().drop(LOAD_ID)
 
     def register(self, database: str) -> None:
-        """Make the table known to the catalog under the feed's name."""
-        schema = bronze_schema(self.rule).add(LOAD_ID, "integer")
+        """Make the finished loads known to the catalog under the feed's name."""
+        records = self._records(self._widened_rule())
+        schema = StructType(list(records.schema)).add(LOAD_ID, "integer")
+        loads = [f"{LOAD_ID}={load_id}" for load_id in records.loads()]
         catalog.create_database(self.spark, database, self.target)
         catalog.register_table(
-            self.spark, database, self.rule.feed, self.records.path, schema, [LOAD_ID]
+            self.spark, database, self.rule.feed, records.path, schema, [LOAD_ID], loads
         )
 
-    def _own(self, files: DataFrame) -> DataFrame:
-        return files.where(f"feed = {literal(self.rule.feed)} AND {IS_CSV}")
+    def column_report(self) -> DataFrame:
+        """Per column that widening loads have met: where it came from, and how it is filled."""
+        first = first_per_key(self._columns.read(), ["column_name"], ["landed_at", "file_path"])
+        names = self._widened_rule().columns
+        values = f"posexplode(array({identifiers(map(stored_name, names))})) AS (place, value)"
+        counts = (
+            self.read()
+            .selectExpr(values)
+            .groupBy("place")
+            .agg(
+                F.expr(f"{literal_array(names)}[place] AS column_name"),
+                F.expr("count(*) AS row_count"),
+                F.expr("count(value) AS value_count"),
+                F.expr("count(DISTINCT value) AS distinct_count"),
+            )
+        )
+        origins = first.selectExpr(
+            f"{literal(self.rule.feed)} AS feed",
+            "column_name",
+            f"array_contains({literal_array(self.rule.columns)}, column_name) AS in_rules",
+            "file_path AS first_file",
+        )
+        counted = origins.join(counts, "column_name", "left").fillna(0)
+        return counted.select(*origins.columns, "row_count", "value_count", "distinct_count")
+
+    def _records(self, rule: FeedRule) -> LoadLog:
+        return LoadLog(self.spark, f"{self.target}/{rule.feed}", schema=bronze_schema(rule))
+
+    def _widened_rule(self) -> FeedRule:
+        """The rule, with every further column that a load has kept as an optional one."""
+        if not self._columns.loads():
+            return self.rule
+        further = self._unlisted(self._columns.read())
+        if len(further) > MAX_FURTHER_COLUMNS:
+            raise ValueError(f"{self.rule.feed} has over {MAX_FURTHER_COLUMNS} unlisted columns")
+        return replace(self.rule, optional_columns=(*self.rule.optional_columns, *further))
+
+    def _unlisted(self, columns: DataFrame) -> list[str]:
+        """Each ``column_name`` that the rule lacks. Numbered slots are in numeric order."""
+        names = columns.select("column_name").where(~F.col("column_name").isin(self.rule.columns))
+        found = [name for (name,) in names.distinct().take(MAX_FURTHER_COLUMNS + 1)]
+        return sorted(found, key=lambda name: (name.rstrip(digits), len(name), name))
+
+    def _store(self, load_id: int, keep_copies: bool) -> None:
+        """Read the files of a noted load once, and store their records and their rejects."""
+        files = self.ledger.read([load_id])
+        if self.widen:
+            sent = _sent_columns(read_headers(files))
+            first = first_per_key(sent, ["column_name"], ["landed_at", "file_path"])
+            self._columns.add(load_id, first)
+        rule = self._widened_rule()
+        lines = materialize_as_table(
+            parse_lines(files, [rule]).selectExpr(
+                "file_path",
+                "landed_at",
+                "status",
+                f"IF(status = '{HEADER}', names, NULL) AS names",
+                f"IF(status = '{ACCEPTED}', NULL, binary(line)) AS line",
+                *(f"record[{place}] AS value_{place}" for place in range(len(rule.columns))),
+            )
+        )
+        table = self._records(rule)
+
+        def store_records() -> None:
+            records = self._unseen(_accepted_records(lines), table, load_id, keep_copies)
+            table.add(load_id, records.toDF(*table.schema.names))
+
+        def store_rejects() -> None:
+            if unlisted := self._unlisted(_sent_columns(lines)):
+                fate = "kept" if self.widen else "discarded"
+                log.warning("Columns of %s that no rule lists are %s: %s", rule.feed, fate, unlisted)
+            self.quarantine.add(load_id, _rejects(lines))
+
+        in_parallel(self.spark, call, [store_records, store_rejects])
+        log.info("Stored load %d of %s", load_id, rule.feed)
+
+    def _unseen(
+        self, records: DataFrame, table: LoadLog, load_id: int, keep_copies: bool
+    ) -> DataFrame:
+        """The records that the table should gain. Their columns match the table's by position."""
+        if not keep_copies:
+            records = drop_copies(records, self.rule.feed)
+        earlier = [load for load in table.loads() if load != load_id]
+        if not earlier:
+            return records
+        stored = table.read(earlier).drop(LOAD_ID).toDF(*records.columns)
+        same = business_columns(records)
+        if keep_copies or self.rule.feed in SNAPSHOT_FEEDS:
+            new_files, old_files = self.ledger.read([load_id]), self.ledger.read(earlier)
+            if new_files.join(old_files, "file_path", "left_semi").isEmpty():
+                return records
+            same.append("bronze_source_file")
+        return unseen_rows(materialize(records), stored, same)
 
 
 def load_feed(
@@ -116,33 +231,15 @@ def load_feed(
     database: str = DATABASE,
     rules: Rules = DEFAULT_RULES,
     arrivals: DataFrame | None = None,
+    widen: bool = False,
 ) -> DataFrame:
     """Load a feed's new landing files into its bronze table, register it, and return it."""
-    table = BronzeTable(spark, target, rules[feed])
+    table = BronzeTable(spark, target, rules[feed], widen)
     table.load(list_landing(spark, landing_dir, [feed], arrivals))
     table.register(database)
     return table.read()
 
 
-def accepted_records(lines: DataFrame, rule: FeedRule) -> DataFrame:
-    """The sound records among parsed lines, with the audit columns of their file."""
-    return lines.where(f"status = '{ACCEPTED}'").select(
-        *(F.expr(f"record[{i}] AS {identifier(name)}") for i, name in enumerate(rule.columns)),
-        F.expr("landed_at AS bronze_load_timestamp"),
-        utc_day("landed_at").alias("bronze_load_date"),
-        F.expr("file_path AS bronze_source_file"),
-    )
-
-
-def rejects(lines: DataFrame) -> DataFrame:
-    """Each rejected line with its bytes, and one row without a line for each rejected file."""
-    status = F.col("status")
-    rejected = status.isin(*REJECTED_LINE) | (status.isin(*REJECTED_FILE) & F.isnull("line"))
-    return lines.where(rejected).selectExpr(
-        "file_path", "landed_at", "status AS reason", "binary(line) AS line"
-    )
-
-
 def drop_copies(table: DataFrame, feed: str) -> DataFrame:
     """Of rows that are equal in all business columns, keep the one that was loaded first."""
     values = business_columns(table)
@@ -172,12 +269,15 @@ def deduplicate_tables(bronze: Tables, target: str) -> DataFrame:
 def load_reconciliation(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per CSV file of a known feed, how many data lines are empty, rejected, copies or loaded."""
     lines = parse_lines(files.where(F.col("feed").isin(list(rules))), rules.values())
-    seen = lines.groupBy("file_path", "feed").agg(
-        F.expr("count(line) AS data_lines"),
+    judged = materialize_as_table(
+        lines.selectExpr("file_path", "feed", "landed_at", "status", "isnull(line) AS top", "record")
+    )
+    seen = judged.groupBy("file_path", "feed").agg(
+        F.expr("count_if(NOT top) AS data_lines"),
         F.expr(f"count_if(status = '{EMPTY}') AS empty_lines"),
         F.expr(f"count_if(status = '{ACCEPTED}') AS accepted_lines"),
     )
-    records = lines.where(f"status = '{ACCEPTED}'").withColumn(
+    records = judged.where(f"status = '{ACCEPTED}'").withColumn(
         "snapshot", F.when(F.col("feed").isin(*SNAPSHOT_FEEDS), F.col("file_path"))
     )
     kept = first_per_key(records, ["feed", "snapshot", "record"], ["landed_at", "file_path"])
@@ -187,3 +287,26 @@ def load_reconciliation(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         "accepted_lines - coalesce(count, 0) AS duplicate_lines",
         "coalesce(count, 0) AS loaded_lines",
     )
+
+
+def _sent_columns(headers: DataFrame) -> DataFrame:
+    """One row per accepted header and non-empty ``column_name`` in it."""
+    accepted = headers.where(F.array_contains("names", PATIENT))
+    return accepted.withColumn("column_name", F.explode("names")).where("column_name != ''")
+
+
+def _accepted_records(lines: DataFrame) -> DataFrame:
+    """The sound records, with the audit columns of their file."""
+    return lines.where(f"status = '{ACCEPTED}'").select(
+        *slot_columns(lines, "value_"),
+        F.expr("landed_at AS bronze_load_timestamp"),
+        utc_day("landed_at").alias("bronze_load_date"),
+        F.expr("file_path AS bronze_source_file"),
+    )
+
+
+def _rejects(lines: DataFrame) -> DataFrame:
+    """Each rejected line with its bytes, and one row without a line for each rejected file."""
+    described = lines.selectExpr("file_path", "landed_at", "status AS reason", "line")
+    of_files = described.where(F.col("reason").isin(*REJECTED_FILE) & F.isnull("line"))
+    return described.where(F.col("reason").isin(*REJECTED_LINE)).union(of_files.distinct())

@@ -33,7 +33,7 @@ def publish(
     """Build the named tables side by side, replace them in ``target``, and return them as stored.
 
     A table for which ``build`` gives None is skipped. With ``database``, the others are also
-    registered there.
+    registered there, and a skipped one is unregistered, so that nothing builds on its old rows.
     """
     if database:
         catalog.create_database(spark, database, target)
@@ -41,6 +41,8 @@ def publish(
     def store(name: str) -> DataFrame | None:
         rows = build(name)
         if rows is None:
+            if database:
+                catalog.unregister_table(spark, database, name)
             return None
         path, layout = f"{target}/{name}", LAYOUTS.get(name, UNPARTITIONED)
         stored = write_table(rows, path, layout)

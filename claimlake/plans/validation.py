@@ -39,9 +39,7 @@ REPORTED_LINE_ERRORS = 10
 DIGEST_FILES = 5
 DIGEST_ERRORS = 3
 
-# Where in its block each undecodable line is, from 0. Most blocks have none, and are not searched.
-_MALFORMED_POSITIONS = """IF(is_utf8, array(),
-    array_compact(transform(lines, (line, position) -> IF(is_valid_utf8(line), NULL, position))))"""
+_SAMPLED_WARNING = "printf('Large file: only %d of %d rows were checked', sampled_rows, row_count)"
 
 
 @dataclass(frozen=True)
@@ -53,7 +51,8 @@ class HeadSample:
     max_rows: int
 
 
-HEAD_SAMPLES = (HeadSample("standard", LARGE_FILE_BYTES, 10_000), HeadSample("quick", 10_000, 100))
+STANDARD_SAMPLE = HeadSample("standard", LARGE_FILE_BYTES, 10_000)
+HEAD_SAMPLES = (STANDARD_SAMPLE, HeadSample("quick", 10_000, 100))
 
 
 @dataclass(frozen=True)
@@ -72,22 +71,35 @@ def validate_landing(
     *,
     feed: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    sample: HeadSample | None = None,
+    manifest: DataFrame | None = None,
 ) -> Validation:
-    """Check one feed of a landing folder, or all of them, and store the outcome in ``target``."""
+    """Check one feed of a landing folder, or all of them, and store the outcome in ``target``.
+
+    Every line is checked unless a ``sample`` is given. Files that the sender's ``manifest`` names
+    and the folder lacks are reported as unreadable.
+    """
     feeds = None if feed is None else [feed]
-    return store_validation(list_landing(spark, landing_dir, feeds), rules, feeds or rules, target)
+    files = list_landing(spark, landing_dir, feeds, manifest=manifest)
+    return store_validation(files, rules, feeds or rules, target, sample)
 
 
-def store_file_reports(files: DataFrame, rules: Rules, target: str) -> DataFrame:
+def store_file_reports(
+    files: DataFrame, rules: Rules, target: str, sample: HeadSample | None = None
+) -> DataFrame:
     """Check ``files``, and write and return their reports with the time of the check."""
-    return write_table(_stamped(file_reports(files, rules)), f"{target}/file_reports")
+    return write_table(_stamped(file_reports(files, rules, sample)), f"{target}/file_reports")
 
 
 def store_validation(
-    files: DataFrame, rules: Rules, expected_feeds: Collection[str], target: str
+    files: DataFrame,
+    rules: Rules,
+    expected_feeds: Collection[str],
+    target: str,
+    sample: HeadSample | None = None,
 ) -> Validation:
     """Check ``files`` and write their reports, each feed's status and the digests of failures."""
-    reports = store_file_reports(files, rules, target)
+    reports = store_file_reports(files, rules, target, sample)
     summaries = {
         "feed_status": _stamped(feed_status(files, reports, expected_feeds)),
         "digests": digest_messages(failure_digest(reports)),
@@ -98,15 +110,17 @@ def store_validation(
     return Validation(reports, **stored)
 
 
-def file_reports(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One report per CSV file, from every one of its lines.
+def file_reports(
+    files: DataFrame, rules: Rules = DEFAULT_RULES, sample: HeadSample | None = None
+) -> DataFrame:
+    """One report per CSV file, from every one of its lines or from those in the ``sample``.
 
     A file is ``valid`` unless it has ``faults``, which are, in this order: ``missing_columns``,
-    ``malformed_rows`` (lines that are not UTF-8), ``insufficient_rows`` and ``blank_ids``. An
-    empty file, or one with an undecodable header, is only ``unreadable`` and has null counts.
-    ``errors`` and ``warnings`` say the same in words.
+    ``malformed_rows`` (lines that are not UTF-8), ``insufficient_rows`` and ``blank_ids``. A file
+    that is empty, cannot be opened or has an undecodable header is only ``unreadable`` and has
+    null counts. ``errors`` and ``warnings`` say the same in words.
     """
-    return _as_reports(_total_per_file(_summarize_blocks(files)), rules)
+    return _as_reports(_total_per_file(_summarize_blocks(files, sample)), rules)
 
 
 def feed_status(files: DataFrame, reports: DataFrame, expected_feeds: Collection[str]) -> DataFrame:
@@ -198,58 +212,62 @@ def head_sample_reports(
 ) -> DataFrame:
     """What checking only the head of large files finds, and what it misses, per file and setting.
 
-    ``warning`` is set for each file that was only sampled.
+    Lines past the head are only counted and tested for UTF-8. ``warning`` is set for each file
+    that was only sampled.
     """
-    is_blank_id = f"(name, field) -> name = '{PATIENT_HEADER}' AND {csv_text.is_blank('field')}"
-    blank_ids = f"size(filter(zip_with(names, split(line, ','), {is_blank_id}), hit -> hit))"
-    # Each finding is noted as the number of decodable lines that come before it in its block.
+    settings = ", ".join(f"({literal(s.setting)}, {s.max_bytes}L, {s.max_rows})" for s in samples)
     blocks = (
-        _named_blocks(files)
+        _named_blocks(files, max(sample.max_rows for sample in samples))
         .where("header IS NOT NULL")
-        .selectExpr(
-            "file_path",
-            "size_bytes",
-            "block",
-            "size(lines) AS line_count",
-            f"transform({_MALFORMED_POSITIONS}, (position, i) -> position - i) AS malformed",
-            f"""flatten(transform(filter(lines, line -> is_valid_utf8(line)),
-                (line, i) -> array_repeat(i, {blank_ids}))) AS blank""",
-        )
-    )
-    settings = ", ".join(f"({literal(s.setting)}, {s.max_bytes}L, {s.max_rows}L)" for s in samples)
-    budgeted = (
-        blocks.withColumn("decoded_before", _in_earlier_blocks("line_count - size(malformed)"))
+        .selectExpr("*", f"size({_malformed_positions('lines', 'is_utf8')}) AS all_malformed")
         .selectExpr("*", f"inline(array({settings})) AS (setting, max_bytes, max_rows)")
-        .selectExpr("*", "size_bytes > max_bytes AS is_large_file")
     )
+    is_blank_id = f"(name, field) -> name = '{PATIENT_HEADER}' AND {csv_text.is_blank('field')}"
+    in_line = f"size(filter(zip_with(names, split(line, ','), {is_blank_id}), hit -> hit))"
+    blank_ids = f"aggregate(lines, 0, (n, line) -> IF(is_valid_utf8(line), n + {in_line}, n))"
+    totals = (
+        _lines_to_check(blocks, "size_bytes > max_bytes", "max_rows")
+        .groupBy("file_path", "setting", F.expr("is_sampled AS is_large_file"))
+        .agg(
+            F.expr("sum(line_count) AS row_count"),
+            F.expr("sum(sampled_rows) AS sampled_rows"),
+            F.expr("sum(size(malformed)) AS malformed_rows"),
+            F.expr("sum(all_malformed - size(malformed)) AS missed_malformed_rows"),
+            F.expr(f"sum({blank_ids}) AS blank_ids"),
+        )
+    )
+    return totals.selectExpr("*", f"IF(is_large_file, {_SAMPLED_WARNING}, NULL) AS warning")
 
-    def checked(findings: str) -> str:
-        within = "NOT is_large_file OR decoded_before + earlier < max_rows"
-        return f"sum(size(filter({findings}, earlier -> {within})))"
 
-    totals = budgeted.groupBy("file_path", "setting", "is_large_file", "max_rows").agg(
-        F.expr("sum(line_count) AS row_count"),
-        F.expr("sum(size(malformed)) AS all_malformed"),
-        F.expr(f"{checked('malformed')} AS malformed_rows"),
-        F.expr(f"{checked('blank')} AS blank_ids"),
-    )
-    sampled = "least(max_rows, row_count - all_malformed)"
-    warning = f"format_string('Large file: only %d of %d rows were checked', {sampled}, row_count)"
-    return totals.selectExpr(
-        "file_path",
-        "setting",
-        "is_large_file",
-        "row_count",
-        f"IF(is_large_file, {sampled}, row_count) AS sampled_rows",
-        "malformed_rows",
-        "all_malformed - malformed_rows AS missed_malformed_rows",
-        "blank_ids",
-        f"IF(is_large_file, {warning}, NULL) AS warning",
-    )
+def _named_blocks(files: DataFrame, head_rows: int = 0) -> DataFrame:
+    names = f"{csv_text.literal_names('header')} AS names"
+    return read_blocks(files, head_rows).selectExpr("*", names)
+
 
+def _malformed_positions(lines: str, is_utf8: str = "false") -> str:
+    """SQL for where undecodable lines are, from 0. Lines known to be sound are not searched."""
+    positions = f"transform({lines}, (line, position) -> IF(is_valid_utf8(line), NULL, position))"
+    return f"IF({is_utf8}, array(), array_compact({positions}))"
 
-def _named_blocks(files: DataFrame) -> DataFrame:
-    return read_blocks(files).selectExpr("*", f"{csv_text.literal_names('header')} AS names")
+
+def _lines_to_check(blocks: DataFrame, is_sampled: str, max_rows: str | int) -> DataFrame:
+    """Narrow the ``lines`` of sampled files to their first ``max_rows`` decodable ones.
+
+    Adds ``is_sampled``, the whole ``line_count``, the ``malformed`` positions among the lines that
+    are left, and ``sampled_rows``.
+    """
+    between = f"filter({_malformed_positions('head')}, (at, before) -> at - before < {max_rows})"
+    narrowed = blocks.selectExpr("*", f"{is_sampled} AS is_sampled").selectExpr(
+        "* EXCEPT (lines, head, is_utf8)",
+        "size(lines) AS line_count",
+        "is_utf8 AND NOT is_sampled AS is_utf8",
+        f"IF(is_sampled, slice(head, 1, {max_rows} + size({between})), lines) AS lines",
+    )
+    return narrowed.selectExpr(
+        "*",
+        f"{_malformed_positions('lines', 'is_utf8')} AS malformed",
+        "size(lines) - IF(is_sampled, size(malformed), 0) AS sampled_rows",
+    )
 
 
 def _blanks_by_position(then: str = "counts") -> str:
@@ -267,22 +285,24 @@ def _in_earlier_blocks(value: str) -> Column:
     return F.zeroifnull(total)
 
 
-def _summarize_blocks(files: DataFrame) -> DataFrame:
-    """Per block: its ``line_count``, the positions of its ``malformed`` lines, and its ``blanks``.
+def _summarize_blocks(files: DataFrame, sample: HeadSample | None) -> DataFrame:
+    """Per block: its counts of lines, the positions of its ``malformed`` ones, and its ``blanks``.
 
-    ``blanks`` has one count for each reported header name and, last, one for the patient id.
-    Repeated names share a count.
+    ``blanks`` has one count for each distinct header name.
     """
-    names = "array_distinct(names)"
-    watched = f"array_append(slice({names}, 1, {REPORTED_COLUMNS}), '{PATIENT_HEADER}')"
     same_name = "zip_with(names, counts, (own, n) -> IF(own = name, n, 0))"
-    by_name = f"transform({watched}, name -> aggregate({same_name}, 0, (a, b) -> a + b))"
-    return _named_blocks(files).selectExpr(
+    of_name = f"aggregate({same_name}, 0L, (a, b) -> a + b)"
+    by_name = f"transform(array_distinct(names), name -> {of_name})"
+    max_rows = sample.max_rows if sample else 0
+    is_sampled = f"size_bytes > {sample.max_bytes:d}" if sample else "false"
+    return _lines_to_check(_named_blocks(files, max_rows), is_sampled, max_rows).selectExpr(
         *FILE_COLUMNS,
         "names",
+        "is_sampled",
         "block",
-        "size(lines) AS line_count",
-        f"{_MALFORMED_POSITIONS} AS malformed",
+        "line_count",
+        "sampled_rows",
+        "malformed",
         f"{_blanks_by_position(then=by_name)} AS blanks",
     )
 
@@ -297,12 +317,13 @@ def _total_per_file(blocks: DataFrame) -> DataFrame:
     )
     room = f"int(greatest({REPORTED_LINE_ERRORS} - malformed_before, 0))"
     listed = f"transform(slice(malformed, 1, {room}), position -> lines_before + position + 1)"
-    blank_sums = ", ".join(f"sum(get(blanks, {index}))" for index in range(REPORTED_COLUMNS))
-    return placed.groupBy(*FILE_COLUMNS, "names").agg(
+    add_blanks = "(so_far, more) -> zip_with(so_far, more, (a, b) -> coalesce(a, 0) + b)"
+    blanks = f"aggregate(collect_list(blanks), CAST(array() AS ARRAY<BIGINT>), {add_blanks})"
+    return placed.groupBy(*FILE_COLUMNS, "names", "is_sampled").agg(
         F.expr("sum(IF(names IS NULL, NULL, line_count)) AS row_count"),
         F.expr("sum(IF(names IS NULL, NULL, size(malformed))) AS malformed_rows"),
-        F.expr("sum(element_at(blanks, -1)) AS blank_ids"),
-        F.expr(f"array({blank_sums}) AS blanks"),
+        F.expr("sum(IF(names IS NULL, NULL, sampled_rows)) AS sampled_rows"),
+        F.expr(f"map_from_arrays(array_distinct(names), {blanks}) AS blanks"),
         F.expr(
             f"""sort_array(flatten(collect_list({listed})
                 FILTER (WHERE names IS NOT NULL AND size(malformed) > 0 AND {room} > 0)))"""
@@ -319,11 +340,16 @@ def _as_reports(totals: DataFrame, rules: Rules) -> DataFrame:
         "*",
         f"coalesce({rule}.min_rows, {DEFAULT_MIN_ROWS}) AS min_rows",
         f"array_except(coalesce({rule}.required_columns, array()), names) AS missing_columns",
-        "try_divide(100 * blank_ids, row_count) AS blank_id_percent",
+        f"IF(names IS NULL, NULL, coalesce(blanks['{PATIENT_HEADER}'], 0)) AS blank_ids",
+        f"try_divide(100 * blanks['{PATIENT_HEADER}'], row_count) AS blank_id_percent",
         f"slice(array_distinct(names), 1, {REPORTED_COLUMNS}) AS reported",
     )
     checks = {
-        "unreadable": ("names IS NULL", "array('The file is empty or its header is not UTF-8')"),
+        "unreadable": (
+            "names IS NULL",
+            """array(IF(size_bytes IS NULL,
+                'The file cannot be opened', 'The file is empty or its header is not UTF-8'))""",
+        ),
         "missing_columns": (
             "size(missing_columns) > 0",
             "array('The header lacks ' || array_join(missing_columns, ', '))",
@@ -344,14 +370,17 @@ def _as_reports(totals: DataFrame, rules: Rules) -> DataFrame:
     faults = ", ".join(f"IF({found}, '{fault}', NULL)" for fault, (found, _) in checks.items())
     errors = ", ".join(f"IF({found}, {messages}, array())" for found, messages in checks.values())
     is_small = f"size_bytes < {SMALL_FILE_BYTES}"
-    warning = "'The file has only ' || size_bytes || ' bytes'"
+    warnings = f"""IF(is_sampled AND names IS NOT NULL, {_SAMPLED_WARNING}, NULL),
+        IF({is_small}, 'The file has only ' || size_bytes || ' bytes', NULL)"""
+    blanks_where = "map_filter(blanks, (name, n) -> n > 0 AND array_contains(reported, name) = {})"
     return measured.selectExpr(
         *FILE_COLUMNS,
         f"coalesce({faults}) IS NULL AS valid",
         f"array_compact(array({faults})) AS faults",
         f"concat({errors}) AS errors",
-        f"IF({is_small}, array({warning}), array()) AS warnings",
+        f"array_compact(array({warnings})) AS warnings",
         "row_count",
+        "sampled_rows",
         "array_size(names) AS column_count",
         f"slice(names, 1, {REPORTED_COLUMNS}) AS header_names",
         "missing_columns",
@@ -359,8 +388,8 @@ def _as_reports(totals: DataFrame, rules: Rules) -> DataFrame:
         "malformed_lines",
         "blank_ids",
         "blank_id_percent",
-        """map_filter(map_from_arrays(reported, slice(blanks, 1, array_size(reported))),
-            (name, n) -> n > 0) AS blank_counts""",
+        f"{blanks_where.format(True)} AS blank_counts",
+        f"{blanks_where.format(False)} AS other_blank_counts",
         "bround(size_bytes / 1048576, 2) AS size_mb",
         f"{is_small} AS small_file",
         f"size_bytes > {LARGE_FILE_BYTES} AS large_file",

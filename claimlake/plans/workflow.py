@@ -21,6 +21,7 @@ from claimlake.runtime import in_parallel, unique_name
 from claimlake.sources import catalog
 from claimlake.sources.files import copy_files, path_in_zone
 from claimlake.sources.landing import list_landing
+from claimlake.sources.paths import qualified_path
 from claimlake.sources.storage import StagedFiles, resolve
 from claimlake.sources.tables import save
 
@@ -98,6 +99,7 @@ def run_workflow(
     Returns:
         The stored reports by name.
     """
+    target = qualified_path(spark, target)
     stages = _Stages(spark, landing_dir, target, name, rules, strict, as_of, arrivals)
     run_log = RunLog(f"{target}/runs", run_id or unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S}"))
     steps: dict[str, Callable[[], None]] = {

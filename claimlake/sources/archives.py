@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.runtime import materialize
 from claimlake.sources.files import list_feed_folders, spread_files
+from claimlake.sources.paths import qualified_path
 from claimlake.sources.storage import (
     CHUNK_BYTES,
     Record,
     StagedFiles,
-    absolute,
     for_each_file,
     open_content,
     safe_name,
@@ -53,7 +53,7 @@ def extract_archives(spark: SparkSession, download_dir: str, extracted_dir: str)
     Archives are spread over tasks and streamed, so their size is not limited by memory; one
     compressed stream cannot be split further. A rerun leaves the same files.
     """
-    extracted_dir = absolute(extracted_dir)
+    extracted_dir = qualified_path(spark, extracted_dir)
     archives = spread_files(materialize(list_feed_folders(spark, download_dir, ZONE)))
     return materialize(for_each_file(archives, lambda file: _extract(file, extracted_dir), _REPORT))
 

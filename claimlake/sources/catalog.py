@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,15 @@ from pyspark.sql.types import StructType
 
 from claimlake.functions.quoting import identifier, identifiers, literal, literal_array
 from claimlake.operators.reshape import stack
-from claimlake.sources.storage import absolute
+from claimlake.sources.paths import qualified_path
 from claimlake.sources.tables import partition_counts, read_present_tables, table_path
 
 log = logging.getLogger(__name__)
 
 # How Spark spells a null value in the name of a partition folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The table property that holds a digest of how the table was defined.
+_DEFINITION = "claimlake.definition"
 
 
 def qualified(database: str, table: str) -> str:
@@ -28,7 +31,7 @@ def qualified(database: str, table: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists."""
-    place = f" LOCATION {literal(absolute(location))}" if location else ""
+    place = f" LOCATION {literal(qualified_path(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}{place}")
 
 
@@ -51,23 +54,43 @@ def register_table(
     path: str,
     schema: StructType,
     partition_by: Sequence[str] = (),
+    partitions: Collection[str] | None = None,
 ) -> None:
-    """Point ``database.name`` at the Parquet folder ``path``, with all of its partitions.
+    """Point ``database.name`` at the Parquet folder ``path``.
 
-    An earlier entry of that name is replaced, unless the catalog owns that table's files and
-    would delete them with it.
+    ``partitions`` are the folders to show, such as ``year=2009/kind=a``; by default, all. An entry
+    with the same definition stays in place, so that readers never find it missing, and only its
+    partitions change. Any other entry of that name is replaced, as ``unregister_table`` allows.
     """
     table = qualified(database, name)
+    columns = ", ".join(f"{identifier(c.name)} {c.dataType.simpleString()}" for c in schema)
+    layout = f"PARTITIONED BY ({identifiers(partition_by)})" if partition_by else ""
+    location = literal(qualified_path(spark, path))
+    definition = f"({columns}) USING parquet {layout} LOCATION {location}"
+    digest = hashlib.sha256(definition.encode()).hexdigest()
+    shown = f"SHOW TBLPROPERTIES {table} ('{_DEFINITION}')"
+    if spark.catalog.tableExists(table) and spark.sql(shown).first().value == digest:
+        spark.catalog.refreshTable(table)
+    else:
+        unregister_table(spark, database, name)
+        spark.sql(f"CREATE TABLE {table} {definition} TBLPROPERTIES ('{_DEFINITION}' = '{digest}')")
+    if partition_by and partitions is None:
+        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    elif partition_by:
+        known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        if added := set(partitions) - known:
+            spark.sql(f"ALTER TABLE {table} ADD {' '.join(map(_partition_spec, added))}")
+        if stale := known - set(partitions):
+            spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(_partition_spec, stale))}")
+
+
+def unregister_table(spark: SparkSession, database: str, name: str) -> None:
+    """Remove a table's entry, if there is one, unless that would delete the table's files."""
+    table = qualified(database, name)
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table")
         spark.sql(f"DROP TABLE {table}")
-    columns = ", ".join(f"{identifier(c.name)} {c.dataType.simpleString()}" for c in schema)
-    layout = f"PARTITIONED BY ({identifiers(partition_by)})" if partition_by else ""
-    location = literal(absolute(path))
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {location}")
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
 
 
 def register_data_folder(
@@ -108,6 +131,15 @@ def _repair(spark: SparkSession, database: str, name: str) -> DataFrame:
     return counts.withColumn("newly_registered", is_new)
 
 
+def _partition_spec(folder: str) -> str:
+    levels = (map(unquote, level.split("=")) for level in folder.split("/"))
+    values = (
+        f"{identifier(column)} = {'NULL' if value == _NULL_PARTITION else literal(value)}"
+        for column, value in levels
+    )
+    return f"PARTITION ({', '.join(values)})"
+
+
 def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     described = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {table}").collect()]
     return described[described.index("# col_name") + 1 :] if "# col_name" in described else []

@@ -2,7 +2,8 @@
 
 A table of files has ``file_path`` (``ZONE/FEED/NAME``), ``feed``, ``landed_at`` and
 ``size_bytes``. The bytes are either at ``location`` or, for files that were packed into a
-Parquet table, in ``file_content``. Every job accepts both forms.
+Parquet table, in ``file_content``. Every job accepts both forms. A file that is listed but
+cannot be opened has a null size.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.sources.paths import qualified_path
 from claimlake.sources.storage import (
     CHUNK_BYTES,
     Record,
     StagedFiles,
-    absolute,
+    folder_entries,
     for_each_file,
     open_content,
     resolve,
@@ -43,7 +45,7 @@ def list_feed_folders(
     underscore. Tasks do the listing, first one per feed and then all of them over its subfolders.
     ``landed_at`` is the time of last change.
     """
-    folder = absolute(folder)
+    folder = qualified_path(spark, folder)
     filesystem, root = resolve(folder)
     entries = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
     found = sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
@@ -51,10 +53,9 @@ def list_feed_folders(
 
     def entries_in(relative: str, recursive: bool) -> Iterator[Record]:
         """The files in a folder and, unless it is searched to the bottom, its sizeless folders."""
-        store, top = resolve(f"{folder}/{relative}")
-        for entry in store.get_file_info(fs.FileSelector(top, recursive=recursive)):
+        for name, entry in folder_entries(f"{folder}/{relative}", recursive):
             if entry.is_file or (entry.type == fs.FileType.Directory and not recursive):
-                path = relative + entry.path[len(top) :]
+                path = f"{relative}/{name}"
                 yield {
                     "file_path": f"{zone}/{path}",
                     "feed": path.partition("/")[0],
@@ -102,15 +103,21 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 
 def copy_files(files: DataFrame, folder: str, relative_path: Column) -> int:
-    """Copy each file, bytes unchanged, to ``relative_path`` in ``folder``; return their number."""
-    folder = absolute(folder)
+    """Copy each file, bytes unchanged, to ``relative_path`` in ``folder``; return their number.
+
+    Files that are no longer there are passed over.
+    """
+    folder = qualified_path(files.sparkSession, folder)
     filesystem, root = resolve(folder)
     filesystem.create_dir(root)
 
     def copy(file: Record) -> Iterator[Record]:
-        with StagedFiles(folder) as staged, open_content(file) as source:
-            with staged.create(file["target"]) as target:
-                shutil.copyfileobj(source, target, CHUNK_BYTES)
+        try:
+            source = open_content(file)
+        except FileNotFoundError:
+            return
+        with source, StagedFiles(folder) as staged, staged.create(file["target"]) as target:
+            shutil.copyfileobj(source, target, CHUNK_BYTES)
         yield {"target": file["target"]}
 
     tasks = spread_files(files).select(relative_path.alias("target"), content_column(files))

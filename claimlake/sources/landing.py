@@ -6,7 +6,7 @@ import re
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions import csv_text
@@ -20,8 +20,7 @@ from claimlake.sources.files import (
     path_in_zone,
     task_count,
 )
-from claimlake.sources.paths import qualified_path
-from claimlake.sources.storage import Record, absolute, for_each_file, open_content, ship_with_tasks
+from claimlake.sources.storage import Record, for_each_file, open_content, ship_with_tasks
 
 ZONE = "landing"
 IS_CSV = "endswith(file_path, '.csv')"
@@ -32,13 +31,12 @@ DEFAULT_BLOCK_BYTES = 4 << 20
 
 _BLOCK = (
     "file_path string, feed string, landed_at timestamp, size_bytes bigint, "
-    "block int, header binary, content binary"
+    "block int, header binary, content binary, head binary"
 )
+_IN_A_FEED = f"file_path RLIKE '^{ZONE}/[^/]+/'"
+_FEED = "split_part(file_path, '/', 2) AS feed"
 _LINE_END = re.compile(rb"\r\n?|\n")
 _LOOKAHEAD_BYTES = 16 << 10
-_FILES_PER_BATCH = 100_000
-# A file that is moved in keeps its old time, and must be taken all the same.
-_ANY_AGE = "36500d"
 
 
 def list_landing(
@@ -46,88 +44,82 @@ def list_landing(
     folder: str,
     feeds: Collection[str] | None = None,
     arrivals: DataFrame | None = None,
+    manifest: DataFrame | None = None,
 ) -> DataFrame:
     """The files in a landing folder at this moment; later arrivals do not change the result.
 
-    ``arrivals`` is an optional delivery log with ``file_path`` and ``landed_at``. It overrides
-    the files' own times, which copying or restoring a folder loses.
+    Args:
+        spark: the session.
+        folder: has one subfolder per feed.
+        feeds: the feeds to list; by default, all.
+        arrivals: a delivery log with ``file_path`` and ``landed_at``. It overrides the files' own
+            times, which copying or restoring a folder loses.
+        manifest: the ``file_path`` of each file that the sender says it has delivered. Those that
+            the folder lacks are listed too, as files that cannot be opened.
     """
-    return materialize(with_arrivals(list_feed_folders(spark, folder, ZONE, feeds), arrivals))
-
-
-def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the files that appear in a landing folder, each once, without their bytes.
-
-    Files must appear whole, as by a rename. Spark's file source passes over empty files and
-    names that start with a dot or an underscore, which marks them as still being written.
-    """
-    prefix = qualified_path(spark, absolute(folder))
-    found = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, maxFilesPerTrigger=_FILES_PER_BATCH)
-        .load(prefix)
-        .selectExpr("*", f"substr(path, {len(prefix) + 2}) AS relative")
-    )
-    return found.where("contains(relative, '/')").selectExpr(
-        f"'{ZONE}/' || relative AS file_path",
-        "substring_index(relative, '/', 1) AS feed",
-        "modificationTime AS landed_at",
-        "length AS size_bytes",
-        "path AS location",
-    )
-
-
-def with_arrivals(files: DataFrame, arrivals: DataFrame | None) -> DataFrame:
-    """Take ``landed_at`` from a delivery log, with one row per path, where it knows the file."""
-    if arrivals is None:
-        return files
-    logged = files.join(arrivals.selectExpr("file_path", "landed_at AS _at"), "file_path", "left")
-    return logged.withColumn("landed_at", F.coalesce("_at", "landed_at")).drop("_at")
+    files = list_feed_folders(spark, folder, ZONE, feeds)
+    if manifest is not None:
+        promised = manifest.where(_IN_A_FEED).selectExpr("file_path", _FEED).distinct()
+        if feeds is not None:
+            promised = promised.where(F.col("feed").isin(list(feeds)))
+        files = files.join(promised, ["file_path", "feed"], "full")
+    return materialize(_with_arrivals(files, arrivals))
 
 
 def packed_landing(table: DataFrame) -> DataFrame:
     """The landing files in a table of ``file_path``, ``landed_at`` and ``file_content``."""
-    return table.where(f"file_path RLIKE '^{ZONE}/[^/]+/'").selectExpr(
+    return table.where(_IN_A_FEED).selectExpr(
         "file_path",
-        "split_part(file_path, '/', 2) AS feed",
+        _FEED,
         "landed_at",
         "bigint(length(file_content)) AS size_bytes",
         "file_content",
     )
 
 
-def read_blocks(files: DataFrame, first_only: bool = False) -> DataFrame:
+def read_blocks(files: DataFrame, head_rows: int = 0) -> DataFrame:
     """The CSV files among ``files`` as blocks of whole lines, each with its file's header.
 
     Besides the file's own columns, a row has:
 
-    * ``block``: its place in the file. Every file has a block 0, and ``first_only`` stops there.
+    * ``block``: its place in the file. Every file has a block 0.
     * ``header``: the file's first line, null if there is none or it is not UTF-8.
     * ``lines``: the block's lines after the header, bytes unchanged and without line ends.
     * ``is_utf8``: whether the whole block is valid UTF-8.
+    * ``head``: in block 0, lines from the first on, among them ``head_rows`` valid ones or all.
+
+    A file that has vanished or changed its size since it was listed has no header, no lines and
+    a null size. Any other failure of the store fails the task, so that Spark retries it.
 
     Because a block knows its header, lines are never shuffled or joined to meet it. Spark's text
     source cannot offer that, and it also hides empty files and byte-order marks.
     """
-    csv_files = files.where(IS_CSV)
-    if content_column(files) == "location":
-        raw = _read_byte_ranges(csv_files, first_only)
-    else:
-        header = f"{csv_text.first_line('file_content')} AS header"
-        raw = csv_files.selectExpr(*FILE_COLUMNS, "0 AS block", header, "file_content AS content")
-    is_utf8 = "is_valid_utf8(string(content))"
-    pieces = raw.selectExpr(
+    content, head = (
+        csv_text.split_at_line_ends(name, f"is_valid_utf8(string({name}))")
+        for name in ("content", "head")
+    )
+    pieces = _raw_blocks(files, head_rows).selectExpr(
         *FILE_COLUMNS,
         "block",
-        "IF(size_bytes > 0 AND is_valid_utf8(string(header)), string(header), NULL) AS header",
-        f"{is_utf8} AS is_utf8",
-        f"{csv_text.split_at_line_ends('content', is_utf8)} AS lines",
+        "header",
+        "is_valid_utf8(string(content)) AS is_utf8",
+        f"{content} AS lines",
+        f"{head} AS head",
     )
-    # The first piece of a file is its header, and a final line end opens no new line.
-    skip = "int(block = 0)"
-    count = f"greatest(size(lines) - {skip} - int(element_at(lines, -1) = ''), 0)"
-    return pieces.withColumn("lines", F.expr(f"slice(lines, {skip} + 1, {count})"))
+
+    def data_lines(name: str) -> Column:
+        """The first piece of a file is its header, and a final line end opens no new line."""
+        skip = "int(block = 0)"
+        count = f"greatest(size({name}) - {skip} - int(element_at({name}, -1) = ''), 0)"
+        return F.expr(f"slice({name}, {skip} + 1, {count})")
+
+    split = pieces.withColumns({name: data_lines(name) for name in ("lines", "head")})
+    return split.withColumn("head", F.expr("IF(block = 0, coalesce(head, lines), array())"))
+
+
+def read_header_lines(files: DataFrame) -> DataFrame:
+    """Each CSV file with its ``header``, as in ``read_blocks``. No other line is read."""
+    return _raw_blocks(files, headers_only=True).select(*FILE_COLUMNS, "header")
 
 
 def numbered_lines(files: DataFrame, keep: str = "true") -> DataFrame:
@@ -192,28 +184,83 @@ def deliver_files(
     return routes
 
 
+def _with_arrivals(files: DataFrame, arrivals: DataFrame | None) -> DataFrame:
+    """Take ``landed_at`` from a delivery log, with one row per path, where it knows the file."""
+    if arrivals is None:
+        return files
+    logged = files.join(arrivals.selectExpr("file_path", "landed_at AS _at"), "file_path", "left")
+    return logged.withColumn("landed_at", F.coalesce("_at", "landed_at")).drop("_at")
+
+
 def _block_bytes(files: DataFrame) -> int:
     return int(files.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
 
 
-def _read_byte_ranges(files: DataFrame, first_only: bool) -> DataFrame:
+def _raw_blocks(files: DataFrame, head_rows: int = 0, headers_only: bool = False) -> DataFrame:
+    csv_files = files.where(IS_CSV)
+    if content_column(files) == "location":
+        raw = _read_byte_ranges(csv_files, head_rows, headers_only)
+    else:
+        raw = csv_files.selectExpr(
+            *FILE_COLUMNS,
+            "0 AS block",
+            f"{csv_text.first_line('file_content')} AS header",
+            "coalesce(file_content, X'') AS content",
+            "binary(NULL) AS head",
+        )
+    is_readable = "size_bytes > 0 AND is_valid_utf8(string(header))"
+    return raw.withColumn("header", F.expr(f"IF({is_readable}, string(header), NULL)"))
+
+
+def _read_byte_ranges(files: DataFrame, head_rows: int, headers_only: bool) -> DataFrame:
     block_bytes = _block_bytes(files)
 
-    def read(block: Record) -> Iterator[Record]:
+    def read(block: Record) -> list[Record]:
         size, offset = block["size_bytes"], block["block"] * block_bytes
-        with open_content(block) as file:
+        file = _open_unchanged(block)
+        if file is None:
+            return [{**block, "size_bytes": None, "block": 0, "content": b""}]
+        with file:
+            header = file.read_at(_next_line_start(file, 0, size), 0).rstrip(b"\r\n")
+            if headers_only:
+                return [{**block, "header": header}]
             start = _next_line_start(file, offset, size) if offset else 0
             end = _next_line_start(file, offset + block_bytes, size)
-            header = file.read_at(_next_line_start(file, 0, size), 0).rstrip(b"\r\n")
-            yield {**block, "header": header, "content": file.read_at(end - start, start)}
+            content = file.read_at(end - start, start)
+            needs_head = head_rows and not offset and end < size
+            head = _head(file, content, head_rows) if needs_head else None
+        return [{**block, "header": header, "content": content, "head": head}]
 
-    last_block = "0" if first_only else f"int(greatest(size_bytes - 1, 0) DIV {block_bytes})"
+    last_block = "0" if headers_only else f"int(greatest(size_bytes - 1, 0) DIV {block_bytes})"
     blocks = files.selectExpr(
         *FILE_COLUMNS, "location", f"explode(sequence(0, {last_block})) AS block"
     )
     return for_each_file(blocks.repartition(task_count(files), "file_path", "block"), read, _BLOCK)
 
 
+def _open_unchanged(listed: Record) -> pa.NativeFile | None:
+    """The open file, unless it is missing or no longer has the listed size."""
+    if listed["size_bytes"] is None:
+        return None
+    try:
+        file = open_content(listed)
+    except FileNotFoundError:
+        return None
+    if file.size() != listed["size_bytes"]:
+        file.close()
+        return None
+    return file
+
+
+def _head(file: pa.NativeFile, start: bytes, rows: int) -> bytes:
+    """A file's ``start``, extended until it has a header and ``rows`` lines of valid UTF-8."""
+    while len(start) < file.size():
+        if sum(line == line.decode(errors="ignore").encode() for line in start.splitlines()) > rows:
+            break
+        start = file.read_at(_next_line_start(file, 2 * len(start), file.size()), 0)
+    return start
+
+
 def _next_line_start(file: pa.NativeFile, offset: int, size: int) -> int:
     """The position after the first line end at or beyond ``offset``, or the end of the file."""
     for start in range(offset, size, _LOOKAHEAD_BYTES):

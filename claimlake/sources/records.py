@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame
 from claimlake.feeds import PATIENT, FeedRule
 from claimlake.functions import csv_text
 from claimlake.functions.quoting import literal, literal_array
-from claimlake.sources.landing import read_blocks
+from claimlake.sources.landing import read_blocks, read_header_lines
 
 # What can become of a line. Every status after the first three is a reason for rejection.
 HEADER = "header"
 EMPTY = "empty"
 ACCEPTED = "accepted"
 REJECTED_LINE = ("bad_utf8", "bad_quoting", "wrong_field_count")
-REJECTED_FILE = ("unreadable_header", "no_patient_id_column")
+REJECTED_FILE = ("cannot_open", "unreadable_header", "no_patient_id_column")
 
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """``file_path``, ``feed`` and normalized header ``names`` of CSV files; null if unreadable."""
-    heads = read_blocks(files, first_only=True)
-    return heads.selectExpr("file_path", "feed", f"{csv_text.normalized_names('header')} AS names")
+    """Each CSV file with the normalized ``names`` in its header; null if that is unreadable."""
+    heads = read_header_lines(files)
+    return heads.selectExpr("*", f"{csv_text.normalized_names('header')} AS names")
 
 
 def parse_lines(files: DataFrame, rules: Iterable[FeedRule] = ()) -> DataFrame:
@@ -43,7 +43,8 @@ def parse_lines(files: DataFrame, rules: Iterable[FeedRule] = ()) -> DataFrame:
         *about,
         "transform(names, (name, i) -> IF(array_position(names, name) > i, name, NULL)) AS names",
         f"transform({columns}, name -> int(array_position(names, name)) - 1) AS places",
-        f"""CASE WHEN names IS NULL THEN 'unreadable_header'
+        f"""CASE WHEN size_bytes IS NULL THEN 'cannot_open'
+            WHEN names IS NULL THEN 'unreadable_header'
             WHEN NOT array_contains(names, '{PATIENT}') THEN 'no_patient_id_column' END AS fault""",
         "IF(block = 0, concat(array(string(NULL)), lines), lines) AS lines",
     )

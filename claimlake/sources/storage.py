@@ -38,7 +38,10 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it. Nothing is percent-decoded."""
+    """The file system of a URI, and the path within it. Nothing is percent-decoded.
+
+    A path without a scheme is local here, so pass what a user gave through ``qualified_path``.
+    """
     scheme, authority, path = _LOCATION.fullmatch(location).groups()
     if scheme in (None, "file"):
         return fs.LocalFileSystem(), os.path.abspath(path)
@@ -49,9 +52,23 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/") + path
 
 
-def absolute(location: str) -> str:
-    """``location`` in a form that means the same in every process, without a final slash."""
-    return location.rstrip("/") if _LOCATION.fullmatch(location)[1] else os.path.abspath(location)
+def folder_entries(folder: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
+    """What lies in a folder, each with its relative path.
+
+    A mounted folder is streamed, so it may hold any number of files. Of an object store, Arrow
+    offers only whole listings.
+    """
+    filesystem, root = resolve(folder)
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        for info in filesystem.get_file_info(fs.FileSelector(root, recursive=recursive)):
+            yield info.path[len(root) + 1 :], info
+        return
+    with os.scandir(root) as entries:
+        for entry in entries:
+            yield entry.name, filesystem.get_file_info(entry.path)
+            if recursive and entry.is_dir():
+                below = folder_entries(entry.path, recursive)
+                yield from ((f"{entry.name}/{path}", info) for path, info in below)
 
 
 def safe_name(name: str) -> str:
@@ -101,6 +118,8 @@ class StagedFiles:
 def open_content(file: Record) -> pa.NativeFile:
     """Open a file record for random access, by its ``file_content`` or its ``location``."""
     if "file_content" in file:
+        if file["file_content"] is None:
+            raise FileNotFoundError("A listed file has no content")
         return pa.BufferReader(file["file_content"])
     filesystem, path = resolve(file["location"])
     return filesystem.open_input_file(path)

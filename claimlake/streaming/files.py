@@ -9,8 +9,8 @@ from claimlake.feeds import DEFAULT_RULES, LOAD_ID, PATIENT, Rules, Tables
 from claimlake.operators.reshape import stack
 from claimlake.plans.bronze import BronzeTable
 from claimlake.plans.validation import file_reports
-from claimlake.runtime import in_parallel, materialize
-from claimlake.sources.landing import packed_landing, watch_landing, with_arrivals
+from claimlake.runtime import in_parallel
+from claimlake.sources.landing import list_landing, packed_landing
 from claimlake.sources.loads import LoadLog
 from claimlake.sources.tables import Layout
 from claimlake.streaming.runner import run_streams
@@ -28,25 +28,27 @@ def ingest_landing(
 ) -> Tables:
     """Append the records of each new landing file to its feed's bronze table, copies included.
 
-    Rejected lines and files go to the feed's quarantine. With ``database``, the tables are
-    registered there after each batch. Returns the bronze tables.
+    Rejected lines and files go to the feed's quarantine. With ``database``, each load is
+    registered there. Returns the bronze tables.
+
+    At each tick the folder is listed and held against the tables' ledgers, as in a batch load, so
+    the two take the same files and may take turns. Spark's file source would pass over empty
+    files and names that start with a dot or an underscore.
     """
     tables = {feed: BronzeTable(spark, target, rule) for feed, rule in rules.items()}
-    if any(table.ledger.loads() for table in tables.values()):
-        raise ValueError(f"{target} is fed by batch loads, whose files this stream would not know")
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        files = materialize(with_arrivals(batch, arrivals))
+    def ingest(tick: DataFrame, tick_number: int) -> None:
+        files = list_landing(spark, landing_dir, rules, arrivals)
 
         def append(table: BronzeTable) -> None:
-            table.append(batch_id, files, keep_copies=True)
+            table.load(files, keep_copies=True)
             if database:
                 table.register(database)
 
         in_parallel(spark, append, tables.values())
 
-    writer = watch_landing(spark, landing_dir).writeStream.foreachBatch(ingest)
-    run_streams(spark, {"ingest": writer}, target, every)
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    run_streams(spark, {"ingest": clock.writeStream.foreachBatch(ingest)}, target, every)
     return {feed: table.read() for feed, table in tables.items()}
 
 

@@ -100,15 +100,17 @@ def routes(rows: list[Row]) -> Iterator[Row]:
 def file_reports(rows: list[Row]) -> Iterator[Row]:
     for file in csv_files(rows):
         blanks = file.blanks(file.lines)
-        shown = list(dict.fromkeys(file.names))[:10]
+        distinct = list(dict.fromkeys(file.names))
         counts = {
             "row_count": len(file.lines),
+            "sampled_rows": len(file.lines),
             "column_count": len(file.names),
             "header_names": file.names[:10],
             "missing_columns": [c for c in file.rule.required_columns if c not in file.names],
             "malformed_rows": file.lines.count(None),
             "blank_ids": blanks["DESYNPUF_ID"],
-            "blank_counts": [(name, blanks[name]) for name in shown if blanks[name]],
+            "blank_counts": [(name, blanks[name]) for name in distinct[:10] if blanks[name]],
+            "other_blank_counts": [(name, blanks[name]) for name in distinct[10:] if blanks[name]],
         }
         found = {**counts, "insufficient_rows": len(file.lines) < file.rule.min_rows}
         kinds = ("missing_columns", "malformed_rows", "insufficient_rows", "blank_ids")

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from claimlake.feeds import CLAIM_FEEDS, DEFAULT_RULES, FEEDS
-from claimlake.plans import audit, bronze
+from claimlake.plans import audit, bronze, evolution, validation
 from claimlake.runtime import unique_name
 from claimlake.sources import landing
 from claimlake.sources.tables import read_table
@@ -89,3 +89,66 @@ def test_every_claim_is_either_accepted_or_quarantined(dirty, tmp_path):
         assert_same_rows(stored, dirty[feed])
     verdicts = screened.selectExpr("outcome", "reasons = ''").distinct()
     assert dict(verdicts.collect()) == {"accepted": True, "quarantined": False}
+
+
+def test_a_missing_file_blocks_nothing_and_is_loaded_once_it_turns_up(spark, tmp_path):
+    contents = {f"carrier/{name}.csv": made_up.csv_file("carrier", tag=name) for name in "ab"}
+    folder = made_up.write_files(tmp_path / "landing", contents)
+    listed = landing.list_landing(spark, folder)
+    (tmp_path / "landing/carrier/b.csv").unlink()
+    reports = validation.file_reports(listed).orderBy("file_path").select("errors", "small_file")
+    assert reports.collect() == [([], False), (["The file cannot be opened"], None)]
+
+    table = bronze.BronzeTable(spark, str(tmp_path / "bronze"), DEFAULT_RULES["carrier"])
+    table.load(listed)
+    table.load(listed)
+    assert table.read().count() == 120
+    assert table.quarantine.read().select("reason").collect() == [("cannot_open",)]
+    table.load(landing.list_landing(spark, made_up.write_files(tmp_path / "landing", contents)))
+    assert table.read().count() == 240
+
+
+@pytest.mark.parametrize(("feed", "keep_copies"), [("carrier", True), ("beneficiary", False)])
+def test_a_file_sent_again_under_its_name_adds_what_is_new(spark, tmp_path, feed, keep_copies):
+    table = bronze.BronzeTable(spark, str(tmp_path / "bronze"), DEFAULT_RULES[feed])
+    for content in (b"PATIENT\nP1\n", b"DESYNPUF_ID\nP1\n", b"DESYNPUF_ID\nP1\nP2\n"):
+        folder = made_up.write_files(tmp_path / "landing", {f"{feed}/a.csv": content})
+        table.load(landing.list_landing(spark, folder), keep_copies)
+    assert sorted(row.desynpuf_id for row in table.read().collect()) == ["P1", "P2"]
+
+
+def test_a_load_opens_each_file_once_and_warns_of_discarded_columns(
+    spark, load, monkeypatch, caplog
+):
+    opened, open_content = spark.sparkContext.accumulator(0), landing.open_content
+    monkeypatch.setattr(landing, "open_content", lambda file: opened.add(1) or open_content(file))
+    load("outpatient", FILES)
+    assert opened.value == sum(file.feed == "outpatient" for file in brute_force.csv_files(FILES))
+    assert "are discarded: ['n', 'éxtra']" in caplog.text
+
+
+def test_new_columns_widen_the_table_and_reach_silver(spark, tmp_path):
+    def run(name, content):
+        folder = made_up.write_files(tmp_path / "landing", {f"inpatient/{name}": content})
+        rules = {"inpatient": DEFAULT_RULES["inpatient"]}
+        return evolution.load_evolving_feeds(spark, folder, f"{tmp_path}/lake", rules, name=lake)
+
+    lake = unique_name("lake")
+    run("1.csv", b"DESYNPUF_ID,ICD9_DGNS_CD_100\nP1,A\n")
+    first_load = files_in(tmp_path / "lake/bronze/inpatient")
+    wider = b"Unit No.,DESYNPUF_ID,ICD9_DGNS_CD_11,LOAD_ID,ICD9_DGNS_CD_100\n,P1,,,A\n7,P2,B,x,A\n"
+    report = run("2.csv", wider).drop("feed").orderBy("column_name").collect()
+    first, second = "landing/inpatient/1.csv", "landing/inpatient/2.csv"
+    assert report == [
+        ("desynpuf_id", True, first, 2, 2, 2),
+        ("icd9_dgns_cd_100", False, first, 2, 2, 1),
+        ("icd9_dgns_cd_11", False, second, 2, 1, 1),
+        ("load_id", False, second, 2, 1, 1),
+        ("unit no.", False, second, 2, 1, 1),
+    ]
+    assert first_load.items() < files_in(tmp_path / "lake/bronze/inpatient").items()
+    stored = spark.sql(f"SELECT load_id, `unit no.`, sent_load_id FROM {lake}_bronze.inpatient")
+    assert sorted(stored.collect()) == [(0, None, None), (1, "7", "x")]
+    codes = spark.table(f"{lake}_silver.diagnosis_normalized")
+    found = codes.select("diagnosis_sequence", "diagnosis_code").collect()
+    assert sorted(found) == [(11, "B"), (12, "A"), (12, "A")]

@@ -164,3 +164,19 @@ def test_one_usable_schema_is_stored_per_feed(spark, tmp_path):
         "cost": "double",
         "note": "string",
     }
+
+
+def test_validation_can_be_told_to_check_only_the_head(files):
+    expected = [row for row in brute_force.head_samples(FILES) if row["setting"] == "quick"]
+    shared = ["file_path", "row_count", "sampled_rows", "malformed_rows", "blank_ids"]
+    reports = validation.file_reports(files, sample=validation.HEAD_SAMPLES[1])
+    warned = "exists(warnings, text -> startswith(text, 'Large file')) AS is_large_file"
+    assert_same_rows(
+        reports.where("row_count IS NOT NULL").selectExpr(*shared, warned),
+        [{name: row[name] for name in (*shared, "is_large_file")} for row in expected],
+    )
+
+
+def test_a_path_without_a_scheme_means_what_it_means_to_spark(spark, landing_dir):
+    listed = landing.list_landing(spark, landing_dir, ["inpatient"]).first()
+    assert listed.location == spark.read.load(f"{landing_dir}/inpatient", "binaryFile").first().path

@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimlake.duckdb_sql import statements_beside
-from claimlake.feeds import CLAIM_FEEDS, FACILITY_FEEDS, FEEDS, PAID_FEEDS
-from claimlake.plans.bronze import drop_copies, load_feed
+from claimlake.feeds import CLAIM_FEEDS, DEFAULT_RULES, FACILITY_FEEDS, FEEDS, PAID_FEEDS
+from claimlake.plans.bronze import BronzeTable, drop_copies, load_feed
 from claimlake.plans.silver import describe_patients
 from claimlake.runtime import unique_name
 from claimlake.sources.loads import LoadLog
@@ -179,11 +179,25 @@ def test_each_landing_file_is_ingested_once(spark, arrivals, tmp_path):
     registered = spark.table(f"{database}.outpatient")
     once = brute_force.bronze_rows(FILES, "outpatient")
     assert_same_rows(drop_copies(registered, "outpatient"), once)
-    with pytest.raises(ValueError, match="fed by a stream"):
-        load_feed(spark, "outpatient", folder, str(target))
 
 
-def test_a_stream_does_not_take_over_tables_that_batch_loads_feed(spark, landing_dir, tmp_path):
-    load_feed(spark, "inpatient", landing_dir, str(tmp_path), database=unique_name("bronze"))
-    with pytest.raises(ValueError, match="fed by batch loads"):
-        files.ingest_landing(spark, landing_dir, str(tmp_path))
+def test_stream_and_batch_take_the_same_files_and_may_take_turns(spark, tmp_path):
+    def deliver(*names):
+        contents = {f"carrier/{name}": f"DESYNPUF_ID\n{name}\n".encode() for name in names}
+        return made_up.write_files(tmp_path / "landing", contents)
+
+    def batch_load(target):
+        load_feed(spark, "carrier", folder, target, database=unique_name("bronze"))
+
+    streamed, loaded = str(tmp_path / "streamed"), str(tmp_path / "loaded")
+    rules = {"carrier": DEFAULT_RULES["carrier"]}
+    made_up.write_files(tmp_path / "landing", {"carrier/empty.csv": b""})
+    for wave in (["a.csv", "_b.csv"], [".c.csv", "_late/d.csv"], []):
+        folder = deliver(*wave)
+        files.ingest_landing(spark, folder, streamed, rules=rules)
+    batch_load(loaded)
+    by_stream, by_batch = (BronzeTable(spark, path, rules["carrier"]) for path in (streamed, loaded))
+    assert (by_stream.read().count(), by_stream.quarantine.read().count()) == (4, 1)
+    assert_same_rows(by_stream.quarantine.read(), by_batch.quarantine.read())
+    batch_load(streamed)
+    assert_same_rows(by_stream.read(), by_batch.read())

@@ -105,3 +105,20 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
 def test_a_failure_among_parallel_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.in_parallel(spark, lambda n: 1 / n, [1, 0, 2])
+
+
+def test_registering_again_changes_partitions_without_dropping_the_table(spark, tmp_path):
+    def register(partitions):
+        catalog.register_table(spark, database, "t", str(tmp_path), rows.schema, ["key"], partitions)
+        return sorted(row.value for row in spark.table(f"{database}.t").collect())
+
+    database, rows = runtime.unique_name("test"), pairs(spark, "(1, 'a')", "(NULL, 'b')")
+    catalog.create_database(spark, database)
+    save(rows, str(tmp_path), BY_KEY)
+    assert register(["key=__HIVE_DEFAULT_PARTITION__"]) == ["b"]
+    spark.sql(f"ALTER TABLE {database}.t SET TBLPROPERTIES ('mark' = 'kept')")
+    assert register(["key=1"]) == ["a"]
+    assert register(None) == ["a", "b"]
+    save(pairs(spark, "(2, 'c')"), str(tmp_path), BY_KEY)
+    assert register(None) == ["c"]
+    assert spark.sql(f"SHOW TBLPROPERTIES {database}.t ('mark')").first().value == "kept"

@@ -1,5 +1,7 @@
 """The whole way from landing files to reports, also through the command line."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -115,3 +117,18 @@ def test_a_named_query_can_be_stored(spark, dirty_dir, tmp_path):
     output = str(tmp_path / "trend")
     assert cli.main(["query", "monthly_spend_trend", dirty_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 144
+
+
+def test_a_file_with_more_slots_reaches_bronze_whole_under_its_own_rules(spark, tmp_path):
+    columns = ["DESYNPUF_ID", "ICD9_DGNS_CD_4"]
+    contents = {
+        "landing/outpatient/a.csv": f"{','.join(columns)}\nP1,A10\n".encode(),
+        "rules.json": json.dumps(
+            [{"feed": "outpatient", "min_rows": 1, "required_columns": columns}]
+        ).encode(),
+    }
+    folder, database = made_up.write_files(tmp_path, contents), unique_name("bronze")
+    common = [f"{folder}/landing", f"{folder}/lake", "--rules", f"{folder}/rules.json"]
+    assert cli.main(["validate", *common, "--head-sample"]) == 0
+    assert cli.main(["bronze", *common, "--feed", "outpatient", "--database", database]) == 0
+    assert spark.table(f"{database}.outpatient").first().icd9_dgns_cd_4 == "A10"
