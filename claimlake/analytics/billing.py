@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,11 @@ from claimlake.operators.ordered import number_rows
 from claimlake.operators.ranking import order_statistics
 from claimlake.operators.skew import find_hot_keys, lookup_join, null_safe_join
 from claimlake.plans.views import current_patients, feed_services, services
-from claimlake.runtime import materialize
+from claimlake.runtime import materialize, materialize_as_table
 
 # The candidates for an audit fall short of a stratum's quota with a chance below exp(-this).
 _SHORTFALL_EXPONENT = 60
+_COPIES_AT_ONCE = 100_000
 
 
 def services_after_death(bronze: Tables) -> DataFrame:
@@ -147,7 +148,8 @@ def audit_sample(bronze: Tables, seed: int = 0, percent: int = 1, at_least: int
 
     Every row, and every copy of a row, gets a ticket hashed from its values and the seed, and
     the lowest tickets win. As in Meng, "Scalable Simple Random Sampling and Stratified Sampling"
-    (2013), only the few rows whose ticket is low enough to win are ever sorted.
+    (2013), only the few rows whose ticket is low enough to win are ever sorted. Should they
+    fall short of a quota, more are admitted.
     """
     stratum = ["claim_type", "claim_year"]
     claims = services(bronze, CLAIM_FEEDS).selectExpr(
@@ -157,23 +159,35 @@ def audit_sample(bronze: Tables, seed: int = 0, percent: int = 1, at_least: int
         "clm_id",
         "payment_amount",
     )
-    share = f"(count(*) * {percent:d} + 99) DIV 100"
-    strata = claims.groupBy(*stratum).agg(
-        F.expr("count(*) AS stratum_rows"),
-        F.expr(f"least(count(*), greatest({share}, {at_least:d})) AS quota"),
+    counted = materialize_as_table(claims.groupBy(*claims.columns).agg(F.expr("count(*) AS copies")))
+    share = f"(sum(copies) * {percent:d} + 99) DIV 100"
+    strata = counted.groupBy(*stratum).agg(
+        F.expr("sum(copies) AS stratum_rows"),
+        F.expr(f"least(sum(copies), greatest({share}, {at_least:d})) AS quota"),
     )
-    # The hash passes over nulls, so it is also told where they are.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in claims.columns)
-    hashed = claims.selectExpr(f"xxhash64({seed:d}L, {values}) AS fingerprint", "*")
-    ticketed = number_rows(hashed, ["fingerprint"], claims.columns, "copy").selectExpr(
-        "*", "xxhash64(fingerprint, copy) / pow(2, 64) + 0.5 AS ticket"
-    )
-    margin = f"{_SHORTFALL_EXPONENT} * (1 + sqrt(1 + 2 * quota / {_SHORTFALL_EXPONENT}))"
+    strata = materialize(strata)
     # There is at most one stratum per claim type and calendar year.
-    candidates = null_safe_join(ticketed, F.broadcast(strata), stratum).where(
-        f"ticket * stratum_rows <= quota + {margin}"
-    )
-    drawn = number_rows(materialize(candidates), stratum, ["ticket", *claims.columns], "draw")
+    ticketed = null_safe_join(_tickets(counted, claims.columns, seed), F.broadcast(strata), stratum)
+    exponent = _SHORTFALL_EXPONENT
+    while True:
+        margin = f"{exponent}D * (1 + sqrt(1 + 2 * quota / {exponent}D))"
+        candidates = materialize(ticketed.where(f"ticket * stratum_rows <= quota + {margin}"))
+        found = null_safe_join(strata, candidates.groupBy(*stratum).count(), stratum, "left")
+        if found.where("coalesce(count, 0) < quota").isEmpty():
+            break
+        exponent *= 100
+    drawn = number_rows(candidates, stratum, ["ticket", *claims.columns], "draw")
     return drawn.where("draw <= quota").selectExpr(
         *claims.columns, "stratum_rows", "stratum_rows / quota AS weight"
     )
+
+
+def _tickets(counted: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+    """One row for each of a row's ``copies``, with a ``ticket`` between 0 and 1."""
+    # The hash passes over nulls, so it is also told where they are.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    return (
+        counted.selectExpr("*", f"explode(sequence(1, copies, {_COPIES_AT_ONCE})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_COPIES_AT_ONCE} - 1, copies))) n")
+        .selectExpr(*columns, f"xxhash64({seed:d}L, {values}, n) / pow(2, 64) + 0.5 AS ticket")
+    )

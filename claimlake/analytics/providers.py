@@ -11,11 +11,13 @@ from claimlake.operators.ordered import Scan, scan_in_order
 from claimlake.operators.ranking import order_statistics, rank_descending
 from claimlake.operators.skew import find_hot_keys, lookup_join, null_safe_join
 from claimlake.plans.views import TOTAL_PAID, feed_services, services
-from claimlake.runtime import materialize
+from claimlake.runtime import materialize, shuffle_partitions
 
 # Two hospitals are linked once this many different patients have transferred between them.
 MIN_TRANSFER_PATIENTS = 2
 
+_PAIRS_PER_LANE = 50_000
+
 
 def scorecard(bronze: Tables) -> DataFrame:
     """Per facility, care setting and year: volume, payments, length of claims and payment rank."""
@@ -57,8 +59,9 @@ def transfer_links(inpatient: DataFrame) -> DataFrame:
 
     A transfer is an admission on the day of a discharge elsewhere, or on the day after, so
     claims meet only within one patient and day. A catch-all id is in every hospital on every
-    day, and would pair them all. But no patient makes a link alone, so the busiest one is left
-    out of the pairing and only asked to confirm the pairs that other patients have found.
+    day, and would pair them all. But no patient makes a link alone. So hospitals with a single
+    patient are set aside, and the busiest patient is only asked to confirm the pairs that others
+    have found. The crowded days of any further such ids are spread over many tasks.
     """
     moves = materialize(
         feed_services(inpatient, "inpatient")
@@ -71,13 +74,13 @@ def transfer_links(inpatient: DataFrame) -> DataFrame:
         .dropna(subset="day")
         .distinct()
     )
+    patients = moves.groupBy("prvdr_num").agg(F.expr(f"count(DISTINCT {PATIENT}) AS patients"))
+    linkable = patients.where(f"patients >= {MIN_TRANSFER_PATIENTS}")
+    moves = materialize(lookup_join(moves, linkable, ["prvdr_num"], "left_semi"))
     busiest = moves.groupBy(PATIENT).count().orderBy(F.desc("count")).take(1)
     is_busiest = F.col(PATIENT).isin([row[PATIENT] for row in busiest])
-    others = moves.where(~is_busiest)
     pairs = (
-        others.where("leaves")
-        .selectExpr(PATIENT, "day", "prvdr_num AS origin")
-        .join(others.where("NOT leaves"), [PATIENT, "day"])
+        _same_day_moves(moves.where(~is_busiest))
         .where("origin != prvdr_num")
         .groupBy(
             F.expr("least(origin, prvdr_num) AS low"), F.expr("greatest(origin, prvdr_num) AS high")
@@ -143,3 +146,21 @@ def physician_flow(carrier: DataFrame) -> DataFrame:
     )
     scores = pagerank(physicians, flows.where("source != target"))
     return physicians.join(scores, "node").withColumnRenamed("node", "prf_physn_npi")
+
+
+def _same_day_moves(moves: DataFrame) -> DataFrame:
+    """Each hospital that a patient left on a day, as ``origin``, with each that they entered.
+
+    The origins of a crowded day are dealt to lanes, and every lane gets all that day's admissions.
+    """
+    pairs = "count_if(leaves) * count_if(NOT leaves)"
+    days = moves.groupBy(PATIENT, "day").agg(F.expr(f"ceil({pairs} / {_PAIRS_PER_LANE}) AS lanes"))
+    lanes = "IF(leaves, array(pmod(hash(prvdr_num), lanes)), sequence(0, lanes - 1))"
+    meeting = [PATIENT, "day", "lane"]
+    laned = moves.join(days.where("lanes > 0"), [PATIENT, "day"]).selectExpr(
+        PATIENT, "day", "leaves", "prvdr_num", f"explode({lanes}) AS lane"
+    )
+    # A few rows here stand for many pairs, so Spark must not merge the tasks by their size.
+    spread = materialize(laned).repartition(shuffle_partitions(moves.sparkSession), *meeting)
+    origins = spread.where("leaves").selectExpr(*meeting, "prvdr_num AS origin")
+    return origins.join(spread.where("NOT leaves").hint("shuffle_hash"), meeting)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.analytics import queries as analytics_queries
 from claimlake.feeds import DEFAULT_RULES, Rules, rules_from_table
+from claimlake.incremental.layers import refresh_layers
 from claimlake.learning import queries as learning_queries
 from claimlake.plans import bronze, evolution, gold, profiling, silver, validation, workflow
 from claimlake.plans import queries as batch_queries
@@ -133,6 +134,12 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return row_counts(tables)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry only the new loads of a bronze database through to silver and gold."""
+    options = {"name": args.name, "as_of": args.as_of}
+    return gold.table_totals(refresh_layers(spark, args.bronze_database, args.target, **options))
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Register partition folders that were written without telling the catalog."""
     return catalog.repair_tables(spark, args.database, args.tables).where("newly_registered")
@@ -195,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--database", default=silver.DATABASE)
     clean.add_argument("--as-of", **as_of)
     add(_gold, "silver_database", "target").add_argument("--database", default=gold.DATABASE)
+    refresh = add(_refresh, "bronze_database", "target")
+    refresh.add_argument("--name", **name)
+    refresh.add_argument("--as-of", **as_of)
     add(_repair, "database").add_argument("tables", nargs="+")
     query = add(_query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see below")

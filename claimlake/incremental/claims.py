@@ -10,8 +10,8 @@ from claimlake.functions.quoting import identifiers
 from claimlake.operators.dedup import group_by_hash
 from claimlake.operators.reshape import stack
 from claimlake.plans.views import feed_services
-from claimlake.runtime import in_parallel
-from claimlake.sources.loads import KeyedTable, LoadLog
+from claimlake.runtime import in_parallel, materialize
+from claimlake.sources.loads import DEFAULT_BUCKETS, KeyBuckets, KeyedTable, LoadLog
 
 KEY = ("claim_type", "clm_id", "segment")
 
@@ -26,10 +26,10 @@ class CurrentClaims:
     Each row remembers its precedence, so batches may come in any order and more than once.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.spark = spark
         self.quarantine = LoadLog(spark, f"{path}/quarantine")
-        self._table = KeyedTable(spark, f"{path}/claims", KEY)
+        self._table = KeyedTable(spark, f"{path}/claims", KEY, buckets=KeyBuckets(KEY, buckets))
 
     def merge(self, batch_id: int, bronze: Tables) -> None:
         """Insert the batch's new claims, update its known ones, and set aside those without id."""
@@ -48,7 +48,8 @@ class CurrentClaims:
 
     def _upsert(self, sent: DataFrame) -> None:
         if self._table.loads():
-            sent = sent.unionByName(self._table.read_for(sent, KEY))
+            sent = materialize(sent)
+            sent = sent.unionByName(self._table.read_for(sent))
         merged = group_by_hash(sent, KEY).agg(
             F.expr("min(first_loaded) AS first_loaded"),
             F.expr(f"max(struct({identifiers(_PRECEDENCE + _CONTENT)})) AS winner"),

@@ -9,7 +9,7 @@ from claimlake.operators.history import VALIDITY_COLUMNS
 from claimlake.operators.skew import find_hot_keys
 from claimlake.plans.silver import patient_versions
 from claimlake.runtime import materialize
-from claimlake.sources.loads import KeyedTable
+from claimlake.sources.loads import DEFAULT_BUCKETS, KeyBuckets, KeyedTable
 
 
 class PatientHistory:
@@ -18,8 +18,9 @@ class PatientHistory:
     Snapshots without a patient id are left out, and those equal in every column count once.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, [PATIENT, "patient_version"])
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        by_patient = KeyBuckets((PATIENT,), buckets)
+        self._table = KeyedTable(spark, path, [PATIENT, "patient_version"], buckets=by_patient)
 
     def merge(self, snapshots: DataFrame, batch_id: int | None = None) -> None:
         """Renumber the versions of the batch's patients, and write only theirs.
@@ -31,9 +32,9 @@ class PatientHistory:
         loads = self._table.loads()
         if batch_id in loads:
             return
-        snapshots = snapshots.dropna(subset=PATIENT).drop(LOAD_ID)
+        snapshots = materialize(snapshots.dropna(subset=PATIENT).drop(LOAD_ID))
         if loads:
-            known = self._table.read_for(snapshots, [PATIENT])
+            known = materialize(self._table.read_for(snapshots))
             snapshots = known.drop("patient_version", *VALIDITY_COLUMNS).unionByName(snapshots)
         hot = find_hot_keys(snapshots, [PATIENT])
         # Hot patients are set apart by reading the rows again. Without any, one shuffle by

@@ -19,21 +19,20 @@ MONTH = LAYOUT.partition_by
 def refresh_prescriptions(path: str, fills: DataFrame) -> DataFrame:
     """Add bronze ``fills`` to the table at ``path``, in place, and return the table.
 
-    The batch must hold each of its source files whole. Only the rows that the table still lacks
-    are added, as new files in their months; no stored file is changed or removed. So a refresh
-    can be repeated, or finished after a stop, and the table always ends up equal to a rebuild.
+    Only the rows that the table still lacks are added, as new files in their months; no stored
+    file is changed or removed. So a refresh can be repeated, or finished after a stop, and the
+    table ends up equal to a rebuild. Rows that are equal even in their load and source file count
+    as several only if they come in one batch.
     """
     spark = fills.sparkSession
     cleaned = clean_prescriptions(fills)
-    rows, first_load = fills.selectExpr("count(*)", "min(bronze_load_date)").first()
+    first_load = fills.selectExpr("min(bronze_load_date)").first()[0]
     # Parquet statistics rule out the files of earlier loads without reading their rows.
     stored = open_table(spark, path, cleaned.schema)
     recent = stored.where(F.col("bronze_load_date") >= F.lit(first_load))
     source = ["bronze_load_timestamp", "bronze_source_file"]
     held = narrow_to_keys(recent, fills.select(*source).distinct(), source)
-    held_rows = held.count()
-    if held_rows < rows:
-        save(cleaned.exceptAll(held) if held_rows else cleaned, path, LAYOUT, mode="append")
+    save(cleaned if held.isEmpty() else cleaned.exceptAll(held), path, LAYOUT, mode="append")
     return open_table(spark, path, cleaned.schema)
 
 

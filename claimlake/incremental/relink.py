@@ -1,4 +1,4 @@
-"""Repairing the stored claims fact after late patient snapshots have changed the past."""
+"""Repairing stored facts after late patient snapshots have changed the past."""
 
 from __future__ import annotations
 
@@ -6,12 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.feeds import PATIENT
+from claimlake.operators.dedup import narrow_to_keys, split_by_keys
 from claimlake.plans.gold import link_patient_version
 from claimlake.plans.layers import LAYOUTS
+from claimlake.runtime import materialize_as_table
 from claimlake.sources.loads import LoadLog
 from claimlake.sources.tables import save
 
 
+def relinked_years(
+    fact: DataFrame, year: str, snapshots: DataFrame, late_snapshots: DataFrame
+) -> DataFrame:
+    """All rows of the years in which a link changes, relinked, with their ``old_version_start``.
+
+    Only the late patients' rows are joined to the history, and years before the earliest late
+    snapshot are not even read.
+
+    Args:
+        fact: a stored fact table.
+        year: its partition column.
+        snapshots: all patient snapshots, the late ones included.
+        late_snapshots: those that the stored fact did not know.
+    """
+    earliest = F.expr("year(min(bronze_load_date)) AS since")
+    late = materialize_as_table(late_snapshots.dropna(subset=PATIENT).groupBy(PATIENT).agg(earliest))
+    exposed = fact.where(F.col(year) >= F.lit(late.agg(F.min("since")).first()[0])).selectExpr(
+        "*", "version_start_date AS old_version_start", "patient_version AS old_version"
+    )
+    theirs, others = split_by_keys(exposed, late, [PATIENT])
+    unlinked = theirs.drop("patient_version", "version_start_date")
+    relinked = materialize_as_table(
+        link_patient_version(unlinked, narrow_to_keys(snapshots, late, [PATIENT]))
+    )
+    changed = relinked.where("NOT patient_version <=> old_version").select(year).distinct()
+    in_changed_year = F.col(year).isin([row[year] for row in changed.collect()])
+    return others.unionByName(relinked).where(in_changed_year).drop("old_version")
+
+
 def relink_claims(
     fact: DataFrame,
     fact_path: str,
@@ -21,25 +52,12 @@ def relink_claims(
 ) -> DataFrame:
     """Make ``fact_claims`` equal to a rebuild, and list the claims whose version start changed.
 
-    Only the years from the earliest late snapshot on are rewritten. They are first written in
-    full to ``staging_path``, from where a repair that was stopped is finished by running it again.
-
-    Args:
-        fact: the stored claims fact.
-        fact_path: its folder.
-        snapshots: all patient snapshots, the late ones included.
-        late_snapshots: those that the stored fact did not know.
-        staging_path: a folder for this repair alone.
+    Only the ``relinked_years`` are rewritten. They are first written to ``staging_path``, a folder
+    for this repair alone, from where a repair that was stopped is finished by running it again.
     """
     staged = LoadLog(fact.sparkSession, staging_path)
     if not staged.loads():
-        first_year = late_snapshots.selectExpr("year(min(bronze_load_date))").first()[0]
-        exposed = (
-            fact.where(F.col("claim_year") >= F.lit(first_year))
-            .withColumnRenamed("version_start_date", "old_version_start")
-            .drop("patient_version")
-        )
-        staged.add(0, link_patient_version(exposed, snapshots))
+        staged.add(0, relinked_years(fact, "claim_year", snapshots, late_snapshots))
     relinked = staged.read()
     years = LAYOUTS["fact_claims"]
     save(relinked.select(*fact.columns), fact_path, years, only_written_partitions=True)

@@ -8,7 +8,7 @@ from claimlake.feeds import PATIENT, Tables
 from claimlake.plans.gold import combine_activity, patient_activity, summarize_activity
 from claimlake.plans.silver import clean_prescriptions, unify_claims
 from claimlake.runtime import materialize
-from claimlake.sources.loads import KeyedTable
+from claimlake.sources.loads import DEFAULT_BUCKETS, KeyBuckets, KeyedTable
 
 
 class PatientSummary:
@@ -17,8 +17,8 @@ class PatientSummary:
     Totals are also kept for ids without a snapshot, and show up once the patient is enrolled.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, [PATIENT])
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        self._table = KeyedTable(spark, path, [PATIENT], buckets=KeyBuckets((PATIENT,), buckets))
 
     def add(self, batch_id: int, bronze: Tables) -> None:
         """Add the new rows of all five feeds. Batch ids must ascend; a repeated id is ignored."""
@@ -30,7 +30,7 @@ class PatientSummary:
         )
         if loads:
             activity = materialize(activity)
-            activity = combine_activity(self._table.read_for(activity, [PATIENT]), activity)
+            activity = combine_activity(self._table.read_for(activity), activity)
         self._table.upsert(activity, batch_id)
 
     def read(self, as_of: int | None = None) -> DataFrame:

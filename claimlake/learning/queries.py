@@ -44,3 +44,9 @@ def learn_patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_provider_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities ranked by how unusual their codes, volumes and payments are among their peers."""
     return score_facilities(read_tables(spark, data_dir, FACILITY_FEEDS))
+
+
+def regional_provider_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ranking for a region that sends both kinds of facility claims in one table."""
+    claims = read_table(spark, data_dir, "regional_claims")
+    return score_facilities({feed: claims[claims.claim_type == feed] for feed in FACILITY_FEEDS})

@@ -4,6 +4,8 @@ Two things keep the work in check, and neither changes the result. Rare items ar
 a basket is gathered. And the widest baskets, such as those of catch-all ids, are never expanded:
 as long as they are fewer than a combination needs, it must also occur in another basket, so it
 is found there, and a bit mask per item tells how many of the wide baskets hold it too.
+
+Any further wide basket is gathered in pieces of bounded size, and expanded by many tasks.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 from claimlake.operators.dedup import narrow_to_keys
 from claimlake.operators.reshape import stack
 from claimlake.operators.skew import lookup_join
-from claimlake.runtime import materialize
+from claimlake.runtime import materialize, materialize_as_table, shuffle_partitions
 
 _MASK_BITS = 63
+_ITEMS_PER_PIECE = 128
 
 
 @dataclass(frozen=True)
@@ -31,13 +34,32 @@ class _Baskets:
         total: the number of baskets.
         needed: in how many of them a combination must be.
         items: each frequent ``item``, its ``baskets``, and the ``mask`` of wide ones with it.
-        contents: per ordinary basket, the sorted ``rest`` of its frequent items and their masks.
+        singles: for each other ``basket``, its frequent items as combinations of one: ``items``,
+            their ``mask``, and the basket's number of ``pieces``.
+        contents: per piece of such a basket, the items that it has ``held``, with their masks.
+        in_pieces: whether any basket has more than one piece.
     """
 
     total: int
     needed: int
     items: DataFrame
+    singles: DataFrame
     contents: DataFrame
+    in_pieces: bool
+
+    def extend(self, combinations: DataFrame) -> DataFrame:
+        """Each combination with each later item of its basket."""
+        contents, meeting = self.contents, ["basket", "pieces"]
+        if self.in_pieces:
+            meeting.append("lane")
+            contents = contents.selectExpr("*", "explode(sequence(0, pieces - 1)) AS lane")
+            laned = combinations.selectExpr("*", "pmod(hash(items), pieces) AS lane")
+            combinations = laned.repartition(shuffle_partitions(laned.sparkSession), *meeting)
+        later = "explode(filter(held, one -> one.item > element_at(items, -1))) AS next"
+        grown = combinations.join(contents.hint("shuffle_hash"), meeting).selectExpr("*", later)
+        return grown.selectExpr(
+            "basket", "pieces", "concat(items, array(next.item)) AS items", "mask & next.mask AS mask"
+        )
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -47,23 +69,21 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     baskets = _prepare(members, min_baskets, Fraction(0))
     pairs = (
-        baskets.contents.selectExpr("rest.item AS items")
-        .selectExpr("items", "posexplode_outer(items) AS (place, item_a)")
-        .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
-        .groupBy("item_a", "item_b")
-        .count()
+        baskets.extend(baskets.singles)
+        .groupBy(F.expr("items[0] AS item_a"), F.expr("items[1] AS item_b"), "mask")
+        .agg(F.expr("count(*) + bit_count(mask) AS baskets"))
+        .where(f"baskets >= {baskets.needed}")
     )
     for side in "ab":
         described = baskets.items.toDF(*(f"{name}_{side}" for name in baskets.items.columns))
         pairs = pairs.join(described, f"item_{side}")
-    together = "count + bit_count(mask_a & mask_b)"
-    return pairs.where(f"{together} >= {baskets.needed}").selectExpr(
+    return pairs.selectExpr(
         "item_a",
         "item_b",
-        f"{together} AS baskets",
+        "baskets",
         "baskets_a",
         "baskets_b",
-        f"({together}) * {baskets.total}D / (double(baskets_a) * baskets_b) AS lift",
+        f"baskets * {baskets.total}D / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
@@ -77,23 +97,12 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_share: Fraction) ->
     """
     baskets = _prepare(members, min_baskets, min_share)
     levels = [baskets.items.selectExpr("array(item) AS items", "baskets")]
-    growing = baskets.contents.selectExpr("rest", "posexplode(rest) AS (place, next)").selectExpr(
-        "array(next.item) AS items", "next.mask", "rest", "place"
-    )
-    while not levels[-1].isEmpty():
-        grown = (
-            growing.selectExpr("items", "mask", "slice(rest, place + 2, size(rest)) AS rest")
-            .selectExpr("*", "posexplode(rest) AS (place, next)")
-            .withColumns(
-                {
-                    "items": F.expr("concat(items, array(next.item))"),
-                    "mask": F.expr("mask & next.mask"),
-                }
-            )
-        )
+    growing = baskets.singles
+    while not growing.isEmpty():
+        grown = baskets.extend(growing)
         counts = grown.groupBy("items", "mask").agg(F.expr("count(*) + bit_count(mask) AS baskets"))
         levels.append(materialize(counts.where(f"baskets >= {baskets.needed}").drop("mask")))
-        growing = narrow_to_keys(grown, levels[-1], ["items"])
+        growing = materialize_as_table(narrow_to_keys(grown, levels[-1], ["items"]))
     return stack(levels).selectExpr("*", f"baskets / {baskets.total} AS support")
 
 
@@ -102,8 +111,9 @@ def _prepare(members: DataFrame, min_baskets: int, min_share: Fraction) -> _Bask
     widths = members.groupBy("basket").count()
     total = widths.count()
     needed = max(min_baskets, math.ceil(min_share * total), 1)
-    widest = widths.orderBy(F.desc("count")).take(min(needed - 1, _MASK_BITS))
-    place = F.array_position(F.lit([row.basket for row in widest]), F.col("basket"))
+    spared = min(needed - 1, _MASK_BITS)
+    widest = widths.orderBy(F.desc("count")).take(spared + 1)
+    place = F.array_position(F.lit([row.basket for row in widest[:spared]]), F.col("basket"))
     marked = members.withColumn("place", place)
     items = materialize(
         marked.groupBy("item")
@@ -113,9 +123,15 @@ def _prepare(members: DataFrame, min_baskets: int, min_share: Fraction) -> _Bask
         )
         .where(f"baskets >= {needed}")
     )
-    contents = (
-        lookup_join(marked.where("place = 0"), items, ["item"])
-        .groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(struct(item, mask))) AS rest"))
+    expanded = lookup_join(marked.where("place = 0"), items, ["item"])
+    in_pieces = any(row["count"] > _ITEMS_PER_PIECE for row in widest[spared:])
+    if in_pieces:
+        expanded = lookup_join(expanded, widths, ["basket"])
+    pieces = f"int(ceil(count / {_ITEMS_PER_PIECE}))" if in_pieces else "1"
+    singles = materialize_as_table(
+        expanded.selectExpr("basket", f"{pieces} AS pieces", "array(item) AS items", "mask")
+    )
+    contents = singles.groupBy("basket", "pieces", F.expr("pmod(hash(items), pieces) AS piece")).agg(
+        F.expr("collect_list(struct(items[0] AS item, mask)) AS held")
     )
-    return _Baskets(total, needed, items, materialize(contents.select("rest")))
+    return _Baskets(total, needed, items, singles, materialize_as_table(contents), in_pieces)

@@ -61,6 +61,15 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return matched.drop(_HASH)
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in ``wanted``, a stored table with each key once, and all others."""
+    lookup = broadcast_if_small(wanted.select(*keys))
+    matched, others = (null_safe_join(rows, lookup, keys, how) for how in ("semi", "anti"))
+    return matched, others
+
+
 def unseen_rows(batch: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` that equal no stored row in ``columns``, nulls being equal.
 

@@ -17,6 +17,7 @@ from claimlake.functions import keys, money
 from claimlake.operators.asof import join_valid_on
 from claimlake.operators.history import VALIDITY_COLUMNS
 from claimlake.operators.reshape import stack
+from claimlake.operators.skew import HotKeys, find_hot_keys
 from claimlake.plans.layers import publish
 from claimlake.plans.silver import empty_silver_table
 from claimlake.sources import catalog
@@ -90,7 +91,9 @@ def dim_date(claims_unified: DataFrame, prescriptions_clean: DataFrame) -> DataF
     )
 
 
-def link_patient_version(services: DataFrame, snapshots: DataFrame) -> DataFrame:
+def link_patient_version(
+    services: DataFrame, snapshots: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the ``patient_version`` valid on each ``service_date``, and its ``version_start_date``.
 
     Every snapshot is a version, so the number is that of the snapshots loaded by then. Both
@@ -105,13 +108,15 @@ def link_patient_version(services: DataFrame, snapshots: DataFrame) -> DataFrame
         f"int(sum(count) {by_day}) AS patient_version",
         "bronze_load_date AS version_start_date",
     )
-    return join_valid_on(services, versions, PATIENT, "service_date")
+    return join_valid_on(services, versions, PATIENT, "service_date", hot)
 
 
-def fact_claims(claims_unified: DataFrame, beneficiary_clean: DataFrame) -> DataFrame:
+def fact_claims(
+    claims_unified: DataFrame, beneficiary_clean: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Every claim row, keyed to its provider, its day, its patient and the version valid then."""
     services = claims_unified.withColumnRenamed("clm_from_dt", "service_date")
-    return link_patient_version(services, beneficiary_clean).select(
+    return link_patient_version(services, beneficiary_clean, hot).select(
         "claim_type",
         "clm_id",
         "segment",
@@ -130,7 +135,9 @@ def fact_claims(claims_unified: DataFrame, beneficiary_clean: DataFrame) -> Data
     )
 
 
-def fact_prescriptions(prescriptions_clean: DataFrame, beneficiary_clean: DataFrame) -> DataFrame:
+def fact_prescriptions(
+    prescriptions_clean: DataFrame, beneficiary_clean: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Every drug fill, keyed to its patient, the version valid that day, and the day."""
     measures = (
         "prescription_year",
@@ -144,7 +151,7 @@ def fact_prescriptions(prescriptions_clean: DataFrame, beneficiary_clean: DataFr
     services = prescriptions_clean.selectExpr(
         "pde_id", PATIENT, "prod_srvc_id", "srvc_dt AS service_date", *measures
     )
-    return link_patient_version(services, beneficiary_clean).select(
+    return link_patient_version(services, beneficiary_clean, hot).select(
         "pde_id",
         PATIENT,
         keys.patient_key(),
@@ -236,6 +243,9 @@ RECIPES = {
 }
 TABLES = tuple(RECIPES)
 
+# The facts that are joined to the patient history, and so must know its hot patients.
+_LINKED = ("fact_claims", "fact_prescriptions")
+
 # The column of each fact table that holds its money.
 AMOUNTS = {
     "fact_claims": "payment_amount",
@@ -290,9 +300,11 @@ def store_gold(
         if name not in inputs:
             log.warning("Silver table %s is absent; building gold without it", name)
             inputs[name] = empty_silver_table(spark, name)
+    services = [inputs[RECIPES[name][1][0]].select(PATIENT) for name in tables if name in _LINKED]
+    hot = find_hot_keys(stack(services), [PATIENT]) if services else None
 
     def build(name: str) -> DataFrame:
         builder, sources = RECIPES[name]
-        return builder(*(inputs[source] for source in sources))
+        return builder(*(inputs[source] for source in sources), *([hot] if name in _LINKED else []))
 
     return publish(spark, build, tables, target, database)

@@ -341,7 +341,7 @@ def _as_reports(totals: DataFrame, rules: Rules) -> DataFrame:
         f"coalesce({rule}.min_rows, {DEFAULT_MIN_ROWS}) AS min_rows",
         f"array_except(coalesce({rule}.required_columns, array()), names) AS missing_columns",
         f"IF(names IS NULL, NULL, coalesce(blanks['{PATIENT_HEADER}'], 0)) AS blank_ids",
-        f"try_divide(100 * blanks['{PATIENT_HEADER}'], row_count) AS blank_id_percent",
+        f"try_divide(100 * blanks['{PATIENT_HEADER}'], sampled_rows) AS blank_id_percent",
         f"slice(array_distinct(names), 1, {REPORTED_COLUMNS}) AS reported",
     )
     checks = {

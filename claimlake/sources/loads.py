@@ -7,6 +7,7 @@ Finished loads are never changed or removed. A table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,9 +16,12 @@ from pyspark.sql.types import StructType
 from claimlake.feeds import LOAD_ID
 from claimlake.operators.dedup import narrow_to_keys
 from claimlake.operators.reshape import stack
+from claimlake.operators.skew import key_hash
 from claimlake.sources.paths import find_paths
 from claimlake.sources.tables import UNPARTITIONED, Layout, empty_table, save
 
+DEFAULT_BUCKETS = 16
+
 
 class LoadLog:
     """An append-only table in which adding the same load again changes nothing.
@@ -83,21 +87,59 @@ class LoadLog:
         return f"{self.path}/{self.column}={load_id}"
 
 
+@dataclass(frozen=True)
+class KeyBuckets:
+    """Folders by a hash of some ``keys``, so that a lookup opens only those that it touches.
+
+    Choose ``count`` so that a folder holds a few gigabytes. It is fixed once rows are stored.
+    """
+
+    keys: tuple[str, ...]
+    count: int = DEFAULT_BUCKETS
+
+    @property
+    def column(self) -> str:
+        """The partition column. Its name makes a table fail to open under another count."""
+        return f"bucket_of_{self.count}"
+
+    @property
+    def layout(self) -> Layout:
+        """How to write rows that have their bucket."""
+        return Layout((self.column,), regroup=True)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """The rows with their bucket."""
+        return rows.withColumn(self.column, F.pmod(key_hash(self.keys), self.count).cast("int"))
+
+    def touched(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The stored rows in the buckets of a materialized batch."""
+        buckets = [bucket for (bucket,) in self.assign(batch)[[self.column]].distinct().collect()]
+        return stored.where(F.col(self.column).isin(buckets)).drop(self.column)
+
+
 class KeyedTable:
     """A table with one row per key, in which later loads replace rows of earlier ones.
 
     An update writes only the rows that it touches, so its cost follows the batch and readers
     see either all of it or none. After ``compact_after`` updates the whole table is written
-    once, which bounds the number of folders that a reader has to combine.
+    once, which bounds the number of folders that a reader has to combine. A table that is read
+    with ``read_for`` needs ``buckets``, on a part of its key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        buckets: KeyBuckets | None = None,
     ) -> None:
-        self.keys = list(keys)
-        self.compact_after = compact_after
-        self._changes = LoadLog(spark, f"{path}/changes")
-        self._snapshots = LoadLog(spark, f"{path}/snapshots")
+        self.keys, self.compact_after, self.buckets = list(keys), compact_after, buckets
+        layout = buckets.layout if buckets else UNPARTITIONED
+        self._changes = LoadLog(spark, f"{path}/changes", layout=layout)
+        self._snapshots = LoadLog(spark, f"{path}/snapshots", layout=layout)
+        # Empty updates leave no file in a table of buckets, so the columns are kept apart.
+        self._shape = LoadLog(spark, f"{path}/shape")
 
     def loads(self) -> list[int]:
         """The ids of the finished updates, ascending."""
@@ -113,22 +155,30 @@ class KeyedTable:
         load_id = newest + 1 if load_id is None else load_id
         if load_id < newest and load_id not in loads:
             raise ValueError(f"Load {load_id} cannot be applied after load {newest}")
+        rows = self._bucketed(rows)
+        if self.buckets:
+            self._shape.add(0, empty_table(rows.sparkSession, rows.schema))
         self._changes.add(load_id, rows)
         _, pending = self._parts(None)
         if len(pending) >= self.compact_after:
-            self._snapshots.add(pending[-1], self.read())
+            self._snapshots.add(pending[-1], self._bucketed(self.read()))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is, or as it stood after the load ``as_of``."""
         snapshots, changes = self._parts(as_of)
-        return self._newest(self._candidates(snapshots, changes), len(snapshots + changes))
+        candidates = self._candidates(snapshots, changes).drop(*self._changes.layout.partition_by)
+        return self._newest(candidates, len(snapshots + changes))
 
-    def read_for(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows that share ``keys``, a part of the table's key, with the batch; rarely more."""
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """The rows that share the buckets' keys with a materialized batch; rarely more."""
         snapshots, changes = self._parts(None)
-        candidates = narrow_to_keys(self._candidates(snapshots, changes), batch, keys)
+        touched = self.buckets.touched(self._candidates(snapshots, changes), batch)
+        candidates = narrow_to_keys(touched, batch, self.buckets.keys)
         return self._newest(candidates, len(snapshots + changes))
 
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return self.buckets.assign(rows) if self.buckets else rows
+
     def _parts(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the changes since."""
 
@@ -139,6 +189,8 @@ class KeyedTable:
         return snapshots, [c for c in visible(self._changes) if all(c > s for s in snapshots)]
 
     def _candidates(self, snapshots: list[int], changes: list[int]) -> DataFrame:
+        if self.buckets:
+            self._changes.schema = self._snapshots.schema = self._shape.read().drop(LOAD_ID).schema
         parts = [self._snapshots.read(snapshots)] if snapshots else []
         if changes or not snapshots:
             parts.append(self._changes.read(changes))

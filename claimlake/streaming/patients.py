@@ -10,7 +10,7 @@ from claimlake.functions import money
 from claimlake.incremental.history import PatientHistory
 from claimlake.operators.dedup import narrow_to_keys
 from claimlake.plans.views import TOTAL_PAID, services
-from claimlake.sources.loads import KeyedTable, LoadLog
+from claimlake.sources.loads import DEFAULT_BUCKETS, KeyBuckets, KeyedTable, LoadLog
 from claimlake.streaming.runner import run_streams
 
 _ACCOUNT = (PATIENT, "service_year")
@@ -27,7 +27,11 @@ def maintain_history(beneficiary: DataFrame, target: str, every: str | None = No
 
 
 def track_spend_threshold(
-    feeds: Tables, target: str, threshold: float = HIGH_COST, every: str | None = None
+    feeds: Tables,
+    target: str,
+    threshold: float = HIGH_COST,
+    every: str | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep and return the load at which each patient's yearly spending first passed ``threshold``.
 
@@ -41,16 +45,19 @@ def track_spend_threshold(
         .dropna()
     )
     spark = spending.sparkSession
-    ledger = LoadLog(spark, f"{target}/ledger")
+    by_patient = KeyBuckets((PATIENT,), buckets)
+    schema = by_patient.assign(spending).schema
+    ledger = LoadLog(spark, f"{target}/ledger", layout=by_patient.layout, schema=schema)
     accounts = KeyedTable(spark, f"{target}/crossings", _ACCOUNT)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*_ACCOUNT, _LOADED_AT).agg(F.expr(f"{TOTAL_PAID} AS amount"))
-        ledger.add(batch_id, sums)
-        entries = ledger.read([batch_id])
+        sums = batch.groupBy(*_ACCOUNT, _LOADED_AT).agg(F.expr(f"{TOTAL_PAID} AS payment_amount"))
+        ledger.add(batch_id, by_patient.assign(sums))
+        entries = ledger.read([batch_id]).drop(by_patient.column)
         earlier = [load for load in ledger.loads() if load != batch_id]
         if earlier:
-            entries = entries.unionByName(narrow_to_keys(ledger.read(earlier), entries, _ACCOUNT))
+            touched = by_patient.touched(ledger.read(earlier), entries)
+            entries = entries.unionByName(narrow_to_keys(touched, entries, _ACCOUNT))
         accounts.upsert(_crossings(entries, threshold), batch_id)
 
     run_streams(spark, {"crossings": spending.writeStream.foreachBatch(update)}, target, every)
@@ -61,10 +68,10 @@ def _crossings(entries: DataFrame, threshold: float) -> DataFrame:
     """Each account's first total above the threshold, null if there is none, and its last."""
     # An account has one entry per load run and batch. The frame takes in all entries of a run.
     by_load = f"PARTITION BY {', '.join(_ACCOUNT)} ORDER BY {_LOADED_AT}"
-    running = entries.selectExpr("*", f"{money.total('amount', by_load)} AS total")
+    running = entries.selectExpr("*", f"{money.total('payment_amount', by_load)} AS total")
     above_at = f"IF(total > {threshold!r}D, {_LOADED_AT}, NULL)"
     return running.groupBy(*_ACCOUNT).agg(
         F.expr(f"min({above_at}) AS crossed_at"),
         F.expr(f"min_by(total, {above_at}) AS total_at_crossing"),
-        F.expr(money.total("amount")).alias("final_total"),
+        F.expr(money.total("payment_amount")).alias("final_total"),
     )

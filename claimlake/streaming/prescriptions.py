@@ -10,28 +10,33 @@ from claimlake.operators.dedup import unseen_rows
 from claimlake.plans.audit import LATE_AFTER_DAYS
 from claimlake.plans.views import TOTAL_PAID, feed_services
 from claimlake.runtime import materialize
-from claimlake.sources.loads import KeyedTable, LoadLog
+from claimlake.sources.loads import DEFAULT_BUCKETS, KeyBuckets, KeyedTable, LoadLog
 from claimlake.streaming.runner import append_to, run_streams, update
 
 
-def pass_on_once(prescription: DataFrame, target: str, every: str | None = None) -> DataFrame:
+def pass_on_once(
+    prescription: DataFrame, target: str, every: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Store each distinct fill of a stream once, however late its copies come, and return them.
 
     With no limit on lateness, stream state would have to hold every fill forever. The stored
-    table already does, so each batch is checked against it instead.
+    table already does, so each batch is checked against the ``buckets`` of it that it touches.
     """
     spark = prescription.sparkSession
     fills = prescription.select(*business_columns(prescription))
-    stored = LoadLog(spark, f"{target}/fills", schema=fills.schema)
+    by_value = KeyBuckets(tuple(fills.columns), buckets)
+    schema = by_value.assign(fills).schema
+    stored = LoadLog(spark, f"{target}/fills", layout=by_value.layout, schema=schema)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         new = batch.distinct()
         if stored.loads():
-            new = unseen_rows(materialize(new), stored.read(), new.columns)
-        stored.add(batch_id, new)
+            new = materialize(new)
+            new = unseen_rows(new, by_value.touched(stored.read(), new), new.columns)
+        stored.add(batch_id, by_value.assign(new))
 
     run_streams(spark, {"fills": fills.writeStream.foreachBatch(append_new)}, target, every)
-    return stored.read().drop(LOAD_ID)
+    return stored.read().drop(LOAD_ID, by_value.column)
 
 
 def monitor_drug_spend(prescription: DataFrame, target: str, every: str | None = None) -> DataFrame:

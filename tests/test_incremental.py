@@ -5,18 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from claimlake.feeds import CLAIM_FEEDS, DEFAULT_RULES, FEEDS, PATIENT
+from claimlake.feeds import CLAIM_FEEDS, DEFAULT_RULES, FEEDS, PATIENT, STUDY_END
 from claimlake.incremental.claims import CurrentClaims
 from claimlake.incremental.history import PatientHistory
+from claimlake.incremental.layers import RefreshedTable, refresh_layers
 from claimlake.incremental.prescriptions import LAYOUT, growth_by_month, refresh_prescriptions
 from claimlake.incremental.relink import relink_claims
 from claimlake.incremental.summary import PatientSummary
 from claimlake.plans import gold, silver
 from claimlake.plans.layers import LAYOUTS
-from claimlake.sources.tables import write_table
+from claimlake.runtime import in_parallel, unique_name
+from claimlake.sources import catalog
+from claimlake.sources.tables import save, write_table
 from tests.brute_force import as_date, as_number
 from tests.comparing import assert_same_rows, files_in, rows_of
-from tests.made_up import bronze_table, dirty_rows
+from tests.made_up import bronze_frame, bronze_table, dirty_rows
 
 
 def random_batches(spark, feeds, count=3):
@@ -127,5 +130,81 @@ def test_a_relinked_fact_equals_a_rebuild(spark, dirty, tmp_path):
     # A stop while a year is being replaced can leave that year without its files.
     for lost in files_in(f"{path}/claim_year=2010"):
         Path(lost).unlink()
-    relink_claims(spark.read.parquet(path), path, snapshots, late, str(tmp_path / "second"))
+    relink_claims(spark.read.parquet(path), path, snapshots, late, str(tmp_path / "first"))
     assert_same_rows(spark.read.parquet(path), gold.fact_claims(claims, snapshots))
+
+
+def test_relinking_leaves_the_files_of_unchanged_years_alone(spark, tmp_path):
+    stays = [{PATIENT: "A", "clm_from_dt": "20090601"}, {PATIENT: "B", "clm_from_dt": "20100601"}]
+    claims = silver.unify_claims({"inpatient": bronze_frame(spark, "inpatient", *stays)})
+    late, path = bronze_frame(spark, "beneficiary", {PATIENT: "A"}), str(tmp_path / "fact")
+    stale = write_table(gold.fact_claims(claims, late.limit(0)), path, LAYOUTS["fact_claims"])
+    later_year = files_in(f"{path}/claim_year=2010")
+    assert relink_claims(stale, path, late, late, str(tmp_path / "staging")).count() == 1
+    assert files_in(f"{path}/claim_year=2010") == later_year
+
+
+def test_a_refresh_adds_further_fills_of_a_file_that_is_partly_stored(spark, tmp_path):
+    fills = bronze_frame(spark, "prescription", *({"pde_id": pde_id} for pde_id in "12345"))
+    write_table(silver.clean_prescriptions(fills.where("pde_id <= '3'")), str(tmp_path), LAYOUT)
+    assert refresh_prescriptions(str(tmp_path), fills.where("pde_id > '3'")).count() == 5
+
+
+def test_a_merge_opens_only_the_buckets_of_its_batch(spark, dirty, tmp_path):
+    history = PatientHistory(spark, str(tmp_path))
+    history.merge(dirty["beneficiary"])
+    stored = spark.read.parquet(f"{tmp_path}/changes")
+    own = stored.where(f"{PATIENT} = 'P1'").first().bucket_of_16
+    others = [name for name in files_in(tmp_path / "changes") if f"_16={own}/" not in name]
+    for name in others:
+        Path(name).write_text("corrupted on purpose, so that reading it would fail")
+    history.merge(bronze_frame(spark, "beneficiary", {PATIENT: "P1"}))
+    assert others and spark.read.parquet(f"{tmp_path}/changes/load_id=1").count() > 1
+
+
+@pytest.mark.parametrize("by_load_id", [False, True])
+def test_refreshed_layers_equal_a_rebuild_despite_late_loads_and_a_stop(
+    spark, dirty, tmp_path, monkeypatch, by_load_id
+):
+    name, lake = unique_name("claims"), f"{tmp_path}/lake"
+    catalog.create_database(spark, name)
+
+    def deliver(years):
+        def append(feed):
+            rows = dirty[feed].where(f"year(bronze_load_date) IN ({years})")
+            rows = rows.selectExpr("*", "year(bronze_load_date) AS load_id") if by_load_id else rows
+            save(rows, f"{tmp_path}/{feed}", mode="append")
+            catalog.register_table(spark, name, feed, f"{tmp_path}/{feed}", rows.schema)
+
+        in_parallel(spark, append, FEEDS)
+
+    def refresh():
+        return refresh_layers(spark, name, lake, name=name, as_of=STUDY_END)
+
+    def write_all_but_one(table, *change, write=RefreshedTable.write):
+        return 1 / 0 if table.name == "fact_claims" else write(table, *change)
+
+    deliver("2008, 2010")
+    refresh()
+    first_files = files_in(lake)
+    deliver("2009")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(RefreshedTable, "write", write_all_but_one)
+        refresh()
+    deliver("2011")
+    refresh()
+    all_files = files_in(lake)
+    refreshed = refresh()
+    assert first_files.items() < all_files.items() == files_in(lake).items()
+    assert any("load_id=0" in file for file in refreshed["fact_claims"].inputFiles())
+
+    cleaned = silver.store_silver(spark, dirty, f"{tmp_path}/silver", as_of=STUDY_END).tables
+    rebuilt = {**cleaned, **gold.store_gold(spark, cleaned, f"{tmp_path}/gold")}
+
+    def compare(table):
+        registered = spark.table(f"{name}_{'silver' if table in cleaned else 'gold'}.{table}")
+        assert refreshed[table].dtypes == rebuilt[table].dtypes
+        assert_same_rows(refreshed[table], rebuilt[table])
+        assert_same_rows(registered.select(*rebuilt[table].columns), rebuilt[table])
+
+    assert len(in_parallel(spark, compare, refreshed)) == 11
