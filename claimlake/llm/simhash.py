@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.documents import without_documents
 from claimlake.operators.graph import connected_components
-from claimlake.runtime import materialize_as_table
+from claimlake.runtime import materialize_as_table, shuffle_partitions
 
 BITS = 64
 HASH_SEED = 42
@@ -110,10 +110,12 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2, crowd: int = 16)
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-    masked = prints.select("*", F.explode(_longs(_variant_masks(max_distance))).alias("mask"))
+    # Each small row is about to become 64, which Spark cannot know when it sizes tasks.
+    spread = prints.repartition(shuffle_partitions(prints.sparkSession), "fingerprint")
+    masked = spread.select("*", F.explode(_longs(_variant_masks(max_distance))).alias("mask"))
     variants = masked.selectExpr("xxhash64(mask, fingerprint & mask) AS variant", "fingerprint")
     sizes = materialize_as_table(variants.groupBy("variant").count().where("count > 1"))
-    shared = materialize_as_table(variants.join(sizes, "variant"))
+    shared = materialize_as_table(variants.join(sizes.hint("shuffle_hash"), "variant"))
     ordinary = shared.where(F.col("count") <= crowd).drop("count")
     verified = ordinary.join(ordinary.withColumnRenamed("fingerprint", "other"), "variant").where(
         f"fingerprint < other AND bit_count(fingerprint ^ other) <= {max_distance}"
