@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -28,10 +28,12 @@ def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([0, *cuts.tolist(), len(sizes)] if len(sizes) else [])
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``CHUNK_BYTES`` of ``text``, which must not be null."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of ``text``, which must not be null."""
     for batch in batches:
-        for start, stop in chunk_bounds(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+        for start, stop in chunk_bounds(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[start:stop]
 
 
@@ -43,6 +45,20 @@ def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts end to end, with a space after each text, and the offsets."""
+    points = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.int32)
+    return points, offsets_of(np.array([len(text) + 1 for text in texts]))
+
+
+def map_characters(points: np.ndarray, value_of: Callable[[str], int], dtype: type) -> np.ndarray:
+    """``value_of`` each code point's character, asked once for each that occurs."""
+    present = np.flatnonzero(np.bincount(points))
+    values = np.zeros(present.max(initial=0) + 1, dtype)
+    values[present] = [value_of(chr(point)) for point in present]
+    return values.take(points)
+
+
 def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The bytes of ``data`` between consecutive item offsets, without a copy."""
     in_bytes = offsets.astype(np.int64) * data.itemsize

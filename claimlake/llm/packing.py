@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import byte_view, cut_bytes, expand, offsets_of, text_chunks
 from claimlake.llm.documents import ids_and_texts
-from claimlake.llm.tokenizer import Vocabulary
+from claimlake.llm.tokenizer import BatchTokenizer, Vocabulary
 
 Costs = Mapping[int, float]
 
@@ -25,6 +25,9 @@ SEQUENCE_SCHEMA = (
     " token_starts array<long>, lengths array<int>, input_ids array<int>"
 )
 
+# In more bytes, more of the words are repeats, which cost the tokenizer next to nothing.
+_TOKENIZED_AT_ONCE = 8 << 20
+
 
 def training_costs(
     capacities: Iterable[int], overhead: float = 64, attention_parity: float = 32_768
@@ -141,9 +144,9 @@ def _size_to_open(length: int, spare: list[tuple[int, int]], costs: Costs) -> in
 def _cut_pieces(
     vocabulary: Vocabulary, longest: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end_of_text = vocabulary.encoder(), vocabulary.end_of_text
-    for chunk in text_chunks(batches):
-        tokens, offsets = encoder.encode_all(chunk["text"])
+    tokenizer, end_of_text = BatchTokenizer(vocabulary), vocabulary.end_of_text
+    for chunk in text_chunks(batches, _TOKENIZED_AT_ONCE):
+        tokens, offsets = tokenizer.encode(chunk["text"])
         tokens = np.insert(tokens, offsets[1:], end_of_text)
         offsets += np.arange(len(offsets))
         doc, piece = expand(-(-np.diff(offsets) // longest))

@@ -1,4 +1,4 @@
-"""A byte-level BPE vocabulary, read from a tiktoken rank file."""
+"""A byte-level BPE vocabulary from a tiktoken rank file, applied to many texts at a time."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
-from claimlake.llm.words import WordEncoder
+from claimlake.llm.arrays import byte_view, cut_bytes, expand
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -20,6 +21,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Merging takes quadratic time in a word's length, so longer "words" are encoded in slices.
 _LONGEST_WORD = 4096
+# Texts are cut wherever a space follows a visible character, so no word can hold this.
+_SEPARATOR = "! "
+_SPACE, _NEWLINE, _DELETE = 0x20, 0x0A, 0x7F
 
 
 @dataclass(frozen=True)
@@ -43,22 +47,53 @@ class Vocabulary:
         """The narrowest type that holds every id."""
         return np.min_scalar_type(self.end_of_text)
 
-    def encoding(self) -> tiktoken.Encoding:
-        """The tokenizer itself. Special tokens in a text are ordinary text to it."""
+    def encoding(self, special_tokens: dict[str, int] | None = None) -> tiktoken.Encoding:
+        """The tokenizer for single texts."""
         lines = map(bytes.split, self.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         return tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens or {}
         )
 
-    def encoder(self) -> WordEncoder:
-        """A tokenizer for whole Arrow arrays of texts."""
-        encode = self.encoding().encode_ordinary
 
-        def encode_word(word: str) -> list[int]:
-            if len(word) <= _LONGEST_WORD:
-                return encode(word)
-            starts = range(0, len(word), _LONGEST_WORD)
-            return [token for at in starts for token in encode(word[at : at + _LONGEST_WORD])]
-
-        return WordEncoder(encode_word, self.dtype)
+class BatchTokenizer:
+    """Tokenizes Arrow arrays of texts, merging each distinct word of an array only once.
+
+    Texts are cut only where the split pattern cuts them too, so the tokens are those of the whole
+    text. Strings such as ``<|endoftext|>`` are ordinary text.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._separator, self._dtype = vocabulary.end_of_text, vocabulary.dtype
+        self._encoding = vocabulary.encoding({_SEPARATOR: self._separator})
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts end to end, and the offset of each text and of their end."""
+        data, text_offsets = byte_view(texts)
+        cuts = _word_cuts(data, text_offsets)
+        words = cut_bytes(data, cuts).dictionary_encode()
+        tokens, word_offsets = byte_view(self._encode_words(words.dictionary).take(words.indices))
+        offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // self._dtype.itemsize
+        return tokens.view(self._dtype), offsets
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        joined = _SEPARATOR.encode().join([*words.to_numpy(zero_copy_only=False), b""])
+        tokens = self._encoding.encode_to_numpy(joined.decode(), allowed_special="all")
+        ends = np.flatnonzero(tokens == self._separator)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return cut_bytes(np.delete(tokens, ends).astype(self._dtype), offsets)
+
+
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_offsets] = True
+    visible, space = (data > _SPACE) & (data < _DELETE), data == _SPACE
+    leads_word = space[:-1] & visible[1:] & ~is_cut[1:-1]
+    is_cut[1:-1] |= visible[:-1] & (space[1:] | (data[1:] == _NEWLINE))
+    is_cut[:-2] |= leads_word
+    cuts = np.flatnonzero(is_cut)
+    word, part = expand((np.diff(cuts) - 1) // _LONGEST_WORD)
+    slices = cuts[word] + (part + 1) * _LONGEST_WORD
+    while (within_character := data[slices] >> 6 == 0b10).any():
+        slices -= within_character
+    return np.insert(cuts, word + 1, slices)

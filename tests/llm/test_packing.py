@@ -9,12 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimlake.llm.packing import DEFAULT_COSTS, best_fit, pack_documents, training_costs
-from claimlake.llm.tokenizer import Vocabulary
+from claimlake.llm.tokenizer import BatchTokenizer, Vocabulary
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table, with_clashes
 
 VOCABULARY = Vocabulary.load()
-ENCODING, ENCODER = VOCABULARY.encoding(), VOCABULARY.encoder()
+ENCODING, TOKENIZER = VOCABULARY.encoding(), BatchTokenizer(VOCABULARY)
 SMALL = training_costs([32, 64, 256], overhead=4, attention_parity=1024)
 
 
@@ -29,9 +29,9 @@ def unpacked(sequences):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \n\t\r  as'1.é漢", max_size=14), max_size=4))
+@given(st.lists(st.text(" \n\t\r  as'1!é漢", max_size=14), max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
-    tokens, offsets = ENCODER.encode_all(pa.array(texts, pa.string()))
+    tokens, offsets = TOKENIZER.encode(pa.array(texts, pa.string()))
     split = [tokens[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
     assert split == [ENCODING.encode_ordinary(text) for text in texts]
 
@@ -65,7 +65,7 @@ def test_several_sizes_cost_less_than_the_largest_alone():
 
 def test_sequences_decode_to_the_documents(spark):
     texts = [prose(n, n) for n in range(80)] + ODD_TEXTS
-    texts += [prose("long", 30_000), "x" * 20_000, " " * 20_000, "<|endoftext|>"]
+    texts += [prose("long", 30_000), "漢" * 20_000, " " * 20_000, "<|endoftext|>"]
     docs = with_clashes(documents(spark, texts), "shard tokens token_start capacity")
     sequences = rows_of(pack_documents(docs, VOCABULARY, SMALL, shard_bytes=50_000))
     assert len({row["sequence_id"] for row in sequences}) == len(sequences)
