@@ -159,7 +159,8 @@ def audit_sample(bronze: Tables, seed: int = 0, percent: int = 1, at_least: int
         "clm_id",
         "payment_amount",
     )
-    counted = materialize_as_table(claims.groupBy(*claims.columns).agg(F.expr("count(*) AS copies")))
+    copies = F.expr("count(*) AS copies")
+    counted = materialize_as_table(claims.groupBy(*claims.columns).agg(copies))
     share = f"(sum(copies) * {percent:d} + 99) DIV 100"
     strata = counted.groupBy(*stratum).agg(
         F.expr("sum(copies) AS stratum_rows"),
@@ -186,8 +187,9 @@ def _tickets(counted: DataFrame, columns: Sequence[str], seed: int) -> DataFrame
     """One row for each of a row's ``copies``, with a ``ticket`` between 0 and 1."""
     # The hash passes over nulls, so it is also told where they are.
     values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    last = f"least(first + {_COPIES_AT_ONCE} - 1, copies)"
     return (
         counted.selectExpr("*", f"explode(sequence(1, copies, {_COPIES_AT_ONCE})) AS first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {_COPIES_AT_ONCE} - 1, copies))) n")
+        .selectExpr("*", f"explode(sequence(first, {last})) AS n")
         .selectExpr(*columns, f"xxhash64({seed:d}L, {values}, n) / pow(2, 64) + 0.5 AS ticket")
     )

@@ -45,7 +45,8 @@ class RefreshedTable:
         self.spark, self.name, self.schema = spark, name, schema
         layout = LAYOUTS.get(name, UNPARTITIONED)
         self._levels = (LOAD_ID, _REPLACES, *layout.partition_by)
-        self._log = LoadLog(spark, f"{layer}/{name}", layout=Layout(self._levels[1:], layout.regroup))
+        within_refresh = Layout(self._levels[1:], layout.regroup)
+        self._log = LoadLog(spark, f"{layer}/{name}", layout=within_refresh)
 
     def has(self, refresh: int) -> bool:
         """Whether a refresh has finished writing this table."""
@@ -110,7 +111,8 @@ def refresh_layers(
     present = catalog.open_tables(spark, bronze_database, FEEDS)
     absent = {feed: empty_table(spark, bronze_schema(DEFAULT_RULES[feed])) for feed in FEEDS}
     layers = _Layers(spark, {**absent, **present}, target, as_of)
-    taken, finished = (LoadLog(spark, f"{target}/bookmarks/{kind}") for kind in ("taken", "finished"))
+    taken = LoadLog(spark, f"{target}/bookmarks/taken")
+    finished = LoadLog(spark, f"{target}/bookmarks/finished")
 
     def carry(refresh: int) -> None:
         loads = taken.read([refresh])
@@ -146,12 +148,18 @@ class _Layers:
         self.spark, self.bronze, self.as_of = spark, bronze, as_of
         nothing = {feed: table.drop(LOAD_ID).limit(0) for feed, table in bronze.items()}
         cleaned = in_parallel(spark, partial(self._clean, bronze=nothing), silver.STANDARD_TABLES)
-        recipes = {**gold.RECIPES, _ACTIVITY: (gold.patient_activity, _sources(_ACTIVITY))}
-        built = in_parallel(spark, lambda n: recipes[n][0](*map(cleaned.get, recipes[n][1])), recipes)
-        self.tables = {
-            name: RefreshedTable(spark, f"{target}/{_layer_of(name)}", name, rows.schema.toNullable())
-            for name, rows in {**cleaned, **built}.items()
-        }
+
+        def open_table(name: str) -> RefreshedTable:
+            """A table's columns are those that its recipe makes of no rows."""
+            if name in cleaned:
+                rows = cleaned[name]
+            else:
+                build = gold.patient_activity if name == _ACTIVITY else gold.RECIPES[name][0]
+                rows = build(*map(cleaned.get, _sources(name)))
+            layer = f"{target}/{_layer_of(name)}"
+            return RefreshedTable(spark, layer, name, rows.schema.toNullable())
+
+        self.tables = in_parallel(spark, open_table, (*TABLES, _ACTIVITY))
 
     def apply(self, refresh: int, loads: dict[str, list[int]]) -> None:
         """Write what the given loads of each feed change, in every table that still lacks it."""
@@ -197,7 +205,8 @@ class _Layers:
             codes = "diagnosis_normalized"
             return _replacing(_merge_diagnoses(old(name), old(codes), new(codes)))
         if name == "dim_date":
-            days = stack([new("prescriptions_clean"), old(name).selectExpr("calendar_date srvc_dt")])
+            known_days = old(name).selectExpr("calendar_date AS srvc_dt")
+            days = stack([new("prescriptions_clean"), known_days])
             return _replacing(gold.dim_date(new("claims_unified"), days))
         if name == _ACTIVITY:
             activity = gold.patient_activity(*map(new, _sources(name)))

@@ -28,8 +28,8 @@ def relinked_years(
         snapshots: all patient snapshots, the late ones included.
         late_snapshots: those that the stored fact did not know.
     """
-    earliest = F.expr("year(min(bronze_load_date)) AS since")
-    late = materialize_as_table(late_snapshots.dropna(subset=PATIENT).groupBy(PATIENT).agg(earliest))
+    by_patient = late_snapshots.dropna(subset=PATIENT).groupBy(PATIENT)
+    late = materialize_as_table(by_patient.agg(F.expr("year(min(bronze_load_date)) AS since")))
     exposed = fact.where(F.col(year) >= F.lit(late.agg(F.min("since")).first()[0])).selectExpr(
         "*", "version_start_date AS old_version_start", "patient_version AS old_version"
     )

@@ -57,9 +57,8 @@ class _Baskets:
             combinations = laned.repartition(shuffle_partitions(laned.sparkSession), *meeting)
         later = "explode(filter(held, one -> one.item > element_at(items, -1))) AS next"
         grown = combinations.join(contents.hint("shuffle_hash"), meeting).selectExpr("*", later)
-        return grown.selectExpr(
-            "basket", "pieces", "concat(items, array(next.item)) AS items", "mask & next.mask AS mask"
-        )
+        items = "concat(items, array(next.item)) AS items"
+        return grown.selectExpr("basket", "pieces", items, "mask & next.mask AS mask")
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -131,7 +130,6 @@ def _prepare(members: DataFrame, min_baskets: int, min_share: Fraction) -> _Bask
     singles = materialize_as_table(
         expanded.selectExpr("basket", f"{pieces} AS pieces", "array(item) AS items", "mask")
     )
-    contents = singles.groupBy("basket", "pieces", F.expr("pmod(hash(items), pieces) AS piece")).agg(
-        F.expr("collect_list(struct(items[0] AS item, mask)) AS held")
-    )
+    by_piece = singles.groupBy("basket", "pieces", F.expr("pmod(hash(items), pieces) AS piece"))
+    contents = by_piece.agg(F.expr("collect_list(struct(items[0] AS item, mask)) AS held"))
     return _Baskets(total, needed, items, singles, materialize_as_table(contents), in_pieces)

@@ -197,7 +197,7 @@ class BronzeTable:
         def store_rejects() -> None:
             if unlisted := self._unlisted(_sent_columns(lines)):
                 fate = "kept" if self.widen else "discarded"
-                log.warning("Columns of %s that no rule lists are %s: %s", rule.feed, fate, unlisted)
+                log.warning("Unlisted columns of %s are %s: %s", rule.feed, fate, unlisted)
             self.quarantine.add(load_id, _rejects(lines))
 
         in_parallel(self.spark, call, [store_records, store_rejects])
@@ -269,11 +269,10 @@ def deduplicate_tables(bronze: Tables, target: str) -> DataFrame:
 def load_reconciliation(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per CSV file of a known feed, how many data lines are empty, rejected, copies or loaded."""
     lines = parse_lines(files.where(F.col("feed").isin(list(rules))), rules.values())
-    judged = materialize_as_table(
-        lines.selectExpr("file_path", "feed", "landed_at", "status", "isnull(line) AS top", "record")
-    )
+    outcome = ("status", "line IS NULL AS is_header", "record")
+    judged = materialize_as_table(lines.selectExpr("file_path", "feed", "landed_at", *outcome))
     seen = judged.groupBy("file_path", "feed").agg(
-        F.expr("count_if(NOT top) AS data_lines"),
+        F.expr("count_if(NOT is_header) AS data_lines"),
         F.expr(f"count_if(status = '{EMPTY}') AS empty_lines"),
         F.expr(f"count_if(status = '{ACCEPTED}') AS accepted_lines"),
     )

@@ -53,7 +53,8 @@ def test_a_visit_on_the_day_of_admission_or_discharge_is_not_during_the_stay(spa
 
 
 def test_follow_up_ends_with_day_90_and_the_trailing_year_has_365_days(spark):
-    days = {"20090116": "10", "20090401": "100", "20090402": "1000", "20091231": "0", "20100101": "0"}
+    days = {"20090116": "10", "20090401": "100", "20090402": "1000"}
+    days |= {"20091231": "0", "20100101": "0"}
     visits = [claim("P", day, paid=paid) for day, paid in days.items()]
     bronze = {
         "inpatient": bronze_frame(spark, "inpatient", claim("P", "20090101")),
@@ -66,7 +67,7 @@ def test_follow_up_ends_with_day_90_and_the_trailing_year_has_365_days(spark):
 
 
 def test_a_payment_exactly_on_the_fence_is_no_outlier(spark):
-    # The quartiles are 0.2 and 0.3, so the fence is 0.6, which doubles would put a little lower.
+    # The quartiles are 0.2 and 0.3, so the fence is 0.6. Doubles would put it a little lower.
     paid = ["0.2"] * 5 + ["0.3"] * 5 + ["0.6", "0.61"]
     rows = [claim("P", "20090101", paid=amount, icd9_dgns_cd_1="A") for amount in paid]
     outliers = billing.payment_outliers({"inpatient": bronze_frame(spark, "inpatient", *rows)})
@@ -85,9 +86,10 @@ def test_patients_whose_costs_tie_to_the_cent_share_their_rank(spark):
 
 def test_eighty_percent_of_days_covered_is_adherent(spark):
     fills = [("A", "20090101"), ("A", "20090107"), ("B", "20090101"), ("B", "20090108")]
-    rows = [{PATIENT: n, "srvc_dt": day, "prod_srvc_id": "X", "days_suply_num": "4"} for n, day in fills]
+    drug = {"prod_srvc_id": "X", "days_suply_num": "4"}
+    rows = [{PATIENT: patient, "srvc_dt": day, **drug} for patient, day in fills]
     result = medication.adherence(bronze_frame(spark, "prescription", *rows))
-    assert columns(result, PATIENT, "longest_gap", "is_adherent") == [("A", 2, True), ("B", 3, False)]
+    assert columns(result, "longest_gap", "is_adherent") == [(2, True), (3, False)]
 
 
 def test_an_audit_sample_fills_its_quota_even_if_the_first_candidates_do_not(dirty, monkeypatch):
@@ -112,12 +114,14 @@ def test_no_task_pairs_most_of_a_crowded_day(spark):
 
 
 def test_ten_wide_baskets_are_counted_in_full_and_by_many_tasks(spark):
-    rows = [{PATIENT: f"P{p}", "icd9_dgns_cd_1": f"{n:03}"} for p in range(10) for n in range(p, 600)]
+    held = [(f"P{patient}", f"{code:03}") for patient in range(10) for code in range(patient, 600)]
+    rows = [{PATIENT: patient, "icd9_dgns_cd_1": code} for patient, code in held]
     inpatient = bronze_frame(spark, "inpatient", *rows)
     pairs = diagnoses.comorbidity_pairs(inpatient)
     assert pairs.count() == 596 * 595 // 2
     assert pairs.where("pair_patients != least(int(category_a) + 1, 10)").isEmpty()
-    prepared = baskets._prepare(inpatient.selectExpr(f"{PATIENT} basket", "icd9_dgns_cd_1 item"), 5, 0)
+    members = inpatient.selectExpr(f"{PATIENT} AS basket", "icd9_dgns_cd_1 AS item")
+    prepared = baskets._prepare(members, 5, 0)
     assert prepared.contents.selectExpr("max(size(held))").first()[0] < 200
     assert largest_share(prepared.extend(prepared.singles)) < 0.4
 

@@ -128,3 +128,13 @@ def test_a_planted_anomaly_is_audited_first(bronze, column, fraud, signal):
     scores = anomalies.score_facilities({"outpatient": claims.withColumn(column, altered)})
     first = scores.where("audit_rank = 1").select("prvdr_num", "top_signal")
     assert first.collect() == [(suspect, signal)]
+
+
+def test_a_regions_unusual_facilities_stand_far_above_the_rest(spark, sample_dir):
+    ranked = queries.regional_provider_anomalies(spark, sample_dir)
+    claims = spark.read.parquet(f"{sample_dir}/regional_claims.parquet").where("prvdr_num != ''")
+    counted, highest, usual = ranked.selectExpr(
+        "sum(claim_count)", "max(anomaly_score)", "median(anomaly_score)"
+    ).first()
+    assert counted == claims.count()
+    assert highest > 4 * usual

@@ -196,7 +196,8 @@ def test_stream_and_batch_take_the_same_files_and_may_take_turns(spark, tmp_path
         folder = deliver(*wave)
         files.ingest_landing(spark, folder, streamed, rules=rules)
     batch_load(loaded)
-    by_stream, by_batch = (BronzeTable(spark, path, rules["carrier"]) for path in (streamed, loaded))
+    by_stream = BronzeTable(spark, streamed, rules["carrier"])
+    by_batch = BronzeTable(spark, loaded, rules["carrier"])
     assert (by_stream.read().count(), by_stream.quarantine.read().count()) == (4, 1)
     assert_same_rows(by_stream.quarantine.read(), by_batch.quarantine.read())
     batch_load(streamed)

@@ -108,8 +108,8 @@ def test_a_failure_among_parallel_actions_is_raised(spark):
 
 
 def test_registering_again_changes_partitions_without_dropping_the_table(spark, tmp_path):
-    def register(partitions):
-        catalog.register_table(spark, database, "t", str(tmp_path), rows.schema, ["key"], partitions)
+    def register(shown):
+        catalog.register_table(spark, database, "t", str(tmp_path), rows.schema, ["key"], shown)
         return sorted(row.value for row in spark.table(f"{database}.t").collect())
 
     database, rows = runtime.unique_name("test"), pairs(spark, "(1, 'a')", "(NULL, 'b')")
