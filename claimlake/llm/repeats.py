@@ -20,6 +20,7 @@ from claimlake.llm.spilling import PriorityQueue, SpillArea
 from claimlake.llm.suffix_sort import SuffixSorter
 from claimlake.operators.skew import null_safe_join
 from claimlake.runtime import materialize_as_table, scratch_folder, shuffle_partitions
+from claimlake.sources.paths import qualified_path
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _SEGMENT = ["anchor", "content"]
@@ -86,7 +87,7 @@ def remove_repeats(
     contested = _contested(distinct, min_bytes, sharding)
     pieces = _with_texts(texts, contested, "inner").mapInArrow(
         partial(_cut_pieces, min_bytes),
-        "doc_id long, text_hash long, start int, windows int, shard long, text binary",
+        "doc_id long, text_hash long, start int, windows int, shard int, text binary",
     )
     votes = (
         copied.selectExpr(*_DOCUMENT, "start", "reach AS windows", "1 AS vote")
@@ -174,14 +175,14 @@ def _with_texts(texts: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
 
 def _suffix_array_votes(pieces: DataFrame, min_bytes: int, sharding: Sharding) -> DataFrame:
     spark = pieces.sparkSession
-    folder = scratch_folder(spark, "suffix_queues")
+    folder = qualified_path(spark, scratch_folder(spark, "suffix_queues"))
 
     def vote(shard: typing.Iterator[pa.RecordBatch]) -> typing.Iterator[pa.RecordBatch]:
         with SpillArea(folder, sharding.memory_bytes) as area:
             yield from repeated_windows(shard, min_bytes, area)
 
     # Sorting costs far more per byte than Spark assumes, so it must not merge these tasks.
-    spread = pieces.repartitionById(shuffle_partitions(spark), F.col("shard").cast("int"))
+    spread = pieces.repartitionById(shuffle_partitions(spark), "shard")
     return spread.groupBy("shard").applyInArrow(vote, _VOTE_SCHEMA)
 
 
@@ -203,12 +204,14 @@ def _cut_pieces(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for chunk in text_chunks(batches):
         data, offsets = byte_view(chunk["text"])
         row, shard, start, windows = _stretch_columns(chunk, "shard", "start", "windows")
-        first = np.flatnonzero(run_starts(row, shard, start - offsets_of(windows)[:-1]))
-        row, start, windows = row[first], start[first], np.add.reduceat(windows, first)
+        # Segments whose bytes overlap are shorter as one piece. The windows between do no harm.
+        opens = run_starts(row, shard) | (start >= np.roll(start + windows, 1) + min_bytes)
+        first, stop = np.flatnonzero(opens), (start + windows)[np.roll(opens, -1)]
+        row, start, windows = row[first], start[first], stop - start[first]
         at = offsets[row] + start
         texts = [data[a:b].tobytes() for a, b in zip(at, at + windows + min_bytes - 1)]
         piece = _stretches_of(chunk, row, start, windows)
-        piece = piece.append_column("shard", pa.array(shard[first]))
+        piece = piece.append_column("shard", pa.array(shard[first], pa.int32()))
         yield piece.append_column("text", pa.array(texts, pa.binary()))
 
 

@@ -21,8 +21,10 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     if not len(keys):
         return np.arange(0)
     shifted, index_bits = keys - np.int64(keys.min()), len(keys).bit_length()
-    if int(shifted.max()).bit_length() + index_bits > 63:
-        return np.argsort(keys, kind="stable")
+    highest = int(shifted.max())
+    if highest < 1 << 16 or highest.bit_length() + index_bits > 63:
+        # NumPy sorts keys of up to 16 bits by radix.
+        return np.argsort(shifted.astype(np.min_scalar_type(highest)), kind="stable")
     # Sorting plain numbers is several times faster than sorting indexes by them.
     return np.sort(shifted << index_bits | np.arange(len(keys))) & ((1 << index_bits) - 1)
 
