@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -11,19 +11,28 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.llm.arrays import GOLDEN, text_chunks
+from claimlake.llm.arrays import (
+    GOLDEN,
+    code_points,
+    extend_hash,
+    map_characters,
+    run_starts,
+    text_chunks,
+)
 from claimlake.llm.documents import ids_and_texts, without_documents
-from claimlake.llm.words import WordEncoder
 from claimlake.runtime import materialize_as_table
 
-# A run of letters, marks and digits; in scripts that are written without spaces, one character.
-_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
-_WORD = regex.compile(rf"[{_UNSPACED}]|[[\p{{L}}\p{{M}}\p{{N}}]--[{_UNSPACED}]]+", regex.V1)
+# A word is a run of letters, marks and digits; in scripts written without spaces, one character.
+_WORD_CHARACTER = regex.compile(r"[\p{L}\p{M}\p{N}]")
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]")
+_OUTSIDE, _WITHIN, _ALONE = range(3)
+
+# Few enough bytes for the arrays made from them to stay in the processor's cache.
+_HASHED_AT_ONCE = 128 << 10
 
 # The Bloom filter has at most 2^22 cells of 64 bits, so 32 MiB however large the benchmark is.
 # A seed's top bits choose the cell, and the six bits at each shift choose one bit in it.
@@ -76,9 +85,21 @@ def hashed_positions(mask: str) -> list[int]:
 DEFAULT_SEEDS = SeedFamily()
 
 
-def normalized_words(text: str) -> list[str]:
-    """The words of a text, without regard to case, punctuation or Unicode compatibility forms."""
-    return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
+def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A nonzero hash of each word of all texts, and the offset of each text and of their end.
+
+    Case, punctuation and Unicode compatibility forms make no difference.
+    """
+    folded = [unicodedata.normalize("NFKC", text).casefold() for text in texts]
+    points, offsets = code_points(folded)
+    kind = map_characters(points, _kind_of, np.uint8)
+    opens = (kind == _ALONE) | ((kind == _WITHIN) & run_starts(kind))
+    in_word = kind != _OUTSIDE
+    starts = np.flatnonzero(opens[in_word])
+    characters = points[in_word].astype(np.uint64)
+    place = np.arange(len(characters)) - np.repeat(starts, np.diff(starts, append=len(characters)))
+    placed = extend_hash(extend_hash(place.view(np.uint64) << 21, characters), GOLDEN)
+    return np.add.reduceat(placed, starts) | 1, np.searchsorted(np.flatnonzero(opens), offsets)
 
 
 def find_overlaps(
@@ -100,7 +121,7 @@ def find_overlaps(
         family: the masks and the tolerance.
 
     Returns:
-        ``doc_id``, ``item_id``, ``first_word`` (from 0, among the document's normalized words)
+        ``doc_id``, ``item_id``, ``first_word`` (from 0, among the document's ``word_hashes``)
         and ``n_words``. Clean documents and empty tables give no rows.
     """
     item_seeds = _seeds(ids_and_texts(benchmark, "item_id"), family, None).select(
@@ -134,17 +155,18 @@ def _seeds(texts: DataFrame, family: SeedFamily, bloom: Broadcast | None) -> Dat
     return texts.mapInArrow(partial(_hash_seeds, family, bloom), schema)
 
 
-def _word_hashes(text: str) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(word.encode()) or 1 for word in normalized_words(text)]
+def _kind_of(character: str) -> int:
+    if _UNSPACED.match(character):
+        return _ALONE
+    return _WITHIN if _WORD_CHARACTER.match(character) else _OUTSIDE
 
 
 def _hash_seeds(
     family: SeedFamily, bloom: Broadcast | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(_word_hashes, np.uint64)
     reach = np.arange(-family.lead, family.window)
-    for chunk in text_chunks(batches):
-        words, offsets = encoder.encode_all(chunk["text"])
+    for chunk in text_chunks(batches, _HASHED_AT_ONCE):
+        words, offsets = word_hashes(chunk["text"].to_pylist())
         for number, mask in enumerate(family.masks):
             seeds = np.full(max(0, len(words) - len(mask) + 1), number, np.uint64)
             for at in hashed_positions(mask):

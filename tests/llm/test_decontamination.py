@@ -1,11 +1,13 @@
 """Spaced seeds find exactly the overlaps that comparing every alignment finds."""
 
 import random
+import re
+import unicodedata
 from itertools import combinations
 
 import pytest
 
-from claimlake.llm.decontamination import SeedFamily, decontaminate, find_overlaps, normalized_words
+from claimlake.llm.decontamination import SeedFamily, decontaminate, find_overlaps
 from claimlake.operators.dedup import BROADCAST_KEYS_SETTING
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table, with_clashes, with_words
@@ -25,6 +27,10 @@ def covered_words(overlaps):
     )
 
 
+def normalized_words(text):
+    return re.findall(r"[漢字]|[^\W漢字]+", unicodedata.normalize("NFKC", text).casefold())
+
+
 def brute_force(texts, benchmark):
     covered = set()
     for doc_id, words in enumerate(normalized_words(text or "") for text in texts):
@@ -47,8 +53,9 @@ def test_any_two_substitutions_are_tolerated_but_no_three(spark):
 
 def test_overlaps_agree_with_comparing_every_alignment(spark):
     rng = random.Random(0)
-    benchmark = [prose(n, n) for n in (3, 6, 7, 12, 13, 14, 30, 60, 60)] + ODD_TEXTS + ["la " * 30]
-    texts = [*ODD_TEXTS, "la " * 200, ITEM[:40], ITEM[40:]]
+    benchmark = [prose(n, n) for n in (3, 6, 7, 12, 13, 14, 30, 60, 60)] + ODD_TEXTS
+    benchmark += ["la " * 30, "漢字" * 4]
+    texts = [*ODD_TEXTS, "ＬＡ " * 200, "字漢" * 9, ITEM[:40], ITEM[40:]]
     for number in range(90):
         changed = {rng.randrange(60): "zzz" for _ in range(number % 12)}
         passage = with_words(benchmark[number % 9], changed)
