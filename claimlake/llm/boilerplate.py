@@ -61,7 +61,8 @@ def drop_boilerplate(
     """
     by_host = boilerplate_lines(pages, host, ratio, min_pages).groupBy("host_hash")
     lists = materialize_as_table(by_host.agg(F.collect_list("line_hash").alias("unwanted")))
-    if (lists.agg(F.sum(F.size("unwanted"))).first()[0] or 0) <= broadcast_limit(pages.sparkSession):
+    listed_lines = lists.agg(F.sum(F.size("unwanted"))).first()[0] or 0
+    if listed_lines <= broadcast_limit(pages.sparkSession):
         lists = F.broadcast(lists)
     wrapped = pages.select(_host_hash(host), F.struct("*").alias("page"))
     split = wrapped.join(lists, "host_hash", "left").withColumn("lines", _lines("page.text"))
@@ -74,9 +75,7 @@ def drop_boilerplate(
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
         "n_lines_removed": F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)),
     }
-    given = [
-        results.pop(name.lower(), F.col("page")[name]).alias(name) for name in pages.columns
-    ]
+    given = [results.pop(name.lower(), F.col("page")[name]).alias(name) for name in pages.columns]
     return cleaned.select(*given, *(value.alias(name) for name, value in results.items()))
 
 

@@ -155,15 +155,16 @@ def with_turns(records: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS)
         F.struct("*").alias("row"), recognize(F.col("record").cast("binary")).alias("match")
     )
     # A generator keeps Spark from parsing the record again for every field that a layout reads.
-    parsed = recognized.select("*", F.explode(F.array(F.try_parse_json("row.record"))).alias("json"))
+    parsed = recognized.withColumn("json", F.explode(F.array(F.try_parse_json("row.record"))))
     layout = F.when(F.col("json").isNotNull(), F.col("match.layout"))
     turns = F.lit(None).cast("array<struct<role: string, text: string>>")
     for known in layouts:
         parts = F.array_compact(F.array(*(part.turns(F.col("json")) for part in known.parts)))
         turns = F.when(layout == known.name, F.flatten(parts)).otherwise(turns)
     results = {"fingerprint": F.col("match.fingerprint"), "layout": layout, "turns": turns}
+    others = [name for name in records.columns if name.lower() not in results]
     return parsed.select(
-        *(F.col("row")[name].alias(name) for name in records.columns if name.lower() not in results),
+        *(F.col("row")[name].alias(name) for name in others),
         *(value.alias(name) for name, value in results.items()),
     )
 

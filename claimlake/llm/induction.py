@@ -102,8 +102,8 @@ class Step:
         owner, self._depth = expand(_reach(self._symbols, offsets, ceiling))
         self._at = offsets[owner] + self._depth
         self._context_length = offsets[owner + 1] - self._at
-        seeded = tuples["seeded"].to_numpy()[owner]
-        self._origin = np.where(self._depth > 0, np.int8(_HERE), _SEEDED * seeded)
+        given = np.where(tuples["seeded"].to_numpy(), _SEEDED, _EARLIER).astype(np.int8)
+        self._origin = np.where(self._depth > 0, _HERE, given[owner])
         self.symbol = self._symbols[self._at]
         self.position = tuples["position"].to_numpy()[owner] - self._depth
         index = np.arange(len(owner))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from claimlake.llm.arrays import GOLDEN, byte_view, chunk_bounds, extend_hash, offsets_of
+from claimlake.llm.arrays import GOLDEN, chunk_bounds, code_points, extend_hash, map_characters
 
 # Sorted 64-bit hashes, and the value that belongs to each.
 HashArray = tuple[np.ndarray, np.ndarray]
@@ -19,6 +19,8 @@ CharacterModel = tuple[HashArray, HashArray]
 
 _SYMBOLS_AT_ONCE = 1 << 20
 _GAP = ord(" ")
+# Added to the code points of combining marks, which belong to words but are no letters.
+_MARK = 1 << 21
 # What the shortest context backs off to: an even choice among about as many letters as exist.
 _UNSEEN_PROBABILITY = 2.0**-17
 
@@ -107,30 +109,29 @@ def cross_entropies(
     for grams in grams_of(texts, order):
         symbols[grams.rows] += np.diff(grams.starts, append=len(grams.indices))
         for column, chance in enumerate(probabilities(models, grams.distinct)):
-            bits[grams.rows, column] -= np.add.reduceat(np.log2(chance)[grams.indices], grams.starts)
+            by_symbol = np.log2(1 / chance)[grams.indices]
+            bits[grams.rows, column] += np.add.reduceat(by_symbol, grams.starts)
     return bits / np.maximum(symbols, 1)[:, None], symbols
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The normalized code points of all texts end to end, and the offsets of the texts."""
-    points = np.frombuffer(str(byte_view(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)
-    offsets = offsets_of(pc.utf8_length(texts).to_numpy())
-    points = np.insert(points, offsets[1:], _GAP).astype(np.intp)
-    offsets += np.arange(len(offsets))
-    occurrences = np.bincount(points)
-    symbol_of, is_letter = np.full(len(occurrences), _GAP, np.uint32), occurrences < 0
-    for point in np.flatnonzero(occurrences).tolist():
-        kind = unicodedata.category(chr(point))[0]
-        if kind in "LM":
-            symbol_of[point], is_letter[point] = ord(chr(point).lower()[0]), kind == "L"
-    symbols = symbol_of[points]
+    points, offsets = code_points(texts.to_pylist())
+    symbols = map_characters(points, _symbol_of, np.uint32)
+    has_letter = np.logical_or.reduceat((symbols != _GAP) & (symbols < _MARK), offsets[:-1])
     keep = symbols != _GAP
     keep[1:] |= keep[:-1].copy()
-    keep &= np.repeat(np.logical_or.reduceat(is_letter[points], offsets[:-1]), np.diff(offsets))
+    keep &= np.repeat(has_letter, np.diff(offsets))
     kept = np.flatnonzero(keep)
     return symbols[kept], np.searchsorted(kept, offsets)
 
 
+def _symbol_of(character: str) -> int:
+    if character.isalpha():
+        return ord(character.lower()[0])
+    return _MARK + ord(character) if unicodedata.category(character)[0] == "M" else _GAP
+
+
 def _shifted(
     symbols: np.ndarray, offsets: np.ndarray, start: int, stop: int, by: int
 ) -> np.ndarray:

@@ -121,7 +121,7 @@ def best_fit(lengths: Sequence[int], costs: Costs) -> list[Bin]:
         if target.used < target.capacity:
             insort(rooms, (target.capacity - target.used, chosen))
     for packed in bins:
-        _, packed.capacity = min((cost, size) for size, cost in costs.items() if size >= packed.used)
+        packed.capacity = min(sorted(size for size in costs if size >= packed.used), key=costs.get)
     return bins
 
 

@@ -71,7 +71,8 @@ def _segments(
         anchors = _rolling_minima(hashes, window_bytes - anchor_bytes + 1)
         opens = run_starts(anchors)
         opens[1:] |= hashes[: len(anchors) - 1] == anchors[:-1]
-        opens[edges[np.searchsorted(edges, start) : np.searchsorted(edges, stop + 1)] - start] = True
+        first_edge, last_edge = np.searchsorted(edges, [start, stop + 1])
+        opens[edges[first_edge:last_edge] - start] = True
         cuts = start + np.flatnonzero(opens)
         row = np.searchsorted(offsets, cuts[:-1], "right") - 1
         inside = np.flatnonzero(cuts[:-1] < ends[row])

@@ -84,9 +84,9 @@ def near_duplicate_groups(
     smallest = materialize_as_table(by_component.agg(F.min("first").alias("smallest")))
     groups = firsts.join(linked.join(smallest, "component"), "fingerprint", "left")
     labels = groups.select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
-    return prints.join(materialize_as_table(labels), "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    labelled = prints.join(materialize_as_table(labels), "fingerprint")
+    in_hex = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    return labelled.select("doc_id", in_hex, "component_id")
 
 
 def drop_near_duplicates(
@@ -141,7 +141,7 @@ def _meet_halfway(prints: DataFrame, max_distance: int) -> DataFrame:
 
     near = max_distance // 2
     firsts = points(near).groupBy("point").agg(F.min("fingerprint").alias("other"))
-    met = points(max_distance - near).join(firsts, "point")
+    met = points(max_distance - near).join(firsts.hint("shuffle_hash"), "point")
     return met.where("fingerprint != other").drop("point")
 
 

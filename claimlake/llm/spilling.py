@@ -90,7 +90,8 @@ class SpillArea:
         with self._filesystem.open_output_stream(path, compression=None) as file:
             self._batches_in_file[path] = len(self._held)
             for ticket, batch in self._held.items():
-                self._spilled[ticket] = path, file.tell(), file.write(batch.serialize()), batch.schema
+                offset, size = file.tell(), file.write(batch.serialize())
+                self._spilled[ticket] = path, offset, size, batch.schema
         self.spilled_bytes += self._held_bytes
         self._held, self._held_bytes = {}, 0
 

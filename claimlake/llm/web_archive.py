@@ -102,16 +102,17 @@ def read_pages(spark: SparkSession, folder: str, *from_payload: Column) -> DataF
         return read.where(F.col("record_type") == record_type)
 
     stored = records("response", "record_id", "payload")
-    responses = materialize_as_table(stored.select("record_id", *page, *from_payload or ["payload"]))
-    originals = responses.drop("url", "record_type").dropDuplicates(["record_id"])
+    wanted = from_payload or ["payload"]
+    responses = materialize_as_table(stored.select("record_id", *page, *wanted))
+    originals = responses.drop("url", "record_type").withColumnRenamed("page_id", "refers_to")
+    originals = materialize_as_table(originals.dropDuplicates(["record_id"]))
     revisits = records("revisit", "refers_to").select(F.col("refers_to").alias("record_id"), *page)
-    resolved = revisits.join(
-        materialize_as_table(originals.withColumnRenamed("page_id", "refers_to")), "record_id", "left"
-    )
+    resolved = revisits.join(originals, "record_id", "left")
     return resolved.unionByName(responses, allowMissingColumns=True).drop("record_id")
 
 
 def _record_id(page_id: str, date: str) -> Column:
     """A name-based UUID, so that a retried task and a revisit arrive at the same id."""
     name = F.md5(F.concat_ws(" ", F.lit(date), page_id, "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

@@ -24,7 +24,8 @@ ODD_TEXTS = [None, "", " \t\n", "one", "12 34 !?", "İ ǅ ß 漢字 😀", "a\x0
 def prose(seed: object, words: int, lang: str = "ka") -> str:
     """The same invented words for the same seed."""
     rng = random.Random(str(seed))
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 4))) for _ in range(words))
+    syllables = (rng.choices(SYLLABLES[lang], k=rng.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def with_words(text: str, replaced: dict[int, str]) -> str:

@@ -56,7 +56,8 @@ def test_cross_entropy_agrees_with_the_textbook_recursion(monkeypatch, symbols_a
 
 def test_held_out_documents_are_identified_and_kept(spark, sample_dir):
     predicted = queries.predicted_languages(spark, sample_dir)
-    rows = rows_of(predicted.where("held_out").join(read_table(spark, sample_dir, "documents"), "doc_id"))
+    docs = read_table(spark, sample_dir, "documents")
+    rows = rows_of(predicted.where("held_out").join(docs, "doc_id"))
     assert all(0 <= row["score"] <= 1 for row in rows)
     assert np.mean([row["lang_pred"] == row["lang"] for row in rows]) > 0.97
     assert np.mean([row["rejected"] for row in rows]) < 0.02

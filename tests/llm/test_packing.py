@@ -22,7 +22,8 @@ def unpacked(sequences):
     pieces = defaultdict(list)
     for sequence in sequences:
         tokens = iter(sequence["input_ids"])
-        for doc_id, start, length in zip(*map(sequence.get, ["doc_ids", "token_starts", "lengths"])):
+        placed = zip(sequence["doc_ids"], sequence["token_starts"], sequence["lengths"])
+        for doc_id, start, length in placed:
             pieces[doc_id].append((start, [next(tokens) for _ in range(length)]))
         assert next(tokens, None) is None
     return {doc_id: [piece for _, piece in sorted(found)] for doc_id, found in pieces.items()}

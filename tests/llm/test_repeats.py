@@ -10,7 +10,7 @@ import pytest
 
 from claimlake.llm import queries
 from claimlake.llm.repeats import Sharding, remove_repeats
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table, with_clashes, with_words
 
 
@@ -42,7 +42,8 @@ def hard_rows(width):
     halves = prose("halves", 99)[: 2 * width - 2]
     texts += [halves[: width - 1], halves[width - 1 :], halves, f"{prose(1.5, 60)}|" * 2]
     texts += ["".join(rng.choices("xy", k=400)) for _ in range(5)]
-    return [*enumerate(texts), (None, prose("n", 50)), (0, prose("z", 50)), *[(-1, prose("r", 50))] * 2]
+    odd_ids = [(None, prose("n", 50)), (0, prose("z", 50)), *[(-1, prose("r", 50))] * 2]
+    return [*enumerate(texts), *odd_ids]
 
 
 @pytest.mark.parametrize(
@@ -78,4 +79,4 @@ def test_the_query_digests_what_is_kept_of_the_sample(spark, sample_dir):
 
 @pytest.mark.parametrize("texts", [[], [None], [prose(0, 100)]])
 def test_nothing_to_remove(spark, texts):
-    assert rows_of(remove_repeats(documents(spark, texts))) == list(brute_force(enumerate(texts), 200))
+    assert_same_rows(remove_repeats(documents(spark, texts)), brute_force(enumerate(texts), 200))

@@ -50,7 +50,9 @@ def test_groups_agree_with_comparing_all_pairs(spark, split_hot_keys):
     assert sorted(simhash.near_duplicate_groups(docs, crowd=4).collect()) == expected
 
 
-@pytest.mark.parametrize(("bits", "crowd"), [(0, 3), (1, 3), (2, 1), (2, 3), (2, 999), (3, 5), (4, 9)])
+@pytest.mark.parametrize(
+    ("bits", "crowd"), [(0, 3), (1, 3), (2, 1), (2, 3), (2, 999), (3, 5), (4, 9)]
+)
 def test_no_connection_is_lost_however_crowded_the_variants(spark, bits, crowd):
     rng = random.Random(bits)
     unsigned = [rng.getrandbits(64) for _ in range(8)]

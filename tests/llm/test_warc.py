@@ -43,7 +43,8 @@ RECORDS = [
 def read_here(path, *filters, columns=SCHEMA, **options):
     reader = WarcReader(StructType.fromDDL(columns), {"path": str(path), **options})
     assert list(reader.pushFilters(list(filters))) == []
-    return [[row for batch in reader.read(part) for row in batch.to_pylist()] for part in reader.partitions()]
+    partitions = map(reader.read, reader.partitions())
+    return [[row for batch in batches for row in batch.to_pylist()] for batches in partitions]
 
 
 def test_the_sample_pages_come_back_with_their_digests(spark, sample_dir):
