@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.functions.quoting import identifier
 from claimlake.operators.ordered import Scan, scan_in_order
 from claimlake.operators.skew import HotKeys, find_hot_keys
 
@@ -31,7 +32,8 @@ def every_version(
     on one day give an empty interval.
     """
     scan = Scan(sums={version: F.lit(1)}, following={"_next": F.struct(start)})
-    return _with_validity(scan_in_order(snapshots, [key], order, scan, hot), start, version)
+    scanned = scan_in_order(snapshots, [key], _quoted(order), scan, hot)
+    return _with_validity(scanned, start, version)
 
 
 def changed_versions(
@@ -51,7 +53,7 @@ def changed_versions(
     compare = Scan(
         sums={"_position": F.lit(1)}, totals={"_snapshots": F.lit(1)}, previous={"_before": state}
     )
-    compared = scan_in_order(snapshots, [key], order, compare, hot)
+    compared = scan_in_order(snapshots, [key], _quoted(order), compare, hot)
     openers = compared.where(~state.eqNullSafe(F.col("_before"))).drop("_before")
     link = Scan(sums={version: F.lit(1)}, following={"_next": F.struct(start, "_position")})
     runs = scan_in_order(openers, [key], ["_position"], link, hot).withColumn(
@@ -69,13 +71,13 @@ def attribute_changes(
     """
     scan = Scan(sums={version: F.lit(1)}, previous={"_before": F.array(*tracked)})
     return (
-        scan_in_order(snapshots, [key], order, scan)
+        scan_in_order(snapshots, [key], _quoted(order), scan)
         .withColumn("_after", F.array(*tracked))
         .where("_before != _after")
         .selectExpr("*", "posexplode(_before) AS (_index, old_value)")
         .where("NOT old_value <=> _after[_index]")
         .select(
-            *snapshots.columns,
+            *_quoted(snapshots.columns),
             F.col(version).cast("int"),
             F.get(F.lit(list(tracked)), "_index").alias("column_name"),
             "old_value",
@@ -84,6 +86,11 @@ def attribute_changes(
     )
 
 
+def _quoted(names: Sequence[str]) -> list[str]:
+    """Senders' column names may hold a point, which Spark would otherwise read as a path."""
+    return [identifier(name) for name in names]
+
+
 def _with_validity(versions: DataFrame, start: str, version: str) -> DataFrame:
     return versions.withColumns(
         {

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.functions.quoting import identifier
 from claimlake.operators.skew import HotKeys, find_hot_keys, null_safe_join
 from claimlake.runtime import materialize, shuffle_partitions
 
@@ -106,7 +107,7 @@ def _scan_slices(
         return F.when(F.isnull(edge), F.col(_carried(name))).otherwise(F.col(name)).alias(name)
 
     return null_safe_join(local, carries, [*keys, _SLICE]).select(
-        *rows.columns,
+        *map(identifier, rows.columns),
         *((F.col(name) + F.zeroifnull(_carried(name))).alias(name) for name in scan.sums),
         *(F.col(_carried(name)).alias(name) for name in scan.totals),
         *(across("_has_previous", name) for name in scan.previous),

@@ -105,7 +105,7 @@ class BronzeTable:
                 self._store(load_id, keep_copies)
         new = files.where(f"feed = {literal(self.rule.feed)} AND {IS_CSV}")
         if noted:
-            new = null_safe_join(new, self.ledger.read().select(*_DELIVERY), _DELIVERY, "left_anti")
+            new = null_safe_join(new, self._settled_files(), _DELIVERY, "left_anti")
             if new.isEmpty():
                 log.info("No new files for %s", self.rule.feed)
                 return
@@ -152,6 +152,13 @@ class BronzeTable:
         counted = origins.join(counts, "column_name", "left").fillna(0)
         return counted.select(*origins.columns, "row_count", "value_count", "distinct_count")
 
+    def _settled_files(self) -> DataFrame:
+        """The deliveries in the ledger, but for those that vanished between listing and reading."""
+        attempt = ["file_path", LOAD_ID]
+        unopened = self.quarantine.read().where("reason = 'cannot_open'").select(*attempt, "reason")
+        noted = self.ledger.read().join(unopened, attempt, "left")
+        return noted.where("reason IS NULL OR size_bytes IS NULL").select(*_DELIVERY)
+
     def _records(self, rule: FeedRule) -> LoadLog:
         return LoadLog(self.spark, f"{self.target}/{rule.feed}", schema=bronze_schema(rule))
 

@@ -33,7 +33,7 @@ def ingest_landing(
 
     At each tick the folder is listed and held against the tables' ledgers, as in a batch load, so
     the two take the same files and may take turns. Spark's file source would pass over empty
-    files and names that start with a dot or an underscore.
+    files and names that start with a dot or an underscore. Files must appear whole, as by a rename.
     """
     tables = {feed: BronzeTable(spark, target, rule) for feed, rule in rules.items()}
 

@@ -103,8 +103,9 @@ def test_a_missing_file_blocks_nothing_and_is_loaded_once_it_turns_up(spark, tmp
     table.load(listed)
     table.load(listed)
     assert table.read().count() == 120
-    assert table.quarantine.read().select("reason").collect() == [("cannot_open",)]
-    table.load(landing.list_landing(spark, made_up.write_files(tmp_path / "landing", contents)))
+    assert table.quarantine.read().select("reason").collect() == [("cannot_open",)] * 2
+    made_up.write_files(tmp_path / "landing", contents)
+    table.load(listed)
     assert table.read().count() == 240
 
 

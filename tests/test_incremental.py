@@ -168,6 +168,7 @@ def test_refreshed_layers_equal_a_rebuild_despite_late_loads_and_a_stop(
 ):
     name, lake = unique_name("claims"), f"{tmp_path}/lake"
     catalog.create_database(spark, name)
+    dirty = {feed: rows.selectExpr("*", "'x' AS `sender's no.`") for feed, rows in dirty.items()}
 
     def deliver(years):
         def append(feed):
@@ -205,6 +206,6 @@ def test_refreshed_layers_equal_a_rebuild_despite_late_loads_and_a_stop(
         registered = spark.table(f"{name}_{'silver' if table in cleaned else 'gold'}.{table}")
         assert refreshed[table].dtypes == rebuilt[table].dtypes
         assert_same_rows(refreshed[table], rebuilt[table])
-        assert_same_rows(registered.select(*rebuilt[table].columns), rebuilt[table])
+        assert_same_rows(registered.to(rebuilt[table].schema), rebuilt[table])
 
     assert len(in_parallel(spark, compare, refreshed)) == 11

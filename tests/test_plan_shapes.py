@@ -5,6 +5,8 @@ import re
 import pytest
 
 from claimlake.analytics import billing, medication, stays
+from claimlake.incremental.history import PatientHistory
+from claimlake.operators import asof
 from claimlake.plans import gold, silver, validation, views
 from claimlake.sources.landing import packed_landing
 from claimlake.sources.tables import read_table
@@ -19,6 +21,18 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def counting_reads(spark):
+    """Wrap a table, and get with it a function that tells how often it has been read."""
+
+    def wrap(table):
+        rows, size = spark.sparkContext.accumulator(0), table.count()
+        counted = table.mapInArrow(lambda part: (rows.add(len(b)) or b for b in part), table.schema)
+        return counted, lambda: rows.value / size
+
+    return wrap
+
+
 def steps(text):
     return re.findall(r"^\(\d+\) (\w+)", text, re.MULTILINE)
 
@@ -74,3 +88,30 @@ def test_validation_shuffles_no_lines_and_runs_no_python(spark, dirty_dir, plan)
     (shuffled,) = re.findall(r"\) Exchange\nInput .*", text)
     assert not re.search(r"\b(lines|file_content)#", shuffled)
     assert not [step for step in steps(text) if "Python" in step or "Arrow" in step]
+
+
+def test_the_audit_sample_reads_the_claims_once(dirty, counting_reads):
+    claims, reads = counting_reads(dirty["inpatient"])
+    billing.audit_sample({"inpatient": claims}).collect()
+    assert reads() == 1
+
+
+def test_a_merge_reads_its_batch_once(spark, dirty, counting_reads, tmp_path):
+    history = PatientHistory(spark, str(tmp_path))
+    history.merge(dirty["beneficiary"])
+    batch, reads = counting_reads(dirty["beneficiary"])
+    history.merge(batch)
+    assert reads() == 1
+
+
+def test_the_facts_do_not_each_look_for_hot_patients(spark, dirty, monkeypatch, tmp_path):
+    facts = ["fact_claims", "fact_prescriptions"]
+    cleaned = {name: silver.silver_table(name, dirty) for name in gold.silver_inputs(facts)}
+    monkeypatch.delattr(asof, "find_hot_keys")
+    assert list(gold.store_gold(spark, cleaned, str(tmp_path), tables=facts)) == facts
+
+
+def test_only_the_head_of_a_sampled_file_is_left_to_be_split(spark, dirty_dir):
+    blocks = validation._named_blocks(packed_landing(read_table(spark, dirty_dir, "landing_files")))
+    left = validation._lines_to_check(blocks, "true", 3).where("size(malformed) = 0")
+    assert left.selectExpr("max(size(lines))", "max(line_count) > 100").first() == (3, True)
