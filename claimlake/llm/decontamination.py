@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import (
     GOLDEN,
+    chunk_bounds,
     code_points,
     extend_hash,
     map_characters,
+    offsets_of,
     run_starts,
     text_chunks,
 )
@@ -31,8 +33,9 @@ _WORD_CHARACTER = regex.compile(r"[\p{L}\p{M}\p{N}]")
 _UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]")
 _OUTSIDE, _WITHIN, _ALONE = range(3)
 
-# Few enough bytes for the arrays made from them to stay in the processor's cache.
+# Few enough characters for the arrays made from them to stay in the processor's cache.
 _HASHED_AT_ONCE = 128 << 10
+_PART = regex.compile(rf".{{1,{_HASHED_AT_ONCE}}}\S*", regex.DOTALL)
 
 # The Bloom filter has at most 2^22 cells of 64 bits, so 32 MiB however large the benchmark is.
 # A seed's top bits choose the cell, and the six bits at each shift choose one bit in it.
@@ -90,26 +93,21 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
     Case, punctuation and Unicode compatibility forms make no difference.
     """
-    folded = [unicodedata.normalize("NFKC", text).casefold() for text in texts]
-    points, offsets = code_points(folded)
-    kind = map_characters(points, _kind_of, np.uint8)
-    opens = (kind == _ALONE) | ((kind == _WITHIN) & run_starts(kind))
-    in_word = kind != _OUTSIDE
-    starts = np.flatnonzero(opens[in_word])
-    characters = points[in_word].astype(np.uint64)
-    place = np.arange(len(characters)) - np.repeat(starts, np.diff(starts, append=len(characters)))
-    placed = extend_hash(extend_hash(place.view(np.uint64) << 21, characters), GOLDEN)
-    return np.add.reduceat(placed, starts) | 1, np.searchsorted(np.flatnonzero(opens), offsets)
+    parts = [_PART.findall(text) if len(text) > _HASHED_AT_ONCE else [text] for text in texts]
+    flat = [part for own in parts for part in own]
+    bounds = chunk_bounds(np.array([len(part) for part in flat]), _HASHED_AT_ONCE)
+    hashes, counts = map(np.concatenate, zip(*(_hash_words(flat[a:b]) for a, b in bounds)))
+    return hashes, offsets_of(counts)[offsets_of(np.array([len(own) for own in parts]))]
 
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, family: SeedFamily = DEFAULT_SEEDS
 ) -> DataFrame:
-    """One row per maximal stretch of a document that overlaps one benchmark item.
+    """One row per maximal stretch of a document that overlaps the benchmark.
 
     Both sides are hashed under every mask at every word. Document seeds that a Bloom filter of
     bounded size cannot rule out are joined to the benchmark's seeds, and the words around each
-    hit are compared. Texts are never shuffled.
+    hit are compared. Items that agree around a seed are compared once. Texts are never shuffled.
 
     An item shorter than the window must appear whole and unchanged. One shorter than the shortest
     mask, like a null or empty text on either side, overlaps nothing. Rows with the same id, null
@@ -121,16 +119,17 @@ def find_overlaps(
         family: the masks and the tolerance.
 
     Returns:
-        ``doc_id``, ``item_id``, ``first_word`` (from 0, among the document's ``word_hashes``)
+        ``doc_id``, ``item_id`` (the smallest that the stretch overlaps), ``first_word`` (from 0)
         and ``n_words``. Clean documents and empty tables give no rows.
     """
     item_seeds = _seeds(ids_and_texts(benchmark, "item_id"), family, None).select(
         "seed",
-        F.col("id").alias("item_id"),
+        "id",
         F.col("around").alias("item_around"),
         F.least("n_words", F.lit(family.window)).cast("int").alias("width"),
     )
-    item_seeds = materialize_as_table(item_seeds.distinct())
+    alike = item_seeds.groupBy("seed", "item_around", "width")
+    item_seeds = materialize_as_table(alike.agg(F.min("id").alias("item_id")))
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
     hits = _seeds(ids_and_texts(docs), family, bloom).join(item_seeds, "seed")
     return _merge_windows(_verified(hits, family))
@@ -155,6 +154,21 @@ def _seeds(texts: DataFrame, family: SeedFamily, bloom: Broadcast | None) -> Dat
     return texts.mapInArrow(partial(_hash_seeds, family, bloom), schema)
 
 
+def _hash_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, each a sum over its characters, and how many each text has."""
+    folded = [unicodedata.normalize("NFKC", text).casefold() for text in texts]
+    points, offsets = code_points(folded)
+    kind = map_characters(points, _kind_of, np.uint8)
+    opens = (kind == _ALONE) | ((kind == _WITHIN) & run_starts(kind))
+    in_word = kind != _OUTSIDE
+    starts = np.flatnonzero(opens[in_word])
+    characters = points[in_word].astype(np.uint64)
+    place = np.arange(len(characters)) - np.repeat(starts, np.diff(starts, append=len(characters)))
+    placed = extend_hash(extend_hash(place.view(np.uint64) << 21, characters), GOLDEN)
+    counts = np.diff(np.searchsorted(np.flatnonzero(opens), offsets))
+    return np.add.reduceat(placed, starts) | 1, counts
+
+
 def _kind_of(character: str) -> int:
     if _UNSPACED.match(character):
         return _ALONE
@@ -165,7 +179,7 @@ def _hash_seeds(
     family: SeedFamily, bloom: Broadcast | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     reach = np.arange(-family.lead, family.window)
-    for chunk in text_chunks(batches, _HASHED_AT_ONCE):
+    for chunk in text_chunks(batches):
         words, offsets = word_hashes(chunk["text"].to_pylist())
         for number, mask in enumerate(family.masks):
             seeds = np.full(max(0, len(words) - len(mask) + 1), number, np.uint64)
@@ -228,12 +242,14 @@ def _verified(hits: DataFrame, family: SeedFamily) -> DataFrame:
 
 
 def _merge_windows(windows: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("id", "item_id").orderBy("first_word")
-    gap = F.col("first_word") - F.lag("first_word").over(in_order) > F.col("width")
+    in_order = Window.partitionBy("id").orderBy("first_word")
+    stop = F.col("first_word") + F.col("width")
+    reached = F.max(stop).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        windows.withColumn("gap", gap)
+        windows.withColumn("gap", F.col("first_word") > reached)
         .withColumn("stretch", F.count_if("gap").over(in_order))
-        .groupBy("id", "item_id", "stretch")
-        .agg(F.expr("min(first_word) AS first_word"), F.expr("max(first_word + width) AS stop"))
-        .selectExpr("id AS doc_id", "item_id", "first_word", "stop - first_word AS n_words")
+        .groupBy("id", "stretch")
+        .agg(F.min("item_id"), F.min("first_word"), F.max(stop) - F.min("first_word"))
+        .drop("stretch")
+        .toDF("doc_id", "item_id", "first_word", "n_words")
     )

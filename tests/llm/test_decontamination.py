@@ -3,7 +3,7 @@
 import random
 import re
 import unicodedata
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
@@ -19,29 +19,23 @@ def items(spark, texts):
     return documents(spark, texts).withColumnRenamed("doc_id", "item_id")
 
 
-def covered_words(overlaps):
-    return sorted(
-        (row["doc_id"], row["item_id"], row["first_word"] + step)
-        for row in rows_of(overlaps)
-        for step in range(row["n_words"])
-    )
-
-
 def normalized_words(text):
     return re.findall(r"[漢字]|[^\W漢字]+", unicodedata.normalize("NFKC", text).casefold())
 
 
 def brute_force(texts, benchmark):
-    covered = set()
     for doc_id, words in enumerate(normalized_words(text or "") for text in texts):
+        first_item = {}
         for item_id, item in enumerate(normalized_words(text or "") for text in benchmark):
             width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
             for start in range(len(words) - width + 1 if width >= 7 else 0):
                 window = words[start : start + width]
                 alignments = (item[at : at + width] for at in range(len(item) - width + 1))
                 if any(sum(map(str.__ne__, window, other)) <= allowed for other in alignments):
-                    covered.update((doc_id, item_id, start + step) for step in range(width))
-    return sorted(covered)
+                    first_item = dict.fromkeys(range(start, start + width), item_id) | first_item
+        for is_covered, stretch in groupby(range(len(words)), first_item.__contains__):
+            if is_covered and (places := list(stretch)):
+                yield doc_id, min(map(first_item.get, places)), places[0], len(places)
 
 
 def test_any_two_substitutions_are_tolerated_but_no_three(spark):
@@ -54,15 +48,16 @@ def test_any_two_substitutions_are_tolerated_but_no_three(spark):
 def test_overlaps_agree_with_comparing_every_alignment(spark):
     rng = random.Random(0)
     benchmark = [prose(n, n) for n in (3, 6, 7, 12, 13, 14, 30, 60, 60)] + ODD_TEXTS
-    benchmark += ["la " * 30, "漢字" * 4]
+    benchmark += ["la " * 30, "漢字" * 4, ITEM, *benchmark[6:8]]
     texts = [*ODD_TEXTS, "ＬＡ " * 200, "字漢" * 9, ITEM[:40], ITEM[40:]]
+    texts += [glue.join(benchmark[7:1:-1]) for glue in (" ", " zzz ")]
     for number in range(90):
         changed = {rng.randrange(60): "zzz" for _ in range(number % 12)}
         passage = with_words(benchmark[number % 9], changed)
         texts.append(f"{prose(-number, number % 4)} {passage.upper()}, {prose(0.5, number % 3)}")
     docs = with_clashes(documents(spark, texts), "seed around position item_id id width")
-    found = find_overlaps(docs, with_clashes(items(spark, benchmark + [ITEM]), "doc_id seed"))
-    assert covered_words(found) == brute_force(texts, benchmark + [ITEM]) != []
+    found = find_overlaps(docs, with_clashes(items(spark, benchmark), "doc_id seed"))
+    assert sorted(found.collect()) == sorted(brute_force(texts, benchmark)) != []
 
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
