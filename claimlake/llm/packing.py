@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import typing
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -27,6 +28,8 @@ SEQUENCE_SCHEMA = (
 
 # In more bytes, more of the words are repeats, which cost the tokenizer next to nothing.
 _TOKENIZED_AT_ONCE = 8 << 20
+# Only a mass of identical rows makes a shard this many times too large. It is packed in portions.
+_OVERSIZED = 8
 
 
 def training_costs(
@@ -89,8 +92,11 @@ def pack_documents(
     shard = F.pmod(F.xxhash64(*pieces.columns), F.lit(math.ceil(total_bytes / shard_bytes)))
     dtype = vocabulary.dtype
 
-    def pack(shard_pieces: pa.Table) -> pa.Table:
-        return _pack_shard(shard_pieces, costs, dtype)
+    def pack(batches: typing.Iterator[pa.RecordBatch]) -> typing.Iterator[pa.RecordBatch]:
+        done = 0
+        for portion in _portions(batches, _OVERSIZED * shard_bytes):
+            yield (sequences := _pack_pieces(portion, done, costs, dtype))
+            done += len(sequences)
 
     return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, SEQUENCE_SCHEMA)
 
@@ -160,7 +166,18 @@ def _cut_pieces(
         )
 
 
-def _pack_shard(pieces: pa.Table, costs: Costs, dtype: np.dtype) -> pa.Table:
+def _portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if sum(earlier.nbytes for earlier in held) > limit:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch)
+    yield pa.Table.from_batches(held)
+
+
+def _pack_pieces(pieces: pa.Table, first: int, costs: Costs, dtype: np.dtype) -> pa.RecordBatch:
+    """The sequences of some pieces of one shard, numbered from ``first``."""
     pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "token_start", "tokens")])
     lengths = pc.binary_length(pieces["tokens"]).to_numpy().astype(np.int32) // dtype.itemsize
     bins = best_fit(lengths.tolist(), costs)
@@ -169,9 +186,9 @@ def _pack_shard(pieces: pa.Table, costs: Costs, dtype: np.dtype) -> pa.Table:
     used = np.array([packed.used for packed in bins], np.int32)
     piece_offsets = offsets_of(np.array([len(packed.items) for packed in bins]))
     tokens = byte_view(placed["tokens"])[0].view(dtype).astype(np.int32)
-    return pa.table(
+    return pa.record_batch(
         {
-            "sequence_id": (placed["shard"][0].as_py() << 32) + np.arange(len(bins)),
+            "sequence_id": (placed["shard"][0].as_py() << 32) + first + np.arange(len(bins)),
             "capacity": np.array([packed.capacity for packed in bins], np.int32),
             "n_tokens": used,
             "doc_ids": pa.ListArray.from_arrays(piece_offsets, placed["doc_id"]),

@@ -86,6 +86,14 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark):
     assert Counter(doc_id for row in sequences for doc_id in row["doc_ids"]) == {1: 2, None: 1}
 
 
+def test_a_mass_of_identical_rows_is_packed_in_portions(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    docs = table(spark, [(1, "ka ki ku")] * 1000, "doc_id long, text string")
+    sequences = rows_of(pack_documents(docs, VOCABULARY, shard_bytes=100))
+    assert len({row["sequence_id"] for row in sequences}) == len(sequences) >= 10
+    assert sum(len(row["doc_ids"]) for row in sequences) == 1000
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack_documents(documents(spark, []), VOCABULARY).count() == 0
     with pytest.raises(ValueError, match="capacity"):
