@@ -30,12 +30,14 @@ from claimlake.llm.dimension_scan import (
     surviving_pairs,
     unit_rows,
 )
+from claimlake.operators.dedup import broadcast_if_small
 from claimlake.runtime import materialize_as_table
 
 # A random rotation, and the rotated unit centre of each list.
 Quantizer = tuple[np.ndarray, np.ndarray]
 
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
+_VISIT_SCHEMA = "shard long, vec_id long, vector array<double>, lists array<long>"
 _ROWS_AT_ONCE = 1024
 _SAMPLE_ROWS_PER_LIST = 16
 _KMEANS_PASSES = 12
@@ -107,9 +109,10 @@ def search(
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, other than those with its own id.
 
-    A query travels once to each shard that holds one of its lists. Queries go in blocks, so a
-    task holds a bounded number of both. A query probes further lists until they hold ``k`` other
-    vectors. Queries with more dimensions than the index, and empty tables, give no rows.
+    A query travels once to each shard that holds one of its lists. A shard's visitors go in
+    blocks, so a task holds a bounded number of both. A query probes further lists until they hold
+    ``k`` other vectors. Queries with more dimensions than the index, and empty tables, give no
+    rows.
 
     Args:
         index: from ``build_index``.
@@ -126,21 +129,18 @@ def search(
     if not 1 <= k <= index.max_k:
         raise ValueError(f"k must be between 1 and {index.max_k}")
     probes = probes or tune_probes(index, queries, k)
-    asked = _answerable(index, queries).distinct()
-    shard_rows = max(1, shard_values // index.dimensions)
-    query_blocks = max(1, math.ceil(queries.count() / shard_rows))
-    quantizer = index.quantizer
+    shard_rows, quantizer = max(1, shard_values // index.dimensions), index.quantizer
+    route = partial(_route, quantizer, index.list_offsets, shard_rows, probes, k)
+    visits = _answerable(index, queries).distinct().mapInArrow(route, _VISIT_SCHEMA)
+    blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).alias("blocks"))
+    blocks = broadcast_if_small(materialize_as_table(blocks))
+    routed = visits.join(blocks, "shard").withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
 
     offsets = F.expr(f"array({', '.join(f'{offset}L' for offset in index.list_offsets)})")
     first, end = offsets[F.col("list")], offsets[F.col("list") + 1]
     slot = first + F.pmod(F.xxhash64("vec_id"), end - first)
-    shards = index.entries.withColumn("shard", F.floor(slot / shard_rows)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
-    )
-    routed = asked.mapInArrow(
-        partial(_route, quantizer, index.list_offsets, shard_rows, probes, k),
-        "shard long, vec_id long, vector array<double>, lists array<long>",
-    ).withColumn("block", F.pmod(F.hash("vec_id"), F.lit(query_blocks)))
+    visited = index.entries.withColumn("shard", F.floor(slot / shard_rows)).join(blocks, "shard")
+    shards = visited.withColumn("block", F.expr("explode(sequence(0, blocks - 1))")).drop("blocks")
 
     def scan(shard: pa.Table, visitors: pa.Table) -> pa.Table:
         return _scan_shard(quantizer.value, shard, visitors, k, confidence)
