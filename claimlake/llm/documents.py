@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.operators.dedup import broadcast_if_small
 from claimlake.runtime import materialize_as_table
 
+BATCH_BYTES = 4 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python at most ``BATCH_BYTES`` at a time, unless the session says otherwise.
+
+    Each batch exists in several copies outside the JVM's heap, which Spark does not account for.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def valid_text() -> Column:
     """The ``text`` column with null as empty, and with U+FFFD for bytes that are not UTF-8."""
@@ -15,7 +28,8 @@ def valid_text() -> Column:
 
 
 def ids_and_texts(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Only the id, as a 64-bit integer, and the valid text."""
+    """Only the id, as a 64-bit integer, and the valid text, ready to be handed to Python."""
+    bound_batches(docs.sparkSession)
     return docs.select(F.col(id_column).cast("long").alias(id_column), valid_text())
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import byte_view, cut_bytes, expand, offsets_of, text_chunks
-from claimlake.llm.documents import ids_and_texts
+from claimlake.llm.documents import BATCH_BYTES, ids_and_texts
 from claimlake.llm.tokenizer import BatchTokenizer, Vocabulary
 
 Costs = Mapping[int, float]
@@ -26,8 +26,6 @@ SEQUENCE_SCHEMA = (
     " token_starts array<long>, lengths array<int>, input_ids array<int>"
 )
 
-# In more bytes, more of the words are repeats, which cost the tokenizer next to nothing.
-_TOKENIZED_AT_ONCE = 8 << 20
 # Only a mass of identical rows makes a shard this many times too large. It is packed in portions.
 _OVERSIZED = 8
 
@@ -151,7 +149,7 @@ def _cut_pieces(
     vocabulary: Vocabulary, longest: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     tokenizer, end_of_text = BatchTokenizer(vocabulary), vocabulary.end_of_text
-    for chunk in text_chunks(batches, _TOKENIZED_AT_ONCE):
+    for chunk in text_chunks(batches, BATCH_BYTES):
         tokens, offsets = tokenizer.encode(chunk["text"])
         tokens = np.insert(tokens, offsets[1:], end_of_text)
         offsets += np.arange(len(offsets))

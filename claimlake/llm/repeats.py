@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import byte_view, cut_bytes, offsets_of, run_starts, text_chunks
+from claimlake.llm.documents import bound_batches
 from claimlake.llm.segments import SEGMENT_SCHEMA, cut_segments
 from claimlake.llm.spilling import PriorityQueue, SpillArea
 from claimlake.llm.suffix_sort import SuffixSorter
@@ -73,6 +74,7 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    bound_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),

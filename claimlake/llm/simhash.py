@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.documents import without_documents
+from claimlake.llm.documents import bound_batches, without_documents
 from claimlake.operators.graph import connected_components
 from claimlake.runtime import materialize_as_table, shuffle_partitions
 
@@ -75,6 +75,7 @@ def near_duplicate_groups(
     Returns:
         ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
     """
+    bound_batches(docs.sparkSession)
     signed = fingerprint_of(F.col("text"), shingle_words).alias("fingerprint")
     prints = materialize_as_table(docs.select(F.col("doc_id").cast("long"), signed))
     firsts = materialize_as_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
