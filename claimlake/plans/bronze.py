@@ -202,12 +202,14 @@ class BronzeTable:
             table.add(load_id, records.toDF(*table.schema.names))
 
         def store_rejects() -> None:
+            self.quarantine.add(load_id, _rejects(lines))
+
+        def warn_of_unlisted() -> None:
             if unlisted := self._unlisted(_sent_columns(lines)):
                 fate = "kept" if self.widen else "discarded"
                 log.warning("Unlisted columns of %s are %s: %s", rule.feed, fate, unlisted)
-            self.quarantine.add(load_id, _rejects(lines))
 
-        in_parallel(self.spark, call, [store_records, store_rejects])
+        in_parallel(self.spark, call, [store_records, store_rejects, warn_of_unlisted])
         log.info("Stored load %d of %s", load_id, rule.feed)
 
     def _unseen(

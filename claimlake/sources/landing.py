@@ -6,10 +6,11 @@ import re
 from collections.abc import Collection
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions import csv_text
+from claimlake.functions.quoting import literal_array
 from claimlake.operators.skew import lookup_join
 from claimlake.runtime import materialize
 from claimlake.sources.files import (
@@ -94,27 +95,12 @@ def read_blocks(files: DataFrame, head_rows: int = 0) -> DataFrame:
     Because a block knows its header, lines are never shuffled or joined to meet it. Spark's text
     source cannot offer that, and it also hides empty files and byte-order marks.
     """
-    content, head = (
-        csv_text.split_at_line_ends(name, f"is_valid_utf8(string({name}))")
-        for name in ("content", "head")
-    )
-    pieces = _raw_blocks(files, head_rows).selectExpr(
-        *FILE_COLUMNS,
-        "block",
-        "header",
-        "is_valid_utf8(string(content)) AS is_utf8",
-        f"{content} AS lines",
-        f"{head} AS head",
-    )
-
-    def data_lines(name: str) -> Column:
-        """The first piece of a file is its header, and a final line end opens no new line."""
-        skip = "int(block = 0)"
-        count = f"greatest(size({name}) - {skip} - int(element_at({name}, -1) = ''), 0)"
-        return F.expr(f"slice({name}, {skip} + 1, {count})")
-
-    split = pieces.withColumns({name: data_lines(name) for name in ("lines", "head")})
-    return split.withColumn("head", F.expr("IF(block = 0, coalesce(head, lines), array())"))
+    raw = _raw_blocks(files, head_rows).selectExpr("*", "is_valid_utf8(string(content)) AS is_utf8")
+    blocks = _split_lines(raw.withColumnRenamed("content", "lines"), "lines", "is_utf8")
+    if not head_rows:
+        return blocks.withColumn("head", F.expr(literal_array([])))
+    with_head = _split_lines(blocks, "head", "is_valid_utf8(string(head))")
+    return with_head.withColumn("head", F.expr("IF(block = 0, coalesce(head, lines), array())"))
 
 
 def read_header_lines(files: DataFrame) -> DataFrame:
@@ -196,6 +182,15 @@ def _block_bytes(files: DataFrame) -> int:
     return int(files.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
 
 
+def _split_lines(blocks: DataFrame, name: str, is_utf8: str) -> DataFrame:
+    """Replace a column of bytes by its data lines."""
+    pieces = blocks.withColumn(name, F.expr(csv_text.split_at_line_ends(name, is_utf8)))
+    # The first piece of a file is its header, and a final line end opens no new line.
+    skip = "int(block = 0)"
+    count = f"greatest(size({name}) - {skip} - int(element_at({name}, -1) = ''), 0)"
+    return pieces.withColumn(name, F.expr(f"slice({name}, {skip} + 1, {count})"))
+
+
 def _raw_blocks(files: DataFrame, head_rows: int = 0, headers_only: bool = False) -> DataFrame:
     csv_files = files.where(IS_CSV)
     if content_column(files) == "location":
