@@ -155,7 +155,8 @@ class PriorityQueue:
 
     def push(self, rows: pa.RecordBatch, priorities: np.ndarray) -> None:
         """Add rows, each with its priority."""
-        order = stable_order(priorities)
+        in_order = (priorities[1:] >= priorities[:-1]).all()
+        order = np.arange(len(rows)) if in_order else stable_order(priorities)
         starts = np.flatnonzero(run_starts(priorities[order]))
         for priority, part in zip(priorities[order[starts]].tolist(), np.split(order, starts[1:])):
             if priority not in self._waiting:

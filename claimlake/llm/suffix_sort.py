@@ -2,8 +2,9 @@
 
 A valley is a run of one symbol with larger symbols on both sides. Once the suffixes at valleys
 are sorted, an ascending and a descending pass induce the order of all others. To sort the
-valleys, the same two passes first name the substrings from each valley to the next, and the text
-of these names, at most half as long, is sorted by recursion (Nong, Zhang and Chan, 2009).
+valleys, the substrings from each valley to the next are named, and the text of these names, at
+most half as long, is sorted by recursion (Nong, Zhang and Chan, 2009). Substrings that fit in
+memory are named by sorting the distinct ones, and others by the same two passes.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from claimlake.llm.arrays import run_starts
+from claimlake.llm.arrays import cut_bytes, run_starts
 from claimlake.llm.induction import Step, induce, suffix_tuples
 from claimlake.llm.spilling import PriorityQueue, SpillArea, Tape, stable_order
 
@@ -23,6 +25,7 @@ from claimlake.llm.spilling import PriorityQueue, SpillArea, Tape, stable_order
 # if their induced common prefix is at least this long.
 _ALIKE = 1 << 30
 _BYTES_PER_STEP_ROW = 512
+_BYTES_PER_NAMED_SYMBOL = 24
 _COMPARED_SYMBOLS = 1 << 21
 
 
@@ -43,12 +46,8 @@ class SuffixSorter:
             text: blocks of 16-bit symbols, none of them 0.
             max_common: a suffix's common prefix with the one before is reported up to this length.
         """
-        tape, counts = Tape(self._area), np.zeros(1 << 16, np.int64)
-        for block in text:
-            counts += np.bincount(block, minlength=len(counts))
-            for start in range(0, len(block), self._step_rows):
-                symbols = block[start : start + self._step_rows].astype(np.uint16)
-                tape.append(pa.record_batch({"symbol": symbols}))
+        tape = self._tape_of(block.astype(np.uint16) for block in text)
+        counts = sum(np.bincount(batch["symbol"].to_numpy(), minlength=1 << 16) for batch in tape)
         marks = np.arange(self._step_rows, len(tape), self._step_rows)
         pivots = np.unique(np.searchsorted(np.cumsum(counts), marks))
         for step in self._sort(tape, pivots, max_common):
@@ -57,7 +56,7 @@ class SuffixSorter:
     def _sort(self, text: Tape, pivots: np.ndarray, max_common: int = 0) -> Iterator[Step]:
         """All suffixes of ``text``, which is used up, in descending order."""
         valleys = Tape(self._area, _valleys(text))
-        ranks = self._rank_valleys(valleys, pivots)
+        ranks = self._rank_valleys(valleys, pivots, len(text))
         seeds = self._sorted_by("rank", _with_ranks(valleys, ranks))
         if max_common:
             seeds = self._sorted_by("rank", self._compare_neighbours(seeds, text, max_common))
@@ -72,17 +71,29 @@ class SuffixSorter:
         )
         return induce(seeds, -pivots[::-1], self._area, self._step_rows)
 
-    def _rank_valleys(self, valleys: Tape, pivots: np.ndarray) -> Tape:
+    def _rank_valleys(self, valleys: Tape, pivots: np.ndarray, symbols: int) -> Tape:
         """In text order, the rank from 1 of each valley before the end, as ``symbol``."""
-        alike = (
-            _replace(seed, run=np.ones(len(seed)), common=np.full(len(seed), _ALIKE))
-            for seed in valleys
-        )
-        namer = _Namer(len(valleys) - 1, self._step_rows)
-        names = self._as_text(map(namer.name, self._both_passes(alike, pivots)))
-        if namer.all_distinct:
+        if 0 < symbols * _BYTES_PER_NAMED_SYMBOL <= self._area.memory_bytes:
+            named = _name_directly(pa.concat_arrays([seed["context"] for seed in valleys]))
+            names = self._tape_of([named])
+            in_order = np.sort(named)
+            all_distinct, pivots = run_starts(in_order).all(), in_order[:: self._step_rows][1:]
+        else:
+            alike = (
+                _replace(seed, run=np.ones(len(seed)), common=np.full(len(seed), _ALIKE))
+                for seed in valleys
+            )
+            namer = _Namer(len(valleys) - 1, self._step_rows)
+            names = self._as_text(map(namer.name, self._both_passes(alike, pivots)))
+            all_distinct, pivots = namer.all_distinct, namer.pivots
+        if all_distinct:
             return names
-        return self._as_text(_ranked(self._sort(names, np.unique(namer.pivots)), len(names)))
+        return self._as_text(_ranked(self._sort(names, np.unique(pivots)), len(names)))
+
+    def _tape_of(self, blocks: Iterable[np.ndarray]) -> Tape:
+        rows = self._step_rows
+        parts = (block[at : at + rows] for block in blocks for at in range(0, len(block), rows))
+        return Tape(self._area, (pa.record_batch({"symbol": part.copy()}) for part in parts))
 
     def _as_text(self, placed: Iterable[pa.RecordBatch]) -> Tape:
         in_order = self._sorted_by("position", placed)
@@ -151,6 +162,20 @@ class _Namer:
         return pa.record_batch({"position": step.position[step.order[slots]], "symbol": names})
 
 
+def _name_directly(contexts: pa.ListArray) -> np.ndarray:
+    """For each valley before the end, the rank from 1 of its substring among the distinct ones.
+
+    That substring is the next valley's context, read backward. It is closed with the largest
+    symbol, since a substring that ends in a valley is greater than a longer one that falls on.
+    """
+    backward = contexts[1:].flatten().to_numpy()[::-1]
+    ends = np.cumsum(contexts[1:].value_lengths().to_numpy()[::-1])
+    closed = np.insert(backward, ends, -1).astype(f">u{backward.itemsize}")
+    offsets = np.append(0, ends) + np.arange(len(ends) + 1)
+    substrings = cut_bytes(closed, offsets).dictionary_encode()
+    return pc.rank(substrings.dictionary).take(substrings.indices).to_numpy()[::-1].astype(np.int64)
+
+
 def _valleys(text: Tape) -> Iterator[pa.RecordBatch]:
     """A tuple for each valley, the end of the text included, that reaches back to the last one."""
     dtype = np.int32 if len(text) < 1 << 31 else np.int64

@@ -3,6 +3,7 @@
 import tracemalloc
 from itertools import pairwise
 from os.path import commonprefix
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from claimlake.llm import suffix_sort
 from claimlake.llm.spilling import PriorityQueue, SpillArea
 from claimlake.llm.suffix_sort import SuffixSorter
 from tests.llm.made_up import prose
@@ -22,13 +24,17 @@ def folder(tmp_path_factory):
     return tmp_path_factory.mktemp("spill")
 
 
+@pytest.mark.parametrize("named_symbol_bytes", [1, 1 << 30], ids=["direct names", "induced names"])
 @settings(deadline=None, max_examples=80)
 @given(RUNS, st.integers(1, 4), st.sampled_from([2_000, 10_000, 1 << 20]), st.integers(1, 40))
 @example([(1, 300)], 1, 10_000, 40)
 @example([(symbol, 1) for symbol in [*range(1, 60), *range(60, 0, -1)]], 2, 10_000, 200)
-def test_arrays_agree_with_sorting_the_suffixes_directly(folder, runs, repeats, memory, longest):
+def test_arrays_agree_with_sorting_the_suffixes_directly(
+    folder, named_symbol_bytes, runs, repeats, memory, longest
+):
     text = [symbol for symbol, length in runs for _ in range(length)] * repeats
-    with SpillArea(str(folder), memory) as area:
+    naming = mock.patch.object(suffix_sort, "_BYTES_PER_NAMED_SYMBOL", named_symbol_bytes)
+    with naming, SpillArea(str(folder), memory) as area:
         blocks = list(SuffixSorter(area).descending([np.array(text, np.uint16)], longest))
     order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
     common = [len(commonprefix([text[a:], text[b:]])) for a, b in pairwise([len(text), *order])]
