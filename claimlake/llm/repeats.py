@@ -44,7 +44,7 @@ class Sharding:
     """
 
     anchor_bytes: int = 64
-    shard_bytes: int = 1 << 20
+    shard_bytes: int = 256 << 10
     memory_bytes: int = 64 << 20
     crowd: int = 4096
 
