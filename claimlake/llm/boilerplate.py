@@ -54,22 +54,22 @@ def drop_boilerplate(
 
     A host has at most its mean lines per page, divided by ``ratio``, lines of boilerplate. These
     lists are broadcast if they are small in all, and else joined in a shuffle that Spark splits
-    at large hosts.
+    at large hosts. They are sorted and bisected, so a page costs what its own lines cost.
 
     Returns:
         The columns of ``pages``, and the counts ``n_lines`` (before) and ``n_lines_removed``.
     """
     by_host = boilerplate_lines(pages, host, ratio, min_pages).groupBy("host_hash")
-    lists = materialize_as_table(by_host.agg(F.collect_list("line_hash").alias("unwanted")))
-    listed_lines = lists.agg(F.sum(F.size("unwanted"))).first()[0] or 0
-    if listed_lines <= broadcast_limit(pages.sparkSession):
+    unwanted = F.sort_array(F.collect_list("line_hash")).alias("unwanted")
+    lists = materialize_as_table(by_host.agg(unwanted))
+    listed, longest = lists.agg(F.sum(F.size("unwanted")), F.max(F.size("unwanted"))).first()
+    if (listed or 0) <= broadcast_limit(pages.sparkSession):
         lists = F.broadcast(lists)
     wrapped = pages.select(_host_hash(host), F.struct("*").alias("page"))
     split = wrapped.join(lists, "host_hash", "left").withColumn("lines", _lines("page.text"))
-    here = F.array_intersect(F.transform("lines", _line_hash), F.coalesce("unwanted", F.array()))
-    kept = F.filter("lines", lambda line: ~F.array_contains("here", _line_hash(line)))
-    # As the output of a generator, the page's own list is made once instead of once per line.
-    cleaned = split.withColumn("here", F.explode(F.array(here))).withColumn("kept", kept)
+    kept = F.filter("lines", lambda line: ~_in_sorted("unwanted", longest or 0, _line_hash(line)))
+    # As the output of a generator, the lines are sifted once, whatever filters on the result.
+    cleaned = split.withColumn("kept", F.explode(F.array(kept)))
     results = {
         "text": F.array_join("kept", "\n"),
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)),
@@ -79,6 +79,20 @@ def drop_boilerplate(
     return cleaned.select(*given, *(value.alias(name) for name, value in results.items()))
 
 
+def _in_sorted(values: str, longest: int, wanted: Column) -> Column:
+    """Whether an ascending array, null or of at most ``longest`` values, holds ``wanted``."""
+    steps = F.lit([1 << bit for bit in reversed(range(max(longest, 1).bit_length()))])
+
+    def is_found(value: Column) -> Column:
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(values, at + step) <= value, at + step).otherwise(at)
+
+        return F.get(values, F.aggregate(steps, F.lit(0), advance)).eqNullSafe(value)
+
+    # Bound to a lambda's variable, the value is computed once and not at every step.
+    return F.exists(F.array(wanted), is_found)
+
+
 def _host_hash(host: Column | str) -> Column:
     return F.xxhash64(host).alias("host_hash")
 

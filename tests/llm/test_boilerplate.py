@@ -36,6 +36,13 @@ def test_a_site_with_few_pages_keeps_its_text(spark):
     assert cleaned(spark, [("a", "one"), ("a", "one")]) == ["one", "one"]
 
 
+@pytest.mark.parametrize("longest", [7, 8, 9, 150_000])
+def test_boilerplate_of_any_length_is_cut_from_between_a_page_s_own_lines(spark, longest):
+    menus = {count: "\n".join(f"menu {n}" for n in range(count)) for count in (1, 2, 3, longest)}
+    pages = [(f"{count}", f"a{n}\n{menu}\nz{n}") for count, menu in menus.items() for n in range(3)]
+    assert cleaned(spark, pages) == [f"a{n}\nz{n}" for n in range(3)] * len(menus)
+
+
 def test_hosts_come_from_urls(spark):
     urls = ["http://www.Example.org/a", "https://example.org:81/b?c", "http://b.example.org", "::"]
     texts = cleaned(spark, [(url, "menu") for url in urls], host=host_of("source"), min_pages=2)
