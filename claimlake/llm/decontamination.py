@@ -6,7 +6,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +101,7 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = DEFAULT_SEEDS
+    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = DEFAULT_SEEDS, crowd: int = 16
 ) -> DataFrame:
     """One row per maximal stretch of a document that overlaps the benchmark.
 
@@ -109,6 +109,9 @@ def find_overlaps(
     bounded size cannot rule out are joined to the benchmark's seeds, and the words around each
     hit are compared. Items that agree around a seed are compared once. Texts are never shuffled.
 
+    Items made from one template share seeds but differ around them. Hits on such a seed are not
+    paired with every item: ``_verified_by_signature`` checks them exactly, in linear time.
+
     An item shorter than the window must appear whole and unchanged. One shorter than the shortest
     mask, like a null or empty text on either side, overlaps nothing. Rows with the same id, null
     included, are reported together. Other columns are ignored.
@@ -117,6 +120,7 @@ def find_overlaps(
         docs: ``doc_id`` and ``text``.
         benchmark: ``item_id`` and ``text``.
         family: the masks and the tolerance.
+        crowd: the most items that one hit is paired with. It changes the plan, never the result.
 
     Returns:
         ``doc_id``, ``item_id`` (the smallest that the stretch overlaps), ``first_word`` (from 0)
@@ -131,8 +135,15 @@ def find_overlaps(
     alike = item_seeds.groupBy("seed", "item_around", "width")
     item_seeds = materialize_as_table(alike.agg(F.min("id").alias("item_id")))
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    hits = _seeds(ids_and_texts(docs), family, bloom).join(item_seeds, "seed")
-    return _merge_windows(_verified(hits, family))
+    hits = _seeds(ids_and_texts(docs), family, bloom)
+    crowded = item_seeds.groupBy("seed").count().where(F.col("count") > crowd).select("seed")
+    if crowded.isEmpty():
+        return _merge_windows(_verified(hits.join(item_seeds, "seed"), family))
+    hits, crowded = materialize_as_table(hits), materialize_as_table(crowded)
+    paired = hits.join(materialize_as_table(item_seeds.join(crowded, "seed", "anti")), "seed")
+    unpaired = (side.join(crowded, "seed", "semi") for side in (hits, item_seeds))
+    windows = _verified(paired, family).unionByName(_verified_by_signature(*unpaired, family))
+    return _merge_windows(windows)
 
 
 def decontaminate(
@@ -241,6 +252,43 @@ def _verified(hits: DataFrame, family: SeedFamily) -> DataFrame:
     )
 
 
+def _verified_by_signature(hits: DataFrame, item_seeds: DataFrame, family: SeedFamily) -> DataFrame:
+    """The same windows as ``_verified`` finds, each with only its smallest item.
+
+    Two windows are close enough exactly if they are equal once the same few places are left out
+    of both. Items are folded to one per such signature, so no signature has two partners.
+    """
+    start = F.explode(F.sequence(F.lit(0), F.lit(family.lead))).alias("start")
+
+    def words(around: str) -> Column:
+        return F.slice(around, F.col("start") + 1, family.window).alias("words")
+
+    by_window = item_seeds.select("*", start).groupBy(words("item_around"), "width")
+    item_windows = by_window.agg(F.min("item_id").alias("item_id"))
+    by_signature = _signatures(item_windows, family).where("span = width").groupBy("signature")
+    known = materialize_as_table(by_signature.agg(F.min("item_id").alias("item_id")))
+    first_word = (F.col("position") - family.lead + F.col("start")).alias("first_word")
+    windows = hits.select("*", start).select("id", first_word, words("around")).distinct()
+    matched = _signatures(windows, family).join(known, "signature")
+    return matched.selectExpr("id", "item_id", "first_word", "span AS width")
+
+
+def _signatures(windows: DataFrame, family: SeedFamily) -> DataFrame:
+    """One ``signature`` for each way in which the first ``span`` of the ``words`` may match."""
+    ways = [(span, ()) for span in range(family.shortest, family.window)]
+    ways += product([family.window], combinations(range(family.window), family.substitutions))
+    listed = ", ".join(
+        f"struct({span} AS span, cast(array({', '.join(map(str, out))}) AS array<int>) AS left_out)"
+        for span, out in ways
+    )
+    compared = "filter(words, (word, at) -> at < span AND NOT array_contains(left_out, at))"
+    return (
+        windows.selectExpr("*", f"inline(array({listed}))")
+        .where("NOT array_contains(slice(words, 1, span), 0L)")
+        .withColumn("signature", F.expr(f"xxhash64(span, left_out, {compared})"))
+    )
+
+
 def _merge_windows(windows: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("id").orderBy("first_word")
     stop = F.col("first_word") + F.col("width")

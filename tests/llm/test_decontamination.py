@@ -38,14 +38,16 @@ def brute_force(texts, benchmark):
                 yield doc_id, min(map(first_item.get, places)), places[0], len(places)
 
 
-def test_any_two_substitutions_are_tolerated_but_no_three(spark):
+@pytest.mark.parametrize("crowd", [0, 16])
+def test_any_two_substitutions_are_tolerated_but_no_three(spark, crowd):
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [with_words(ITEM, dict.fromkeys(places, "zzz")) for places in changes]
-    found = find_overlaps(documents(spark, texts), items(spark, [ITEM]))
+    found = find_overlaps(documents(spark, texts), items(spark, [ITEM]), crowd=crowd)
     assert sorted(row["doc_id"] for row in rows_of(found)) == list(range(78))
 
 
-def test_overlaps_agree_with_comparing_every_alignment(spark):
+@pytest.mark.parametrize("crowd", [0, 1, 16])
+def test_overlaps_agree_with_comparing_every_alignment(spark, crowd):
     rng = random.Random(0)
     benchmark = [prose(n, n) for n in (3, 6, 7, 12, 13, 14, 30, 60, 60)] + ODD_TEXTS
     benchmark += ["la " * 30, "漢字" * 4, ITEM, *benchmark[6:8]]
@@ -56,10 +58,18 @@ def test_overlaps_agree_with_comparing_every_alignment(spark):
         passage = with_words(benchmark[number % 9], changed)
         texts.append(f"{prose(-number, number % 4)} {passage.upper()}, {prose(0.5, number % 3)}")
     docs = with_clashes(documents(spark, texts), "seed around position item_id id width")
-    found = find_overlaps(docs, with_clashes(items(spark, benchmark), "doc_id seed"))
+    found = find_overlaps(docs, with_clashes(items(spark, benchmark), "doc_id seed"), crowd=crowd)
     assert sorted(found.collect()) == sorted(brute_force(texts, benchmark)) != []
 
 
+def test_a_template_that_all_items_and_documents_share_is_no_overlap_by_itself(spark):
+    template, count = prose("template", 9), 4000
+    benchmark = [f"{template} a{n} b{n} c{n} d{n}" for n in range(count)]
+    texts = [f"{template} a{n} x{n} {'y' if n % 100 else 'c'}{n} z{n}" for n in range(count)]
+    found = find_overlaps(documents(spark, texts), items(spark, benchmark))
+    assert sorted(found.collect()) == [(n, n, 0, 13) for n in range(0, count, 100)]
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     docs = documents(spark, [f"{prose('long', 400_000)} {ITEM}"])
     expected = {"doc_id": 0, "item_id": 0, "first_word": 400_000, "n_words": 13}
