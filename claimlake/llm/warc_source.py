@@ -18,6 +18,7 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimlake.llm.http_body import UndecodableBody, body_text
 from claimlake.llm.warc_format import (
     CorruptArchive,
     Record,
@@ -74,15 +75,21 @@ def read_warc(
     Filters on header columns are applied before a payload is touched. Spark does not tell Python
     sources which columns it needs, so leave ``payload`` out of ``columns`` to skip them all.
 
+    ``columns`` may also name ``text``: the payload unchunked, inflated and decoded as ``body_text``
+    describes. A record whose payload defies that keeps its row, with null ``text`` and the reason
+    in ``error``.
+
     Options:
         partition_bytes: about how much of the files one task reads; 16 MiB by default. Small
             files are read together. A large one is split if its ``.cuts`` file lists offsets.
         on_error: ``fail`` (the default), or ``report`` to end a damaged stretch of a file with a
             row that holds only ``file``, ``offset`` and ``error``.
+        max_inflated_bytes: the most that one payload may inflate to; 64 MiB by default.
     """
     _register(spark)
     schema = StructType.fromDDL(SCHEMA)
     wanted = list(columns or schema.names)
+    schema.add("text", "string")
     reader = spark.read.format(WarcSource.name()).options(**options)
     reader.schema(StructType([schema[name] for name in dict.fromkeys(["offset", *wanted])]))
     # For a query without filters Spark would reuse the scan, filters and all, that it last planned
@@ -139,6 +146,7 @@ class WarcReader(ds.DataSourceReader):
     def __init__(self, schema: StructType, options: dict[str, str]) -> None:
         self._schema, self._path = schema, options["path"].rstrip("/")
         self._partition_bytes = int(options.get("partition_bytes", 16 << 20))
+        self._max_inflated_bytes = int(options.get("max_inflated_bytes", 64 << 20))
         self._report_errors = {"fail": False, "report": True}[options.get("on_error", "fail")]
         self._warc_filters: list[ds.Filter] = []
         self._http_filters: list[ds.Filter] = []
@@ -209,9 +217,19 @@ class WarcReader(ds.DataSourceReader):
             row["http_content_type"] = parse_fields(head).get("content-type")
         if not _passes(row, self._http_filters):
             return None
-        if "payload" in self._schema.names:
+        if "payload" in self._schema.names or "text" in self._schema.names:
             row["payload"] = record.read_payload()
-        return row
+        return row | self._decoded(row) if "text" in self._schema.names else row
+
+    def _decoded(self, row: Row) -> Row:
+        head = row.get("http_head")
+        headers = parse_fields(head) if head else {"content-type": row["content_type"] or ""}
+        try:
+            text = body_text(headers, row["payload"], self._max_inflated_bytes)
+        except UndecodableBody as error:
+            return {"error": str(error)}
+        # As bytes, the text counts toward the size of its batch.
+        return {"text": text.encode(errors="replace")}
 
 
 @dataclass
