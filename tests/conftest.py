@@ -60,6 +60,8 @@ def split_hot_keys(configure: Callable[[str, object], None]) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder of realistic tables, with about a thousand patients."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
