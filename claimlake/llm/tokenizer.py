@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from claimlake.llm.arrays import byte_view, cut_bytes, expand
@@ -57,25 +58,41 @@ class Vocabulary:
 
 
 class BatchTokenizer:
-    """Tokenizes Arrow arrays of texts, merging each distinct word of an array only once.
+    """Tokenizes Arrow arrays of texts, merging only the words that it has not met lately.
 
     Texts are cut only where the split pattern cuts them too, so the tokens are those of the whole
-    text. Strings such as ``<|endoftext|>`` are ordinary text.
+    text. Strings such as ``<|endoftext|>`` are ordinary text. Between arrays it remembers the
+    tokens of the most recent ``remembered_bytes`` of distinct words, which changes no result.
     """
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, remembered_bytes: int = 2 << 20) -> None:
         self._separator, self._dtype = vocabulary.end_of_text, vocabulary.dtype
         self._encoding = vocabulary.encoding({_SEPARATOR: self._separator})
+        self._remembered_bytes = remembered_bytes
+        self._words = self._tokens = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts end to end, and the offset of each text and of their end."""
         data, text_offsets = byte_view(texts)
         cuts = _word_cuts(data, text_offsets)
         words = cut_bytes(data, cuts).dictionary_encode()
-        tokens, word_offsets = byte_view(self._encode_words(words.dictionary).take(words.indices))
+        tokens, word_offsets = byte_view(self._tokens_of(words.dictionary).take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // self._dtype.itemsize
         return tokens.view(self._dtype), offsets
 
+    def _tokens_of(self, words: pa.Array) -> pa.Array:
+        """The tokens of distinct words, which move to the front of those remembered."""
+        place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        source = np.full(len(words), -1)
+        source[place[place >= 0]] = np.flatnonzero(place >= 0)
+        new, unused = np.flatnonzero(source < 0), np.flatnonzero(place < 0)
+        source[new] = len(place) + np.arange(len(new))
+        known = pa.concat_arrays([self._tokens, self._encode_words(words.take(new))])
+        recent = pa.concat_arrays([words, self._words.take(unused)])
+        kept = np.flatnonzero(byte_view(recent)[1][1:] <= self._remembered_bytes)
+        self._words, self._tokens = recent.take(kept), known.take(np.append(source, unused)[kept])
+        return known.take(source)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         joined = _SEPARATOR.encode().join([*words.to_numpy(zero_copy_only=False), b""])
         tokens = self._encoding.encode_to_numpy(joined.decode(), allowed_special="all")

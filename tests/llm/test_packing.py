@@ -37,6 +37,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert split == [ENCODING.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 200, 1 << 20])
+def test_remembering_words_changes_no_token(remembered_bytes):
+    tokenizer = BatchTokenizer(VOCABULARY, remembered_bytes)
+    for text in [prose(n % 3, 10 * (n % 5)) for n in range(20)]:
+        assert tokenizer.encode(pa.array([text]))[0].tolist() == ENCODING.encode_ordinary(text)
+
+
 def test_an_item_goes_where_it_leaves_least_room():
     assert [packed.items for packed in best_fit([6, 7, 3, 4], {10: 10})] == [[1, 2], [0, 3]]
 
