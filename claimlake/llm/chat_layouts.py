@@ -8,12 +8,15 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.llm.documents import bound_batches
+
 
 @dataclass(frozen=True)
 class Fields:
@@ -112,24 +115,26 @@ DEFAULT_LAYOUTS = (
 )
 
 
-def field_paths(record: str | bytes | None) -> set[str]:
-    """The path of every field at any depth, whatever its value. Anything but JSON has none."""
+def field_paths(record: str | bytes | None) -> tuple[frozenset[str], frozenset[str]]:
+    """The paths of all fields at any depth, and of those not null. Anything but JSON has none."""
     try:
-        return set(_paths(json.loads(record), ""))
+        found = set(_paths(json.loads(record), ""))
     except (TypeError, ValueError, RecursionError):
-        return set()
+        found = set()
+    return frozenset(path for path, _ in found), frozenset(path for path, filled in found if filled)
 
 
 def with_turns(records: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS) -> DataFrame:
     """Add the canonical turns of the JSON text in ``record``, without a shuffle.
 
     A record's fingerprint is the hash of its sorted field paths. Each fingerprint is matched once
-    per batch, to the first layout whose required paths it has. The layouts themselves run as
-    column expressions.
+    per batch, to the first layout whose required paths it has. Merged data sets pad a record with
+    the fields of other layouts, so null fields count only if no layout fits without them. The
+    layouts themselves run as column expressions.
 
-    A null role or text within a message becomes empty. A record that is null, is not JSON, or
-    fits no layout keeps its row with a null ``layout`` and null ``turns``. Other columns pass
-    through, unless they have a result's name.
+    A null role or text within a message becomes empty. A record that is null, is not JSON, repeats
+    a key, exceeds the 128 MiB of a Spark variant or fits no layout keeps its row with a null
+    ``layout`` and null ``turns``. Other columns pass through, unless they have a result's name.
 
     Returns:
         The columns of ``records``, and ``fingerprint``, ``layout`` and ``turns``, an array of
@@ -139,23 +144,27 @@ def with_turns(records: DataFrame, layouts: Sequence[Layout] = DEFAULT_LAYOUTS)
 
     @F.arrow_udf("fingerprint string, layout string")
     def recognize(batch: pa.Array) -> pa.Array:
-        layout_of, fingerprints = {}, []
-        for record in batch:
-            paths = field_paths(record.as_py())
+        layout_of: dict[str, str | None] = {}
+
+        @cache
+        def fingerprint_of(paths: frozenset[str]) -> str:
             fingerprint = xxhash.xxh3_64_hexdigest(json.dumps(sorted(paths)).encode())
-            if fingerprint not in layout_of:
-                fitting = (name for name, required in requirements if required <= paths)
-                layout_of[fingerprint] = next(fitting, None)
-            fingerprints.append(fingerprint)
-        columns = fingerprints, [layout_of[fingerprint] for fingerprint in fingerprints]
-        arrays = [pa.array(column, pa.string()) for column in columns]
-        return pa.StructArray.from_arrays(arrays, ["fingerprint", "layout"])
+            fitting = (name for name, required in requirements if required <= paths)
+            layout_of[fingerprint] = next(fitting, None)
+            return fingerprint
+
+        prints = [tuple(map(fingerprint_of, field_paths(record.as_py()))) for record in batch]
+        matches = [(whole, layout_of[filled] or layout_of[whole]) for whole, filled in prints]
+        return pa.array(matches, pa.struct({"fingerprint": pa.string(), "layout": pa.string()}))
 
+    bound_batches(records.sparkSession)
     recognized = records.select(
         F.struct("*").alias("row"), recognize(F.col("record").cast("binary")).alias("match")
     )
+    # Unlike ``try_parse_json``, this can be told to accept strings of over 20 million characters.
+    variant = F.from_json("row.record", "variant", {"maxStringLen": str(2**31 - 1)})
     # A generator keeps Spark from parsing the record again for every field that a layout reads.
-    parsed = recognized.withColumn("json", F.explode(F.array(F.try_parse_json("row.record"))))
+    parsed = recognized.withColumn("json", F.explode(F.array(variant)))
     layout = F.when(F.col("json").isNotNull(), F.col("match.layout"))
     turns = F.lit(None).cast("array<struct<role: string, text: string>>")
     for known in layouts:
@@ -179,10 +188,10 @@ def layout_report(mapped: DataFrame) -> DataFrame:
     )
 
 
-def _paths(value: object, path: str) -> Iterator[str]:
+def _paths(value: object, path: str) -> Iterator[tuple[str, bool]]:
     if isinstance(value, dict):
         for key, inner in value.items():
-            yield (inner_path := f"{path}.{key}" if path else key)
+            yield (inner_path := f"{path}.{key}" if path else key), inner is not None
             yield from _paths(inner, inner_path)
     elif isinstance(value, list):
         for inner in value:

@@ -37,6 +37,9 @@ CASES = [
     ("instruction", {"instruction": "q", "context": "c", "output": None}, [("user", "q\n\nc")]),
     ("prompt_messages", {"prompt": [ASKED], "completion": [ANSWERED]}, EXCHANGE),
     ("prompt", {"prompt": "q", "completion": "a"}, EXCHANGE),
+    ("prompt", {"instruction": None, "prompt": "q", "completion": "a"}, EXCHANGE),
+    ("prompt", {"prompt": None, "completion": "a"}, [("assistant", "a")]),
+    ("prompt", {"prompt": "q", "completion": "a", "reward": float("nan")}, EXCHANGE),
     ("question", {"question": "q", "answer": 42}, [("user", "q"), ("assistant", "42")]),
     ("turn", {"role": "human", "text": "q"}, [("human", "q")]),
     (None, {"nested": {"prompt": "q"}}, None),
@@ -70,6 +73,12 @@ def test_each_layout_gives_canonical_turns(spark):
     assert layouts_and_turns(result) == expected
 
 
+def test_a_turn_of_over_twenty_million_characters_is_kept_whole(spark):
+    record = "to_json(named_struct('prompt', repeat('ab ', 7000000 + int(id)))) AS record"
+    turns = with_turns(spark.range(1, numPartitions=1).selectExpr(record))
+    assert turns.selectExpr("length(turns[0].text)").collect() == [(21_000_000,)]
+
+
 def test_a_fingerprint_depends_on_field_paths_alone(spark):
     alike = ['{"a": {"b": [{"c": 1}]}, "d": 2}', '{"d": null, "a": {"b": [{"c": "x"}, {"c": 2}]}}']
     report = layout_report(mapped(spark, [*alike, '{"a": {"b": {"c": 1}}, "d": 2}']))
