@@ -35,6 +35,13 @@ def text_chunks(
     for batch in batches:
         for start, stop in chunk_bounds(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[start:stop]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would hold it, also while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from claimlake.llm.arrays import GOLDEN, chunk_bounds, code_points, extend_hash, map_characters
+from claimlake.llm.arrays import (
+    GOLDEN,
+    chunk_bounds,
+    code_points,
+    extend_hash,
+    map_characters,
+    release_memory,
+)
 
 # Sorted 64-bit hashes, and the value that belongs to each.
 HashArray = tuple[np.ndarray, np.ndarray]
@@ -65,6 +72,7 @@ def grams_of(texts: pa.Array, order: int) -> Iterator[Grams]:
             rows = np.flatnonzero(np.diff(bounds))
             distinct = np.stack([column[example] for column in columns], axis=1)
             yield Grams(distinct, indices, first + rows, bounds[rows])
+    release_memory()
 
 
 def estimate(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
