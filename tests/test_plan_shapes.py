@@ -112,6 +112,7 @@ def test_the_facts_do_not_each_look_for_hot_patients(spark, dirty, monkeypatch,
 
 
 def test_only_the_head_of_a_sampled_file_is_left_to_be_split(spark, dirty_dir):
-    blocks = validation._named_blocks(packed_landing(read_table(spark, dirty_dir, "landing_files")))
+    files = packed_landing(read_table(spark, dirty_dir, "landing_files"))
+    blocks = validation._named_blocks(files, head_rows=3)
     left = validation._lines_to_check(blocks, "true", 3).where("size(malformed) = 0")
     assert left.selectExpr("max(size(lines))", "max(line_count) > 100").first() == (3, True)
