@@ -101,3 +101,13 @@ def test_models_stay_within_their_bound(spark):
     learned = train_identifier(table(spark, rows, EXAMPLES), max_grams=200)
     assert all(0 < len(shares[0]) <= learned.order * 100 for shares, _ in learned.models.value)
     assert identify_languages(documents(spark, [prose("x", 50)]), learned).first().lang_pred == "ka"
+
+
+def test_a_language_whose_grams_are_all_equally_rare_still_fills_its_part(spark):
+    # Made up: 3,000 different Han characters in a row, so that no n-gram occurs twice.
+    unrepeated = "".join(map(chr, range(0x4E00, 0x4E00 + 3000)))
+    rows = [(unrepeated, "han"), ("kata kimi", "ka")]
+    learned = train_identifier(table(spark, rows, EXAMPLES), order=1, max_grams=1000)
+    assert learned.languages == ("han", "ka")
+    assert [len(shares[0]) for shares, _ in learned.models.value] == [500, len(set("kata kimi"))]
+    assert identify_languages(documents(spark, [unrepeated]), learned).first().lang_pred == "han"
