@@ -37,7 +37,7 @@ from claimlake.runtime import materialize_as_table
 Quantizer = tuple[np.ndarray, np.ndarray]
 
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
-_VISIT_SCHEMA = "shard long, vec_id long, vector array<double>, lists array<long>"
+_VISIT_SCHEMA = "shard long, vec_id long, vector {vector}, lists array<long>"
 _ROWS_AT_ONCE = 1024
 _SAMPLE_ROWS_PER_LIST = 16
 _KMEANS_PASSES = 12
@@ -75,10 +75,7 @@ def build_index(vectors: DataFrame, max_k: int = 100, sample_values: int = 1 <<
         max_k: the most neighbours that a search may ask for.
         sample_values: the centres are fitted on a sample with at most this many components.
     """
-    copies = Window.partitionBy("hash", "vector").orderBy("vec_id")
-    hashed = _usable(vectors).withColumn("hash", F.xxhash64("vector"))
-    ranked = hashed.withColumn("copy", F.dense_rank().over(copies))
-    rows = materialize_as_table(ranked.where(F.col("copy") <= max_k + 1).distinct())
+    rows = materialize_as_table(_first_copies(_usable(vectors), max_k + 1))
     count, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     dimensions = BLOCK_DIMENSIONS * math.ceil((longest or 1) / BLOCK_DIMENSIONS)
     sample = _sample(rows, count, max(1, sample_values // dimensions))
@@ -120,7 +117,7 @@ def search(
         k: at most the index's ``max_k``.
         probes: how many lists a query scans. By default ``tune_probes`` measures what is needed.
         confidence: a higher one abandons candidates later, and true neighbours more rarely.
-        shard_values: the components in a shard, and at most in a block of queries.
+        shard_values: the most components in a shard, and about the most in a block of queries.
 
     Returns:
         ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the
@@ -129,10 +126,13 @@ def search(
     if not 1 <= k <= index.max_k:
         raise ValueError(f"k must be between 1 and {index.max_k}")
     probes = probes or tune_probes(index, queries, k)
-    shard_rows, quantizer = max(1, shard_values // index.dimensions), index.quantizer
+    most_rows, quantizer = max(1, shard_values // index.dimensions), index.quantizer
+    indexed = max(1, int(index.list_offsets[-1]))
+    shard_rows = math.ceil(indexed / math.ceil(indexed / most_rows))
     route = partial(_route, quantizer, index.list_offsets, shard_rows, probes, k)
-    visits = _answerable(index, queries).distinct().mapInArrow(route, _VISIT_SCHEMA)
-    blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).alias("blocks"))
+    asked = _answerable(index, queries).distinct()
+    visits = asked.mapInArrow(route, _VISIT_SCHEMA.format_map(dict(asked.dtypes)))
+    blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / most_rows).alias("blocks"))
     blocks = broadcast_if_small(materialize_as_table(blocks))
     routed = visits.join(blocks, "shard").withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
 
@@ -173,15 +173,26 @@ def tune_probes(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part. Floats travel as they are, and are widened only within tasks."""
+    [(_, given)] = vectors.select("embedding").dtypes
+    kind = given if given == "array<float>" else "array<double>"
     typed = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.col("embedding").cast("array<double>").alias("vector"),
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("vector")
     )
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     nonzero = F.exists("vector", lambda value: value != 0)
     return typed.where(F.col("vec_id").isNotNull() & finite & nonzero)
 
 
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Of each group of identical vectors, the ``count`` smallest ids, each once, in one shuffle."""
+    copies = Window.partitionBy("hash", "vector").orderBy("vec_id")
+    hashed = rows.withColumn("hash", F.xxhash64("vector"))
+    first = hashed.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= count)
+    marked = first.withColumn("before", F.lag("vec_id").over(copies))
+    return marked.where("before IS DISTINCT FROM vec_id").select("vec_id", "vector")
+
+
 def _answerable(index: VectorIndex, queries: DataFrame) -> DataFrame:
     return _usable(queries).where(F.size("vector") <= index.dimensions)
 

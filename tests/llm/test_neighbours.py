@@ -90,6 +90,18 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert found[2] == [(1, 0.0), (3, 0.0), (4, 0.0)]
 
 
+def test_floats_are_stored_as_floats_but_scored_in_double_precision(spark):
+    matrix = clustered(300, 24).astype(np.float32).astype(np.float64)
+    doubles = table(spark, enumerate(matrix.tolist()), VECTORS)
+    floats = doubles.selectExpr("vec_id", "CAST(embedding AS array<float>) AS embedding")
+    index = build_index(floats.union(floats), max_k=5)
+    assert dict(index.entries.dtypes)["vector"] == "array<float>"
+    assert index.list_offsets[-1] == len(matrix)
+    for asked in (floats, doubles):
+        found = neighbours_of(search(index, asked, probes=len(index.list_offsets)))
+        assert recall_of(found, matrix) >= 0.99
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_nothing_is_found(spark, rows):
     asked = table(spark, [(0, [1.0])], VECTORS)
