@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from itertools import combinations, pairwise, repeat
 
@@ -19,7 +20,8 @@ BITS = 64
 HASH_SEED = 42
 MAX_DISTANCE = 4
 
-_SHINGLES_AT_ONCE = 65_535
+# A text is hashed in parts that end between words, each with fewer than 2^16 shingles.
+_PART = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -29,17 +31,17 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     count as often as they occur, and are hashed with XXH64. Too few words make one shingle, and
     no words give 0.
     """
-    words = text.lower().split()
-    if not words:
-        return 0
-    width = min(shingle_words, len(words))
-    count = len(words) - width + 1
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, count, _SHINGLES_AT_ONCE):
-        columns = (words[at : at + _SHINGLES_AT_ONCE] for at in range(start, start + width))
-        digests = map(xxhash.xxh64_digest, map(b" ".join, zip(*columns)), repeat(HASH_SEED))
+    votes, count, words = np.zeros(BITS, np.int64), 0, []
+    for part in _PART.finditer(text):
+        words += part[0].lower().split()
+        shingles = map(b" ".join, zip(*(words[at:] for at in range(shingle_words))))
+        digests = map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))
         bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8)).reshape(-1, BITS)
         votes += bits.sum(axis=0, dtype=np.uint16)
+        count += len(bits)
+        words = words[len(bits) :]
+    if not count:
+        return xxhash.xxh64_intdigest(b" ".join(words), HASH_SEED) if words else 0
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), "big")
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 import xxhash
@@ -36,6 +37,24 @@ def test_a_fingerprint_covers_the_whole_text(words):
     assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)
 
 
+@pytest.mark.parametrize("words", [1, 2, 3, 5])
+def test_shingles_reach_across_very_long_words_and_gaps(words):
+    for word, gap in (("Ka" * 50_000, " "), ("Ka", " \n" * 70_000)):
+        text = gap.join(f"{word}{n}" for n in range(words))
+        assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)
+
+
+def test_a_long_text_is_hashed_in_less_memory_than_it_takes_itself():
+    text = prose(0, 1000).encode() * 600
+    tracemalloc.start()
+    try:
+        simhash.fingerprint(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(text)
+
+
 def test_groups_agree_with_comparing_all_pairs(spark, split_hot_keys):
     base = prose("base", 1500)
     texts = [with_words(base, {7 * n: "zzz", 11 * n: "yyy"}) for n in range(80)]
