@@ -18,7 +18,8 @@ _SKIP_BYTES = 1 << 20
 _SKIP_LENGTH_FIELD = b"\x0c\x00sl\x08\x00"
 _MEMBER_HEADER = "<4s6x6sII"
 _MEMBER_HEADER_BYTES = struct.calcsize(_MEMBER_HEADER)
-_GZIP_WITH_EXTRA = b"\x1f\x8b\x08\x04"
+_GZIP = b"\x1f\x8b"
+_GZIP_WITH_EXTRA = _GZIP + b"\x08\x04"
 
 
 class CorruptArchive(ValueError):
@@ -84,10 +85,11 @@ def parse_fields(head: str) -> dict[str, str]:
     return fields
 
 
-def read_records(file: BinaryIO, start: int, stop: int, gzipped: bool) -> Iterator[Record]:
-    """The records that begin in a byte range, which must itself begin with one."""
+def read_records(file: BinaryIO, start: int, stop: int) -> Iterator[Record]:
+    """The records that begin in a byte range, which must itself begin with one, plain or packed."""
     file.seek(start)
-    if not gzipped:
+    if file.read(len(_GZIP)) != _GZIP:
+        file.seek(start)
         while _at_record(file) and file.tell() < stop:
             yield (record := Record(file.tell(), file))
             record.skip()

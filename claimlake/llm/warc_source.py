@@ -63,6 +63,8 @@ _COMPARISONS: dict[type, Callable[[Any, Any], bool]] = {
     ds.StringContains: operator.contains,
 }
 _STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})\b")
+# Extracted text (WET) and metadata (WAT) are stored as WARC records too.
+_ARCHIVE_NAME = re.compile(r"\.(warc|wet|wat)(\.gz)?\Z", re.IGNORECASE)
 _CUTS_SUFFIX = ".cuts"
 _BUFFER_BYTES = 1 << 16
 
@@ -70,7 +72,10 @@ _BUFFER_BYTES = 1 << 16
 def read_warc(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options: object
 ) -> DataFrame:
-    """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
+    """The records of one archive of any name, or of all archives below a folder.
+
+    In a folder, these are the files that end in ``.warc``, ``.wet`` or ``.wat``, with or without
+    ``.gz`` and in any case. Whether a file is gzipped is told from its bytes.
 
     Filters on header columns are applied before a payload is touched. Spark does not tell Python
     sources which columns it needs, so leave ``payload`` out of ``columns`` to skip them all.
@@ -178,10 +183,10 @@ class WarcReader(ds.DataSourceReader):
     def _ranges(self) -> Iterator[tuple[str, int, int]]:
         filesystem, root = resolve(self._path)
         found = filesystem.get_file_info([root, root + _CUTS_SUFFIX])
-        if not found[0].is_file:
+        if not (is_one_file := found[0].is_file):
             found = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
         sizes = {info.path: info.size for info in found if info.is_file}
-        for path in sorted(path for path in sizes if path.endswith((".warc", ".warc.gz"))):
+        for path in sorted(path for path in sizes if is_one_file or _ARCHIVE_NAME.search(path)):
             cuts = []
             if sizes[path] > self._partition_bytes and path + _CUTS_SUFFIX in sizes:
                 with filesystem.open_input_file(path + _CUTS_SUFFIX) as listed:
@@ -193,7 +198,7 @@ class WarcReader(ds.DataSourceReader):
         filesystem, path = resolve(file)
         with io.BufferedReader(filesystem.open_input_file(path), _BUFFER_BYTES) as stream:
             try:
-                for record in read_records(stream, start, stop, path.endswith(".gz")):
+                for record in read_records(stream, start, stop):
                     start = record.offset
                     if row := self._row(file, record):
                         yield row

@@ -163,3 +163,17 @@ def test_a_failed_write_shows_no_archive(spark, tmp_path):
     with pytest.raises(PythonException):
         write_warc(records, str(tmp_path))
     assert read_here(tmp_path) == [[]]
+
+
+def test_archives_are_found_by_any_usual_name_and_unpacked_by_their_bytes(tmp_path):
+    packed = gzip.compress(RECORDS[2])
+    archives = {"a.warc.wet.gz": packed, "b.wat": RECORDS[2], "c.WARC": packed}
+    archives["d.warc.gz"] = RECORDS[2]
+    for name, content in {**archives, "download": packed, "notes.txt": b"no archive"}.items():
+        (tmp_path / name).write_bytes(content)
+    [rows] = read_here(tmp_path)
+    assert [row["file"] for row in rows] == [str(tmp_path / name) for name in archives]
+    [[alone]] = read_here(tmp_path / "download")
+    assert {row["payload"] for row in [*rows, alone]} == {b"body"}
+    with pytest.raises(CorruptArchive):
+        read_here(tmp_path / "notes.txt")
