@@ -34,6 +34,7 @@ _DIGEST_SCHEMA = pa.schema(
         "loss_chars": pa.int64(),
         "loss_sha256": pa.string(),
         "formatted_chars": pa.int64(),
+        "n_unmapped": pa.int64(),
     }
 )
 
@@ -120,8 +121,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     Returns:
         ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, LF, text and LF for each turn),
-        ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss mask), and
-        ``formatted_chars``.
+        ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss mask),
+        ``formatted_chars``, and ``n_unmapped``, the records that no layout could read.
     """
     in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
     return in_order.mapInArrow(_digest_all, from_arrow_schema(_DIGEST_SCHEMA))
@@ -139,8 +140,9 @@ def _digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _digest(conv_id: int | None, segments: Iterable[Record]) -> Record:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    counts = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_unmapped"], 0)
     for segment in segments:
+        counts["n_unmapped"] += segment["n_unmapped"]
         counts["formatted_chars"] += len(segment["text"])
         for role, text in read_turns(segment["text"]):
             of_turns.update(f"{role}\n{text}\n".encode())
@@ -149,4 +151,5 @@ def _digest(conv_id: int | None, segments: Iterable[Record]) -> Record:
             text = unescape(segment["text"][span["start"] : span["stop"]])
             of_loss.update(text.encode())
             counts["loss_chars"] += len(text)
-    return {**counts, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+    hashes = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+    return {"conv_id": conv_id, **counts, **hashes}

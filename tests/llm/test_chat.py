@@ -130,6 +130,7 @@ def test_hostile_and_long_conversations_read_back_exactly(spark, request, hot):
                 "loss_chars": sum(map(len, answers)),
                 "loss_sha256": sha256(answers),
                 "formatted_chars": sum(len(s["text"]) for s in segments if s["conv_id"] == conv_id),
+                "n_unmapped": 0,
             }
         )
     assert_same_rows(conversation_digests(formatted), expected)
@@ -143,5 +144,12 @@ def test_nulls_ties_and_repeats_have_one_order(spark):
     assert read_turns(row["text"]) == turns
 
 
+def test_a_digest_counts_the_records_that_no_layout_could_read(spark):
+    rows = [(1, 0, '{"prompt": "q"}'), (1, 1, '{"other": "a"}'), (1, 2, None), (2, 0, "?")]
+    digests = conversation_digests(format_conversations(table(spark, rows, RECORDS)))
+    found = digests.select("conv_id", "n_turns", "n_unmapped").collect()
+    assert sorted(found) == [(1, 1, 2), (2, 0, 1)]
+
+
 def test_no_records_give_no_conversations(spark):
     assert conversation_digests(format_conversations(table(spark, [], RECORDS))).count() == 0
