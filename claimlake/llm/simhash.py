@@ -9,11 +9,12 @@ from itertools import combinations, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.llm.documents import bound_batches, without_documents
 from claimlake.operators.graph import connected_components
+from claimlake.operators.skew import find_hot_keys
 from claimlake.runtime import materialize_as_table, shuffle_partitions
 
 BITS = 64
@@ -108,23 +109,39 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2, crowd: int = 16)
     segment in which one bit is a wildcard. Variants are joined for equality, and the whole
     fingerprints are compared.
 
-    A variant that more than ``crowd`` fingerprints share is not paired up. Its fingerprints are
-    linked by ``_meet_halfway`` instead, which loses no connection and takes linear time.
+    A variant leaves one half of its segment intact. So a fingerprint is shuffled once per half,
+    to the block of all that agree in it, and only there becomes its 64 variants.
+
+    A variant that more than ``crowd`` fingerprints share is not paired up, and a block too large
+    for one task is not gathered. Their fingerprints are linked by ``_meet_halfway`` instead, which
+    loses no connection and takes linear time.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-    # Each small row is about to become 64, which Spark cannot know when it sizes tasks.
-    spread = prints.repartition(shuffle_partitions(prints.sparkSession), "fingerprint")
-    masked = spread.select("*", F.explode(_longs(_variant_masks(max_distance))).alias("mask"))
-    variants = masked.selectExpr("xxhash64(mask, fingerprint & mask) AS variant", "fingerprint")
-    sizes = materialize_as_table(variants.groupBy("variant").count().where("count > 1"))
-    shared = materialize_as_table(variants.join(sizes.hint("shuffle_hash"), "variant"))
+    masks = _variant_masks(max_distance)
+    halves = prints.select("fingerprint", F.posexplode(_longs(masks)).alias("half", "intact"))
+    blocks = halves.selectExpr("xxhash64(half, fingerprint & intact) AS block", "*")
+    oversized = find_hot_keys(blocks, ["block"]).is_hot
+    shared = materialize_as_table(_shared_variants(blocks.where(~oversized), masks.values()))
     ordinary = shared.where(F.col("count") <= crowd).drop("count")
     verified = ordinary.join(ordinary.withColumnRenamed("fingerprint", "other"), "variant").where(
         f"fingerprint < other AND bit_count(fingerprint ^ other) <= {max_distance}"
     )
-    crowded = shared.where(F.col("count") > crowd).select("fingerprint").distinct()
-    return verified.drop("variant").union(_meet_halfway(crowded, max_distance))
+    crowded = shared.where(F.col("count") > crowd).select("fingerprint")
+    unpaired = crowded.union(blocks.where(oversized).select("fingerprint")).distinct()
+    return verified.drop("variant").union(_meet_halfway(unpaired, max_distance))
+
+
+def _shared_variants(blocks: DataFrame, masks_by_half: Iterable[list[int]]) -> DataFrame:
+    """Each ``variant`` of a ``fingerprint`` that others have too, and the ``count`` of them all."""
+    # Each small row is about to become many, which Spark cannot know when it sizes tasks.
+    gathered = blocks.repartition(shuffle_partitions(blocks.sparkSession), "block")
+    masks = F.array(*map(_longs, masks_by_half))[F.col("half")]
+    variants = gathered.withColumn("mask", F.explode(masks)).selectExpr(
+        "block", "xxhash64(mask, fingerprint & mask) AS variant", "fingerprint"
+    )
+    count = F.count("*").over(Window.partitionBy("variant", "block"))
+    return variants.withColumn("count", count).where("count > 1").drop("block")
 
 
 def _meet_halfway(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -148,15 +165,15 @@ def _meet_halfway(prints: DataFrame, max_distance: int) -> DataFrame:
     return met.where("fingerprint != other").drop("point")
 
 
-def _variant_masks(max_distance: int) -> list[int]:
-    """For each bit, the mask of the other bits of its segment."""
+def _variant_masks(max_distance: int) -> dict[int, list[int]]:
+    """By the mask of each half of a segment: the segment's masks without one bit of the rest."""
     segments = max_distance // 2 + 1
-    edges = [BITS * segment // segments for segment in range(segments + 1)]
-    return [
-        (1 << stop) - (1 << start) - (1 << wildcard)
-        for start, stop in pairwise(edges)
-        for wildcard in range(start, stop)
-    ]
+    masks = {}
+    for start, stop in pairwise(BITS * segment // segments for segment in range(segments + 1)):
+        whole, middle = (1 << stop) - (1 << start), (start + stop) // 2
+        for rest in (range(start, middle), range(middle, stop)):
+            masks[whole - sum(1 << bit for bit in rest)] = [whole - (1 << bit) for bit in rest]
+    return masks
 
 
 def _longs(unsigned: Iterable[int]) -> Column:

@@ -86,6 +86,28 @@ def test_no_connection_is_lost_however_crowded_the_variants(spark, bits, crowd):
     assert smallest_reachable(prints, found) == smallest_reachable(prints, every)
 
 
+def test_no_connection_is_lost_into_or_within_a_hot_block(spark, split_hot_keys, monkeypatch):
+    rng = random.Random(0)
+    unsigned = [rng.getrandbits(48) << 16 for _ in range(150)]
+    for _ in range(300):
+        flips = rng.sample(range(64), rng.randint(1, 3))
+        unsigned.append(rng.choice(unsigned) ^ sum(1 << bit for bit in flips))
+    prints = {value - 2**63 for value in unsigned}
+    gathered, shared_variants = [], simhash._shared_variants
+
+    def counting(blocks, masks):
+        gathered.append(blocks.count())
+        return shared_variants(blocks, masks)
+
+    monkeypatch.setattr(simhash, "_shared_variants", counting)
+    given = table(spark, [(value,) for value in prints], "fingerprint long")
+    found = {tuple(row) for row in simhash.link_fingerprints(given).collect()}
+    every = {(a, b) for a in prints for b in prints if distance(a, b) <= 2}
+    assert gathered == [4 * len(prints) - sum(value % 2**16 == 0 for value in prints)]
+    assert found <= every
+    assert smallest_reachable(prints, found) == smallest_reachable(prints, every)
+
+
 def test_the_smallest_id_of_each_group_stays_with_its_columns(spark):
     kept = [(1, "KA ki ku"), (1, "KA ki ku"), (3, None), (5, "ta"), (None, "ka ki ku")]
     rows = table(spark, [(2, "ka\nki  ku"), (4, " "), *kept], "doc_id long, text string")
