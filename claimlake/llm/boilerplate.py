@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.dedup import broadcast_limit
+from claimlake.llm.documents import bound_batches
+from claimlake.llm.simhash import BITS, SKETCH_LONGS, sketch_of
+from claimlake.operators.dedup import broadcast_if_small, broadcast_limit
 from claimlake.runtime import materialize_as_table
 
 _PADDING = " \t\r"
+_LINE = ["host_hash", "line_hash"]
+# How far apart the sketches of two texts are that share three quarters of their word pairs.
+_ALIKE_BITS = round(SKETCH_LONGS * BITS * math.acos(0.75) / math.pi)
 
 
 def host_of(url: Column | str) -> Column:
@@ -17,15 +24,26 @@ def host_of(url: Column | str) -> Column:
 
 
 def boilerplate_lines(
-    pages: DataFrame, host: Column | str, ratio: float = 0.01, min_pages: int = 3
+    pages: DataFrame,
+    host: Column | str,
+    ratio: float = 0.01,
+    min_pages: int = 3,
+    fold_copies: bool = False,
 ) -> DataFrame:
     """The lines that are on more than ``ratio`` of a host's pages, and on at least ``min_pages``.
 
     Hosts and lines are known by 64-bit hashes, so no text is shuffled.
 
+    With ``fold_copies``, copying an article does not make boilerplate of it. A host's pages with
+    the same words are one page. Among the pages that have a line, so are all that share about
+    three quarters of their word pairs with the most typical one. A template that makes up nearly
+    all of every page that has it cannot be told from a copied article, and stays too.
+
     Returns:
         ``host_hash``, ``line_hash``, ``line_pages`` and ``host_pages``.
     """
+    if fold_copies:
+        return _lines_of_unlike_pages(pages, host, ratio, min_pages)
     keyed = pages.select(_host_hash(host), _lines().alias("lines"))
     filled = F.filter("lines", lambda line: _bare(line) != "")
     on_page = F.explode(F.array_distinct(F.transform(filled, _line_hash))).alias("line_hash")
@@ -41,7 +59,11 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: Column | str = "source", ratio: float = 0.01, min_pages: int = 3
+    pages: DataFrame,
+    host: Column | str = "source",
+    ratio: float = 0.01,
+    min_pages: int = 3,
+    fold_copies: bool = False,
 ) -> DataFrame:
     """Every page, with all occurrences of its host's ``boilerplate_lines`` cut from ``text``.
 
@@ -49,6 +71,7 @@ def drop_boilerplate(
     page, and one exactly at the ratio stays. Blank lines always stay.
 
     Every row is a page, also a repeated one and one whose text is null or empty, which stays so.
+    With ``fold_copies``, copies count once, as ``boilerplate_lines`` says, but all are returned.
     Pages with a null host form one site. Other columns pass through, unless they have the name of
     a result column. An empty table gives no rows.
 
@@ -59,7 +82,7 @@ def drop_boilerplate(
     Returns:
         The columns of ``pages``, and the counts ``n_lines`` (before) and ``n_lines_removed``.
     """
-    by_host = boilerplate_lines(pages, host, ratio, min_pages).groupBy("host_hash")
+    by_host = boilerplate_lines(pages, host, ratio, min_pages, fold_copies).groupBy("host_hash")
     unwanted = F.sort_array(F.collect_list("line_hash")).alias("unwanted")
     lists = materialize_as_table(by_host.agg(unwanted))
     listed, longest = lists.agg(F.sum(F.size("unwanted")), F.max(F.size("unwanted"))).first()
@@ -79,6 +102,50 @@ def drop_boilerplate(
     return cleaned.select(*given, *(value.alias(name) for name, value in results.items()))
 
 
+def _lines_of_unlike_pages(
+    pages: DataFrame, host: Column | str, ratio: float, min_pages: int
+) -> DataFrame:
+    """``boilerplate_lines`` with copies folded. Only frequent lines have their pages compared."""
+    bound_batches(pages.sparkSession)
+    filled = F.filter(_lines(), lambda line: _bare(line) != "")
+    lines = F.array_distinct(F.transform(filled, _line_hash)).alias("lines")
+    sketch = sketch_of(F.col("text")).alias("sketch")
+    keyed = materialize_as_table(pages.select(_host_hash(host), sketch, lines))
+    host_pages = F.count_distinct(F.xxhash64("sketch")).alias("host_pages")
+    totals = materialize_as_table(keyed.groupBy("host_hash").agg(host_pages))
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        joined = counts.where(F.col("line_pages") >= min_pages).join(totals, "host_hash")
+        return joined.where(F.col("line_pages") / F.col("host_pages") > ratio)
+
+    on_page = keyed.select("host_hash", F.explode("lines").alias("line_hash"), "sketch")
+    repeated = frequent(on_page.groupBy(_LINE).agg(F.count("*").alias("line_pages")))
+    sketches = materialize_as_table(_join_by_line(on_page, repeated.select(_LINE)).distinct())
+    return frequent(_count_unlike_pages(sketches))
+
+
+def _count_unlike_pages(sketches: DataFrame) -> DataFrame:
+    """Each line's ``line_pages``: its most typical ``sketch``, and those unlike that one.
+
+    The most typical is the one whose first integer is nearest to the bitwise majority. A majority
+    itself would not do, since that of a few unrelated sketches resembles them all.
+    """
+    majority = " | ".join(
+        f"shiftleft(bigint(2 * sum(getbit(sketch[0], {bit})) > count(*)), {bit})"
+        for bit in range(BITS)
+    )
+    centres = sketches.groupBy(_LINE).agg(F.expr(majority).alias("centre"))
+    nearest = F.min(F.struct(F.expr("bit_count(sketch[0] ^ centre)"), "sketch"))["sketch"]
+    typical = _join_by_line(sketches, centres).groupBy(_LINE).agg(nearest.alias("typical"))
+    distance = " + ".join(f"bit_count(sketch[{at}] ^ typical[{at}])" for at in range(SKETCH_LONGS))
+    line_pages = (1 + F.count_if(F.expr(distance) > _ALIKE_BITS)).alias("line_pages")
+    return _join_by_line(sketches, typical).groupBy(_LINE).agg(line_pages)
+
+
+def _join_by_line(rows: DataFrame, per_line: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(materialize_as_table(per_line)), _LINE)
+
+
 def _in_sorted(values: str, longest: int, wanted: Column) -> Column:
     """Whether an ascending array, null or of at most ``longest`` values, holds ``wanted``."""
     steps = F.lit([1 << bit for bit in reversed(range(max(longest, 1).bit_length()))])

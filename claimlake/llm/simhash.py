@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from itertools import combinations, pairwise, repeat
+from itertools import chain, combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.llm.arrays import GOLDEN, extend_hash
 from claimlake.llm.documents import bound_batches, without_documents
 from claimlake.operators.graph import connected_components
 from claimlake.operators.skew import find_hot_keys
@@ -20,9 +21,12 @@ from claimlake.runtime import materialize_as_table, shuffle_partitions
 BITS = 64
 HASH_SEED = 42
 MAX_DISTANCE = 4
+SKETCH_LONGS = 8
 
 # A text is hashed in parts that end between words, each with fewer than 2^16 shingles.
 _PART = re.compile(rb".{1,65536}\S*", re.DOTALL)
+_SKETCH_SEEDS = np.arange(SKETCH_LONGS, dtype=np.uint64) * GOLDEN
+_PAIRS_AT_ONCE = 4096
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -57,6 +61,33 @@ def fingerprint_of(text: Column, shingle_words: int = 3) -> Column:
     return simhash(text.cast("binary"))
 
 
+def sketch(text: bytes) -> np.ndarray:
+    """A SimHash of ``SKETCH_LONGS`` integers, wide enough to measure how much two texts share.
+
+    Its features are the distinct pairs of neighbouring words, read as in ``fingerprint``. If two
+    texts share the part ``s`` of theirs, about the part ``acos(s) / pi`` of the bits differs.
+    """
+    words = chain.from_iterable(part[0].lower().split() for part in _PART.finditer(text))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain([b""], words)), np.uint64)
+    pairs = np.unique(extend_hash(hashes[:-1] * GOLDEN, hashes[1:]))
+    votes = np.zeros(SKETCH_LONGS * BITS, np.int64)
+    for at in range(0, len(pairs), _PAIRS_AT_ONCE):
+        some = pairs[at : at + _PAIRS_AT_ONCE, None]
+        widened = extend_hash(extend_hash(some, _SKETCH_SEEDS), some)
+        votes += np.unpackbits(widened.view(np.uint8), axis=1).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > len(pairs)).view(np.int64)
+
+
+def sketch_of(text: Column) -> Column:
+    """The ``sketch`` of each text. Null counts as empty."""
+
+    @F.arrow_udf("array<long>")
+    def sketches(texts: pa.Array) -> pa.Array:
+        return pa.array([sketch(text.as_py() or b"") for text in texts], pa.list_(pa.int64()))
+
+    return sketches(text.cast("binary"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, crowd: int = 16
 ) -> DataFrame:

@@ -33,9 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each source's boilerplate lines, and bring ``n_chars`` up to date.
 
+    Exact and near copies count as one page, so their article reaches the next stage whole.
     A document goes only if it was nothing but boilerplate. Null and empty texts pass unchanged.
     """
-    cleaned = drop_boilerplate(docs.select("source", "text", F.struct("*").alias("row")), "source")
+    pages = docs.select("source", "text", F.struct("*").alias("row"))
+    cleaned = drop_boilerplate(pages, "source", fold_copies=True)
     changed = F.col("n_lines_removed") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
     columns = {name: F.col("row")[name] for name in docs.columns}

@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from claimlake.llm.simhash import fingerprint
 from claimlake.llm.tokenizer import Vocabulary
 from claimlake.runtime import materialize_as_table
 from tests.comparing import rows_of
@@ -35,6 +36,41 @@ def test_only_the_clean_documents_are_packed_and_without_their_footer(spark, fol
     assert packed == dict(enumerate(clean))
 
 
+def near_copy(lines, seed):
+    """The lines with one word replaced."""
+    at, edit = seed % len(lines), {seed % 37: prose(f"edit {seed}", 1)}
+    return "\n".join([*lines[:at], with_words(lines[at], edit), *lines[at + 1 :]])
+
+
+def test_a_group_of_a_third_of_the_rows_leaves_one_whole_document(spark, folder):
+    copied, edited = ([prose(f"{name} {n}", 100) for n in range(6)] for name in "xy")
+    clean = [*(prose(n, 80) for n in range(40)), "\n".join(copied), "\n".join(edited)]
+    original, edits = fingerprint(clean[-1].encode()), (near_copy(edited, n) for n in range(200))
+    near = [text for text in edits if (fingerprint(text.encode()) ^ original).bit_count() <= 2]
+    texts = [f"{text}\n{FOOTER}" for text in clean + [clean[-2]] * 39 + near[:39]]
+    assert len(texts) == 120
+    rows = [(n, text, "ka", "ab"[n % 2], len(text)) for n, text in enumerate(texts)]
+    table(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
+    decode, packed = Vocabulary.load().encoding().decode, []
+    for sequence in rows_of(corpus_pipeline.run(spark, folder)):
+        tokens = sequence["input_ids"]
+        for doc_id, length in zip(sequence["doc_ids"], sequence["lengths"]):
+            packed.append((doc_id, decode(tokens[: length - 1])))
+            tokens = tokens[length:]
+    assert sorted(packed) == list(enumerate(clean))
+
+
+def test_copies_keep_their_lines_while_templates_and_rare_footers_are_cut(spark, folder):
+    halves, template = [prose("first", 60), prose("second", 60)], prose("template", 60)
+    pages = [("few", halves[0], halves[0])] * 3
+    pages += [("edited", near_copy(halves, n), near_copy(halves, n)) for n in range(50)]
+    pages += [("templated", f"{template}\n{prose(n, 40)}", prose(n, 40)) for n in range(50)]
+    pages += [("small", f"{prose(n, 80)}\n{FOOTER}", prose(n, 80)) for n in range(3)]
+    rows = [(n, text, "ka", source, len(text)) for n, (source, text, _) in enumerate(pages)]
+    kept = corpus_pipeline.cut_boilerplate(spark, table(spark, rows, DOCUMENTS), folder)
+    assert [row["text"] for row in rows_of(kept.orderBy("doc_id"))] == [page[2] for page in pages]
+
+
 @pytest.mark.parametrize(
     ("stage", "expected"),
     list(zip(corpus_pipeline.STAGES, [[3, 3, 4, None], [1, 2, 3, 3, 4, None], [1, 3, 3, 4, None]]))
