@@ -75,6 +75,18 @@ def test_unknown_languages_are_rejected_but_still_get_the_nearest_label(spark, i
     assert {row["lang_pred"] for row in rows} == {"ka", "or"}
 
 
+def test_only_languages_with_too_few_different_texts_get_the_least_margin(spark):
+    rows = [(prose(n, 30), "ka") for n in range(12_000)]
+    rows += [(prose(n % 100, 30, "or"), "or") for n in range(30_000)]
+    learned = train_identifier(table(spark, rows, EXAMPLES))
+    assert learned.margin[0] < 1.5 == learned.margin[1]
+    # Made up: a close relative of the first language, in which some words end differently.
+    relative = prose("x", 200).replace("ka ", "ak ", 8)
+    texts = [relative, *(prose(f"unseen {n}", 30) for n in range(1000))]
+    kept = {row.doc_id for row in drop_rejected(documents(spark, texts), learned).collect()}
+    assert 0 not in kept and len(kept) >= 995
+
+
 def test_the_whole_of_a_very_long_text_decides(spark, identifier):
     docs = documents(spark, [f"{prose(0, 160_000)} {prose(0, 250_000, 'or')}"])
     assert identify_languages(docs, identifier).first().lang_pred == "or"
