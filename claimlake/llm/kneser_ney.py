@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,6 +49,25 @@ class Grams:
     starts: np.ndarray
 
 
+@dataclass(frozen=True)
+class GramCounts:
+    """Some or all n-grams of one length, with statistics that cover all of them.
+
+    Attributes:
+        grams: one row of code points per different n-gram.
+        counts: the positive count of each.
+        totals: for each, the summed counts of all n-grams with its context.
+        once: how many of all n-grams count once.
+        twice: how many of all n-grams count twice.
+    """
+
+    grams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    once: int
+    twice: int
+
+
 def grams_of(texts: pa.Array, order: int) -> Iterator[Grams]:
     """The n-grams of whole texts, a bounded number at a time.
 
@@ -78,20 +97,33 @@ def grams_of(texts: pa.Array, order: int) -> Iterator[Grams]:
 def estimate(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
     """The model of distinct n-grams with positive counts.
 
-    Shorter n-grams count the different symbols that precede them. Each length has the discount
-    that Ney et al. (1994) derive from how many n-grams count once and twice.
+    Shorter n-grams count the different symbols that precede them.
     """
-    shares, weights = [], []
+    lengths = []
     for length in range(grams.shape[1], 0, -1):
-        once, twice = np.sum(counts == 1), np.sum(counts == 2)
+        _, context = np.unique(_suffix_hashes(grams[:, :-1])[-1], return_inverse=True)
+        totals = np.bincount(context, counts)[context]
+        lengths.append(GramCounts(grams, counts, totals, np.sum(counts == 1), np.sum(counts == 2)))
+        shorter = _suffix_hashes(grams)[length - 1]
+        _, example, counts = np.unique(shorter, return_index=True, return_counts=True)
+        grams = grams[example, 1:]
+    return assemble(lengths)
+
+
+def assemble(lengths: Iterable[GramCounts]) -> CharacterModel:
+    """The model that holds the given n-grams. The share of any others goes to shorter contexts.
+
+    Each length has the discount that Ney et al. (1994) derive from how many n-grams count once
+    and twice.
+    """
+    shares, weights = [], []
+    for counted in lengths:
+        grams, once, twice = counted.grams, counted.once, counted.twice
         discount = np.clip(once / (once + 2 * twice), 0.1, 0.9) if once and twice else 0.75
-        hashes = _suffix_hashes(grams)
+        share = (counted.counts - discount) / counted.totals
         contexts, context = np.unique(_suffix_hashes(grams[:, :-1])[-1], return_inverse=True)
-        totals = np.bincount(context, counts)
-        shares.append((hashes[length], (counts - discount) / totals[context]))
-        weights.append((contexts, discount * np.bincount(context) / totals))
-        _, example, counts = np.unique(hashes[length - 1], return_index=True, return_counts=True)
-        grams = grams[example, 1:]
+        shares.append((_suffix_hashes(grams)[-1], share))
+        weights.append((contexts, 1 - np.bincount(context, share)))
     return _hash_array(shares), _hash_array(weights)
 
 

@@ -115,6 +115,25 @@ def test_models_stay_within_their_bound(spark):
     assert identify_languages(documents(spark, [prose("x", 50)]), learned).first().lang_pred == "ka"
 
 
+@pytest.mark.parametrize("max_grams", [40, 1_000_000])
+def test_pruning_leaves_the_statistics_of_the_whole_corpus(spark, max_grams):
+    text = f"{prose(0, 300, 'or')} quiz"
+    counts = Counter(plain_grams(text))
+    grams = np.array([list(map(ord, gram)) for gram in counts], np.uint32)
+    whole = dict(zip(*kneser_ney.estimate(grams, np.array(list(counts.values())))[0]))
+    learned = train_identifier(table(spark, [(text, "or")], EXAMPLES), order=3, max_grams=max_grams)
+    shares = dict(zip(*learned.models.value[0][0]))
+    assert shares == pytest.approx({key: whole[key] for key in shares})
+    different = (len({gram[at:] for gram in counts}) for at in range(3))
+    assert len(shares) == sum(min(max_grams, count) for count in different)
+    alphabet = [*sorted(set(text)), "щ"]
+    for context in {gram[:2] for gram in counts}:
+        followed = np.array([list(map(ord, context + last)) for last in alphabet], np.uint32)
+        *seen, unseen = next(kneser_ney.probabilities(learned.models.value, followed))
+        assert min(seen) > unseen
+        assert sum(seen) + unseen * (2**17 - len(seen)) == pytest.approx(1)
+
+
 def test_a_language_whose_grams_are_all_equally_rare_still_fills_its_part(spark):
     # Made up: 3,000 different Han characters in a row, so that no n-gram occurs twice.
     unrepeated = "".join(map(chr, range(0x4E00, 0x4E00 + 3000)))
