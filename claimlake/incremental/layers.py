@@ -23,7 +23,7 @@ from claimlake.operators.reshape import stack
 from claimlake.plans import gold, silver
 from claimlake.plans.bronze import bronze_schema
 from claimlake.plans.layers import LAYOUTS
-from claimlake.runtime import in_parallel, materialize
+from claimlake.runtime import in_parallel, materialize, materialize_as_table
 from claimlake.sources import catalog
 from claimlake.sources.loads import LoadLog
 from claimlake.sources.paths import find_paths
@@ -260,7 +260,8 @@ def _merge_histories(stored: DataFrame, batch: DataFrame) -> DataFrame:
     Versions of one load and file are already numbered in their right order on either side.
     """
     batch = materialize(batch)
-    theirs, others = split_by_keys(stored, materialize(batch.select(PATIENT).distinct()), [PATIENT])
+    patients = materialize_as_table(batch.select(PATIENT).distinct())
+    theirs, others = split_by_keys(stored, patients, [PATIENT])
     both = theirs.unionByName(batch).withColumnRenamed("patient_version", "_place")
     order = ["bronze_load_timestamp", "bronze_source_file", "_place"]
     merged = every_version(materialize(both), PATIENT, order, "bronze_load_date", "patient_version")

@@ -21,11 +21,15 @@ def join_valid_on(
     A version is valid from ``valid_from`` up to but not including ``valid_until``, which is null
     for the last. This is the quickest lookup while a key has few versions, such as one per load
     day; where it may have many events, use ``aggregate_as_of``.
+
+    The versions are never broadcast. Spark would judge them by a few columns' share of compressed
+    files, and so pull a history of millions of rows through the driver.
     """
     hot = find_hot_keys(rows, [key]) if hot is None else hot
     value = identifier(day)
     is_valid = f"valid_from <= {value} AND (valid_until IS NULL OR {value} < valid_until)"
-    return hot.join(rows, versions, "left", "=", is_valid).drop("valid_from", "valid_until")
+    joined = hot.join(rows, versions.hint("merge"), "left", "=", is_valid)
+    return joined.drop("valid_from", "valid_until")
 
 
 def aggregate_as_of(

@@ -5,11 +5,14 @@ import re
 import pytest
 
 from claimlake.analytics import billing, medication, stays
+from claimlake.feeds import PATIENT
 from claimlake.incremental.history import PatientHistory
-from claimlake.operators import asof
+from claimlake.operators import asof, dedup
 from claimlake.plans import gold, silver, validation, views
+from claimlake.runtime import materialize_as_table
 from claimlake.sources.landing import packed_landing
 from claimlake.sources.tables import read_table
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -116,3 +119,20 @@ def test_only_the_head_of_a_sampled_file_is_left_to_be_split(spark, dirty_dir):
     blocks = validation._named_blocks(files, head_rows=3)
     left = validation._lines_to_check(blocks, "true", 3).where("size(malformed) = 0")
     assert left.selectExpr("max(size(lines))", "max(line_count) > 100").first() == (3, True)
+
+
+def test_the_patient_history_is_not_broadcast_however_small_its_files_look(dirty, plan):
+    found = steps(plan(gold.fact_claims(silver.unify_claims(dirty), dirty["beneficiary"])))
+    assert "BroadcastExchange" not in found
+
+
+def test_a_split_broadcasts_no_more_bytes_than_the_session_allows(
+    dirty, plan, configure, split_hot_keys
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", 10)
+    fills, is_wanted = dirty["prescription"], f"coalesce({PATIENT} IN ('HOT', 'P1'), true)"
+    wanted = materialize_as_table(fills.where(is_wanted).select(PATIENT).distinct())
+    theirs, others = dedup.split_by_keys(fills, wanted, [PATIENT])
+    assert "BroadcastExchange" not in steps(plan(theirs)) + steps(plan(others))
+    assert_same_rows(theirs, fills.where(is_wanted))
+    assert_same_rows(others, fills.where(f"NOT {is_wanted}"))
