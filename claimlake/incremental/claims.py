@@ -9,9 +9,10 @@ from claimlake.feeds import CLAIM_FEEDS, PATIENT, Tables, business_columns
 from claimlake.functions.quoting import identifiers
 from claimlake.operators.dedup import group_by_hash
 from claimlake.operators.reshape import stack
+from claimlake.operators.skew import find_hot_keys
 from claimlake.plans.views import feed_services
-from claimlake.runtime import in_parallel, materialize
-from claimlake.sources.loads import DEFAULT_BUCKETS, KeyBuckets, KeyedTable, LoadLog
+from claimlake.runtime import in_parallel, materialize_as_table, tasks_for
+from claimlake.sources.loads import BUCKET_PART, DEFAULT_BUCKETS, KeyBuckets, KeyedTable, LoadLog
 
 KEY = ("claim_type", "clm_id", "segment")
 
@@ -47,14 +48,28 @@ class CurrentClaims:
         return self._table.read().select(*KEY, *_CONTENT, "first_loaded", "last_loaded")
 
     def _upsert(self, sent: DataFrame) -> None:
+        """One shuffle serves both for choosing each claim's row and for writing by bucket."""
+        sent, known = sent.withColumn("is_stored", F.lit(False)), []
         if self._table.loads():
-            sent = materialize(sent)
-            sent = sent.unionByName(self._table.read_for(sent))
-        merged = group_by_hash(sent, KEY).agg(
-            F.expr("min(first_loaded) AS first_loaded"),
-            F.expr(f"max(struct({identifiers(_PRECEDENCE + _CONTENT)})) AS winner"),
-        )
-        self._table.upsert(merged.select(*KEY, "first_loaded", "winner.*"))
+            sent = materialize_as_table(sent)
+            known = [self._table.read_for(sent).withColumn("is_stored", F.lit(True))]
+        tasks = tasks_for(sent)
+        # That shuffle would bring all rows of a claim that was sent very often to one task.
+        if hot := find_hot_keys(sent, KEY):
+            sent = sent.where(~hot.is_hot).unionByName(_changes(sent.where(hot.is_hot)))
+        dealt = self._table.buckets.deal(stack([sent, *known]), tasks)
+        self._table.upsert(_changes(dealt, BUCKET_PART).drop("is_stored"), grouped=True)
+
+
+def _changes(rows: DataFrame, *shuffled_by: str) -> DataFrame:
+    """Each claim's last row and first load, unless its stored row says just that already."""
+    merged = group_by_hash(rows, (*KEY, *shuffled_by)).agg(
+        F.expr("min(first_loaded) AS first_loaded"),
+        F.expr("min(first_loaded) FILTER (WHERE is_stored) AS first_stored"),
+        F.expr(f"max(struct({identifiers(_PRECEDENCE + _CONTENT)}, is_stored)) AS winner"),
+    )
+    changed = merged.where("NOT (winner.is_stored AND first_loaded <=> first_stored)")
+    return changed.select(*KEY, "first_loaded", "winner.*")
 
 
 def _as_sent(claims: DataFrame, feed: str) -> DataFrame:

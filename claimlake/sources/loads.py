@@ -6,22 +6,30 @@ Finished loads are never changed or removed. A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimlake.feeds import LOAD_ID
-from claimlake.operators.dedup import narrow_to_keys
+from claimlake.operators.dedup import broadcast_limit, narrow_to_keys
 from claimlake.operators.reshape import stack
-from claimlake.operators.skew import key_hash
+from claimlake.operators.skew import key_hash, lookup_join
+from claimlake.runtime import materialize_as_table
 from claimlake.sources.paths import find_paths
 from claimlake.sources.tables import UNPARTITIONED, Layout, empty_table, save
 
 DEFAULT_BUCKETS = 16
 
+# The column by which ``KeyBuckets.deal`` has shuffled rows.
+BUCKET_PART = "_bucket_part"
+
+_HASH = "_bucket_key_hash"
+
 
 class LoadLog:
     """An append-only table in which adding the same load again changes nothing.
@@ -58,16 +66,18 @@ class LoadLog:
         """The id after that of the newest finished load."""
         return max(self.loads(), default=-1) + 1
 
-    def add(self, load_id: int, rows: DataFrame) -> bool:
+    def add(self, load_id: int, rows: DataFrame, *, grouped: bool = False) -> bool:
         """Store a load unless it is stored already, and tell whether it was new.
 
-        Whatever an interrupted attempt at the same load left behind is replaced.
+        Whatever an interrupted attempt at the same load left behind is replaced. Rows that are
+        already ``grouped`` by partition are written without another shuffle.
         """
         rows = rows.drop(self.column)
         self.schema = self.schema or rows.schema
         if load_id in self.loads():
             return False
-        save(rows, self._folder(load_id), self.layout)
+        layout = Layout(self.layout.partition_by) if grouped else self.layout
+        save(rows, self._folder(load_id), layout)
         return True
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
@@ -111,6 +121,15 @@ class KeyBuckets:
         """The rows with their bucket."""
         return rows.withColumn(self.column, F.pmod(key_hash(self.keys), self.count).cast("int"))
 
+    def deal(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Shuffle rows into at least so many tasks, each with one ``BUCKET_PART`` of one bucket.
+
+        Grouping by that column and the keys, and then writing, takes no further shuffle.
+        """
+        parts = math.ceil(tasks / self.count) * self.count
+        part = F.pmod(key_hash(self.keys), parts).cast("int")
+        return rows.withColumn(BUCKET_PART, part).repartitionById(parts, BUCKET_PART)
+
     def touched(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """The stored rows in the buckets of a materialized batch."""
         buckets = [bucket for (bucket,) in self.assign(batch)[[self.column]].distinct().collect()]
@@ -145,10 +164,11 @@ class KeyedTable:
         """The ids of the finished updates, ascending."""
         return self._changes.loads()
 
-    def upsert(self, rows: DataFrame, load_id: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, load_id: int | None = None, *, grouped: bool = False) -> None:
         """Insert or replace ``rows``, which must be unique by key.
 
         An update with the ``load_id`` of a finished one is ignored. New ids must ascend.
+        Pass ``grouped`` for rows that lie as ``KeyBuckets.deal`` has left them.
         """
         loads = self.loads()
         newest = max(loads, default=-1)
@@ -158,7 +178,7 @@ class KeyedTable:
         rows = self._bucketed(rows)
         if self.buckets:
             self._shape.add(0, empty_table(rows.sparkSession, rows.schema))
-        self._changes.add(load_id, rows)
+        self._changes.add(load_id, rows, grouped=grouped)
         _, pending = self._parts(None)
         if len(pending) >= self.compact_after:
             self._snapshots.add(pending[-1], self._bucketed(self.read()))
@@ -173,8 +193,28 @@ class KeyedTable:
         """The rows that share the buckets' keys with a materialized batch; rarely more."""
         snapshots, changes = self._parts(None)
         touched = self.buckets.touched(self._candidates(snapshots, changes), batch)
-        candidates = narrow_to_keys(touched, batch, self.buckets.keys)
-        return self._newest(candidates, len(snapshots + changes))
+        return self._newest(self._narrowed(touched, batch), len(snapshots + changes))
+
+    def _narrowed(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """Find a batch's keys among stored rows, without shuffling those of most loads.
+
+        A batch that is too large to broadcast meets them by key hashes alone. What the two share
+        is mostly small enough again; only the loads that hold the bulk of it are shuffled.
+        """
+        keys, limit = self.buckets.keys, broadcast_limit(batch.sparkSession)
+        if batch.count() <= limit:
+            return narrow_to_keys(stored, batch, keys)
+        hashed = stored.withColumn(_HASH, key_hash(keys))
+        wanted = batch.select(key_hash(keys).alias(_HASH)).distinct().hint("merge")
+        held = hashed.select(_HASH, LOAD_ID)
+        shared = materialize_as_table(lookup_join(held, wanted, [_HASH], "left_semi"))
+        by_load = dict(shared.groupBy(LOAD_ID).count().orderBy("count").collect())
+        bulk = [load for load, total in zip(by_load, accumulate(by_load.values())) if total > limit]
+        in_bulk = F.col(LOAD_ID).isin(bulk)
+        return stack(
+            narrow_to_keys(hashed.where(loads), shared.where(loads), [_HASH]).drop(_HASH)
+            for loads in ([~in_bulk, in_bulk] if bulk else [~in_bulk])
+        )
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return self.buckets.assign(rows) if self.buckets else rows

@@ -1,6 +1,7 @@
 """Tables that are kept up to date batch by batch always equal a rebuild."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -12,10 +13,11 @@ from claimlake.incremental.layers import RefreshedTable, refresh_layers
 from claimlake.incremental.prescriptions import LAYOUT, growth_by_month, refresh_prescriptions
 from claimlake.incremental.relink import relink_claims
 from claimlake.incremental.summary import PatientSummary
+from claimlake.operators.dedup import BROADCAST_KEYS_SETTING
 from claimlake.plans import gold, silver
 from claimlake.plans.layers import LAYOUTS
-from claimlake.runtime import in_parallel, unique_name
-from claimlake.sources import catalog
+from claimlake.runtime import TASK_ROWS_SETTING, in_parallel, unique_name
+from claimlake.sources import catalog, loads
 from claimlake.sources.tables import save, write_table
 from tests.brute_force import as_date, as_number
 from tests.comparing import assert_same_rows, files_in, rows_of
@@ -83,6 +85,45 @@ def test_the_last_row_of_a_claim_wins_in_any_order_of_batches(spark, tmp_path, o
     assert claims.quarantine.read().count() == without_id
 
 
+def test_large_batches_merge_alike_and_a_replay_writes_no_claim(
+    spark, tmp_path, configure, split_hot_keys
+):
+    configure(BROADCAST_KEYS_SETTING, 100)
+    configure(TASK_ROWS_SETTING, 100)
+    batches, claims = random_batches(spark, CLAIM_FEEDS, 2), CurrentClaims(spark, str(tmp_path), 2)
+    for batch_id in (0, 1):
+        claims.merge(batch_id, batches[batch_id])
+    before = files_in(tmp_path)
+    claims.merge(0, batches[0])
+    assert files_in(tmp_path) == before
+    assert_same_rows(claims.read(), latest_claims())
+
+
+def test_a_large_batch_is_shuffled_once_and_only_corrected_claims_with_it(
+    spark, tmp_path, configure, monkeypatch, capsys
+):
+    def batch(loaded, ids):
+        rows = ({"clm_id": clm_id, "loaded": loaded} for clm_id in ids)
+        return {"carrier": bronze_frame(spark, "carrier", *rows)}
+
+    def explain_and_save(rows, path, layout):
+        assert not layout.regroup
+        rows.explain()
+        save(rows, path, layout)
+
+    configure(BROADCAST_KEYS_SETTING, 2)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    claims = CurrentClaims(spark, str(tmp_path))
+    claims.merge(0, batch("2009-01-05", "1234"))
+    monkeypatch.setattr(loads, "save", explain_and_save)
+    claims.merge(1, batch("2010-01-05", "4567"))
+    plan = capsys.readouterr().out
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"]
+    assert len(re.findall(r"\bExchange", plan)) == 1
+    corrected = claims.read().where("first_loaded < last_loaded")
+    assert (claims.read().count(), [row.clm_id for row in corrected.collect()]) == (7, ["4"])
+
+
 def test_a_refresh_only_adds_files_and_heals_a_partial_attempt(spark, dirty, tmp_path):
     fills, path = dirty["prescription"], str(tmp_path)
     early, later = (fills.where(f"year(bronze_load_date) {sign} 2010") for sign in ("!=", "="))
