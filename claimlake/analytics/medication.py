@@ -11,6 +11,7 @@ from claimlake.operators.intervals import sweep_spans
 from claimlake.operators.ranking import top_per_group
 from claimlake.operators.skew import find_hot_keys
 from claimlake.plans.views import TOTAL_PAID, feed_services, patient_states, with_patient_state
+from claimlake.runtime import tasks_for
 
 # The longest plausible supply in days, the percentage of covered days that counts as adherent,
 # and the number of drugs held at once that counts as polypharmacy.
@@ -85,8 +86,9 @@ def top_drugs_by_state(bronze: Tables, count: int = 10) -> DataFrame:
         .select(PATIENT, "service_date", "prod_srvc_id", "payment_amount")
     )
     homes = patient_states(bronze["beneficiary"], {"sp_state_code": F.col("sp_state_code")})
+    hot = find_hot_keys(bronze["prescription"], [PATIENT], tasks_for(bronze["prescription"]))
     drugs = (
-        with_patient_state(fills, homes, hot=find_hot_keys(bronze["prescription"], [PATIENT]))
+        with_patient_state(fills, homes, hot=hot)
         .groupBy("sp_state_code", F.expr("year(service_date) AS prescription_year"), "prod_srvc_id")
         .agg(
             F.expr("count(*) AS fill_count"),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from claimlake.feeds import PATIENT
 from claimlake.operators.dedup import narrow_to_keys, split_by_keys
+from claimlake.operators.skew import find_hot_keys
 from claimlake.plans.gold import link_patient_version
 from claimlake.plans.layers import LAYOUTS
-from claimlake.runtime import materialize_as_table
+from claimlake.runtime import materialize_as_table, tasks_for
 from claimlake.sources.loads import LoadLog
 from claimlake.sources.tables import save
 
@@ -35,8 +36,10 @@ def relinked_years(
     )
     theirs, others = split_by_keys(exposed, late, [PATIENT])
     unlinked = theirs.drop("patient_version", "version_start_date")
+    # Probing the unlinked rows instead would repeat their join, and its broadcast.
+    hot = find_hot_keys(exposed, [PATIENT], tasks_for(exposed))
     relinked = materialize_as_table(
-        link_patient_version(unlinked, narrow_to_keys(snapshots, late, [PATIENT]))
+        link_patient_version(unlinked, narrow_to_keys(snapshots, late, [PATIENT]), hot)
     )
     changed = relinked.where("NOT patient_version <=> old_version").select(year).distinct()
     in_changed_year = F.col(year).isin([row[year] for row in changed.collect()])

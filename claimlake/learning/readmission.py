@@ -14,7 +14,7 @@ from claimlake.learning import models
 from claimlake.operators.reshape import distinct_codes
 from claimlake.operators.skew import find_hot_keys
 from claimlake.plans.views import hospital_claims, patient_states, with_patient_state
-from claimlake.runtime import materialize
+from claimlake.runtime import materialize, tasks_for
 
 SCORED_FROM = date(2010, 1, 1)
 
@@ -52,7 +52,7 @@ def stay_features(bronze: Tables) -> DataFrame:
         f"{admissions_within(365)} AS admissions_in_year",
         f"{admissions_within(30)} AS admissions_in_month",
     )
-    hot = find_hot_keys(stays, [PATIENT])
+    hot = find_hot_keys(stays, [PATIENT], tasks_for(stays))
     burden = {"conditions": chronic_condition_count(beneficiary.columns)}
     states = patient_states(beneficiary, burden)
     described = with_patient_state(flag_readmissions(stays, hot), states, "end_date", hot)

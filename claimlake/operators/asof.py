@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.quoting import identifier
 from claimlake.operators.skew import HotKeys, find_hot_keys
+from claimlake.runtime import tasks_for
 
 _IS_ROW = "_is_row"
 
@@ -23,9 +24,10 @@ def join_valid_on(
     day; where it may have many events, use ``aggregate_as_of``.
 
     The versions are never broadcast. Spark would judge them by a few columns' share of compressed
-    files, and so pull a history of millions of rows through the driver.
+    files, and so pull a history of millions of rows through the driver. More rows are joined in
+    more tasks, not in larger ones.
     """
-    hot = find_hot_keys(rows, [key]) if hot is None else hot
+    hot = find_hot_keys(rows, [key], tasks_for(rows)) if hot is None else hot
     value = identifier(day)
     is_valid = f"valid_from <= {value} AND (valid_until IS NULL OR {value} < valid_until)"
     joined = hot.join(rows, versions.hint("merge"), "left", "=", is_valid)

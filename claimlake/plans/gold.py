@@ -20,6 +20,7 @@ from claimlake.operators.reshape import stack
 from claimlake.operators.skew import HotKeys, find_hot_keys
 from claimlake.plans.layers import publish
 from claimlake.plans.silver import empty_silver_table
+from claimlake.runtime import tasks_for
 from claimlake.sources import catalog
 
 log = logging.getLogger(__name__)
@@ -301,7 +302,8 @@ def store_gold(
             log.warning("Silver table %s is absent; building gold without it", name)
             inputs[name] = empty_silver_table(spark, name)
     services = [inputs[RECIPES[name][1][0]].select(PATIENT) for name in tables if name in _LINKED]
-    hot = find_hot_keys(stack(services), [PATIENT]) if services else None
+    patients = stack(services) if services else None
+    hot = find_hot_keys(patients, [PATIENT], tasks_for(patients)) if services else None
 
     def build(name: str) -> DataFrame:
         builder, sources = RECIPES[name]

@@ -3,16 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlake.analytics import billing, medication, stays
 from claimlake.feeds import PATIENT
 from claimlake.incremental.history import PatientHistory
 from claimlake.operators import asof, dedup
+from claimlake.operators.skew import HOT_KEY_ROWS_SETTING
 from claimlake.plans import gold, silver, validation, views
-from claimlake.runtime import materialize_as_table
+from claimlake.runtime import TASK_ROWS_SETTING, materialize_as_table
 from claimlake.sources.landing import packed_landing
 from claimlake.sources.tables import read_table
 from tests.comparing import assert_same_rows
+from tests.made_up import bronze_frame
 
 
 @pytest.fixture
@@ -136,3 +139,22 @@ def test_a_split_broadcasts_no_more_bytes_than_the_session_allows(
     assert "BroadcastExchange" not in steps(plan(theirs)) + steps(plan(others))
     assert_same_rows(theirs, fills.where(is_wanted))
     assert_same_rows(others, fills.where(f"NOT {is_wanted}"))
+
+
+def rows_in_largest_file(table):
+    return max(row["count"] for row in table.groupBy(F.input_file_name()).count().collect())
+
+
+def test_more_fills_are_written_by_more_tasks_not_larger_ones(spark, configure, tmp_path):
+    configure(TASK_ROWS_SETTING, 50)
+    configure(HOT_KEY_ROWS_SETTING, 20)
+    ids = [*map(str, range(1900)), *["0"] * 100]
+    rows = ({PATIENT: i, "pde_id": str(n), "srvc_dt": "20090601"} for n, i in enumerate(ids))
+    fills = bronze_frame(spark, "prescription", *rows)
+    cleaned = {
+        "prescriptions_clean": silver.clean_prescriptions(fills.coalesce(1)),
+        "beneficiary_clean": bronze_frame(spark, "beneficiary", {PATIENT: "0"}),
+    }
+    (fact,) = gold.store_gold(spark, cleaned, str(tmp_path), tables=["fact_prescriptions"]).values()
+    assert rows_in_largest_file(fact) <= 100
+    assert fact.selectExpr("count(*)", "sum(patient_version)").first() == (2000, 101)
