@@ -10,7 +10,7 @@ from claimlake.feeds import PATIENT
 from claimlake.incremental.history import PatientHistory
 from claimlake.operators import asof, dedup
 from claimlake.operators.skew import HOT_KEY_ROWS_SETTING
-from claimlake.plans import gold, silver, validation, views
+from claimlake.plans import gold, quality, silver, validation, views
 from claimlake.runtime import TASK_ROWS_SETTING, materialize_as_table
 from claimlake.sources.landing import packed_landing
 from claimlake.sources.tables import read_table
@@ -158,3 +158,23 @@ def test_more_fills_are_written_by_more_tasks_not_larger_ones(spark, configure,
     (fact,) = gold.store_gold(spark, cleaned, str(tmp_path), tables=["fact_prescriptions"]).values()
     assert rows_in_largest_file(fact) <= 100
     assert fact.selectExpr("count(*)", "sum(patient_version)").first() == (2000, 101)
+
+
+def test_links_are_checked_on_facts_that_were_both_built_in_small_tasks(spark, configure, tmp_path):
+    def services(feed, day):
+        rows = ({PATIENT: str(n // 2), day: "20090601"} for n in range(600))
+        return bronze_frame(spark, feed, *rows).coalesce(1)
+
+    configure(TASK_ROWS_SETTING, 60)
+    bronze = {
+        "beneficiary": bronze_frame(spark, "beneficiary", {PATIENT: "0"}),
+        "carrier": services("carrier", "clm_from_dt"),
+        "prescription": services("prescription", "srvc_dt"),
+    }
+    linked = sorted({table for link in quality.LINKS for table in link[:2]})
+    cleaned = {name: silver.silver_table(name, bronze) for name in gold.silver_inputs(linked)}
+    star = gold.store_gold(spark, cleaned, str(tmp_path), tables=linked)
+    assert rows_in_largest_file(star["fact_claims"]) <= 120
+    assert rows_in_largest_file(star["fact_prescriptions"]) <= 120
+    to_patients = quality.referential_integrity(star).where("dimension_table = 'dim_patient'")
+    assert [row[2:] for row in to_patients.collect()] == [(600, 0, 598, 299)] * 2
