@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.feeds import LOAD_ID, PATIENT
 from claimlake.operators.history import VALIDITY_COLUMNS
-from claimlake.operators.skew import find_hot_keys
+from claimlake.operators.skew import deal_by_keys, find_hot_keys
 from claimlake.plans.silver import patient_versions
-from claimlake.runtime import materialize
+from claimlake.runtime import materialize, tasks_for
 from claimlake.sources.loads import DEFAULT_BUCKETS, KeyBuckets, KeyedTable
 
 
@@ -36,13 +36,13 @@ class PatientHistory:
         if loads:
             known = materialize(self._table.read_for(snapshots))
             snapshots = known.drop("patient_version", *VALIDITY_COLUMNS).unionByName(snapshots)
-        hot = find_hot_keys(snapshots, [PATIENT])
+        hot = find_hot_keys(snapshots, [PATIENT], tasks_for(snapshots))
         # Hot patients are set apart by reading the rows again. Without any, one shuffle by
         # patient serves both for dropping copies and for numbering.
         if hot:
             distinct = materialize(snapshots.distinct())
         else:
-            distinct = snapshots.repartition(PATIENT).distinct()
+            distinct = deal_by_keys(snapshots.repartition(PATIENT), [PATIENT], hot.tasks).distinct()
         self._table.upsert(patient_versions(distinct, hot), batch_id)
 
     def read(self) -> DataFrame:

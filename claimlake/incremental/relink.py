@@ -38,8 +38,10 @@ def relinked_years(
     unlinked = theirs.drop("patient_version", "version_start_date")
     # Probing the unlinked rows instead would repeat their join, and its broadcast.
     hot = find_hot_keys(exposed, [PATIENT], tasks_for(exposed))
+    # Linking counts the snapshots before it reads them, so they are joined once and stored.
+    loads = narrow_to_keys(snapshots.select(PATIENT, "bronze_load_date"), late, [PATIENT])
     relinked = materialize_as_table(
-        link_patient_version(unlinked, narrow_to_keys(snapshots, late, [PATIENT]), hot)
+        link_patient_version(unlinked, materialize_as_table(loads), hot)
     )
     changed = relinked.where("NOT patient_version <=> old_version").select(year).distinct()
     in_changed_year = F.col(year).isin([row[year] for row in changed.collect()])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.quoting import identifier
 from claimlake.operators.ordered import Scan, scan_in_order
 from claimlake.operators.skew import HotKeys, find_hot_keys
+from claimlake.runtime import tasks_for
 
 # The end date of a version that nothing has replaced yet.
 OPEN_END = "9999-12-31"
@@ -29,8 +30,9 @@ def every_version(
 
     Adds ``version``, counted from 1 along ``order``, and the validity columns. A version is
     valid from its ``start`` day up to, but not including, that of the next one, so two versions
-    on one day give an empty interval.
+    on one day give an empty interval. More snapshots are sorted in more tasks, not in larger ones.
     """
+    hot = find_hot_keys(snapshots, [key], tasks_for(snapshots)) if hot is None else hot
     scan = Scan(sums={version: F.lit(1)}, following={"_next": F.struct(start)})
     scanned = scan_in_order(snapshots, [key], _quoted(order), scan, hot)
     return _with_validity(scanned, start, version)
@@ -48,7 +50,7 @@ def changed_versions(
 
     A version is its run's first snapshot, with ``snapshot_count`` telling the run's length.
     """
-    hot = find_hot_keys(snapshots, [key])
+    hot = find_hot_keys(snapshots, [key], tasks_for(snapshots))
     state = F.struct(*tracked)
     compare = Scan(
         sums={"_position": F.lit(1)}, totals={"_snapshots": F.lit(1)}, previous={"_before": state}
@@ -69,9 +71,10 @@ def attribute_changes(
 
     Adds ``version``, ``column_name``, ``old_value`` and ``new_value``.
     """
+    hot = find_hot_keys(snapshots, [key], tasks_for(snapshots))
     scan = Scan(sums={version: F.lit(1)}, previous={"_before": F.array(*tracked)})
     return (
-        scan_in_order(snapshots, [key], _quoted(order), scan)
+        scan_in_order(snapshots, [key], _quoted(order), scan, hot)
         .withColumn("_after", F.array(*tracked))
         .where("_before != _after")
         .selectExpr("*", "posexplode(_before) AS (_index, old_value)")

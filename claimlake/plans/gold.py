@@ -17,10 +17,10 @@ from claimlake.functions import keys, money
 from claimlake.operators.asof import join_valid_on
 from claimlake.operators.history import VALIDITY_COLUMNS
 from claimlake.operators.reshape import stack
-from claimlake.operators.skew import HotKeys, find_hot_keys
+from claimlake.operators.skew import HotKeys, deal_by_keys, find_hot_keys
 from claimlake.plans.layers import publish
 from claimlake.plans.silver import empty_silver_table
-from claimlake.runtime import tasks_for
+from claimlake.runtime import reads_sized_for, tasks_for
 from claimlake.sources import catalog
 
 log = logging.getLogger(__name__)
@@ -102,7 +102,7 @@ def link_patient_version(
     """
     by_day = f"OVER (PARTITION BY {PATIENT} ORDER BY bronze_load_date)"
     loads = snapshots.groupBy(PATIENT, "bronze_load_date").count()
-    versions = loads.selectExpr(
+    versions = deal_by_keys(loads, [PATIENT], tasks_for(snapshots)).selectExpr(
         PATIENT,
         "bronze_load_date AS valid_from",
         f"lead(bronze_load_date) {by_day} AS valid_until",
@@ -309,4 +309,5 @@ def store_gold(
         builder, sources = RECIPES[name]
         return builder(*(inputs[source] for source in sources), *([hot] if name in _LINKED else []))
 
-    return publish(spark, build, tables, target, database)
+    with reads_sized_for(spark, hot.tasks if services else 1):
+        return publish(spark, build, tables, target, database)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from claimlake.analytics import billing, medication, stays
 from claimlake.feeds import PATIENT
 from claimlake.incremental.history import PatientHistory
+from claimlake.incremental.relink import relinked_years
 from claimlake.operators import asof, dedup
 from claimlake.operators.skew import HOT_KEY_ROWS_SETTING
 from claimlake.plans import gold, quality, silver, validation, views
+from claimlake.plans.history import change_log, compact_history
 from claimlake.runtime import TASK_ROWS_SETTING, materialize_as_table
 from claimlake.sources.landing import packed_landing
+from claimlake.sources.loads import KeyedTable
 from claimlake.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.made_up import bronze_frame
@@ -178,3 +181,96 @@ def test_links_are_checked_on_facts_that_were_both_built_in_small_tasks(spark, c
     assert rows_in_largest_file(star["fact_prescriptions"]) <= 120
     to_patients = quality.referential_integrity(star).where("dimension_table = 'dim_patient'")
     assert [row[2:] for row in to_patients.collect()] == [(600, 0, 598, 299)] * 2
+
+
+def snapshots_of(spark, patients):
+    """Two made-up snapshots for each entry of ``patients``, each in a county of its own."""
+    rows = (
+        {PATIENT: str(patient), "loaded": loaded, "bene_county_cd": f"{loaded}/{n}"}
+        for n, patient in enumerate(patients)
+        for loaded in ("2008-01-05", "2009-01-05")
+    )
+    return bronze_frame(spark, "beneficiary", *rows)
+
+
+def rows_in_largest_task(rows):
+    return max(map(len, rows.rdd.glom().collect()))
+
+
+def test_links_are_checked_on_patients_that_were_built_in_small_tasks(spark, configure, tmp_path):
+    configure(TASK_ROWS_SETTING, 100)
+    bronze = {
+        "beneficiary": snapshots_of(spark, range(1000)),
+        "carrier": bronze_frame(spark, "carrier", {PATIENT: "1"}, {PATIENT: "x"}),
+        "prescription": bronze_frame(spark, "prescription", {PATIENT: "2"}, {PATIENT: None}),
+    }
+    linked = sorted({table for link in quality.LINKS for table in link[:2]})
+    cleaned = {name: silver.silver_table(name, bronze) for name in gold.silver_inputs(linked)}
+    star = gold.store_gold(spark, cleaned, str(tmp_path), tables=linked)
+    assert rows_in_largest_file(star["dim_patient"]) <= 100
+    totals = star["dim_patient"].selectExpr("count(*)", "sum(patient_version)")
+    assert totals.first() == (2000, 3000)
+    to_patients = quality.referential_integrity(star).where("dimension_table = 'dim_patient'")
+    assert [row[2:] for row in to_patients.collect()] == [(2, 0, 1, 1), (2, 1, 0, 0)]
+
+
+@pytest.mark.parametrize("catch_all_entries", [0, 1000])
+@pytest.mark.parametrize("job", [silver.patient_versions, compact_history, change_log])
+def test_more_snapshots_are_sorted_by_more_tasks_not_larger_ones(
+    spark, configure, job, catch_all_entries
+):
+    snapshots = snapshots_of(spark, [*range(1000), *[0] * catch_all_entries])
+    expected = materialize_as_table(job(snapshots))
+    configure(TASK_ROWS_SETTING, 100)
+    configure(HOT_KEY_ROWS_SETTING, 20)
+    found = job(snapshots)
+    assert rows_in_largest_task(found) <= 200
+    assert_same_rows(found, expected)
+
+
+def test_a_large_merge_is_numbered_in_small_tasks_after_one_shuffle(
+    spark, configure, plan, monkeypatch, tmp_path
+):
+    configure(TASK_ROWS_SETTING, 100)
+    written = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows, batch_id: written.append(rows))
+    PatientHistory(spark, str(tmp_path)).merge(snapshots_of(spark, range(1000)))
+    (versions,) = written
+    assert steps(plan(versions)).count("Exchange") == 1
+    assert rows_in_largest_task(versions) <= 200
+
+
+def test_versions_are_dated_in_as_many_tasks_as_the_snapshots_need(spark, configure, plan):
+    configure(TASK_ROWS_SETTING, 100)
+    fills = bronze_frame(spark, "prescription", {PATIENT: "7", "srvc_dt": "20090601"})
+    snapshots = snapshots_of(spark, range(1000))
+    fact = gold.fact_prescriptions(silver.clean_prescriptions(fills), snapshots)
+    before_window, _ = plan(fact).split(") Window\n")
+    *_, tasks = re.findall(r"hashpartitioning\(.*, (\d+)\)", before_window)
+    assert int(tasks) >= 20
+    assert [row.patient_version for row in fact.collect()] == [2]
+
+
+def test_relinking_reads_the_snapshots_once(dirty, counting_reads):
+    known = dirty["beneficiary"]
+    fact = materialize_as_table(gold.fact_claims(silver.unify_claims(dirty), known.limit(0)))
+    snapshots, reads = counting_reads(known)
+    relinked_years(fact, "claim_year", snapshots, known).collect()
+    assert reads() == 1
+
+
+def test_more_fills_are_read_by_more_tasks_not_larger_ones(spark, configure, tmp_path):
+    configure(TASK_ROWS_SETTING, 25)
+    rows = ({PATIENT: str(n), "srvc_dt": "20090601"} for n in range(2000))
+    fills = materialize_as_table(bronze_frame(spark, "prescription", *rows).repartition(100))
+    by_reader = fills.withColumn("pde_id", F.spark_partition_id().cast("string"))
+    cleaned = {
+        "prescriptions_clean": silver.clean_prescriptions(by_reader),
+        "beneficiary_clean": snapshots_of(spark, [0]),
+    }
+    settings = spark.conf.getAll
+    (fact,) = gold.store_gold(spark, cleaned, str(tmp_path), tables=["fact_prescriptions"]).values()
+    read = [row["count"] for row in fact.groupBy("pde_id").count().collect()]
+    assert sum(read) == 2000
+    assert max(read) <= 150
+    assert spark.conf.getAll == settings
