@@ -8,6 +8,7 @@ was stopped is finished by the next one, and no stored file is ever changed.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimlake.feeds import DEFAULT_RULES, FEEDS, LOAD_ID, PATIENT, Tables
-from claimlake.incremental.relink import relinked_years
+from claimlake.incremental.relink import find_late_patients, relinked_years
 from claimlake.operators.dedup import split_by_keys, unseen_rows
 from claimlake.operators.history import every_version
 from claimlake.operators.reshape import stack
+from claimlake.operators.skew import find_hot_keys
 from claimlake.plans import gold, silver
 from claimlake.plans.bronze import bronze_schema
 from claimlake.plans.layers import LAYOUTS
-from claimlake.runtime import in_parallel, materialize, materialize_as_table
+from claimlake.runtime import in_parallel, materialize, materialize_as_table, tasks_for
 from claimlake.sources import catalog
 from claimlake.sources.loads import LoadLog
 from claimlake.sources.paths import find_paths
@@ -37,6 +39,26 @@ TABLES = (*silver.STANDARD_TABLES, *gold.TABLES)
 _ACTIVITY = "patient_activity"
 _REPLACES = "replaces_earlier"
 
+# One row per load, with days counted from 1970. Its days and size only save reads, and may be null.
+_BOOKMARK = "feed string, load bigint, first_day int, last_day int, size bigint"
+
+
+@dataclass(frozen=True)
+class _Loads:
+    """The loads that a refresh takes from one feed, the days that they span, and their rows."""
+
+    ids: list[int]
+    first_day: int | None = None
+    last_day: int | None = None
+    size: int | None = None
+
+    def on_their_days(self, rows: DataFrame) -> DataFrame:
+        """Leave out the rows that were loaded before the first or after the last day."""
+        if self.first_day is None:
+            return rows
+        days = f"date_from_unix_date({self.first_day}) AND date_from_unix_date({self.last_day})"
+        return rows.where(f"bronze_load_date IS NULL OR bronze_load_date BETWEEN {days}")
+
 
 class RefreshedTable:
     """A table to which each refresh adds rows, or in which it replaces whole partitions."""
@@ -111,21 +133,18 @@ def refresh_layers(
     present = catalog.open_tables(spark, bronze_database, FEEDS)
     absent = {feed: empty_table(spark, bronze_schema(DEFAULT_RULES[feed])) for feed in FEEDS}
     layers = _Layers(spark, {**absent, **present}, target, as_of)
-    taken = LoadLog(spark, f"{target}/bookmarks/taken")
+    taken = LoadLog(spark, f"{target}/bookmarks/taken", schema=StructType.fromDDL(_BOOKMARK))
     finished = LoadLog(spark, f"{target}/bookmarks/finished")
 
     def carry(refresh: int) -> None:
         loads = taken.read([refresh])
-        layers.apply(refresh, dict(loads.groupBy("feed").agg(F.collect_list("load")).collect()))
+        layers.apply(refresh, _by_feed(loads))
         finished.add(refresh, loads)
         log.info("Finished refresh %d", refresh)
 
     for stopped in sorted(set(taken.loads()) - set(finished.loads())):
         carry(stopped)
-    unseen = stack(_loads_in(table, feed) for feed, table in layers.bronze.items())
-    if taken.loads():
-        unseen = unseen.join(taken.read(), ["feed", "load"], "left_anti")
-    if not (unseen := materialize(unseen)).isEmpty():
+    if not (unseen := materialize(_unseen_loads(layers.bronze, taken.read()))).isEmpty():
         refresh = taken.next_id()
         taken.add(refresh, unseen)
         carry(refresh)
@@ -161,23 +180,28 @@ class _Layers:
 
         self.tables = in_parallel(spark, open_table, (*TABLES, _ACTIVITY))
 
-    def apply(self, refresh: int, loads: dict[str, list[int]]) -> None:
+    def apply(self, refresh: int, loads: dict[str, _Loads]) -> None:
         """Write what the given loads of each feed change, in every table that still lacks it."""
-        batch = {feed: _rows_of(table, loads.get(feed, [])) for feed, table in self.bronze.items()}
+        batch = {feed: _rows_of(self.bronze[feed], loads.get(feed, _Loads([]))) for feed in FEEDS}
         changed = [name for name in silver.STANDARD_TABLES if loads.keys() & silver.SOURCES[name]]
 
         def update_silver(name: str) -> None:
             if not self.tables[name].has(refresh):
                 self.tables[name].write(refresh, self._silver_changes(name, batch, refresh))
 
+        def is_due(name: str) -> bool:
+            return bool(set(changed) & set(_sources(name))) and not self.tables[name].has(refresh)
+
         def update_gold(name: str) -> None:
             if name == "patient_summary":
                 update_gold(_ACTIVITY)
-            if set(changed) & set(_sources(name)) and not self.tables[name].has(refresh):
+            if is_due(name):
                 self.tables[name].write(refresh, self._gold_changes(name, refresh))
 
         in_parallel(self.spark, update_silver, changed)
-        in_parallel(self.spark, update_gold, gold.TABLES)
+        in_parallel(self.spark, update_gold, (t for t in gold.TABLES if t not in gold.LINKED))
+        if facts := list(filter(is_due, gold.LINKED)):
+            self._update_facts(facts, refresh, loads)
 
     def _clean(self, name: str, bronze: Tables) -> DataFrame:
         rows = silver.silver_table(name, bronze, self.as_of)
@@ -196,9 +220,8 @@ class _Layers:
         def old(table: str) -> DataFrame:
             return self.tables[table].read(range(refresh))
 
-        patients = self.tables["beneficiary_clean"]
         if name == "dim_patient":
-            return _replacing(gold.dim_patient(patients.read()))
+            return _replacing(gold.dim_patient(self.tables["beneficiary_clean"].read()))
         if name == "dim_provider":
             return _replacing(_merge_providers(old(name), new("claims_unified")))
         if name == "dim_diagnosis":
@@ -211,15 +234,32 @@ class _Layers:
         if name == _ACTIVITY:
             activity = gold.patient_activity(*map(new, _sources(name)))
             return _replacing(gold.combine_activity(old(name), activity))
-        if name == "patient_summary":
-            return _replacing(gold.summarize_activity(new(_ACTIVITY)))
-        build, (services, _) = gold.RECIPES[name]
-        added = _adding(build(new(services), patients.read()))
-        if not (refresh and patients.has(refresh)):
-            return added
-        late = _new_snapshots(old("beneficiary_clean"), patients.read())
-        (year,) = LAYOUTS[name].partition_by
-        return stack([added, _replacing(relinked_years(old(name), year, patients.read(), late))])
+        return _replacing(gold.summarize_activity(new(_ACTIVITY)))
+
+    def _update_facts(self, facts: list[str], refresh: int, loads: dict[str, _Loads]) -> None:
+        """Link new services and relink stored ones, working through the history once for all."""
+        patients = self.tables["beneficiary_clean"]
+        history, arrived, late = patients.read(), None, None
+        spans = materialize_as_table(gold.version_spans(history))
+        if refresh and patients.has(refresh):
+            recent = loads["beneficiary"].on_their_days
+            arrived = _new_snapshots(recent(patients.read(range(refresh))), recent(history))
+            late = find_late_patients(history, arrived, spans)
+
+        def update(name: str) -> None:
+            fact, (build, (source, _)) = self.tables[name], gold.RECIPES[name]
+            services = self.tables[source].read(range(refresh, refresh + 1))
+            # Silver has one row for each bronze row, and those are counted in the bookmark.
+            sizes = [loads[feed].size for feed in silver.SOURCES[source] if feed in loads]
+            tasks = tasks_for(services, None if None in sizes else sum(sizes))
+            hot = find_hot_keys(services, [PATIENT], tasks)
+            changes = [_adding(build(services, history, hot, spans))]
+            if late:
+                stored, (year,) = fact.read(range(refresh)), LAYOUTS[name].partition_by
+                changes.append(_replacing(relinked_years(stored, year, history, arrived, late)))
+            fact.write(refresh, stack(changes))
+
+        in_parallel(self.spark, update, facts)
 
 
 def _layer_of(table: str) -> str:
@@ -239,19 +279,40 @@ def _replacing(rows: DataFrame) -> DataFrame:
 
 
 def _loads_in(table: DataFrame, feed: str) -> DataFrame:
-    load = LOAD_ID if LOAD_ID in table.columns else "unix_micros(bronze_load_timestamp)"
-    return table.selectExpr(f"'{feed}' AS feed", f"bigint({load}) AS load").distinct()
+    by_time = "unix_micros(bronze_load_timestamp)", "unix_date(bronze_load_date)"
+    load, day = (LOAD_ID, "NULL") if LOAD_ID in table.columns else by_time
+    return table.selectExpr(f"'{feed}' AS feed", f"bigint({load}) AS load", f"int({day}) AS day")
+
+
+def _unseen_loads(bronze: Tables, taken: DataFrame) -> DataFrame:
+    """The bookmark of the loads that no refresh has taken yet."""
+    rows = stack(_loads_in(table, feed) for feed, table in bronze.items())
+    loads = rows.groupBy("feed", "load").agg(
+        F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day"), F.expr("count(*) AS size")
+    )
+    # Spark would push an anti-join down to the rows of every feed.
+    marked = loads.join(taken.select("feed", "load", LOAD_ID), ["feed", "load"], "left")
+    return marked.where(F.isnull(LOAD_ID)).drop(LOAD_ID)
+
+
+def _by_feed(bookmark: DataFrame) -> dict[str, _Loads]:
+    feeds = bookmark.groupBy("feed").agg(
+        F.collect_list("load"), F.min("first_day"), F.max("last_day"), F.sum("size")
+    )
+    return {feed: _Loads(*noted) for feed, *noted in feeds.collect()}
 
 
-def _rows_of(table: DataFrame, loads: list[int]) -> DataFrame:
+def _rows_of(table: DataFrame, loads: _Loads) -> DataFrame:
     """The rows of some loads, by a filter that lets the scan skip the files of earlier ones."""
     if LOAD_ID in table.columns:
-        return table.where(F.col(LOAD_ID).isin(loads)).drop(LOAD_ID)
-    if not loads:
+        return table.where(F.col(LOAD_ID).isin(loads.ids)).drop(LOAD_ID)
+    if not loads.ids:
         return table.limit(0)
-    times = [f"timestamp_micros({load})" for load in sorted(loads)]
+    times = [f"timestamp_micros({load})" for load in sorted(loads.ids)]
     loaded_at = "bronze_load_timestamp"
-    return table.where(f"{loaded_at} >= {times[0]} AND {loaded_at} IN ({', '.join(times)})")
+    # Spark's default Parquet timestamps have no statistics to skip files by, but dates do.
+    recent = loads.on_their_days(table)
+    return recent.where(f"{loaded_at} >= {times[0]} AND {loaded_at} IN ({', '.join(times)})")
 
 
 def _merge_histories(stored: DataFrame, batch: DataFrame) -> DataFrame:

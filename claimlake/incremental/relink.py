@@ -2,21 +2,60 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.feeds import PATIENT
 from claimlake.operators.dedup import narrow_to_keys, split_by_keys
 from claimlake.operators.skew import find_hot_keys
-from claimlake.plans.gold import link_patient_version
+from claimlake.plans.gold import link_patient_version, version_spans
 from claimlake.plans.layers import LAYOUTS
 from claimlake.runtime import materialize_as_table, tasks_for
 from claimlake.sources.loads import LoadLog
 from claimlake.sources.tables import save
 
 
+@dataclass(frozen=True)
+class LatePatients:
+    """What relinking any fact needs to know about the patients with late snapshots.
+
+    Attributes:
+        ids: a stored table with each of them once.
+        since: the year of the earliest late snapshot; None if there is none.
+        spans: the ``version_spans`` of all their snapshots.
+    """
+
+    ids: DataFrame
+    since: int | None
+    spans: DataFrame
+
+
+def find_late_patients(
+    snapshots: DataFrame, late_snapshots: DataFrame, spans: DataFrame | None = None
+) -> LatePatients:
+    """The patients of the late snapshots. Pass the ``spans`` of all snapshots, if stored."""
+    by_patient = late_snapshots.dropna(subset=PATIENT).groupBy(PATIENT)
+    ids = materialize_as_table(by_patient.agg(F.expr("year(min(bronze_load_date)) AS since")))
+    size, since = ids.selectExpr("count(*)", "min(since)").first()
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        """These are read more than once, so they are joined once and stored."""
+        return materialize_as_table(narrow_to_keys(rows, ids, [PATIENT], size))
+
+    if spans is not None:
+        return LatePatients(ids, since, theirs(spans))
+    loads = theirs(snapshots.select(PATIENT, "bronze_load_date"))
+    return LatePatients(ids, since, version_spans(loads))
+
+
 def relinked_years(
-    fact: DataFrame, year: str, snapshots: DataFrame, late_snapshots: DataFrame
+    fact: DataFrame,
+    year: str,
+    snapshots: DataFrame,
+    late_snapshots: DataFrame,
+    late: LatePatients | None = None,
 ) -> DataFrame:
     """All rows of the years in which a link changes, relinked, with their ``old_version_start``.
 
@@ -28,21 +67,19 @@ def relinked_years(
         year: its partition column.
         snapshots: all patient snapshots, the late ones included.
         late_snapshots: those that the stored fact did not know.
+        late: their patients, if these were found once for several facts.
     """
-    by_patient = late_snapshots.dropna(subset=PATIENT).groupBy(PATIENT)
-    late = materialize_as_table(by_patient.agg(F.expr("year(min(bronze_load_date)) AS since")))
-    exposed = fact.where(F.col(year) >= F.lit(late.agg(F.min("since")).first()[0])).selectExpr(
+    late = find_late_patients(snapshots, late_snapshots) if late is None else late
+    exposed = fact.where(F.col(year) >= F.lit(late.since)).selectExpr(
         "*", "version_start_date AS old_version_start", "patient_version AS old_version"
     )
-    theirs, others = split_by_keys(exposed, late, [PATIENT])
-    unlinked = theirs.drop("patient_version", "version_start_date")
+    if not (size := exposed.count()):
+        return exposed.drop("old_version")
     # Probing the unlinked rows instead would repeat their join, and its broadcast.
-    hot = find_hot_keys(exposed, [PATIENT], tasks_for(exposed))
-    # Linking counts the snapshots before it reads them, so they are joined once and stored.
-    loads = narrow_to_keys(snapshots.select(PATIENT, "bronze_load_date"), late, [PATIENT])
-    relinked = materialize_as_table(
-        link_patient_version(unlinked, materialize_as_table(loads), hot)
-    )
+    hot = find_hot_keys(exposed, [PATIENT], tasks_for(exposed, size))
+    theirs, others = split_by_keys(exposed, late.ids, [PATIENT], hot)
+    unlinked = theirs.drop("patient_version", "version_start_date")
+    relinked = materialize_as_table(link_patient_version(unlinked, snapshots, hot, late.spans))
     changed = relinked.where("NOT patient_version <=> old_version").select(year).distinct()
     in_changed_year = F.col(year).isin([row[year] for row in changed.collect()])
     return others.unionByName(relinked).where(in_changed_year).drop("old_version")

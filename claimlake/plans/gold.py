@@ -92,32 +92,46 @@ def dim_date(claims_unified: DataFrame, prescriptions_clean: DataFrame) -> DataF
     )
 
 
-def link_patient_version(
-    services: DataFrame, snapshots: DataFrame, hot: HotKeys | None = None
-) -> DataFrame:
-    """Add the ``patient_version`` valid on each ``service_date``, and its ``version_start_date``.
+def version_spans(snapshots: DataFrame) -> DataFrame:
+    """The ``patient_version`` that is valid from each of a patient's load days until the next.
 
-    Every snapshot is a version, so the number is that of the snapshots loaded by then. Both
-    columns are null before a patient's first snapshot.
+    Every snapshot is a version, so the number is that of the snapshots loaded by then.
     """
     by_day = f"OVER (PARTITION BY {PATIENT} ORDER BY bronze_load_date)"
     loads = snapshots.groupBy(PATIENT, "bronze_load_date").count()
-    versions = deal_by_keys(loads, [PATIENT], tasks_for(snapshots)).selectExpr(
+    return deal_by_keys(loads, [PATIENT], tasks_for(snapshots)).selectExpr(
         PATIENT,
         "bronze_load_date AS valid_from",
         f"lead(bronze_load_date) {by_day} AS valid_until",
         f"int(sum(count) {by_day}) AS patient_version",
         "bronze_load_date AS version_start_date",
     )
-    return join_valid_on(services, versions, PATIENT, "service_date", hot)
+
+
+def link_patient_version(
+    services: DataFrame,
+    snapshots: DataFrame,
+    hot: HotKeys | None = None,
+    spans: DataFrame | None = None,
+) -> DataFrame:
+    """Add the ``patient_version`` valid on each ``service_date``, and its ``version_start_date``.
+
+    Both columns are null before a patient's first snapshot. Pass ``spans`` to reuse the snapshots'
+    ``version_spans`` for several tables.
+    """
+    spans = version_spans(snapshots) if spans is None else spans
+    return join_valid_on(services, spans, PATIENT, "service_date", hot)
 
 
 def fact_claims(
-    claims_unified: DataFrame, beneficiary_clean: DataFrame, hot: HotKeys | None = None
+    claims_unified: DataFrame,
+    beneficiary_clean: DataFrame,
+    hot: HotKeys | None = None,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """Every claim row, keyed to its provider, its day, its patient and the version valid then."""
     services = claims_unified.withColumnRenamed("clm_from_dt", "service_date")
-    return link_patient_version(services, beneficiary_clean, hot).select(
+    return link_patient_version(services, beneficiary_clean, hot, spans).select(
         "claim_type",
         "clm_id",
         "segment",
@@ -137,7 +151,10 @@ def fact_claims(
 
 
 def fact_prescriptions(
-    prescriptions_clean: DataFrame, beneficiary_clean: DataFrame, hot: HotKeys | None = None
+    prescriptions_clean: DataFrame,
+    beneficiary_clean: DataFrame,
+    hot: HotKeys | None = None,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """Every drug fill, keyed to its patient, the version valid that day, and the day."""
     measures = (
@@ -152,7 +169,7 @@ def fact_prescriptions(
     services = prescriptions_clean.selectExpr(
         "pde_id", PATIENT, "prod_srvc_id", "srvc_dt AS service_date", *measures
     )
-    return link_patient_version(services, beneficiary_clean, hot).select(
+    return link_patient_version(services, beneficiary_clean, hot, spans).select(
         "pde_id",
         PATIENT,
         keys.patient_key(),
@@ -245,7 +262,7 @@ RECIPES = {
 TABLES = tuple(RECIPES)
 
 # The facts that are joined to the patient history, and so must know its hot patients.
-_LINKED = ("fact_claims", "fact_prescriptions")
+LINKED = ("fact_claims", "fact_prescriptions")
 
 # The column of each fact table that holds its money.
 AMOUNTS = {
@@ -301,13 +318,13 @@ def store_gold(
         if name not in inputs:
             log.warning("Silver table %s is absent; building gold without it", name)
             inputs[name] = empty_silver_table(spark, name)
-    services = [inputs[RECIPES[name][1][0]].select(PATIENT) for name in tables if name in _LINKED]
+    services = [inputs[RECIPES[name][1][0]].select(PATIENT) for name in tables if name in LINKED]
     patients = stack(services) if services else None
     hot = find_hot_keys(patients, [PATIENT], tasks_for(patients)) if services else None
 
     def build(name: str) -> DataFrame:
         builder, sources = RECIPES[name]
-        return builder(*(inputs[source] for source in sources), *([hot] if name in _LINKED else []))
+        return builder(*(inputs[source] for source in sources), *([hot] if name in LINKED else []))
 
     with reads_sized_for(spark, hot.tasks if services else 1):
         return publish(spark, build, tables, target, database)

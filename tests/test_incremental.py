@@ -3,10 +3,13 @@
 import random
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlake.feeds import CLAIM_FEEDS, DEFAULT_RULES, FEEDS, PATIENT, STUDY_END
+from claimlake.incremental import layers
 from claimlake.incremental.claims import CurrentClaims
 from claimlake.incremental.history import PatientHistory
 from claimlake.incremental.layers import RefreshedTable, refresh_layers
@@ -14,6 +17,7 @@ from claimlake.incremental.prescriptions import LAYOUT, growth_by_month, refresh
 from claimlake.incremental.relink import relink_claims
 from claimlake.incremental.summary import PatientSummary
 from claimlake.operators.dedup import BROADCAST_KEYS_SETTING
+from claimlake.operators.reshape import stack
 from claimlake.plans import gold, silver
 from claimlake.plans.layers import LAYOUTS
 from claimlake.runtime import TASK_ROWS_SETTING, in_parallel, unique_name
@@ -250,3 +254,62 @@ def test_refreshed_layers_equal_a_rebuild_despite_late_loads_and_a_stop(
         assert_same_rows(registered.to(rebuilt[table].schema), rebuilt[table])
 
     assert len(in_parallel(spark, compare, refreshed)) == 11
+
+
+@pytest.fixture
+def refresh_with(spark, tmp_path):
+    """Append rows to the bronze tables of the named feeds, and refresh the layers."""
+    name = unique_name("claims")
+    catalog.create_database(spark, name)
+
+    def refresh(**delivery):
+        for feed, rows in delivery.items():
+            save(rows, f"{tmp_path}/{feed}", mode="append")
+            catalog.register_table(spark, name, feed, f"{tmp_path}/{feed}", rows.schema)
+        return refresh_layers(spark, name, f"{tmp_path}/lake", name=name, as_of=STUDY_END)
+
+    return refresh
+
+
+def test_a_refresh_skips_other_load_days_and_works_through_the_history_once(
+    spark, refresh_with, configure, monkeypatch, capsys
+):
+    def rows(feed, loaded, **values):
+        each = ({PATIENT: patient, "loaded": loaded, **values} for patient in ("A", "A", "", None))
+        return bronze_frame(spark, feed, *each)
+
+    def note_and_write(table, refresh, changes, write=RefreshedTable.write):
+        written[table.name] = changes
+        write(table, refresh, changes)
+
+    def plan_of(table):
+        written[table].explain()
+        return capsys.readouterr().out
+
+    configure("spark.sql.maxMetadataStringLength", 2000)
+    known, late = (rows("beneficiary", day) for day in ("2009-03-05", "2009-01-05"))
+    fills = [rows("prescription", day, srvc_dt="20090601") for day in ("2009-07-05", "2009-08-05")]
+    refresh_with(beneficiary=known, prescription=fills[0])
+    written, compare_histories = {}, Mock(wraps=layers._new_snapshots)
+    monkeypatch.setattr(RefreshedTable, "write", note_and_write)
+    monkeypatch.setattr(layers, "_new_snapshots", compare_histories)
+    # The rows of one load need not agree on its day.
+    days = "explode(array(bronze_load_date, bronze_load_date + 1, NULL))"
+    fills[1] = fills[1].withColumn("bronze_load_date", F.expr(days))
+    tables = refresh_with(beneficiary=late, prescription=fills[1])
+
+    rebuilt = gold.fact_prescriptions(silver.clean_prescriptions(stack(fills)), known.union(late))
+    assert_same_rows(tables["fact_prescriptions"], rebuilt)
+    assert tables["fact_claims"].isEmpty()
+    assert compare_histories.call_count == 1
+    assert "GreaterThanOrEqual(bronze_load_date,2009-08-05)" in plan_of("prescriptions_clean")
+    assert "beneficiary_clean" not in plan_of("fact_prescriptions")
+
+
+def test_a_stopped_refresh_is_finished_from_a_bookmark_without_days_and_sizes(
+    spark, refresh_with, tmp_path
+):
+    claims = bronze_frame(spark, "carrier", {"clm_id": "1"}, {"clm_id": "1"}, {})
+    taken = claims.selectExpr("'carrier' AS feed", "unix_micros(bronze_load_timestamp) AS load")
+    loads.LoadLog(spark, f"{tmp_path}/lake/bookmarks/taken").add(0, taken.distinct())
+    assert refresh_with(carrier=claims)["fact_claims"].count() == 3
