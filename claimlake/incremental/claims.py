@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.feeds import CLAIM_FEEDS, PATIENT, Tables, business_columns
-from claimlake.functions.quoting import identifiers
+from claimlake.functions.quoting import identifier, identifiers
 from claimlake.operators.dedup import group_by_hash
 from claimlake.operators.reshape import stack
 from claimlake.operators.skew import find_hot_keys
@@ -35,27 +35,44 @@ class CurrentClaims:
     def merge(self, batch_id: int, bronze: Tables) -> None:
         """Insert the batch's new claims, update its known ones, and set aside those without id."""
         feeds = {feed: bronze[feed] for feed in CLAIM_FEEDS if feed in bronze}
-        unidentified = stack(
-            rows.where("clm_id IS NULL").withColumn("claim_type", F.lit(feed))
-            for feed, rows in feeds.items()
+        raw = stack(rows.withColumn("claim_type", F.lit(feed)) for feed, rows in feeds.items())
+        batch, size, buckets = self._stage(raw)
+
+        def staged(like: DataFrame, condition: str) -> DataFrame:
+            return batch.where(condition).select(*map(identifier, like.columns))
+
+        unidentified = staged(raw, "clm_id IS NULL")
+        keys = batch.dropna(subset="clm_id").select(*KEY)
+        sent = stack(
+            _as_sent(staged(rows, f"claim_type = '{feed}'"), feed) for feed, rows in feeds.items()
+        )
+        steps = (
+            lambda: self.quarantine.add(batch_id, unidentified),
+            lambda: self._upsert(sent, keys, size, buckets),
         )
-        sent = stack(_as_sent(rows, feed) for feed, rows in feeds.items())
-        steps = (lambda: self.quarantine.add(batch_id, unidentified), lambda: self._upsert(sent))
         in_parallel(self.spark, lambda step: step(), steps)
 
     def read(self) -> DataFrame:
         """The current claims, with when each was first and last loaded."""
         return self._table.read().select(*KEY, *_CONTENT, "first_loaded", "last_loaded")
 
-    def _upsert(self, sent: DataFrame) -> None:
+    def _stage(self, raw: DataFrame) -> tuple[DataFrame, int, list[int]]:
+        """Read a batch once and store it, noting the number and buckets of its rows with an id."""
+        if "segment" not in raw.columns:
+            raw = raw.withColumn("segment", F.expr("string(NULL)"))
+        noted, bucket = Observation(), F.when(F.isnotnull("clm_id"), self._table.buckets.of_row)
+        size, buckets = F.count("clm_id").alias("size"), F.collect_set(bucket).alias("buckets")
+        batch = materialize_as_table(raw.observe(noted, size, buckets))
+        return batch, noted.get["size"], noted.get["buckets"]
+
+    def _upsert(self, sent: DataFrame, keys: DataFrame, size: int, buckets: list[int]) -> None:
         """One shuffle serves both for choosing each claim's row and for writing by bucket."""
         sent, known = sent.withColumn("is_stored", F.lit(False)), []
         if self._table.loads():
-            sent = materialize_as_table(sent)
-            known = [self._table.read_for(sent).withColumn("is_stored", F.lit(True))]
-        tasks = tasks_for(sent)
+            known = [self._table.read_for(keys, size, buckets).withColumn("is_stored", F.lit(True))]
+        tasks = tasks_for(sent, size)
         # That shuffle would bring all rows of a claim that was sent very often to one task.
-        if hot := find_hot_keys(sent, KEY):
+        if hot := find_hot_keys(keys, KEY):
             sent = sent.where(~hot.is_hot).unionByName(_changes(sent.where(hot.is_hot)))
         dealt = self._table.buckets.deal(stack([sent, *known]), tasks)
         self._table.upsert(_changes(dealt, BUCKET_PART).drop("is_stored"), grouped=True)

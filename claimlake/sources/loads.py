@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimlake.feeds import LOAD_ID
 from claimlake.operators.dedup import broadcast_limit, narrow_to_keys
 from claimlake.operators.reshape import stack
-from claimlake.operators.skew import key_hash, lookup_join
+from claimlake.operators.skew import HotKeys, key_hash, lookup_join
 from claimlake.runtime import materialize_as_table
 from claimlake.sources.paths import find_paths
 from claimlake.sources.tables import UNPARTITIONED, Layout, empty_table, save
@@ -117,9 +117,14 @@ class KeyBuckets:
         """How to write rows that have their bucket."""
         return Layout((self.column,), regroup=True)
 
+    @property
+    def of_row(self) -> Column:
+        """The bucket that a row belongs to."""
+        return F.pmod(key_hash(self.keys), self.count).cast("int")
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """The rows with their bucket."""
-        return rows.withColumn(self.column, F.pmod(key_hash(self.keys), self.count).cast("int"))
+        return rows.withColumn(self.column, self.of_row)
 
     def deal(self, rows: DataFrame, tasks: int) -> DataFrame:
         """Shuffle rows into at least so many tasks, each with one ``BUCKET_PART`` of one bucket.
@@ -130,9 +135,13 @@ class KeyBuckets:
         part = F.pmod(key_hash(self.keys), parts).cast("int")
         return rows.withColumn(BUCKET_PART, part).repartitionById(parts, BUCKET_PART)
 
-    def touched(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The stored rows in the buckets of a materialized batch."""
-        buckets = [bucket for (bucket,) in self.assign(batch)[[self.column]].distinct().collect()]
+    def touched(
+        self, stored: DataFrame, batch: DataFrame, buckets: list[int] | None = None
+    ) -> DataFrame:
+        """The stored rows in the ``buckets`` of a materialized batch, looked up unless given."""
+        if buckets is None:
+            found = self.assign(batch)[[self.column]].distinct()
+            buckets = [bucket for (bucket,) in found.collect()]
         return stored.where(F.col(self.column).isin(buckets)).drop(self.column)
 
 
@@ -189,32 +198,42 @@ class KeyedTable:
         candidates = self._candidates(snapshots, changes).drop(*self._changes.layout.partition_by)
         return self._newest(candidates, len(snapshots + changes))
 
-    def read_for(self, batch: DataFrame) -> DataFrame:
-        """The rows that share the buckets' keys with a materialized batch; rarely more."""
+    def read_for(
+        self, batch: DataFrame, size: int | None = None, buckets: list[int] | None = None
+    ) -> DataFrame:
+        """The rows that share the buckets' keys with a materialized batch; rarely more.
+
+        Pass the batch's ``size`` and ``buckets`` if they are known; each saves a pass over it.
+        """
+        size = batch.count() if size is None else size
         snapshots, changes = self._parts(None)
-        touched = self.buckets.touched(self._candidates(snapshots, changes), batch)
-        return self._newest(self._narrowed(touched, batch), len(snapshots + changes))
+        touched = self.buckets.touched(self._candidates(snapshots, changes), batch, buckets)
+        return self._newest(self._narrowed(touched, batch, size), len(snapshots + changes))
 
-    def _narrowed(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def _narrowed(self, stored: DataFrame, batch: DataFrame, size: int) -> DataFrame:
         """Find a batch's keys among stored rows, without shuffling those of most loads.
 
         A batch that is too large to broadcast meets them by key hashes alone. What the two share
         is mostly small enough again; only the loads that hold the bulk of it are shuffled.
         """
         keys, limit = self.buckets.keys, broadcast_limit(batch.sparkSession)
-        if batch.count() <= limit:
-            return narrow_to_keys(stored, batch, keys)
+        if size <= limit:
+            return narrow_to_keys(stored, batch, keys, size)
         hashed = stored.withColumn(_HASH, key_hash(keys))
         wanted = batch.select(key_hash(keys).alias(_HASH)).distinct().hint("merge")
         held = hashed.select(_HASH, LOAD_ID)
-        shared = materialize_as_table(lookup_join(held, wanted, [_HASH], "left_semi"))
+        # A whole key has at most one row per folder, so only a part of one can be hot.
+        hot = HotKeys((_HASH,), hashes=(), salts=1) if set(keys) == set(self.keys) else None
+        shared = materialize_as_table(lookup_join(held, wanted, [_HASH], "left_semi", hot))
         by_load = dict(shared.groupBy(LOAD_ID).count().orderBy("count").collect())
         bulk = [load for load, total in zip(by_load, accumulate(by_load.values())) if total > limit]
-        in_bulk = F.col(LOAD_ID).isin(bulk)
-        return stack(
-            narrow_to_keys(hashed.where(loads), shared.where(loads), [_HASH]).drop(_HASH)
-            for loads in ([~in_bulk, in_bulk] if bulk else [~in_bulk])
-        )
+        rest = [load for load in by_load if load not in bulk]
+
+        def found_in(loads: list[int]) -> DataFrame:
+            in_loads, matches = F.col(LOAD_ID).isin(loads), sum(by_load[load] for load in loads)
+            return narrow_to_keys(hashed.where(in_loads), shared.where(in_loads), [_HASH], matches)
+
+        return stack(map(found_in, [rest, bulk] if bulk else [rest])).drop(_HASH)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return self.buckets.assign(rows) if self.buckets else rows

@@ -128,6 +128,17 @@ def test_a_large_batch_is_shuffled_once_and_only_corrected_claims_with_it(
     assert (claims.read().count(), [row.clm_id for row in corrected.collect()]) == (7, ["4"])
 
 
+def test_empty_batches_change_nothing_and_rows_without_id_are_kept_as_they_came(spark, tmp_path):
+    rows = bronze_frame(spark, "carrier", {"clm_id": ""}, {"clm_id": ""}, {PATIENT: "A"}, {}, {})
+    rows = rows.selectExpr("*", "'x' AS `sender's no.`")
+    without_id, claims = rows.where("clm_id IS NULL"), CurrentClaims(spark, str(tmp_path))
+    for batch_id, batch in enumerate((rows.limit(0), rows, rows.limit(0), without_id)):
+        claims.merge(batch_id, {"carrier": batch})
+    assert [row[:3] for row in claims.read().collect()] == [("carrier", "", None)]
+    set_aside = without_id.selectExpr("*", "'carrier' AS claim_type")
+    assert_same_rows(claims.quarantine.read().drop("load_id"), set_aside.union(set_aside))
+
+
 def test_a_refresh_only_adds_files_and_heals_a_partial_attempt(spark, dirty, tmp_path):
     fills, path = dirty["prescription"], str(tmp_path)
     early, later = (fills.where(f"year(bronze_load_date) {sign} 2010") for sign in ("!=", "="))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.analytics import billing, medication, stays
 from claimlake.feeds import PATIENT
+from claimlake.incremental.claims import CurrentClaims
 from claimlake.incremental.history import PatientHistory
 from claimlake.incremental.relink import relinked_years
 from claimlake.operators import asof, dedup
@@ -113,6 +114,14 @@ def test_a_merge_reads_its_batch_once(spark, dirty, counting_reads, tmp_path):
     assert reads() == 1
 
 
+def test_each_batch_of_claims_is_read_once(spark, dirty, counting_reads, tmp_path):
+    claims = CurrentClaims(spark, str(tmp_path))
+    for batch_id in (0, 1):
+        batch, reads = counting_reads(dirty["inpatient"])
+        claims.merge(batch_id, {"inpatient": batch})
+        assert reads() == 1
+
+
 def test_the_facts_do_not_each_look_for_hot_patients(spark, dirty, monkeypatch, tmp_path):
     facts = ["fact_claims", "fact_prescriptions"]
     cleaned = {name: silver.silver_table(name, dirty) for name in gold.silver_inputs(facts)}
