scd2_incremental_merge: shuffle snapshots once per merge

Symptom: A merge shuffled whole snapshots up to three times, and a replayed batch rewrote all of its patients, which every later read shuffled again.
Evidence: 5 MB of snapshots caused 205 MB of shuffle: 53 MB to pick the newest stored versions, 97 MB to number them and regroup them by bucket, and 55 MB to read the result.
Fix: Deal snapshots by bucket once; the sort that numbers them also drops copies and replaced versions, and the write needs no regrouping. Snapshots that are already stored are dropped first, so their patients stay as they are. Hot patients are still sorted in slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 753 -> 532 s, shuffle 1.99 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.44 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 3575 -> 2075 s, shuffle 15.78 -> 9.35 GB, spill 2.29 -> 1.37 GB, read 5.14 -> 4.47 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 1011 -> 906 MB; with hot keys, at 1 GB of input CPU 1031 -> 552 s, shuffle 1.98 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.44 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
 
-from claimlake.feeds import LOAD_ID, PATIENT
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from claimlake.feeds import LOAD_ID, PATIENT, arrival_order
+from claimlake.functions.quoting import identifier, identifiers
+from claimlake.operators.dedup import narrow_to_keys
 from claimlake.operators.history import VALIDITY_COLUMNS
-from claimlake.operators.skew import deal_by_keys, find_hot_keys
+from claimlake.operators.reshape import stack
+from claimlake.operators.skew import find_hot_keys
 from claimlake.plans.silver import patient_versions
 from claimlake.runtime import materialize, tasks_for
-from claimlake.sources.loads import DEFAULT_BUCKETS, KeyBuckets, KeyedTable
+from claimlake.sources.loads import BUCKET_PART, DEFAULT_BUCKETS, KeyBuckets, KeyedTable
 
 
 class PatientHistory:
@@ -23,7 +29,7 @@ class PatientHistory:
         self._table = KeyedTable(spark, path, [PATIENT, "patient_version"], buckets=by_patient)
 
     def merge(self, snapshots: DataFrame, batch_id: int | None = None) -> None:
-        """Renumber the versions of the batch's patients, and write only theirs.
+        """Renumber the versions of the patients with a new snapshot, and write only theirs.
 
         Versions are never lost, so each stored version number of such a patient is replaced.
         Give a ``batch_id`` with every batch, or with none: it lets a replay be skipped instead of
@@ -34,17 +40,48 @@ class PatientHistory:
             return
         snapshots = materialize(snapshots.dropna(subset=PATIENT).drop(LOAD_ID))
         if loads:
-            known = materialize(self._table.read_for(snapshots))
-            snapshots = known.drop("patient_version", *VALIDITY_COLUMNS).unionByName(snapshots)
+            snapshots = self._with_known(snapshots)
         hot = find_hot_keys(snapshots, [PATIENT], tasks_for(snapshots))
-        # Hot patients are set apart by reading the rows again. Without any, one shuffle by
-        # patient serves both for dropping copies and for numbering.
+        # One shuffle serves for dropping copies, for numbering and for writing by bucket.
+        dealt = self._table.buckets.deal(snapshots.where(~hot.is_hot), hot.tasks)
+        in_place = replace(hot, hashes=(), tasks=1)
+        versions = patient_versions(_without_copies(dealt), in_place, [BUCKET_PART])
+        # That shuffle would bring all snapshots of a hot patient to one task.
         if hot:
-            distinct = materialize(snapshots.distinct())
-        else:
-            distinct = deal_by_keys(snapshots.repartition(PATIENT), [PATIENT], hot.tasks).distinct()
-        self._table.upsert(patient_versions(distinct, hot), batch_id)
+            distinct = materialize(snapshots.where(hot.is_hot).distinct())
+            versions = stack([versions, patient_versions(distinct, hot)])
+        self._table.upsert(versions, batch_id)
 
     def read(self) -> DataFrame:
         """Every version, with its raw columns, ``patient_version`` and validity."""
         return self._table.read()
+
+    def _with_known(self, batch: DataFrame) -> DataFrame:
+        """A batch's new snapshots and the stored ones of their patients, copies included."""
+        load_day = F.unix_date("bronze_load_date")
+        size, days = batch.agg(F.count("*"), F.collect_set(load_day)).first()
+        # A replaced version is just one more copy of its snapshot.
+        stored = self._table.read_for(batch, size, with_replaced=True)
+        known = materialize(stored.drop("patient_version", *VALIDITY_COLUMNS))
+        # Only snapshots of the batch's own load days can have been sent again.
+        same_days = known.where(load_day.isin(days))
+        if candidates := same_days.count():
+            batch = materialize(_unseen(batch, same_days, tasks_for(batch, size + candidates)))
+            known = materialize(narrow_to_keys(known, batch, [PATIENT]))
+        return known.unionByName(batch)
+
+
+def _unseen(batch: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
+    """The snapshots that equal no known one. They are compared whole, so that nulls are equal."""
+    whole = f"struct({identifiers(batch.columns)}) AS snapshot"
+    sent, held = batch.selectExpr(whole), known.selectExpr(whole)
+    hot = find_hot_keys(sent, ["snapshot"], tasks)
+    return hot.join(sent, held.hint("merge"), "left_anti", "=").select("snapshot.*")
+
+
+def _without_copies(dealt: DataFrame) -> DataFrame:
+    """Copies tie in the order of the versions, so the sort for numbering finds them as well."""
+    order = map(identifier, arrival_order(dealt))
+    history = Window.partitionBy(PATIENT, BUCKET_PART).orderBy(*order)
+    is_first = F.row_number().over(history) == F.rank().over(history)
+    return dealt.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")

@@ -25,16 +25,18 @@ def every_version(
     start: str,
     version: str,
     hot: HotKeys | None = None,
+    shuffled_by: Sequence[str] = (),
 ) -> DataFrame:
     """Make each snapshot a version, changed or not.
 
     Adds ``version``, counted from 1 along ``order``, and the validity columns. A version is
     valid from its ``start`` day up to, but not including, that of the next one, so two versions
     on one day give an empty interval. More snapshots are sorted in more tasks, not in larger ones.
+    Snapshots that are already ``shuffled_by`` columns derived from the key are sorted in place.
     """
     hot = find_hot_keys(snapshots, [key], tasks_for(snapshots)) if hot is None else hot
     scan = Scan(sums={version: F.lit(1)}, following={"_next": F.struct(start)})
-    scanned = scan_in_order(snapshots, [key], _quoted(order), scan, hot)
+    scanned = scan_in_order(snapshots, [key, *shuffled_by], _quoted(order), scan, hot)
     return _with_validity(scanned, start, version)
 
 

@@ -143,10 +143,14 @@ def empty_silver_table(spark: SparkSession, name: str) -> DataFrame:
     return silver_table(name, {feed: empty_table(spark, schemas[feed]) for feed in schemas})
 
 
-def patient_versions(snapshots: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def patient_versions(
+    snapshots: DataFrame, hot: HotKeys | None = None, shuffled_by: Sequence[str] = ()
+) -> DataFrame:
     """Raw patient snapshots as a type 2 history, dated by load. Null ids form one history."""
     order = arrival_order(snapshots)
-    return every_version(snapshots, PATIENT, order, "bronze_load_date", "patient_version", hot)
+    return every_version(
+        snapshots, PATIENT, order, "bronze_load_date", "patient_version", hot, shuffled_by
+    )
 
 
 def describe_patients(snapshots: DataFrame, as_of: date | None = None) -> DataFrame:

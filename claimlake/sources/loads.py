@@ -177,14 +177,16 @@ class KeyedTable:
         """Insert or replace ``rows``, which must be unique by key.
 
         An update with the ``load_id`` of a finished one is ignored. New ids must ascend.
-        Pass ``grouped`` for rows that lie as ``KeyBuckets.deal`` has left them.
+        Pass ``grouped`` for rows that lie as ``KeyBuckets.deal`` has left them, unless they show
+        that by still having their ``BUCKET_PART``.
         """
         loads = self.loads()
         newest = max(loads, default=-1)
         load_id = newest + 1 if load_id is None else load_id
         if load_id < newest and load_id not in loads:
             raise ValueError(f"Load {load_id} cannot be applied after load {newest}")
-        rows = self._bucketed(rows)
+        grouped = grouped or BUCKET_PART in rows.columns
+        rows = self._bucketed(rows.drop(BUCKET_PART))
         if self.buckets:
             self._shape.add(0, empty_table(rows.sparkSession, rows.schema))
         self._changes.add(load_id, rows, grouped=grouped)
@@ -199,16 +201,23 @@ class KeyedTable:
         return self._newest(candidates, len(snapshots + changes))
 
     def read_for(
-        self, batch: DataFrame, size: int | None = None, buckets: list[int] | None = None
+        self,
+        batch: DataFrame,
+        size: int | None = None,
+        buckets: list[int] | None = None,
+        *,
+        with_replaced: bool = False,
     ) -> DataFrame:
         """The rows that share the buckets' keys with a materialized batch; rarely more.
 
         Pass the batch's ``size`` and ``buckets`` if they are known; each saves a pass over it.
+        ``with_replaced`` also gives the rows that later loads replaced, which saves a shuffle.
         """
         size = batch.count() if size is None else size
         snapshots, changes = self._parts(None)
         touched = self.buckets.touched(self._candidates(snapshots, changes), batch, buckets)
-        return self._newest(self._narrowed(touched, batch, size), len(snapshots + changes))
+        rows = self._narrowed(touched, batch, size)
+        return rows.drop(LOAD_ID) if with_replaced else self._newest(rows, len(snapshots + changes))
 
     def _narrowed(self, stored: DataFrame, batch: DataFrame, size: int) -> DataFrame:
         """Find a batch's keys among stored rows, without shuffling those of most loads.

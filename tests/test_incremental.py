@@ -20,7 +20,7 @@ from claimlake.operators.dedup import BROADCAST_KEYS_SETTING
 from claimlake.operators.reshape import stack
 from claimlake.plans import gold, silver
 from claimlake.plans.layers import LAYOUTS
-from claimlake.runtime import TASK_ROWS_SETTING, in_parallel, unique_name
+from claimlake.runtime import TASK_ROWS_SETTING, in_parallel, materialize, unique_name
 from claimlake.sources import catalog, loads
 from claimlake.sources.tables import save, write_table
 from tests.brute_force import as_date, as_number
@@ -59,6 +59,49 @@ def test_a_merge_writes_only_its_patients_and_counts_only_when_finished(spark, d
     assert_same_rows(history.read(), before)
 
 
+def test_snapshots_are_shuffled_once_on_their_way_into_a_history_of_several_loads(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def explaining(action):
+        return lambda rows, *where: rows.explain() or action(rows, *where)
+
+    history = PatientHistory(spark, str(tmp_path))
+    *earlier, late = (
+        bronze_frame(spark, "beneficiary", {PATIENT: "A", "loaded": f"{year}-01-05"})
+        for year in (2008, 2010, 2009)
+    )
+    for batch in earlier:
+        history.merge(batch)
+    saving = Mock(wraps=explaining(save))
+    monkeypatch.setattr(loads, "save", saving)
+    monkeypatch.setattr("claimlake.incremental.history.materialize", explaining(materialize))
+    history.merge(late)
+    assert re.findall(r"\b(Sort|Exchange)\b", capsys.readouterr().out) == ["Sort", "Exchange"]
+    assert not saving.call_args.args[2].regroup
+    versions = history.read().selectExpr("patient_version", "year(effective_end_date)")
+    assert sorted(versions.collect()) == [(1, 2009), (2, 2010), (3, 9999)]
+
+
+def test_snapshots_sent_again_rewrite_no_patient_whatever_nulls_they_hold(spark, tmp_path):
+    sent = [{PATIENT: patient} for patient in ("A", "A", "B", "", None)]
+    first = bronze_frame(spark, "beneficiary", *sent)
+    again = bronze_frame(spark, "beneficiary", *sent, *[{PATIENT: "B", "sp_chf": ""}] * 2)
+    history = PatientHistory(spark, str(tmp_path))
+    for batch in (first.limit(0), first):
+        history.merge(batch)
+    before = files_in(tmp_path)
+    for batch in (first, first.limit(0)):
+        history.merge(batch)
+    assert files_in(tmp_path) == before
+
+    history.merge(again)
+    written = spark.read.parquet(f"{tmp_path}/changes/load_id=4")
+    assert [row[PATIENT] for row in written.collect()] == ["B", "B"]
+    rebuilt = silver.patient_versions(again.dropna(subset=PATIENT).distinct())
+    assert history.read().dtypes == rebuilt.dtypes
+    assert_same_rows(history.read(), rebuilt)
+
+
 def latest_claims():
     for feed in CLAIM_FEEDS:
         order = ("bronze_load_timestamp", "bronze_source_file", *DEFAULT_RULES[feed].columns)
